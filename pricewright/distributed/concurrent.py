@@ -9,12 +9,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` on every item and return the results in order. Any failure is raised once all end."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the jobs at once and return their results in order. A failure is raised when all have ended."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import lookup_join, shuffle_partitions
 from pricewright.sources.scratch import stage
 
 # Session setting: a group with no more rows than this is never split.
@@ -21,15 +21,15 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups of a table that hold more than ``row_limit`` rows each.
+    """The groups of a table that are too large for one task, and the number of slices that they need.
 
-    The limit is at least one ``MAX_HOT_GROUPS``-th of the table, so fewer groups than that can
-    exceed it. This bound is what makes ``groups`` safe to broadcast.
+    Each holds more than one ``MAX_HOT_GROUPS``-th of the table, so there are fewer groups than that.
+    This bound is what makes ``groups`` safe to collect and to broadcast.
     """
 
     keys: Sequence[str]
     groups: DataFrame
-    row_limit: int
+    slices: int
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a hot group."""
@@ -42,12 +42,10 @@ class HotGroups:
     def sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The hot rows with a ``SLICE`` number from 1 that never falls as ``order`` ascends.
 
-        A slice holds about ``row_limit`` rows. The result is staged because Spark would choose other
-        range boundaries on each evaluation.
+        The result is staged because Spark would choose other range boundaries on each evaluation.
         """
-        (hot_rows,) = self.groups.selectExpr("sum(_group_rows)").first()
         ranges = [F.expr(expression) for expression in (*self.keys, *order)]
-        spread = self.inside(rows).repartitionByRange(hot_rows // self.row_limit + 1, *ranges)
+        spread = self.inside(rows).repartitionByRange(self.slices, *ranges)
         return stage(spread.selectExpr("*", f"spark_partition_id() + 1 AS {SLICE}"), "slices")
 
 
@@ -57,13 +55,15 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     This runs a count over the key columns, so give it a stored or staged table.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _group_rows"))
-    total, largest = sizes.selectExpr("coalesce(sum(_group_rows), 0)", "coalesce(max(_group_rows), 0)").first()
-    shares = min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS)
-    row_limit = max(min_hot_rows(spark), total // shares + 1)
-    if largest <= row_limit:
+    total = rows.count()
+    row_limit = max(min_hot_rows(spark), total // min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS) + 1)
+    if total <= row_limit:
         return None
-    return HotGroups(keys, stage(sizes.where(f"_group_rows > {row_limit}"), "hot-groups"), row_limit)
+    hot = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {row_limit}").toArrow()
+    if not hot.num_rows:
+        return None
+    groups = spark.createDataFrame(hot.drop_columns("_size"), rows.select(*keys).schema)
+    return HotGroups(keys, groups, slices=sum(hot["_size"].to_pylist()) // row_limit + 1)
 
 
 def left_join_many(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -77,15 +77,9 @@ def left_join_many(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     if hot is None:
         return facts.join(lookup, key, "left")
     ordinary = hot.outside(facts).join(hot.outside(lookup), key, "left")
-    return ordinary.unionByName(lookup_join(hot.inside(lookup), hot.inside(facts), [key]))
+    return ordinary.unionByName(lookup_join(hot.inside(lookup).hint("merge"), hot.inside(facts), [key]))
 
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The size up to which one task may always take a whole group."""
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is set to shuffle into."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

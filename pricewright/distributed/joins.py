@@ -1,12 +1,16 @@
-"""An equi-join whose hot keys adaptive execution can always split."""
+"""Joins that hold up under hot keys, and a filter that spares most of a large table its shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key filter has this many 64-bit words per shuffle partition, and never more than the maximum.
+FILTER_WORDS_PER_PARTITION = 1 << 13
+MAX_FILTER_WORDS = 1 << 22
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
@@ -23,3 +27,23 @@ def lookup_join(
     equalities = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = facts.join(lookup.withColumnsRenamed(aliases), F.expr(f"{equalities} AND ({condition})"), how)
     return joined.drop(*aliases.values())
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling ``rows``.
+
+    The wanted keys are folded into a Bloom filter, a table whose size is capped however many they are,
+    so it can always be broadcast. Too many keys only make it let more rows through.
+    """
+    words = min(FILTER_WORDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_FILTER_WORDS)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({fingerprint}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {start}) & 63))" for start in (40, 46, 52))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.distributed.hot_groups import SLICE, find_hot_groups
 from pricewright.distributed.joins import lookup_join
@@ -38,7 +39,11 @@ class OrderedGroups:
         """
         if not keys:
             rows, keys = rows.selectExpr("*", f"true AS {_WHOLE_TABLE}"), [_WHOLE_TABLE]
-        rows = stage(rows, "ordered")
+        return cls.of_stored(stage(rows, "ordered"), keys, order)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Like ``of``, for rows that are cheap to read several times and so need no staging."""
         hot = find_hot_groups(rows, keys)
         if hot is None:
             return cls(rows, keys, order, False)
@@ -85,6 +90,7 @@ class OrderedGroups:
         return over([*self._keys, SLICE] if self._has_slices else self._keys, *self._order, frame=frame)
 
     def _with_slice_values(self, rows: DataFrame, **aggregates: str) -> DataFrame:
+        """Attach values per slice. There are at most as many as hot groups plus cuts, both of them capped."""
         slice_keys = [*self._keys, SLICE]
         per_slice = self._rows.where(f"{SLICE} > 0").groupBy(*slice_keys).agg(*named(**aggregates))
-        return lookup_join(rows, stage(per_slice, "slice-edges"), slice_keys, "left")
+        return lookup_join(rows, F.broadcast(per_slice), slice_keys, "left")

@@ -20,20 +20,27 @@ FORMS = {"bigint": INTEGER, "double": DECIMAL, "timestamp_ntz": TIMESTAMP}
 
 
 def split_fields(line: str) -> str:
-    """The line's fields without their enclosing quotes, or null if its quoting is broken."""
+    """The line's fields, still in their quotes, or null if its quoting is broken."""
     terminated = f"concat({line}, ',')"
-    quoted_fields = f"regexp_extract_all({terminated}, {literal(f'({FIELD}),')}, 1)"
-    unquote = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {_matches(terminated, f"(?:{FIELD},)*+")} THEN transform({quoted_fields}, f -> {unquote})
+             WHEN {_matches(terminated, f"(?:{FIELD},)*+")}
+             THEN regexp_extract_all({terminated}, {literal(f"({FIELD}),")}, 1)
+        END"""
+
+
+def field_text(field: str) -> str:
+    """A field without its enclosing quotes, or null if that leaves it empty."""
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN {unquoted}
+             ELSE {field}
         END"""
 
 
 def typed(text: str, data_type: str) -> str:
     """The field as a value of ``data_type``, or null if it does not have that form."""
-    if data_type == "string":
-        return text
     return f"if({_matches(text, FORMS[data_type])}, try_cast({text} AS {data_type}), NULL)"
 
 

@@ -64,25 +64,39 @@ def total(amount: str, weight: str = "1") -> str:
     return from_cents(f"sum({cents(amount)} * {weight})")
 
 
+def mean_price(value: str, weight: str = "1", places: int | None = None) -> str:
+    """Aggregate: the mean of clean prices, each counted ``weight`` times."""
+    product = f"{decimal(value)} * CAST({weight} AS DECIMAL(13, 0))"
+    return double(f"{_split_sum(_is_whole_cents(value), f'{cents(value)} * {weight}', product)} / sum({weight})", places)
+
+
 def weighted_sum(value: str, weight: str, places: int | None = None, divisor: str = "1") -> str:
-    """Aggregate: the sum of finite values times whole weights, over ``divisor``, as a double."""
-    fits = _fits_cents(value, weight)
-    in_cents = f"CAST(sum(if({fits}, {cents(value)} * {weight}, 0)) AS DECIMAL(18, 0)) * 0.01"
-    in_decimals = f"try_sum(if({fits}, NULL, {_product(value, weight)}))"
-    exact = f"({in_cents} + CAST(coalesce({in_decimals}, 0) AS DECIMAL(37, 18))) / {divisor}"
+    """Aggregate: the sum of finite values of any size times whole weights, over ``divisor``."""
+    exact = _split_sum(_fits_cents(value, weight), f"{cents(value)} * {weight}", _product(value, weight))
     return f"""
-        CASE WHEN sum(abs({value} * {weight})) < {OUTSIZED} THEN {double(exact, places)}
+        CASE WHEN sum(abs({value} * {weight})) < {OUTSIZED} THEN {double(f"{exact} / {divisor}", places)}
              ELSE {double(f"sum({value} * {weight}) / {divisor}", places)}
         END"""
 
 
-def mean(value: str, weight: str = "1", places: int | None = None) -> str:
-    """Aggregate: the mean of finite values, each counted ``weight`` times."""
-    return weighted_sum(value, weight, places, divisor=f"sum({weight})")
+def mean(value: str, places: int | None = None) -> str:
+    """Aggregate: the mean of finite values of any size."""
+    return weighted_sum(value, "1", places, divisor=f"count({value})")
+
+
+def _split_sum(use_cents: str, in_cents: str, in_decimals: str) -> str:
+    """Aggregate: the decimal sum of terms that are given in whole cents where possible."""
+    whole = f"CAST(sum(if({use_cents}, {in_cents}, 0)) AS DECIMAL(18, 0)) * 0.01"
+    rest = f"CAST(coalesce(try_sum(if({use_cents}, NULL, {in_decimals})), 0) AS DECIMAL(37, 18))"
+    return f"({whole} + {rest})"
+
+
+def _is_whole_cents(value: str) -> str:
+    return f"rint({value} * 100) / 100 = {value}"
 
 
 def _fits_cents(value: str, weight: str) -> str:
-    return f"(rint({value} * 100) / 100 = {value} AND abs({value}) < 1e9 AND abs({value} * {weight}) < 1e9)"
+    return f"{_is_whole_cents(value)} AND abs({value}) < 1e9 AND abs({value} * {weight}) < 1e9"
 
 
 def _product(value: str, weight: str) -> str:

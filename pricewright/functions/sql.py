@@ -20,6 +20,11 @@ def literal(value: str | float | date) -> str:
     return f"({Decimal(str(value)):f})"
 
 
+def literal_double(value: float | None) -> str:
+    """A measured value as a literal of the very same double."""
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
 def first_match(cases: Iterable[tuple[str, str | float]], otherwise: str | float) -> str:
     """The value paired with the first condition that holds. A null condition does not hold."""
     branches = " ".join(f"WHEN {condition} THEN {literal(value)}" for condition, value in cases)
@@ -36,6 +41,12 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns through a generator, which keeps the optimiser from copying them into later filters."""
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def over(keys: Iterable[str], *order: str, frame: str = "") -> str:
     """A window clause over the groups of ``keys``."""
     ordering = f"ORDER BY {', '.join(order)}" if order else ""

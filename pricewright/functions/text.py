@@ -8,7 +8,8 @@ SPACES = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2
 
 def trimmed(text: str) -> str:
     """The text without space separators at either end. Spaces alone become empty text."""
-    return f"btrim({text}, '{SPACES}')"
+    # ASCII text can only hold the plain space, which is several times faster to trim.
+    return f"if(octet_length({text}) = length({text}), trim({text}), btrim({text}, '{SPACES}'))"
 
 
 def tags(text: str) -> str:

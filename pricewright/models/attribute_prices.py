@@ -7,7 +7,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from pricewright.functions.sql import derive, named
+from pricewright.functions.sql import derive, literal_double, named
 from pricewright.functions.text import tags
 from pricewright.models.holdout import IS_TRAINING, data_split
 from pricewright.operators.price_levels import price_levels, price_quantile
@@ -35,7 +35,7 @@ def attribute_price_model(sales: DataFrame, products: DataFrame, ridge: float =
     training = derive(described.where(IS_TRAINING), label="ln(median_price)")
     lowest, highest = training.selectExpr("min(median_price)", "max(median_price)").first()
     if lowest == highest:
-        return derive(described, predicted_price=f"double({lowest or 'NULL'})").drop("attributes")
+        return derive(described, predicted_price=literal_double(lowest)).drop("attributes")
 
     indicators = CountVectorizer(inputCol="attributes", outputCol="features", binary=True, vocabSize=MAX_ATTRIBUTES)
     regression = LinearRegression(solver="normal", regParam=ridge, standardization=False)

@@ -20,12 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.hot_groups import shuffle_partitions
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import lookup_join, shuffle_partitions
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions.sql import derive, named
 from pricewright.operators.bands import SALE_ORDER
-from pricewright.operators.elasticity import by_elasticity_class, estimate_elasticity
+from pricewright.operators.elasticity import ESTIMATE_INPUTS, by_elasticity_class, estimate_elasticity
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
 
@@ -146,8 +145,8 @@ def _draw_units(runs: Runs, counts: np.ndarray, generator: np.random.Generator)
 
 def _runs(sales: DataFrame) -> DataFrame:
     strides = sales.groupBy(*PRODUCT).agg(*named(stride=f"greatest(1, sum(weight) div {RUNS})"))
-    single = lookup_join(sales.select(*PRODUCT, "order_id", "price", "quantity", "weight"), strides, PRODUCT)
-    ranked = OrderedGroups.of(single, PRODUCT, SALE_ORDER).running_sums(last_rank="weight").frame()
+    ordered = OrderedGroups.of_stored(sales.select(*ESTIMATE_INPUTS), PRODUCT, SALE_ORDER)
+    ranked = lookup_join(ordered.running_sums(last_rank="weight").frame(), strides, PRODUCT)
     mean = "sum(quantity * weight) / sum(weight)"
     moments = named(
         last_rank="max(last_rank)",

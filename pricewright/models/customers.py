@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
-from pricewright.functions.sql import derive, named
+from pricewright.functions.sql import derive, literal_double, named
 from pricewright.models.holdout import IS_TRAINING, data_split
 from pricewright.operators.cleaning import UNCLASSIFIED
 from pricewright.operators.price_levels import price_levels, price_quantile, trimmed_levels
@@ -33,14 +35,15 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
     The model is multinomial naive Bayes over the traits of each purchase. Fitting and scoring are both
     aggregations, so the number of purchases per customer does not matter.
     """
-    traits = stage(_trait_counts(transactions, products), "purchase-traits")
+    # A buyer has one row per trait at most. Keeping those together lets the scores add up before the shuffle.
+    traits = stage(_trait_counts(transactions, products).repartition("user_id").sortWithinPartitions("user_id"), "traits")
     known = (
         derive(consumers, persona="lower(persona)")
         .where(f"persona NOT IN ('{UNCLASSIFIED}', '')")
         .groupBy("user_id")
         .agg(*named(known_persona="if(min(persona) = max(persona), min(persona), NULL)"))
     )
-    buyers = traits.select("user_id").distinct().join(known, "user_id", "left")
+    buyers = traits.where("trait = ''").select("user_id").join(known, "user_id", "left")
     buyers = stage(derive(buyers, data_split=data_split("user_id", "known_persona", "unlabelled")), "buyers")
     training = buyers.where(IS_TRAINING).selectExpr("user_id", "known_persona AS persona")
 
@@ -65,7 +68,7 @@ def customer_price_segments(
     customers = stage(_buying_habits(as_weighted(sales), settings), "buying-habits")
     scales = customers.selectExpr(*(f"array(avg({measure}), stddev_pop({measure}))" for measure in measures)).first()
     point = [
-        f"({measure} - {mean!r}D) / {spread!r}D"
+        f"({measure} - {literal_double(mean)}) / {literal_double(spread)}"
         for measure, (mean, spread) in zip(measures, scales, strict=True)
         if (spread or 0) > 1e-12
     ]
@@ -76,7 +79,8 @@ def customer_price_segments(
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment_no").fit(points)
 
-    best = min(run_together(sales.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    models = run_together(sales.sparkSession, (partial(fit, seed) for seed in range(restarts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
@@ -112,7 +116,7 @@ def _trait_weights(traits: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _buying_habits(sales: DataFrame, settings: Settings) -> DataFrame:
-    extent = named(low="min(price)", high="max(price)", mean_price=exact.mean("price", "sale_rows"))
+    extent = named(low="min(price)", high="max(price)", mean_price=exact.mean_price("price", "sale_rows"))
     products = trimmed_levels(sales, settings).groupBy(*PRODUCT).agg(*extent)
     habits = named(
         sale_rows="sum(weight)",

@@ -17,13 +17,14 @@ LINK_INPUTS = ("user_id", "category", "order_ts", "order_id", "product_id")
 
 
 def substitute_links(orders: DataFrame, min_switchers: int = 3, min_share: float = 0.02) -> DataFrame:
-    """Linked pairs of products, staged, each in both directions. ``orders`` has one row per order.
+    """Linked pairs of products, staged, each in both directions. ``orders`` is read several times.
 
+    It must have one row per order, as weighted sales without labels do.
     A switch is two consecutive purchases of a customer in one category. Products are linked if at least
     ``min_switchers`` customers, and ``min_share`` of the buyers of each, switched between them.
     """
     purchases = orders.select(*LINK_INPUTS).where("user_id IS NOT NULL AND order_ts IS NOT NULL")
-    histories = OrderedGroups.of(purchases, ["user_id", "category"], ["order_ts", "order_id IS NULL", "order_id"])
+    histories = OrderedGroups.of_stored(purchases, ["user_id", "category"], ["order_ts", "order_id IS NULL", "order_id"])
     pairs = (
         histories.previous(before="product_id")
         .frame()
@@ -32,7 +33,7 @@ def substitute_links(orders: DataFrame, min_switchers: int = 3, min_share: float
         .agg(*named(switchers="count(DISTINCT user_id)"))
         .where(f"switchers >= {min_switchers}")
     )
-    buyers = histories.frame().groupBy(*PRODUCT).agg(*named(buyers="count(DISTINCT user_id)"))
+    buyers = purchases.groupBy(*PRODUCT).agg(*named(buyers="count(DISTINCT user_id)"))
     for end in ("low", "high"):
         common_enough = f"switchers >= buyers * {literal(min_share)}"
         pairs = lookup_join(pairs, buyers.withColumnRenamed("product_id", end), [end], "left_semi", common_enough)

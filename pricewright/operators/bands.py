@@ -50,7 +50,7 @@ def equal_count_bands(sales: DataFrame, settings: Settings = DEFAULTS, keys: Seq
 def band_summary(banded: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Mean price, price range, units and size of each band that is large enough to be trusted."""
     summary = named(
-        band_price=exact.mean("price", "sale_rows"),
+        band_price=exact.mean_price("price", "sale_rows"),
         band_qty="sum(units)",
         band_orders="sum(sale_rows)",
         lowest_price="min(price)",

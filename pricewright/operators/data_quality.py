@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
 from pricewright.functions.numeric import is_finite
 from pricewright.functions.sql import derive, first_match, named, over
@@ -40,9 +40,10 @@ def rejected_transactions(transactions: DataFrame, settings: Settings = DEFAULTS
 
 def conflicting_orders(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders whose rows disagree. ``sale_lost`` marks those where an invalid first row hides a valid one."""
-    versions = (
-        transactions.where("order_id IS NOT NULL").groupBy("order_id", *PRECEDENCE).agg(*named(copies="count(*)"))
-    )
+    # Few orders repeat, and counting ids to find them is much cheaper than grouping whole rows.
+    repeated = _key_counts(transactions, "order_id", "copies").where("copies > 1")
+    candidates = possible_matches(transactions.where("order_id IS NOT NULL"), repeated, ["order_id"])
+    versions = candidates.groupBy("order_id", *PRECEDENCE).agg(*named(copies="count(*)"))
     valid = is_valid_sale(settings)
     summary = named(
         copies="sum(copies)",

@@ -46,7 +46,7 @@ def elasticity_backtest(sales: DataFrame, cutoff: date, settings: Settings = DEF
     means = (
         trimmed_levels(dated, settings, period, units="sum(quantity * weight)")
         .groupBy(*period)
-        .agg(*named(price=exact.mean("price", "sale_rows"), units="sum(units) / sum(sale_rows)"))
+        .agg(*named(price=exact.mean_price("price", "sale_rows"), units="sum(units) / sum(sale_rows)"))
     )
     sides = named(
         price_before="max(price) FILTER (WHERE NOT is_later)",

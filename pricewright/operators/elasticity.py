@@ -93,7 +93,7 @@ def weighted_elasticity(steps: DataFrame, settings: Settings = DEFAULTS, keys: S
 def product_totals(sales: DataFrame) -> DataFrame:
     """Each product's mean price, revenue and units over all its sales, outliers included."""
     totals = named(
-        avg_price=exact.mean("price", "weight", places=2),
+        avg_price=exact.mean_price("price", "weight", places=2),
         total_revenue=exact.total("revenue", "weight"),
         total_units="sum(quantity * weight)",
     )

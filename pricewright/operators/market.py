@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ SKU = "competitor_product_id"
 _MARKET_MEAN = f"round({exact.mean('avg_comp_price', places=12)}, 2)"
 
 
+class MarketRange(NamedTuple):
+    """The prices between which the middle half of the competitor SKUs lie. None if there are no SKUs."""
+
+    lower_quartile: float | None
+    upper_quartile: float | None
+
+
 def market_average(competitors: DataFrame) -> DataFrame:
     """One row with ``market_avg_price``, in which every SKU weighs the same however often it was seen."""
     return competitors.agg(*named(market_avg_price=_MARKET_MEAN))
@@ -31,6 +40,11 @@ def market_quartiles(competitors: DataFrame, low: float = 0.25, high: float = 0.
     return exact_quantiles(competitors, "avg_comp_price", {"lower_quartile": low, "upper_quartile": high})
 
 
+def market_range(competitors: DataFrame) -> MarketRange:
+    """Compute the two market quartiles now."""
+    return MarketRange(*market_quartiles(competitors).first())
+
+
 def market_benchmarks(competitors: DataFrame) -> DataFrame:
     """One row with the number of SKUs and the market's mean and quartiles."""
     overall = competitors.selectExpr(f"struct(count(*) AS skus, {_MARKET_MEAN} AS market_avg_price)").scalar()
@@ -64,7 +78,7 @@ def price_history(observations: DataFrame) -> DataFrame:
 def daily_market_position(sales: DataFrame, observations: DataFrame) -> DataFrame:
     """Each category's mean price per day beside the mean of the SKUs' latest prices known on that day."""
     dated_sales = derive(as_weighted(sales), sale_date="CAST(order_ts AS DATE)").where("sale_date IS NOT NULL")
-    ours = dated_sales.groupBy("category", "sale_date").agg(*named(our_avg_price=exact.mean("price", "weight")))
+    ours = dated_sales.groupBy("category", "sale_date").agg(*named(our_avg_price=exact.mean_price("price", "weight")))
     ours = stage(ours, "daily-prices")
     compared = lookup_join(ours, _market_on(ours.select("sale_date"), observations), ["sale_date"])
     return derive(compared, price_ratio="try_divide(our_avg_price, market_price)")

@@ -18,7 +18,7 @@ LABEL_COLUMNS = ("elasticity_class", "action", "risk_level")
 _QUARTILES = "percentile(elasticity, array(0.25, 0.5, 0.75))"
 _STATISTICS = {
     "count": exact.double("count(elasticity)"),
-    "mean": exact.weighted_sum("elasticity", "1", divisor="count(elasticity)"),
+    "mean": exact.mean("elasticity"),
     "std": "stddev_samp(elasticity)",
     "min": "min(elasticity)",
     "25%": f"{_QUARTILES}[0]",

@@ -20,7 +20,7 @@ REPORT_INPUTS = ("order_id", "user_id", "category", *REPORT_LABELS, "price", "qu
 
 _ORDERS = "count(DISTINCT order_id)"
 _REVENUE = exact.total("revenue", "weight")
-_MEAN_PRICE = exact.mean("price", "weight", places=2)
+_MEAN_PRICE = exact.mean_price("price", "weight", places=2)
 
 # The columns of the stacked reports: each one's type, and its names in the single reports.
 _STACKED_COLUMNS = {

@@ -18,6 +18,7 @@ from pricewright.functions.sql import derive, named
 from pricewright.operators.cleaning import CleanTables
 from pricewright.settings import CLAIM_PHRASES
 
+ORDER = ("order_id",)
 PRODUCT = ("product_id",)
 
 SALE_COLUMNS = ("order_id", "user_id", "product_id", "price", "quantity", "revenue", "order_ts", "channel")

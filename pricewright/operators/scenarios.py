@@ -8,11 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import lookup_join, shuffle_partitions
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, first_match, literal, over
 from pricewright.operators import rules
 from pricewright.operators.elasticity import estimate_elasticity
+from pricewright.operators.market import MarketRange
 from pricewright.operators.price_levels import trim_price_outliers
 from pricewright.operators.sales import PRODUCT
 from pricewright.operators.signals import pricing_signals
@@ -47,8 +48,10 @@ def what_if_grid(
 
     Ties go to the smaller move, then to the cut.
     """
+    # Partitioning the products first keeps their many more trials out of the shuffle.
+    by_product = demand.repartition(shuffle_partitions(demand.sparkSession), *PRODUCT)
     trials = derive(
-        demand.selectExpr("*", f"explode(array({', '.join(map(str, changes_pct))})) AS change_pct"),
+        by_product.selectExpr("*", f"explode(array({', '.join(map(str, changes_pct))})) AS change_pct"),
         trial_price=exact.double(f"{rules.CURRENT_PRICE} * (100 + change_pct) * 0.01", 2),
         expected_units=rules.projected_units("100", "(100 + change_pct)"),
     )
@@ -86,7 +89,7 @@ def compare_with_stored_model(signals: DataFrame, stored_model: DataFrame, setti
 
 
 def outlier_sensitivity(
-    sales: DataFrame, products: DataFrame, competitors: DataFrame, settings: Settings = DEFAULTS
+    sales: DataFrame, products: DataFrame, market: MarketRange, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each recommendation beside the one that its trimmed sales alone would give.
 
@@ -97,7 +100,7 @@ def outlier_sensitivity(
     trimmed_sales = trim_price_outliers(sales, settings).selectExpr(*sales.columns, "true AS is_trimmed")
     both_ways = sales.selectExpr("*", "false AS is_trimmed").unionByName(trimmed_sales)
     same_model = model.selectExpr("*", "explode(array(false, true)) AS is_trimmed")
-    signals = pricing_signals(both_ways, same_model, products, competitors, settings, keys)
+    signals = pricing_signals(both_ways, same_model, products, market, settings, keys)
     advice = "struct(current_price, demand_cliff_price, recommended_price, action)"
     paired = derive(rules.apply_price_rule(signals, settings), trimmed=f"lead({advice}) {over(PRODUCT, 'is_trimmed')}")
     return paired.where("NOT is_trimmed").selectExpr(
@@ -114,7 +117,7 @@ def outlier_sensitivity(
 
 
 def segment_recommendations(
-    sales: DataFrame, segment: str, products: DataFrame, competitors: DataFrame, settings: Settings = DEFAULTS
+    sales: DataFrame, segment: str, products: DataFrame, market: MarketRange, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A separate price for each product in each value of a label such as ``channel``.
 
@@ -128,7 +131,7 @@ def segment_recommendations(
     source = first_match([("own IS NOT NULL", segment), ("overall IS NOT NULL", "product")], "default")
     model = stage(derive(candidates, elasticity="coalesce(own, overall)", elasticity_source=source), "estimates")
 
-    priced = rules.apply_price_rule(pricing_signals(segmented, model, products, competitors, settings, keys), settings)
+    priced = rules.apply_price_rule(pricing_signals(segmented, model, products, market, settings, keys), settings)
     return lookup_join(priced, model.select(*keys, "elasticity_source"), keys).selectExpr(
         *keys, "current_price", "current_units", "elasticity", "elasticity_source", "demand_cliff_price", *_OUTCOME
     )

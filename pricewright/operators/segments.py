@@ -96,7 +96,7 @@ def tag_price_premium(metrics: DataFrame, raw_products: DataFrame) -> DataFrame:
     """
     peer_group = ["category", "pack_size"]
     metrics = stage(metrics.selectExpr(*PRODUCT, *METRIC_COLUMNS), "current-metrics")
-    peers = metrics.groupBy(*peer_group).agg(*named(peer_price=exact.mean("current_price")))
+    peers = metrics.groupBy(*peer_group).agg(*named(peer_price=exact.mean_price("current_price")))
     indexed = derive(lookup_join(metrics, peers, peer_group), price_index="try_divide(current_price, peer_price)")
     premium = named(
         products="count(*)",

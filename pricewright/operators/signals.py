@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
-from pricewright.functions.sql import derive, first_match, literal, named
+from pricewright.functions.sql import derive, first_match, literal, literal_double, named
 from pricewright.operators.cliffs import demand_cliffs
-from pricewright.operators.market import market_quartiles
+from pricewright.operators.market import MarketRange
 from pricewright.operators.sales import PRODUCT, WEIGHTS, as_weighted
 from pricewright.settings import DEFAULTS, Settings
 
@@ -25,13 +25,13 @@ def pricing_signals(
     sales: DataFrame,
     model: DataFrame,
     products: DataFrame,
-    competitors: DataFrame,
+    market: MarketRange,
     settings: Settings = DEFAULTS,
     keys: Sequence[str] = PRODUCT,
 ) -> DataFrame:
     """Each sold group's current metrics, elasticity, cliff price and three context bonuses."""
     demand = demand_signals(sales, model, settings, keys)
-    signals = competitor_bonus(geo_bonus(trend_bonus(demand, products, settings), settings), competitors, settings)
+    signals = competitor_bonus(geo_bonus(trend_bonus(demand, products, settings), settings), market, settings)
     return signals.selectExpr(*keys, *METRIC_COLUMNS, "elasticity", "cliff_price", *BONUSES)
 
 
@@ -49,7 +49,7 @@ def current_metrics(sales: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFram
     The same pass yields ``located_revenue`` and ``tier1_revenue`` for ``geo_bonus``.
     """
     metrics = named(
-        current_price=exact.mean("price", "weight", places=2),
+        current_price=exact.mean_price("price", "weight", places=2),
         current_revenue=exact.total("revenue", "weight"),
         current_units="sum(quantity * weight)",
         located_revenue=exact.total("revenue", "located_weight"),
@@ -95,11 +95,10 @@ def geo_bonus(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return derive(metrics, geo_bonus_pp=first_match([(mostly_tier1, settings.geo_bonus_pp)], 0))
 
 
-def competitor_bonus(metrics: DataFrame, competitors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def competitor_bonus(metrics: DataFrame, market: MarketRange, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the bonus for a price below the market's lower quartile, or the penalty above its upper one."""
-    market = market_quartiles(competitors).selectExpr("array(lower_quartile, upper_quartile)").scalar()
     cases = [
-        ("current_price < _quartiles[0]", settings.below_market_pp),
-        ("current_price > _quartiles[1]", settings.above_market_pp),
+        (f"current_price < {literal_double(market.lower_quartile)}", settings.below_market_pp),
+        (f"current_price > {literal_double(market.upper_quartile)}", settings.above_market_pp),
     ]
-    return derive(metrics.withColumn("_quartiles", market), comp_bonus_pp=first_match(cases, 0)).drop("_quartiles")
+    return derive(metrics, comp_bonus_pp=first_match(cases, 0))

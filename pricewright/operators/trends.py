@@ -82,7 +82,7 @@ def category_price_index(sales: DataFrame) -> DataFrame:
     monthly = (
         dated_sales(sales, "month")
         .groupBy("category", *PRODUCT, "month_start")
-        .agg(*named(price=exact.mean("price", "weight"), units="sum(quantity * weight)"))
+        .agg(*named(price=exact.mean_price("price", "weight"), units="sum(quantity * weight)"))
     )
     paired = derive(monthly, last_sold=f"lag(struct(month_start, price, units)) {over(PRODUCT, 'month_start')}")
     baskets = paired.groupBy("category", "month_start", *named(basket_month="last_sold.month_start")).agg(

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators.cleaning import CleanTables, clean_tables
+from pricewright.operators.market import market_range
 from pricewright.operators.profiling import profile_recommendations
 from pricewright.operators.reports import REPORT_LABELS
 from pricewright.operators.rules import apply_price_rule, ranked_recommendations
@@ -110,8 +111,8 @@ class PricingRun:
 
     def recommend(self) -> None:
         """Store every product's new price together with all the figures behind it."""
-        tables = self._clean
-        signals = pricing_signals(self.sales.read(), self.model.read(), tables.products, tables.competitors, self.settings)
+        market = market_range(self._clean.competitors)
+        signals = pricing_signals(self.sales.read(), self.model.read(), self._clean.products, market, self.settings)
         self.priced.replace(apply_price_rule(signals, self.settings))
 
     def export(self) -> None:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.concurrent import run_together
 from pricewright.functions.sql import named
+from pricewright.sources import files
 from pricewright.sources.csv_files import read_delivery
 from pricewright.sources.csv_records import accepted_records, file_ledger, judge_lines, rejected_records
 from pricewright.sources.schemas import FEEDS
 from pricewright.sources.scratch import stage
 from pricewright.sources.store import Table
-from pricewright.sources.tables import RawTables
+from pricewright.sources.tables import RawTables, read_checked_tables
 
 QUARANTINE, LEDGER = "quarantine", "ledger"
 
@@ -27,13 +28,13 @@ class RawStore:
 
     def replace(self, lines: DataFrame) -> None:
         """Load delivered lines in place of everything loaded before."""
-        outputs = _sort_out(lines)
-        run_together(self.spark, lambda name: self._stored[name].replace(outputs[name]), outputs)
+        outputs = _sort_out(lines).items()
+        run_together(self.spark, (partial(self._stored[name].replace, rows) for name, rows in outputs))
 
     def append(self, lines: DataFrame, version: int) -> None:
         """Add a batch of whole files. Repeating a version completes it without doubling anything."""
-        outputs = _sort_out(lines)
-        run_together(self.spark, lambda name: self._stored[name].append(outputs[name], version), outputs)
+        outputs = _sort_out(lines).items()
+        run_together(self.spark, (partial(self._stored[name].append, rows, version) for name, rows in outputs))
 
     def tables(self) -> RawTables:
         """The five raw tables as stored."""
@@ -55,6 +56,12 @@ def load_tables(spark: SparkSession, csv_folder: str, store_folder: str) -> RawT
     return store.tables()
 
 
+def open_tables(spark: SparkSession, folder: str) -> RawTables:
+    """The raw tables in a folder, whether they were loaded there or lie there as Parquet datasets."""
+    is_store = files.exists(spark, f"{folder}/{LEDGER}")
+    return RawStore(spark, folder).tables() if is_store else read_checked_tables(spark, folder)
+
+
 def profile_tables(tables: RawTables) -> DataFrame:
     """Rows, nulls, distinct values and total text length of every column, even of an empty table."""
     cells = reduce(DataFrame.union, (_cells(name, getattr(tables, name)) for name in FEEDS))

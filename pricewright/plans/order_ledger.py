@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import possible_matches
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions import exact
 from pricewright.functions.periods import period_start
 from pricewright.functions.sql import derive, literal, named
-from pricewright.operators.cleaning import PRECEDENCE, dedup_orders, derive_revenue, filter_valid_sales, precedence
+from pricewright.operators.cleaning import PRECEDENCE, derive_revenue, filter_valid_sales, precedence
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.store import KeyedTable, Table
 
@@ -31,15 +31,18 @@ class OrderLedger:
         """Store the batch's rows that open an order or sort before its stored row."""
         if self.table.holds(version):
             return
-        arrived = dedup_orders(batch.selectExpr("order_id", *PRECEDENCE))
-        held = arrived.limit(0) if self.table.latest_version() is None else self.table.read(matching=batch)
-        rivals = held.selectExpr("order_id", f"struct({', '.join(PRECEDENCE)}) AS displaced")
-        contested = lookup_join(arrived, rivals, ["order_id"], "left")
-        self.table.merge(contested.where(f"displaced IS NULL OR {precedence()} < {precedence('displaced.')}"), version)
-
-    def sales(self, matching: DataFrame | None = None) -> DataFrame:
-        """The clean transactions of all rows received, or only of the orders in ``matching``."""
-        return self._clean(self.table.read(matching))
+        rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
+        if self.table.latest_version() is not None:
+            held = possible_matches(self.table.read(), batch, ["order_id"])
+            rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
+        firsts = named(arrived="min(candidate) FILTER (WHERE is_new)", displaced="min(candidate) FILTER (WHERE NOT is_new)")
+        winners = rows.groupBy("order_id").agg(*firsts).where("displaced IS NULL OR arrived < displaced")
+        changes = winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
+        self.table.merge(changes, version, new_where="displaced IS NULL")
+
+    def sales(self) -> DataFrame:
+        """The clean transactions of all rows received."""
+        return self._clean(self.table.read())
 
     def movements(self, version: int) -> DataFrame:
         """The clean sales that the latest merge added (``sign`` 1) and withdrew (``sign`` -1)."""

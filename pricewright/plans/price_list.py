@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,7 @@ def backfill_price_list(
         return stage(priced.select("product_id", "recommended_price", "action"), "advice")
 
     pending = sorted(run_date for run_date in run_dates if not price_list.covers(run_date))
-    for run_date, advice in zip(pending, run_together(price_list.table.spark, advice_on, pending), strict=True):
+    runs = run_together(price_list.table.spark, (partial(advice_on, run_date) for run_date in pending))
+    for run_date, advice in zip(pending, runs, strict=True):
         price_list.merge_run(advice, run_date)
     return price_list.read()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.concurrent import run_together
 from pricewright.operators.cleaning import CleanTables, clean_tables
 from pricewright.operators.elasticity import estimate_elasticity, product_elasticity
+from pricewright.operators.market import MarketRange, market_range
 from pricewright.operators.reports import insight_reports
 from pricewright.operators.rules import apply_price_rule, ranked_recommendations
 from pricewright.operators.sales import CONSUMER_LABELS, GEOGRAPHY_LABELS, weighted_sales
@@ -29,10 +31,17 @@ def recommend_prices(raw: RawTables, model: DataFrame | None = None, settings: S
 
 def gather_signals(tables: CleanTables, model: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """The pricing signals of every sold product, cleaning and joining the sales only once."""
-    sales = staged_sales(tables, SIGNAL_INPUTS)
+    sales, market = pricing_inputs(tables)
     if model is None:
         model = estimate_elasticity(sales, settings)
-    return pricing_signals(sales, model, tables.products, tables.competitors, settings)
+    return pricing_signals(sales, model, tables.products, market, settings)
+
+
+def pricing_inputs(tables: CleanTables, extra_columns: Sequence[str] = ()) -> tuple[DataFrame, MarketRange]:
+    """The staged sales and the market's price range that signals are made from, computed side by side."""
+    jobs = [partial(staged_sales, tables, [*SIGNAL_INPUTS, *extra_columns]), partial(market_range, tables.competitors)]
+    sales, market = run_together(tables.transactions.sparkSession, jobs)
+    return sales, market
 
 
 def staged_sales(tables: CleanTables, columns: Sequence[str]) -> DataFrame:
@@ -50,5 +59,5 @@ def deliver_reports(sales: DataFrame, competitors: DataFrame, folder: str) -> di
     """Store each of the five reports in rank order under its name, and return them as stored."""
     spark = sales.sparkSession
     reports = insight_reports(sales, competitors)
-    stored = run_together(spark, lambda name: Table(spark, f"{folder}/{name}").replace(reports[name]), reports)
-    return dict(zip(reports, stored, strict=True))
+    writes = (partial(Table(spark, f"{folder}/{name}").replace, report) for name, report in reports.items())
+    return dict(zip(reports, run_together(spark, writes), strict=True))

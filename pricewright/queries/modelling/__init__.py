@@ -23,6 +23,7 @@ from pricewright.operators.signals import SIGNAL_INPUTS, demand_signals
 from pricewright.operators.trends import weekly_demand
 from pricewright.plans.pricing import staged_sales
 from pricewright.queries import inputs
+from pricewright.sources.scratch import stage
 
 FIRST_FORECAST_WEEK = date(2025, 11, 3)
 
@@ -61,7 +62,8 @@ def seasonal_category_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 def substitute_product_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of products that customers switch between, whose prices should be reviewed together."""
     tables = inputs.cleaned(spark, folder)
-    return substitutes.substitute_groups(substitutes.substitute_links(join_products(tables.transactions, tables.products)))
+    orders = stage(join_products(tables.transactions, tables.products).select(*substitutes.LINK_INPUTS), "orders")
+    return substitutes.substitute_groups(substitutes.substitute_links(orders))
 
 
 def cross_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,8 +84,8 @@ def portfolio_impact_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def customer_price_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How much more or less each customer would pay for their past purchases at the recommended prices."""
     tables = inputs.cleaned(spark, folder)
-    sales = pricing.staged_sales(tables, [*signals.SIGNAL_INPUTS, "user_id"])
-    gathered = signals.pricing_signals(sales, estimate_elasticity(sales), tables.products, tables.competitors)
+    sales, market = pricing.pricing_inputs(tables, ["user_id"])
+    gathered = signals.pricing_signals(sales, estimate_elasticity(sales), tables.products, market)
     return review.customer_price_exposure(sales, rules.guarded_prices(gathered))
 
 

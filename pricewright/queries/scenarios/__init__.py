@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.functions.periods import midnight
 from pricewright.operators import scenarios
 from pricewright.operators.elasticity import estimate_elasticity
-from pricewright.operators.signals import SIGNAL_INPUTS, pricing_signals
-from pricewright.plans.pricing import materialize_elasticity, staged_sales
+from pricewright.operators.signals import pricing_signals
+from pricewright.plans.pricing import materialize_elasticity, pricing_inputs
 from pricewright.queries import inputs
 from pricewright.sources.scratch import scratch_path
 
@@ -18,23 +18,24 @@ from pricewright.sources.scratch import scratch_path
 def recommend_with_stored_model(spark: SparkSession, folder: str, stored_on: date = inputs.HISTORY_END) -> DataFrame:
     """Reprice on all data with a model stored earlier, and show where a fresh model would differ."""
     tables = inputs.cleaned(spark, folder)
-    sales = staged_sales(tables, [*SIGNAL_INPUTS, "order_ts"])
+    sales, market = pricing_inputs(tables, ["order_ts"])
     stored = materialize_elasticity(sales.where(f"order_ts < {midnight(stored_on)}"), scratch_path(spark, "model"))
-    signals = pricing_signals(sales, estimate_elasticity(sales), tables.products, tables.competitors)
+    signals = pricing_signals(sales, estimate_elasticity(sales), tables.products, market)
     return scenarios.compare_with_stored_model(signals, stored)
 
 
 def outlier_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Which recommendations hang on price outliers: each product repriced on its trimmed sales only."""
     tables = inputs.cleaned(spark, folder)
-    return scenarios.outlier_sensitivity(staged_sales(tables, SIGNAL_INPUTS), tables.products, tables.competitors)
+    sales, market = pricing_inputs(tables)
+    return scenarios.outlier_sensitivity(sales, tables.products, market)
 
 
 def channel_price_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """A separate price for each product in each sales channel."""
     tables = inputs.cleaned(spark, folder)
-    sales = staged_sales(tables, [*SIGNAL_INPUTS, "channel"])
-    return scenarios.segment_recommendations(sales, "channel", tables.products, tables.competitors)
+    sales, market = pricing_inputs(tables, ["channel"])
+    return scenarios.segment_recommendations(sales, "channel", tables.products, market)
 
 
 def price_what_if_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
-from pricewright.functions.csv_fields import split_fields, typed
-from pricewright.functions.sql import derive, first_match, literal, named
+from pricewright.functions.csv_fields import field_text, split_fields, typed
+from pricewright.functions.sql import derive, derive_once, first_match, literal, named
 from pricewright.sources.schemas import CSV_LINES, FEEDS, HEADER_NAMES
 from pricewright.sources.scratch import stage
 
@@ -36,13 +36,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         for column in _COLUMNS
     }
     headers = _headers(lines).select("file_name", *named(width="size(names)", **places))
-    split = derive(lookup_join(lines, headers, ["file_name"], "left"), fields=split_fields("raw_line"))
-    texts = derive(split, **{f"{column}_text": f"nullif(get(fields, {column}_place - 1), '')" for column in _COLUMNS})
-    values = derive(texts, **{column: typed(f"{column}_text", data_type) for column, data_type in _COLUMNS.items()})
+    split = derive_once(lookup_join(lines, headers, ["file_name"], "left"), fields=split_fields("raw_line"))
+    texts = {column: field_text(f"get(fields, {column}_place - 1)") for column in _COLUMNS}
+    parsed = {column: typed(texts[column], kind) for column, kind in _COLUMNS.items() if kind != "string"}
+    values = derive(derive_once(split, **parsed), **{name: text for name, text in texts.items() if name not in parsed})
 
-    unreadable = (
-        f"{column}_text IS NOT NULL AND {column} IS NULL" for column, kind in _COLUMNS.items() if kind != "string"
-    )
+    unreadable = (f"{column} IS NULL AND {texts[column]} IS NOT NULL" for column in parsed)
     verdicts = [
         (f"NOT {_IS_RECORD}", SKIPPED),
         (f"NOT {_KNOWN_FEED}", "feed"),
@@ -87,9 +86,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     fits = {f"fits_{name}": f"bool_and({typed('field', form)} IS NOT NULL)" for name, form in _INFERRED_TYPES.items()}
     evidence = (
-        derive(records, fields=split_fields("raw_line"))
+        derive_once(records, fields=split_fields("raw_line"))
         .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, NULL)) AS (place, field)")
-        .where("field <> ''")
+        .selectExpr("file_name", "place", f"{field_text('field')} AS field")
+        .where("field IS NOT NULL")
         .groupBy("file_name", "place")
         .agg(*named(filled_values="count(*)", **fits))
     )
@@ -117,4 +117,5 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1").selectExpr("file_name", "feed", f"{split_fields('raw_line')} AS names")
+    names = f"transform({split_fields('raw_line')}, name -> coalesce({field_text('name')}, ''))"
+    return derive_once(lines.where("line_no = 1"), names=names).select("file_name", "feed", "names")

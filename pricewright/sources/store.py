@@ -25,7 +25,9 @@ from pricewright.sources import files
 FULL, DELTA = "full", "delta"
 COMMIT_NAME = re.compile(rf"commit=(\d+)-({FULL}|{DELTA})-\w+")
 
-DELETED = "_deleted"
+# Flags on the rows of a keyed table: whether a row hides its key's earlier rows, and whether that is all it does.
+_OVERRIDES, _TOMBSTONE = "_overrides", "_tombstone"
+_VERSION = "CAST(substring_index(`commit`, '-', 1) AS BIGINT)"
 
 
 class Commit(NamedTuple):
@@ -134,43 +136,41 @@ class KeyedTable(Table):
         self.compact_after = compact_after
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.selectExpr("*", f"false AS {DELETED}"))
+        return super().replace(_flagged(rows))
 
     def append(self, rows: DataFrame, version: int) -> None:
-        self.merge(rows, version)
+        self.merge(rows, version, new_where="true")
 
-    def merge(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
+    def merge(self, rows: DataFrame, version: int, delete_where: str = "false", new_where: str = "false") -> None:
         """Let ``rows`` replace all stored rows of their keys, unless this version was already written.
 
-        A row that meets ``delete_where`` removes its key instead.
+        A row that meets ``delete_where`` removes its key instead. ``new_where`` may mark rows whose key
+        is known not to be stored yet, which spares every later read from checking.
         """
         if self.holds(version):
             return
         live = self._live_commits()
         if len(live) > self.compact_after:
-            self._write(self.read().selectExpr("*", f"false AS {DELETED}"), live[-1].version, FULL)
-        self._write(rows.selectExpr("*", f"({delete_where}) IS TRUE AS {DELETED}"), version, DELTA)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-
-        def scan(commits: Sequence[Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            if matching is None:
-                return rows
-            return lookup_join(rows, matching.select(*self.keys).distinct(), self.keys, "left_semi")
+            self._write(_flagged(self.read()), live[-1].version, FULL)
+        self._write(_flagged(rows, delete_where, new_where), version, DELTA)
 
+    def read(self) -> DataFrame:
         live = self._live_commits()
-        rows = scan(live)
+        rows = self._scan(live)
         if len(live) > 1:
-            amended = scan(live[1:]).groupBy(*self.keys).agg(F.expr(f"max({_VERSION}) AS _amended_in"))
+            overriding = rows.where(f"{_OVERRIDES} AND {_VERSION} > {live[0].version}")
+            amended = overriding.groupBy(*self.keys).agg(F.expr(f"max({_VERSION}) AS _amended_in"))
             rows = lookup_join(rows, amended, self.keys, "left_anti", f"_amended_in > {_VERSION}")
-        return rows.where(f"NOT {DELETED}").drop("commit", DELETED)
+        return _unflagged(rows)
 
     def upserts(self, version: int) -> DataFrame:
         """The rows that the latest merge, numbered ``version``, inserted or updated."""
-        commits = [commit for commit in self._commits() if commit[:2] == (version, DELTA)]
-        return self._scan(commits).where(f"NOT {DELETED}").drop("commit", DELETED)
+        return _unflagged(self._scan([commit for commit in self._commits() if commit[:2] == (version, DELTA)]))
 
 
-_VERSION = "CAST(substring_index(`commit`, '-', 1) AS BIGINT)"
+def _flagged(rows: DataFrame, delete_where: str = "false", new_where: str = "true") -> DataFrame:
+    return rows.selectExpr("*", f"({new_where}) IS NOT TRUE AS {_OVERRIDES}", f"({delete_where}) IS TRUE AS {_TOMBSTONE}")
+
+
+def _unflagged(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {_TOMBSTONE}").drop("commit", _OVERRIDES, _TOMBSTONE)

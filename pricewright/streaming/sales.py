@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, named
 from pricewright.operators import sales
 from pricewright.operators.cleaning import clean_geography
 from pricewright.operators.cliffs import band_totals, cliffs_from_totals
-from pricewright.operators.sales import PRODUCT
+from pricewright.operators.sales import ORDER, PRODUCT
 from pricewright.plans.order_ledger import OrderLedger
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
@@ -116,7 +116,7 @@ class MasterViewStream(StreamJob):
         self.consumers = consumers
         self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
         self.places = Table(self.spark, f"{folder}/geography")
-        self.master = KeyedTable(self.spark, f"{folder}/master_view", ["order_id"])
+        self.master = KeyedTable(self.spark, f"{folder}/master_view", ORDER)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         new_places = batch.where("NOT is_sale").select("order_id", *sales.GEOGRAPHY_LABELS)
@@ -124,9 +124,10 @@ class MasterViewStream(StreamJob):
         self.places.append(new_places, version)
 
         movements = self.orders.movements(version)
-        touched = stage(movements.select("order_id").union(new_places.select("order_id")).distinct(), "touched-orders")
-        places = lookup_join(self.places.read(), touched, ["order_id"], "left_semi")
-        rows = sales.enrich_sales(self.orders.sales(matching=touched), self.products, self.consumers, places)
+        touched = movements.select("order_id").union(new_places.select("order_id"))
+        nearby_sales, places = (possible_matches(rows, touched, ORDER) for rows in (self.orders.sales(), self.places.read()))
+        touched_sales = lookup_join(nearby_sales, touched.distinct().hint("merge"), ORDER, "left_semi")
+        rows = sales.enrich_sales(touched_sales, self.products, self.consumers, stage(places, "places"))
         withdrawn = movements.where("sign < 0").select("order_id")
         self.master.merge(rows.unionByName(withdrawn, allowMissingColumns=True), version, "product_id IS NULL")
 

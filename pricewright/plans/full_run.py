@@ -48,6 +48,8 @@ def run_pipeline(
     for name, carry_out in run.stages().items():
         if files.exists(spark, f"{journal}/{name}.{SUCCEEDED}"):
             log.info("Stage %s was already done", name)
+            if carry_out == run.publish:
+                run.register_views()
             continue
         try:
             carry_out()
@@ -98,9 +100,13 @@ class PricingRun:
         """Store the clean and the enriched sales, publish the cleaned relations and count them."""
         tables = replace(self._clean, transactions=self.transactions.replace(self._clean.transactions))
         self.sales.replace(weighted_sales(tables, REPORT_LABELS))
-        publish_clean_model(tables)
+        self.register_views()
         self.counts.replace(sanity_counts(self.spark))
 
+    def register_views(self) -> None:
+        """Name the cleaned relations in this session. Unlike tables, views do not outlive a restart."""
+        publish_clean_model(replace(self._clean, transactions=self.transactions.read()))
+
     def estimate(self) -> None:
         """Store the elasticity model."""
         materialize_elasticity(self.sales.read(), self.model.path, self.settings)

@@ -44,10 +44,12 @@ class PriceList:
             open_versions = self.read().where("valid_to IS NULL")
             standing = open_versions.selectExpr("product_id", "valid_from AS since", f"{_ADVICE} AS old")
         today = literal(run_date)
+        closed = f"struct(since AS valid_from, {today} AS valid_to, old AS advice)"
+        opened = f"struct({today} AS valid_from, NULL AS valid_to, new AS advice)"
         versions = (
             advised.join(standing, "product_id", "full")
             .where("old IS DISTINCT FROM new")
-            .selectExpr("product_id", f"stack(2, since, {today}, old, {today}, NULL, new) AS (valid_from, valid_to, advice)")
+            .selectExpr("product_id", f"inline(array({closed}, {opened}))")
             .where("advice IS NOT NULL")
             .select("product_id", "valid_from", "valid_to", "advice.*")
         )

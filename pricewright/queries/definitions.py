@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
+_FILES = {path.stem: path for path in sorted(Path(__file__).parents[1].rglob("*.sql"))}
 _USES = "-- Uses:"
 
 

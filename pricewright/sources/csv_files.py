@@ -16,7 +16,7 @@ from pricewright.sources.scratch import stage
 FEED_ALIASES = {"transactions": "raw_transactions"}
 
 _TEXT_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS raw_line")
-_TEXT_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
 def scan_csv(
@@ -33,14 +33,18 @@ def scan_csv(
         return rows
     present = rows.columns
 
-    def source(column: str) -> str:
-        return next((f"`{name}`" for name in (HEADER_NAMES.get(column), column) if name in present), "NULL")
+    def typed(column: str, data_type: str) -> str:
+        text = next((f"`{name}`" for name in (HEADER_NAMES.get(column), column) if name in present), "NULL")
+        if data_type == "bigint":
+            # Spreadsheets and data frame libraries often write whole numbers as 12.0.
+            text = rf"regexp_replace({text}, r'\.0+$', '')"
+        return f"CAST({text} AS {data_type}) AS {column}"
 
-    return rows.selectExpr(*(f"CAST({source(column)} AS {kind}) AS {column}" for column, kind in layout.items()))
+    return rows.selectExpr(*(typed(column, data_type) for column, data_type in layout.items()))
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files under a folder as numbered lines.
+    """The CSV files under a folder, compressed or not, as numbered lines.
 
     A file's feed is the first part of its path, so both ``product_metadata.csv`` and
     ``product_metadata/2025/march.csv`` belong to the catalogue.

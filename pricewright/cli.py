@@ -15,14 +15,15 @@ from pricewright.operators.elasticity import MODEL_INPUTS
 from pricewright.operators.profiling import profile_recommendations
 from pricewright.operators.rules import top_recommendations
 from pricewright.plans.full_run import run_pipeline
-from pricewright.plans.loading import load_tables, open_tables, profile_tables
-from pricewright.plans.pricing import materialize_elasticity, recommend_prices, staged_sales
+from pricewright.plans.loading import load_tables, profile_tables
+from pricewright.plans.pricing import export_recommendations, materialize_elasticity, recommend_prices, staged_sales
 from pricewright.plans.publishing import publish_clean_model, publish_views
 from pricewright.queries.listing import named_queries
 from pricewright.session import build_session
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.export import export_csv, read_recommendations
+from pricewright.sources.export import read_recommendations
 from pricewright.sources.store import Table
+from pricewright.sources.tables import read_checked_tables
 from pricewright.streaming.ingest import FileIngestStream
 
 _SHOWN_ROWS = 40
@@ -47,15 +48,15 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Estimate the elasticity model and store it."""
-    sales = staged_sales(clean_tables(open_tables(spark, args.tables), args.settings), MODEL_INPUTS)
+    sales = staged_sales(clean_tables(read_checked_tables(spark, args.tables), args.settings), MODEL_INPUTS)
     return materialize_elasticity(sales, args.output, args.settings)
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recommend prices and export them as CSV."""
     model = Table(spark, args.model).read() if args.model else None
-    export_csv(recommend_prices(open_tables(spark, args.tables), model, args.settings), args.output)
-    return top_recommendations(read_recommendations(spark, args.output))
+    recommendations = recommend_prices(read_checked_tables(spark, args.tables), model, args.settings)
+    return export_recommendations(recommendations, args.output).preview
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,7 +66,7 @@ def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement on the raw tables, the cleaned ones and the master view."""
-    raw = open_tables(spark, args.tables)
+    raw = read_checked_tables(spark, args.tables)
     publish_views(vars(raw))
     publish_clean_model(clean_tables(raw, args.settings))
     if args.model:

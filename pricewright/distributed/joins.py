@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,16 @@ def lookup_join(
     """Join ``facts``, in which a key may be very frequent, to ``lookup``. Null keys match each other.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and nothing
-    downstream relies on the join's partitioning. A lookup that was just aggregated by the same key
-    breaks the first rule, and grouping the result by that key breaks the second. Null-safe equality
-    is partitioned by its own derived key, so it meets both. Spark still broadcasts a lookup that it
-    finds to be small.
+    downstream relies on the join's partitioning. An aggregation or another join on the same key, just
+    before or after, breaks that. So the join gets one more key, a constant of its own, and no
+    neighbouring step can share its partitioning. Spark still broadcasts a lookup that it finds to be
+    small.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    equalities = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = facts.join(lookup.withColumnsRenamed(aliases), F.expr(f"{equalities} AND ({condition})"), how)
-    return joined.drop(*aliases.values())
+    tag = zlib.crc32(repr(lookup.columns).encode())
+    own_key = " = ".join(f"hash({name}) * 0 + {tag}" for name in (keys[0], aliases[keys[0]]))
+    matches = [*(f"{key} <=> {alias}" for key, alias in aliases.items()), own_key, f"({condition})"]
+    return facts.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Strict splitting and typing of one CSV line.
 
 Spark's CSV reader repairs bad quoting and accepts forms such as ``1e3`` or ``NaN``. A delivery has
-to be judged instead, so these expressions give null for anything but the plain forms.
+to be validated instead, so these expressions give null for anything but the plain forms.
 """
 
 from __future__ import annotations
@@ -20,22 +20,13 @@ FORMS = {"bigint": INTEGER, "double": DECIMAL, "timestamp_ntz": TIMESTAMP}
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still in their quotes, or null if its quoting is broken."""
+    """The line's fields without their enclosing quotes, or null if its quoting is broken."""
     terminated = f"concat({line}, ',')"
+    in_quotes = f"regexp_extract_all({terminated}, {literal(f'({FIELD}),')}, 1)"
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {_matches(terminated, f"(?:{FIELD},)*+")}
-             THEN regexp_extract_all({terminated}, {literal(f"({FIELD}),")}, 1)
-        END"""
-
-
-def field_text(field: str) -> str:
-    """A field without its enclosing quotes, or null if that leaves it empty."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') THEN {unquoted}
-             ELSE {field}
+             WHEN {_matches(terminated, f"(?:{FIELD},)*+")} THEN transform({in_quotes}, f -> {unquoted})
         END"""
 
 

@@ -67,7 +67,8 @@ def total(amount: str, weight: str = "1") -> str:
 def mean_price(value: str, weight: str = "1", places: int | None = None) -> str:
     """Aggregate: the mean of clean prices, each counted ``weight`` times."""
     product = f"{decimal(value)} * CAST({weight} AS DECIMAL(13, 0))"
-    return double(f"{_split_sum(_is_whole_cents(value), f'{cents(value)} * {weight}', product)} / sum({weight})", places)
+    exact = _split_sum(_is_whole_cents(value), f"{cents(value)} * {weight}", product)
+    return double(f"{exact} / sum({weight})", places)
 
 
 def weighted_sum(value: str, weight: str, places: int | None = None, divisor: str = "1") -> str:

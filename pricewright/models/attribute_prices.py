@@ -1,4 +1,4 @@
-"""What a product should cost, judging by its category, pack size, claims and ingredients alone."""
+"""What a product should cost, going by its category, pack size, claims and ingredients alone."""
 
 from __future__ import annotations
 

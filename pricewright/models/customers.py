@@ -36,7 +36,8 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
     aggregations, so the number of purchases per customer does not matter.
     """
     # A buyer has one row per trait at most. Keeping those together lets the scores add up before the shuffle.
-    traits = stage(_trait_counts(transactions, products).repartition("user_id").sortWithinPartitions("user_id"), "traits")
+    by_buyer = _trait_counts(transactions, products).repartition("user_id").sortWithinPartitions("user_id")
+    traits = stage(by_buyer, "traits")
     known = (
         derive(consumers, persona="lower(persona)")
         .where(f"persona NOT IN ('{UNCLASSIFIED}', '')")
@@ -53,7 +54,7 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
         .groupBy("user_id")
         .agg(*named(predicted_persona="min_by(persona, struct(-round(score, 9), persona))"))
     )
-    return buyers.join(predicted, "user_id", "left").select("user_id", "data_split", "known_persona", "predicted_persona")
+    return buyers.select("user_id", "data_split", "known_persona").join(predicted, "user_id", "left")
 
 
 def customer_price_segments(

@@ -33,7 +33,7 @@ def weekly_demand_forecast(weekly: DataFrame, products: DataFrame, first_week: d
     """Forecast ``horizon`` weeks from the Monday ``first_week``, using only earlier weeks, beside the actual units."""
     if first_week.weekday() != 0 or not 0 < horizon <= YEAR - SMOOTHING:
         raise ValueError(f"A forecast starts on a Monday and covers 1 to {YEAR - SMOOTHING} weeks")
-    numbered = weekly.selectExpr(*PRODUCT, "units", f"CAST(datediff(week_start, {literal(first_week)}) / 7 AS INT) AS week")
+    numbered = weekly.selectExpr(*PRODUCT, "units", f"int(datediff(week_start, {literal(first_week)}) div 7) AS week")
     numbered = stage(numbered.join(products.select("product_id", "category"), "product_id"), "weekly-units")
     history = numbered.where("week < 0")
     targets = f"explode(sequence(0, {horizon - 1})) AS target"

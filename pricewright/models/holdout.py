@@ -1,4 +1,4 @@
-"""The fixed split into rows that a model learns from and rows that it is judged on."""
+"""The fixed split into rows that a model learns from and rows that it is tested on."""
 
 from __future__ import annotations
 

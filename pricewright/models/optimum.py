@@ -22,7 +22,9 @@ from pricewright.sources.scratch import stage
 _STEPS_PER_CHECK = 4
 
 
-def constrained_price_optimum(demand: DataFrame, volume_slack: float = 0.05, settings: Settings = DEFAULTS) -> DataFrame:
+def constrained_price_optimum(
+    demand: DataFrame, volume_slack: float = 0.05, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The prices that earn each category most while its units stay within ``volume_slack`` of today's.
 
     The constraint acts through one number per category, the shadow price of a unit. Given that, each
@@ -135,7 +137,10 @@ def _shadow_prices(products: DataFrame, volume_slack: float) -> DataFrame:
         .agg(*named(bend="sum(bend)"))
     )
     line = OrderedGroups.of(bends, ["category"], ["shadow_price"]).running_sums(slope="bend", lag="bend * shadow_price")
-    extent = named(least_units="sum(current_units * elasticity * highest)", slack=f"{volume_slack}D * sum(current_units)")
+    extent = named(
+        least_units="sum(current_units * elasticity * highest)",
+        slack=f"{volume_slack}D * sum(current_units)",
+    )
     points = derive(
         lookup_join(line.frame(), products.groupBy("category").agg(*extent), ["category"]),
         units="least_units + slope * shadow_price - lag",
@@ -143,7 +148,8 @@ def _shadow_prices(products: DataFrame, volume_slack: float) -> DataFrame:
 
     def reaching(target: str) -> str:
         """Where the line reaches ``target``, continuing from the last bend below it."""
-        return f"max_by(shadow_price + try_divide({target} - units, slope), shadow_price) FILTER (WHERE units < {target})"
+        crossing = f"shadow_price + try_divide({target} - units, slope)"
+        return f"max_by({crossing}, shadow_price) FILTER (WHERE units < {target})"
 
     unconstrained = "max(units) FILTER (WHERE shadow_price = 0)"
     shadow_price = f"""
@@ -163,7 +169,8 @@ def _cross_effects(products: DataFrame, cross: DataFrame, max_diversion: float)
     effects = lookup_join(cross.where("cross_elasticity > 0"), products.select(*PRODUCT, "turnover"), PRODUCT)
     both_ways = effects.selectExpr(
         f"""stack(2, product_id, other_product_id, cross_elasticity, 0D,
-                     other_product_id, product_id, 0D, turnover * cross_elasticity) AS ({", ".join(PAIR)}, cross, gain)""",
+                     other_product_id, product_id, 0D, turnover * cross_elasticity)
+            AS ({", ".join(PAIR)}, cross, gain)""",
         "turnover * cross_elasticity AS coupling",
     )
     terms = ("cross", "gain", "coupling")

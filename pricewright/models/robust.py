@@ -94,7 +94,8 @@ def _fit_in_tasks(cells: DataFrame, delta: float) -> DataFrame:
 
     gathered = named(cells="sort_array(collect_list(struct(x, y, copies)))")
     products = cells.groupBy(*PRODUCT, "sale_rows", "centre").agg(*gathered)
-    return products.mapInArrow(fit, derive(products.drop("cells"), level="0D", slope="0D", loss="0D").schema.toNullable())
+    schema = derive(products.drop("cells"), level="0D", slope="0D", loss="0D").schema.toNullable()
+    return products.mapInArrow(fit, schema)
 
 
 def _fit_across_tasks(cells: DataFrame, delta: float) -> DataFrame:
@@ -112,7 +113,8 @@ def _fit_across_tasks(cells: DataFrame, delta: float) -> DataFrame:
     )
     lines = derive(cells.select(*PRODUCT).distinct(), next_level="0D", next_slope="0D", loss="double('Infinity')")
     while True:
-        placed = derive(lookup_join(cells, F.broadcast(lines), PRODUCT), distance="abs(y - next_level - next_slope * x)")
+        with_lines = lookup_join(cells, F.broadcast(lines), PRODUCT)
+        placed = derive(with_lines, distance="abs(y - next_level - next_slope * x)")
         weighted = derive(placed, w=f"copies * {delta} / greatest(distance, {delta})")
         fits = stage(weighted.groupBy(*PRODUCT, "sale_rows", "centre").agg(*step), "huber-step")
         if fits.where("moving").isEmpty():

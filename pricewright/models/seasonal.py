@@ -33,9 +33,8 @@ def seasonal_category_elasticity(sales: DataFrame, settings: Settings = DEFAULTS
     """Each category's elasticity over the product weeks whose median price is within the trimming bounds."""
     bounds = price_bounds(sales, settings, [*PRODUCT, "category"])
     weeks = lookup_join(weekly_demand(sales), bounds, PRODUCT, condition="median_price BETWEEN p5 AND p95")
-    series = weeks.groupBy("category", *PRODUCT).agg(
-        *named(series="sort_array(collect_list(struct(unix_date(week_start) AS week, ln(median_price) AS x, ln(units) AS y)))")
-    )
+    point = "struct(unix_date(week_start) AS week, ln(median_price) AS x, ln(units) AS y)"
+    series = weeks.groupBy("category", *PRODUCT).agg(*named(series=f"sort_array(collect_list({point}))"))
     fitted = (
         series.select("category", "series.week", "series.x", "series.y")
         .mapInPandas(_cross_products, "category string, first int, second int, value double")

@@ -24,7 +24,8 @@ def substitute_links(orders: DataFrame, min_switchers: int = 3, min_share: float
     ``min_switchers`` customers, and ``min_share`` of the buyers of each, switched between them.
     """
     purchases = orders.select(*LINK_INPUTS).where("user_id IS NOT NULL AND order_ts IS NOT NULL")
-    histories = OrderedGroups.of_stored(purchases, ["user_id", "category"], ["order_ts", "order_id IS NULL", "order_id"])
+    by_time = ["order_ts", "order_id IS NULL", "order_id"]
+    histories = OrderedGroups.of_stored(purchases, ["user_id", "category"], by_time)
     pairs = (
         histories.previous(before="product_id")
         .frame()

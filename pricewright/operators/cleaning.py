@@ -73,9 +73,9 @@ def precedence(prefix: str = "") -> str:
     return f"struct({', '.join(parts)})"
 
 
-def is_valid_sale(settings: Settings = DEFAULTS) -> str:
+def is_valid_sale(settings: Settings = DEFAULTS, prefix: str = "") -> str:
     """Whether a row is neither a refund, nor incomplete, nor an obvious entry error. Never null."""
-    return f"((price > 0 AND price < {literal(settings.max_price)} AND quantity > 0) IS TRUE)"
+    return f"(({prefix}price > 0 AND {prefix}price < {literal(settings.max_price)} AND {prefix}quantity > 0) IS TRUE)"
 
 
 def filter_valid_sales(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,8 +83,8 @@ def filter_valid_sales(transactions: DataFrame, settings: Settings = DEFAULTS) -
     return transactions.where(is_valid_sale(settings))
 
 
-def derive_revenue(transactions: DataFrame) -> DataFrame:
-    """The columns of a clean sale, with revenue to the cent and the time as ``order_ts``."""
+def derive_revenue(transactions: DataFrame, *kept: str) -> DataFrame:
+    """The columns of a clean sale, with revenue to the cent and the time as ``order_ts``, then those ``kept``."""
     return transactions.selectExpr(
         "order_id",
         "user_id",
@@ -94,6 +94,7 @@ def derive_revenue(transactions: DataFrame) -> DataFrame:
         f"{exact.line_amount('price', 'quantity')} AS revenue",
         "CAST(ts AS TIMESTAMP_NTZ) AS order_ts",
         "channel",
+        *kept,
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
-from pricewright.functions.numeric import is_finite
+from pricewright.functions.numeric import is_finite, quantile_rank
+from pricewright.functions.periods import period_start
 from pricewright.functions.sql import derive, first_match, named, over
 from pricewright.operators.cleaning import PRECEDENCE, CleanTables, dedup_orders, is_valid_sale, precedence
 from pricewright.settings import DEFAULTS, Settings
@@ -103,9 +104,9 @@ def join_key_audit(tables: CleanTables) -> DataFrame:
         "consumer_insights": (tables.consumers, "user_id"),
         "geography_occasion": (tables.geography, "order_id"),
     }
-    references = ", ".join(f"'{name}', CAST({key} AS STRING)" for name, (_, key) in lookups.items())
+    sale_keys = ", ".join(f"'{name}', CAST({key} AS STRING)" for name, (_, key) in lookups.items())
     sold = tables.transactions.selectExpr(
-        f"stack({len(lookups)}, {references}) AS (lookup_table, key_value)", "true AS is_sale", "revenue"
+        f"stack({len(lookups)}, {sale_keys}) AS (lookup_table, key_value)", "true AS is_sale", "revenue"
     )
     listed = [
         table.selectExpr(f"'{name}'", f"CAST({key} AS STRING)", "false", "0D") for name, (table, key) in lookups.items()
@@ -122,5 +123,27 @@ def join_key_audit(tables: CleanTables) -> DataFrame:
     )
 
 
+def arrival_delays(received: DataFrame) -> DataFrame:
+    """How late each month's raw sales rows arrived, which tells how long to wait before repricing on a month.
+
+    ``days_to_99_pct`` is the delay within which 99% of the month's rows were in. Undated rows are left out.
+    """
+    delays = named(month_start=period_start("ts", "month"), delay="datediff(received_on, CAST(ts AS DATE))")
+    counts = received.where("ts IS NOT NULL").groupBy(*delays).agg(*named(copies="count(*)"))
+    ranked = derive(
+        counts,
+        last_rank=f"sum(copies) {over(['month_start'], 'delay')}",
+        month_rows=f"sum(copies) {over(['month_start'])}",
+    )
+    summary = named(
+        received_rows="sum(copies)",
+        late_over_7_days="sum(if(delay > 7, copies, 0))",
+        late_over_30_days="sum(if(delay > 30, copies, 0))",
+        days_to_99_pct=f"min(delay) FILTER (WHERE last_rank >= {quantile_rank('month_rows', 0.99)})",
+        longest_delay="max(delay)",
+    )
+    return ranked.groupBy("month_start").agg(*summary)
+
+
 def _key_counts(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(**{name: "count(*)"}))

@@ -11,6 +11,7 @@ from pricewright.distributed.joins import lookup_join
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.distributed.quantiles import exact_quantiles
 from pricewright.functions import exact
+from pricewright.functions.periods import period_start
 from pricewright.functions.sql import derive, literal, named, over
 from pricewright.operators.cleaning import valid_observations
 from pricewright.operators.sales import as_weighted
@@ -75,6 +76,32 @@ def price_history(observations: DataFrame) -> DataFrame:
     )
 
 
+def price_moves(history: DataFrame, plausible: float = 4) -> DataFrame:
+    """How many competitor prices rose and fell in each month of a ``price_history``, and by how much on average.
+
+    A move by more than a factor of ``plausible`` is a misread price or its correction. It counts only
+    towards ``suspect_moves``. Means are geometric, so a cut and its reversal cancel.
+    """
+    moves = history.where("previous_price IS NOT NULL").selectExpr(
+        f"{period_start('valid_from', 'month')} AS month_start",
+        f"price <= previous_price * {plausible} AND previous_price <= price * {plausible} AS is_real",
+        "ln(price / previous_price) AS step",
+    )
+
+    def mean_pct(condition: str) -> str:
+        return f"100 * expm1(avg(step) FILTER (WHERE {condition}))"
+
+    summary = named(
+        rises="count_if(is_real AND step > 0)",
+        cuts="count_if(is_real AND step < 0)",
+        suspect_moves="count_if(NOT is_real)",
+        mean_rise_pct=mean_pct("is_real AND step > 0"),
+        mean_cut_pct=mean_pct("is_real AND step < 0"),
+        mean_move_pct=mean_pct("is_real"),
+    )
+    return moves.groupBy("month_start").agg(*summary)
+
+
 def daily_market_position(sales: DataFrame, observations: DataFrame) -> DataFrame:
     """Each category's mean price per day beside the mean of the SKUs' latest prices known on that day."""
     dated_sales = derive(as_weighted(sales), sale_date="CAST(order_ts AS DATE)").where("sale_date IS NOT NULL")

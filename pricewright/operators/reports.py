@@ -22,6 +22,15 @@ _ORDERS = "count(DISTINCT order_id)"
 _REVENUE = exact.total("revenue", "weight")
 _MEAN_PRICE = exact.mean_price("price", "weight", places=2)
 
+# The measure that each report is ranked by, and the labels that settle ties.
+RANKINGS = {
+    "category_performance": ("revenue", ("category",)),
+    "persona_spend": ("revenue", ("persona",)),
+    "top_geographies": ("revenue", ("state", "tier_rank")),
+    "occasion_volume": ("revenue", ("occasion",)),
+    "category_vs_market": ("our_avg_price", ("category",)),
+}
+
 # The columns of the stacked reports: each one's type, and its names in the single reports.
 _STACKED_COLUMNS = {
     "label": ("string", ("category", "persona", "state", "occasion")),
@@ -41,20 +50,20 @@ def rank_report(rows: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
 def category_performance(sales: DataFrame) -> DataFrame:
     """Orders, revenue and mean price per category, highest revenue first."""
     report = _summarise(sales, ["category"], orders=_ORDERS, revenue=_REVENUE, avg_price=_MEAN_PRICE)
-    return rank_report(report, "revenue", ["category"])
+    return rank_report(report, *RANKINGS["category_performance"])
 
 
 def persona_spend(sales: DataFrame) -> DataFrame:
     """Customers, revenue and mean price per persona, highest revenue first. Unprofiled buyers are left out."""
     customers = "count(DISTINCT user_id)"
     report = _summarise(sales, ["persona"], customers=customers, revenue=_REVENUE, avg_price_paid=_MEAN_PRICE)
-    return rank_report(report, "revenue", ["persona"])
+    return rank_report(report, *RANKINGS["persona_spend"])
 
 
 def geography_revenue(sales: DataFrame) -> DataFrame:
     """Orders and revenue per known state and city tier, highest revenue first."""
     report = _summarise(sales, ["state", "tier_rank"], orders=_ORDERS, revenue=_REVENUE)
-    return rank_report(report, "revenue", ["state", "tier_rank"])
+    return rank_report(report, *RANKINGS["top_geographies"])
 
 
 def top_geographies(sales: DataFrame, top: int = 15) -> DataFrame:
@@ -65,14 +74,14 @@ def top_geographies(sales: DataFrame, top: int = 15) -> DataFrame:
 def occasion_volume(sales: DataFrame) -> DataFrame:
     """Units and revenue per known purchase occasion, highest revenue first."""
     report = _summarise(sales, ["occasion"], units="sum(quantity * weight)", revenue=_REVENUE)
-    return rank_report(report, "revenue", ["occasion"])
+    return rank_report(report, *RANKINGS["occasion_volume"])
 
 
 def category_vs_market(sales: DataFrame, competitors: DataFrame) -> DataFrame:
     """Each category's mean price, highest first, beside the one mean price of the whole market."""
     report = _summarise(sales, ["category"], our_avg_price=_MEAN_PRICE)
     compared = report.withColumn("market_avg_price", market_average(competitors).scalar())
-    return rank_report(compared, "our_avg_price", ["category"])
+    return rank_report(compared, *RANKINGS["category_vs_market"])
 
 
 def insight_reports(sales: DataFrame, competitors: DataFrame) -> dict[str, DataFrame]:

@@ -55,7 +55,7 @@ def join_consumers(sales: DataFrame, consumers: DataFrame) -> DataFrame:
 
 def join_geography(sales: DataFrame, geography: DataFrame) -> DataFrame:
     """Add each of the order's locations. A sale without one stays, with null labels and rank."""
-    return left_join_many(sales, geography.hint("merge"), "order_id")
+    return left_join_many(sales, geography, "order_id", hint="merge")
 
 
 def master_counts(sales: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def segment_recommendations(
     segmented = sales.where(f"{segment} IS NOT NULL")
     own = estimate_elasticity(segmented, settings, keys).selectExpr(*keys, "elasticity AS own")
     overall = estimate_elasticity(sales, settings).selectExpr(*PRODUCT, "elasticity AS overall")
-    candidates = lookup_join(lookup_join(segmented.select(*keys).distinct(), own, keys, "left"), overall, PRODUCT, "left")
+    with_own = segmented.select(*keys).distinct().join(own, keys, "left")
+    candidates = lookup_join(with_own, overall, PRODUCT, "left")
     source = first_match([("own IS NOT NULL", segment), ("overall IS NOT NULL", "product")], "default")
     model = stage(derive(candidates, elasticity="coalesce(own, overall)", elasticity_source=source), "estimates")
 

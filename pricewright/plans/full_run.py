@@ -13,16 +13,16 @@ from pricewright.operators.cleaning import CleanTables, clean_tables
 from pricewright.operators.market import market_range
 from pricewright.operators.profiling import profile_recommendations
 from pricewright.operators.reports import REPORT_LABELS
-from pricewright.operators.rules import apply_price_rule, ranked_recommendations
+from pricewright.operators.rules import apply_price_rule
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.signals import pricing_signals
 from pricewright.plans.loading import RawStore
-from pricewright.plans.pricing import deliver_reports, materialize_elasticity
+from pricewright.plans.pricing import deliver_reports, export_recommendations, materialize_elasticity
 from pricewright.plans.publishing import publish_clean_model, sanity_counts
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
 from pricewright.sources.csv_files import read_delivery
-from pricewright.sources.export import export_csv, read_recommendations
+from pricewright.sources.export import read_recommendations
 from pricewright.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ class PricingRun:
 
     def export(self) -> None:
         """Write the ranked recommendations as CSV."""
-        log.info("Exported to %s", export_csv(ranked_recommendations(self.priced.read()), self.export_folder))
+        log.info("Exported to %s", export_recommendations(self.priced.read(), self.export_folder).location)
 
     def profile(self) -> None:
         """Store a sanity check of the export."""

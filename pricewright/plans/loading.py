@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.concurrent import run_together
 from pricewright.functions.sql import named
-from pricewright.sources import files
 from pricewright.sources.csv_files import read_delivery
-from pricewright.sources.csv_records import accepted_records, file_ledger, judge_lines, rejected_records
+from pricewright.sources.csv_records import accepted_records, file_ledger, validate_lines, rejected_records
 from pricewright.sources.schemas import FEEDS
 from pricewright.sources.scratch import stage
 from pricewright.sources.store import Table
-from pricewright.sources.tables import RawTables, read_checked_tables
+from pricewright.sources.tables import RawTables
 
 QUARANTINE, LEDGER = "quarantine", "ledger"
 
@@ -56,12 +55,6 @@ def load_tables(spark: SparkSession, csv_folder: str, store_folder: str) -> RawT
     return store.tables()
 
 
-def open_tables(spark: SparkSession, folder: str) -> RawTables:
-    """The raw tables in a folder, whether they were loaded there or lie there as Parquet datasets."""
-    is_store = files.exists(spark, f"{folder}/{LEDGER}")
-    return RawStore(spark, folder).tables() if is_store else read_checked_tables(spark, folder)
-
-
 def profile_tables(tables: RawTables) -> DataFrame:
     """Rows, nulls, distinct values and total text length of every column, even of an empty table."""
     cells = reduce(DataFrame.union, (_cells(name, getattr(tables, name)) for name in FEEDS))
@@ -82,9 +75,9 @@ def profile_tables(tables: RawTables) -> DataFrame:
 
 
 def _sort_out(lines: DataFrame) -> dict[str, DataFrame]:
-    judged = stage(judge_lines(lines), "judged-lines")
-    tables = {feed: accepted_records(judged, feed).drop("file_name", "line_no") for feed in FEEDS}
-    return {**tables, QUARANTINE: rejected_records(judged), LEDGER: file_ledger(judged)}
+    validated = stage(validate_lines(lines), "validated-lines")
+    tables = {feed: accepted_records(validated, feed).drop("file_name", "line_no") for feed in FEEDS}
+    return {**tables, QUARANTINE: rejected_records(validated), LEDGER: file_ledger(validated)}
 
 
 def _cells(name: str, table: DataFrame) -> DataFrame:

@@ -9,49 +9,68 @@ from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions import exact
 from pricewright.functions.periods import period_start
 from pricewright.functions.sql import derive, literal, named
-from pricewright.operators.cleaning import PRECEDENCE, derive_revenue, filter_valid_sales, precedence
+from pricewright.operators.cleaning import PRECEDENCE, derive_revenue, filter_valid_sales, is_valid_sale, precedence
+from pricewright.operators.sales import ORDER
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.store import KeyedTable, Table
 
+_BATCH_LOG = "batch_start date, inserted bigint, updated bigint, deleted bigint, added_cents bigint"
+
 
 class OrderLedger:
     """The first row of every order received so far.
 
     An invalid first row is kept too: it hides its order from ``sales`` and keeps blocking rows with a
     later time. Each stored row carries the one it displaced, so totals built on the ledger can be
-    corrected without rereading it. The contents depend only on which rows have arrived, not on their
-    order or batching.
+    corrected without rereading it. The sales depend only on which rows have arrived, not on their order
+    or batching.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
-        self.table = KeyedTable(spark, path, ["order_id"])
+        self.table = KeyedTable(spark, path, ORDER)
         self.settings = settings
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        """Store the batch's rows that open an order or sort before its stored row."""
+        """Store the batch's rows that open an order or sort before its stored row.
+
+        The stored orders are scanned, but only those that the batch may touch are shuffled.
+        """
         if self.table.holds(version):
             return
         rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
         if self.table.latest_version() is not None:
-            held = possible_matches(self.table.read(), batch, ["order_id"])
+            held = possible_matches(self.table.read(), batch, ORDER)
             rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
-        firsts = named(arrived="min(candidate) FILTER (WHERE is_new)", displaced="min(candidate) FILTER (WHERE NOT is_new)")
+        firsts = named(
+            arrived="min(candidate) FILTER (WHERE is_new)",
+            displaced="min(candidate) FILTER (WHERE NOT is_new)",
+        )
         winners = rows.groupBy("order_id").agg(*firsts).where("displaced IS NULL OR arrived < displaced")
         changes = winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
         self.table.merge(changes, version, new_where="displaced IS NULL")
 
     def sales(self) -> DataFrame:
         """The clean transactions of all rows received."""
-        return self._clean(self.table.read())
+        return derive_revenue(filter_valid_sales(self.table.read(), self.settings))
 
     def movements(self, version: int) -> DataFrame:
-        """The clean sales that the latest merge added (``sign`` 1) and withdrew (``sign`` -1)."""
-        changed = self.table.upserts(version)
-        added = derive(self._clean(changed), sign="1")
-        return added.union(derive(self._clean(changed.select("order_id", "displaced.*")), sign="-1"))
-
-    def _clean(self, first_rows: DataFrame) -> DataFrame:
-        return derive_revenue(filter_valid_sales(first_rows, self.settings))
+        """The clean sales that one merge added (``sign`` 1) and withdrew (``sign`` -1)."""
+        new, old = (", ".join(prefix + column for column in PRECEDENCE) for prefix in ("", "displaced."))
+        signed = self.table.upserts(version).selectExpr("order_id", f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})")
+        return derive_revenue(filter_valid_sales(signed, self.settings), "sign")
+
+    def summary(self, version: int) -> DataFrame:
+        """One row on what one merge did to the clean sales: orders inserted, updated and deleted, and revenue added."""
+        is_sale, was_sale = is_valid_sale(self.settings), is_valid_sale(self.settings, "displaced.")
+        revenue = exact.cents(f"if({is_sale}, {exact.line_amount('price', 'quantity')}, 0)")
+        old_revenue = exact.cents(f"if({was_sale}, {exact.line_amount('displaced.price', 'displaced.quantity')}, 0)")
+        counts = named(
+            inserted=f"count_if({is_sale} AND NOT {was_sale})",
+            updated=f"count_if({is_sale} AND {was_sale})",
+            deleted=f"count_if({was_sale} AND NOT {is_sale})",
+            added_cents=f"coalesce(sum({revenue} - {old_revenue}), 0)",
+        )
+        return self.table.upserts(version).agg(*counts)
 
 
 def merge_quarterly_batches(received: DataFrame, ledger: OrderLedger, batch_log: Table) -> DataFrame:
@@ -59,33 +78,15 @@ def merge_quarterly_batches(received: DataFrame, ledger: OrderLedger, batch_log:
 
     Quarters that are already in ``batch_log`` are skipped, so a stopped job resumes where it was.
     """
-    quarters = received.selectExpr(f"sort_array(collect_set({period_start('received_on', 'quarter')}))").first()[0]
+    (quarters,) = received.selectExpr(f"sort_array(collect_set({period_start('received_on', 'quarter')}))").first()
     for quarter in quarters:
         version, start = quarter.toordinal(), literal(quarter)
         if not batch_log.holds(version):
             ledger.merge(received.where(f"received_on >= {start} AND received_on < add_months({start}, 3)"), version)
-            batch_log.append(derive(_count_changes(ledger.movements(version)), batch_start=start), version)
-
-    if batch_log.latest_version() is None:
-        return received.sparkSession.createDataFrame([], _REPORT_SCHEMA)
-    batches = OrderedGroups.of(batch_log.read(), [], ["batch_start"])
-    totals = batches.running_sums(stored_rows="inserted - deleted", stored_cents="cents").frame()
-    return totals.selectExpr(
-        "batch_start", "inserted", "updated", "deleted", "stored_rows", f"{exact.from_cents('stored_cents')} AS stored_revenue"
-    )
-
-
-_REPORT_SCHEMA = (
-    "batch_start date, inserted bigint, updated bigint, deleted bigint, stored_rows bigint, stored_revenue double"
-)
-
-
-def _count_changes(movements: DataFrame) -> DataFrame:
-    per_order = movements.groupBy("order_id").agg(*named(net="sum(sign)", cents=f"sum(sign * {exact.cents('revenue')})"))
-    counts = named(
-        inserted="count_if(net = 1)",
-        updated="count_if(net = 0)",
-        deleted="count_if(net = -1)",
-        cents="coalesce(sum(cents), 0)",
-    )
-    return per_order.agg(*counts)
+            batch_log.append(ledger.summary(version).selectExpr(f"{start} AS batch_start", "*"), version)
+
+    has_batches = batch_log.latest_version() is not None
+    batches = batch_log.read() if has_batches else received.sparkSession.createDataFrame([], _BATCH_LOG)
+    in_order = OrderedGroups.of(batches, [], ["batch_start"])
+    totals = in_order.running_sums(stored_rows="inserted - deleted", stored_revenue="added_cents").frame()
+    return derive(totals, stored_revenue=exact.from_cents("stored_revenue")).drop("added_cents")

@@ -4,29 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.concurrent import run_together
 from pricewright.operators.cleaning import CleanTables, clean_tables
 from pricewright.operators.elasticity import estimate_elasticity, product_elasticity
 from pricewright.operators.market import MarketRange, market_range
-from pricewright.operators.reports import insight_reports
-from pricewright.operators.rules import apply_price_rule, ranked_recommendations
+from pricewright.operators.reports import RANKINGS, insight_reports, rank_report
+from pricewright.operators.rules import apply_price_rule, ranked_recommendations, top_recommendations
 from pricewright.operators.sales import CONSUMER_LABELS, GEOGRAPHY_LABELS, weighted_sales
 from pricewright.operators.signals import SIGNAL_INPUTS, pricing_signals
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.export import export_csv, read_recommendations
 from pricewright.sources.scratch import stage
 from pricewright.sources.store import Table
 from pricewright.sources.tables import RawTables
 
 
+class Export(NamedTuple):
+    """Where an export's files are, its rows as read back, and the first five of them in rank order."""
+
+    location: str
+    rows: DataFrame
+    preview: DataFrame
+
+
 def recommend_prices(raw: RawTables, model: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """A price for every sold product, with projected impact, action and risk, highest impact first.
 
     Pass a stored ``model`` to reuse its elasticities; otherwise they are estimated afresh.
     """
-    return ranked_recommendations(apply_price_rule(gather_signals(clean_tables(raw, settings), model, settings), settings))
+    signals = gather_signals(clean_tables(raw, settings), model, settings)
+    return ranked_recommendations(apply_price_rule(signals, settings))
+
+
+def export_recommendations(recommendations: DataFrame, folder: str) -> Export:
+    """Write the recommendations as ranked CSV, in place of any earlier export in the folder."""
+    location = export_csv(ranked_recommendations(recommendations), folder)
+    rows = read_recommendations(recommendations.sparkSession, folder)
+    return Export(location, rows, top_recommendations(rows))
 
 
 def gather_signals(tables: CleanTables, model: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,3 +79,8 @@ def deliver_reports(sales: DataFrame, competitors: DataFrame, folder: str) -> di
     reports = insight_reports(sales, competitors)
     writes = (partial(Table(spark, f"{folder}/{name}").replace, report) for name, report in reports.items())
     return dict(zip(reports, run_together(spark, writes), strict=True))
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A delivered report in rank order. A plain scan would take its files in any order."""
+    return rank_report(Table(spark, f"{folder}/{name}").read(), *RANKINGS[name])

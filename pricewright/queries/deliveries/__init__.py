@@ -14,12 +14,12 @@ from pricewright.sources.tables import read_csv_lines
 
 def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """The readable records of the sales files, typed by their own headers, with file and line."""
-    return csv_records.accepted_records(csv_records.judge_lines(read_csv_lines(spark, folder)), "raw_transactions")
+    return csv_records.accepted_records(csv_records.validate_lines(read_csv_lines(spark, folder)), "raw_transactions")
 
 
 def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the records that cannot be loaded, each with its file, line and reason."""
-    rejected = csv_records.rejected_records(csv_records.judge_lines(read_csv_lines(spark, folder)))
+    rejected = csv_records.rejected_records(csv_records.validate_lines(read_csv_lines(spark, folder)))
     return Table(spark, scratch_path(spark, "quarantine")).replace(rejected)
 
 

@@ -7,7 +7,8 @@ WITH layouts (feed, names) AS (
         ('geography_occasion', ['order_id', 'state', 'city_tier', 'occasion']),
         ('competitor_pricing', ['competitor_product_id', 'price', 'ts'])
 ), cells AS (
-    FROM (SELECT feed, 1 AS one, (price + 0.0)::VARCHAR AS price, COLUMNS(* EXCLUDE (feed, price))::VARCHAR FROM accepted_csv_records)
+    FROM (SELECT feed, 1 AS one, (price + 0.0)::VARCHAR AS price, COLUMNS(* EXCLUDE (feed, price))::VARCHAR
+          FROM accepted_csv_records)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (feed, one))))
 )
 SELECT feed AS table_name, column_name, count(one) AS row_count, count(one) - count(cell) AS null_count,

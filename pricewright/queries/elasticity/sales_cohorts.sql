@@ -2,7 +2,8 @@
 -- Uses: trimmed_sales
 SELECT 'all' AS basis, '' AS cohort, * FROM exact_sales
 UNION ALL SELECT 'trimmed', '', * EXCLUDE (p5, p95) FROM trimmed_sales
-UNION ALL SELECT 'period', if(order_ts < '2025-07-01', 'earlier', 'later'), * FROM exact_sales WHERE order_ts IS NOT NULL
+UNION ALL SELECT 'period', if(order_ts < '2025-07-01', 'earlier', 'later'), *
+          FROM exact_sales WHERE order_ts IS NOT NULL
 UNION ALL SELECT 'persona', persona, * FROM exact_sales WHERE persona IS NOT NULL
 UNION ALL SELECT 'channel', channel, * FROM exact_sales WHERE channel IS NOT NULL
 UNION ALL

@@ -4,12 +4,13 @@ WITH batches AS (
 ), snapshots AS (
     SELECT batch, order_id, struct_pack(user_id, product_id, price, quantity, ts, channel) AS sale
     FROM batches JOIN raw_transactions ON received_on < batch_start + INTERVAL 3 MONTH
-    QUALIFY row_number() OVER (PARTITION BY batch, order_id ORDER BY ts, product_id, price, quantity, user_id, channel) = 1
-        AND 0 < price AND price < 5000 AND 0 < quantity
+    WINDOW copies AS (PARTITION BY batch, order_id ORDER BY ts, product_id, price, quantity, user_id, channel)
+    QUALIFY row_number() OVER copies = 1 AND 0 < price AND price < 5000 AND 0 < quantity
 ), compared AS (
     SELECT ifnull(later.batch, earlier.batch + 1) AS batch, earlier.sale AS was, later.sale AS now
     FROM snapshots AS later
-    FULL JOIN snapshots AS earlier ON earlier.batch + 1 = later.batch AND earlier.order_id IS NOT DISTINCT FROM later.order_id
+    FULL JOIN snapshots AS earlier
+      ON earlier.batch + 1 = later.batch AND earlier.order_id IS NOT DISTINCT FROM later.order_id
 )
 SELECT batch_start, count(now) FILTER (was IS NULL) AS inserted,
        count(now) FILTER (was IS NOT NULL AND was IS DISTINCT FROM now) AS updated,

@@ -29,6 +29,11 @@ def competitor_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.replace(market.price_history(_observations(spark, folder)))
 
 
+def competitor_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far competitors raised and cut their prices each month."""
+    return market.price_moves(market.price_history(_observations(spark, folder)))
+
+
 def daily_market_position(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's daily selling price against the market as it stood that day."""
     return market.daily_market_position(inputs.sales(spark, folder), _observations(spark, folder))

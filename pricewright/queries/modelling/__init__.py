@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.distributed.concurrent import run_together
 from pricewright.models import (
     attribute_prices,
     bootstrap,
@@ -21,7 +22,6 @@ from pricewright.operators.elasticity import ESTIMATE_INPUTS, estimate_elasticit
 from pricewright.operators.sales import join_products, weighted_sales
 from pricewright.operators.signals import SIGNAL_INPUTS, demand_signals
 from pricewright.operators.trends import weekly_demand
-from pricewright.plans.pricing import staged_sales
 from pricewright.queries import inputs
 from pricewright.sources.scratch import stage
 
@@ -80,12 +80,21 @@ def constrained_price_optimum(spark: SparkSession, folder: str) -> DataFrame:
 def joint_assortment_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that earn each group of substitutes most, allowing for cannibalisation."""
     sales = inputs.staged(spark, folder, [*SIGNAL_INPUTS, *substitutes.LINK_INPUTS])
-    links = substitutes.substitute_links(sales)
-    return optimum.joint_assortment_prices(
-        demand_signals(sales, estimate_elasticity(sales)),
-        substitutes.substitute_groups(links),
-        substitutes.cross_price_elasticity(links, weekly_demand(sales)),
+    demand, links = run_together(
+        spark,
+        [
+            lambda: stage(demand_signals(sales, estimate_elasticity(sales)), "demand"),
+            lambda: substitutes.substitute_links(sales),
+        ],
     )
+    groups, cross = run_together(
+        spark,
+        [
+            lambda: substitutes.substitute_groups(links),
+            lambda: stage(substitutes.cross_price_elasticity(links, weekly_demand(sales)), "cross-elasticity"),
+        ],
+    )
+    return optimum.joint_assortment_prices(demand, groups, cross)
 
 
 def attribute_price_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ WITH lines AS (
     FROM trimmed_sales JOIN lines USING (product_id)
     GROUP BY product_id, slope, height, sxx
 )
-SELECT product_id, sale_rows, if(abs(slope) < 1e-6, 0, slope) AS elasticity, if(abs(height) < 1e-6, 0, height) AS intercept,
+SELECT product_id, sale_rows,
+       if(abs(slope) < 1e-6, 0, slope) AS elasticity, if(abs(height) < 1e-6, 0, height) AS intercept,
        if(spread < 1e-6, 0, spread) AS std_error, product_elasticity.elasticity AS banded_elasticity
 FROM errors LEFT JOIN product_elasticity USING (product_id)

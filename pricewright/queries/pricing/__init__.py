@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.ordered import OrderedGroups
-from pricewright.operators import cliffs, profiling, review, rules, signals
+from pricewright.operators import cliffs, profiling, review, rollout, rules, signals
 from pricewright.operators.elasticity import estimate_elasticity
 from pricewright.plans import pricing
 from pricewright.queries import inputs
-from pricewright.sources.export import export_csv, read_recommendations
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.tables import read_tables
 
@@ -57,13 +56,13 @@ def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ranked recommendations as CSV, and return them as read back, each with its rank."""
-    by_impact = OrderedGroups.of(_exported(spark, folder), [], ["-revenue_impact", "product_id"])
+    by_impact = OrderedGroups.of(_export(spark, folder).rows, [], ["-revenue_impact", "product_id"])
     return by_impact.running_sums(impact_rank="1").frame()
 
 
 def profile_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """A sanity check of the export: counts of classes, actions and risks, and the spread of elasticity."""
-    return profiling.profile_recommendations(_exported(spark, folder))
+    return profiling.profile_recommendations(_export(spark, folder).rows)
 
 
 def guardrail_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +70,11 @@ def guardrail_audit(spark: SparkSession, folder: str) -> DataFrame:
     return review.guardrail_audit(inputs.priced(spark, folder))
 
 
+def shelf_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommendations as prices ending in .49 or .99, holding those that the rule would cut by accident."""
+    return rollout.shelf_prices(inputs.priced(spark, folder))
+
+
 def revenue_impact_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each revenue impact split into price effect, volume effect and the artefact of an unweighted mean."""
     return review.revenue_impact_breakdown(inputs.priced(spark, folder))
@@ -89,7 +93,5 @@ def customer_price_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return review.customer_price_exposure(sales, rules.guarded_prices(gathered))
 
 
-def _exported(spark: SparkSession, folder: str) -> DataFrame:
-    destination = scratch_path(spark, "export")
-    export_csv(recommend_prices(spark, folder), destination)
-    return read_recommendations(spark, destination)
+def _export(spark: SparkSession, folder: str) -> pricing.Export:
+    return pricing.export_recommendations(inputs.priced(spark, folder), scratch_path(spark, "export"))

@@ -5,7 +5,8 @@ WITH scenarios (scenario, basis) AS (
     VALUES ('plain', 'all'), ('stored model', 'all'), ('trimmed', 'trimmed'), ('channel', 'channel')
 ), totals AS (
     SELECT basis, cohort, product_id, category, pack_size,
-           (sum(attos) // count(*) // 5e15::BIGINT + 1) // 2 AS old_price, sum(cents) AS takings, sum(quantity) AS units,
+           (sum(attos) // count(*) // 5e15::BIGINT + 1) // 2 AS old_price,
+           sum(cents) AS takings, sum(quantity) AS units,
            3 * max(is_high_protein | is_plant_based) AS trend,
            if(5 * sum(cents) FILTER (tier_rank = 1) > 2 * sum(cents) FILTER (tier_rank > 0), 2, 0) AS geo
     FROM sales_cohorts
@@ -18,7 +19,8 @@ WITH scenarios (scenario, basis) AS (
 ), estimates AS (
     SELECT 'channel' AS scenario, cohort, product_id, elasticity AS own FROM cohort_estimates WHERE basis = 'channel'
     UNION ALL
-    SELECT 'stored model', '', product_id, elasticity FROM cohort_estimates WHERE basis = 'period' AND cohort = 'earlier'
+    SELECT 'stored model', '', product_id, elasticity FROM cohort_estimates
+    WHERE basis = 'period' AND cohort = 'earlier'
 ), market AS (
     SELECT list(attos // seen ORDER BY attos // seen)[(count(*) + 3) // 4] AS low,
            list(attos // seen ORDER BY attos // seen)[(3 * count(*) + 3) // 4] AS high

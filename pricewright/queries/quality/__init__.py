@@ -9,7 +9,7 @@ from pricewright.operators.cleaning import clean_products
 from pricewright.queries import inputs
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
-from pricewright.sources.tables import read_table, read_tables
+from pricewright.sources.tables import read_received_transactions, read_table, read_tables
 
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,11 @@ def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return data_quality.join_key_audit(inputs.cleaned(spark, folder))
 
 
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each month's sales arrive, and so when its figures can be taken as complete."""
+    return data_quality.arrival_delays(read_received_transactions(spark, folder))
+
+
 def category_spelling_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed fixes for the category typos and case variants that cleaning leaves."""
     return spelling.category_spelling_fixes(clean_products(read_table(spark, folder, "product_metadata")))

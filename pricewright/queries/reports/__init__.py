@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators import reports, segments, sketches
+from pricewright.operators import price_structure, reports, segments, sketches
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.signals import current_metrics
 from pricewright.plans.pricing import deliver_reports, staged_sales
@@ -68,6 +68,17 @@ def tag_price_premium(spark: SparkSession, folder: str) -> DataFrame:
     return segments.tag_price_premium(current_metrics(inputs.sales(spark, folder)), catalogue)
 
 
+def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue that each category and channel gives away against list prices."""
+    columns = ("product_id", "category", "channel", "order_ts", "price", "quantity", "revenue", "weight")
+    return price_structure.discount_leakage(inputs.staged(spark, folder, columns))
+
+
+def pack_price_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """The price per item by category and pack count, flagging larger packs that are the worse deal."""
+    return price_structure.pack_price_ladder(inputs.sales(spark, folder))
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct customers and orders from those alone."""
     summaries = Table(spark, scratch_path(spark, "audience"))

@@ -6,7 +6,8 @@ WITH trials AS (
     FROM (SELECT *, unnest(generate_series(-20, 20, 2)) AS change_pct FROM standard_prices)
 )
 SELECT product_id, change_pct, tried_price / 100 AS trial_price, tried_units::DOUBLE AS expected_units,
-       tried_price * tried_units / 100 AS expected_revenue, change_pct <= 0 OR 100 * tried_price <= 88 * cliff AS allowed,
+       tried_price * tried_units / 100 AS expected_revenue,
+       change_pct <= 0 OR 100 * tried_price <= 88 * cliff AS allowed,
        row_number() OVER (
            PARTITION BY product_id ORDER BY allowed DESC, tried_price * tried_units DESC, abs(change_pct), change_pct
        ) = 1 AS is_best

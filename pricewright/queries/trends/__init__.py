@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators import trends
+from pricewright.operators import rollout, trends
+from pricewright.operators.sales import weighted_sales
 from pricewright.queries import inputs
 
 
@@ -18,6 +19,12 @@ def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return trends.promotion_uplift(trends.weekly_demand(inputs.sales(spark, folder)))
 
 
+def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lasting price change, and the elasticity it revealed against the rest of the category."""
+    tables = inputs.cleaned(spark, folder)
+    return rollout.price_change_effects(trends.weekly_demand(weighted_sales(tables)), tables.products)
+
+
 def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """A like-for-like monthly price index per category."""
     return trends.category_price_index(inputs.sales(spark, folder))

@@ -1,6 +1,7 @@
 -- Uses: master_view
 WITH monthly AS (
-    SELECT category, product_id, date_trunc('month', order_ts)::DATE AS month_start, avg(price) AS price, sum(quantity) AS units
+    SELECT category, product_id, date_trunc('month', order_ts)::DATE AS month_start,
+           avg(price) AS price, sum(quantity) AS units
     FROM master_view
     WHERE order_ts IS NOT NULL
     GROUP BY ALL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,32 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One pricing run generates more classes than the default cache of 100 holds.
+    # One pricing run generates more classes than the default cache of 100 holds, and without a stage
+    # number in their names, later jobs can reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# On a single machine files are small, tasks are short, and throughput matters more than pauses.
+LOCAL_TUNING = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:NewSize=1g -XX:MetaspaceSize=512m "
+        "-XX:+UseTransparentHugePages"
+    ),
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("pricewright").config(map={**TUNING, **(conf or {})})
+    """Start or reuse a session, ``conf`` overriding the tuning. Leave ``master`` unset under ``spark-submit``."""
+    local = LOCAL_TUNING if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("pricewright").config(map={**TUNING, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run inside this one process."""
+    return master.partition("[")[0] == "local"

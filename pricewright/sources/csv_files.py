@@ -1,4 +1,4 @@
-"""Reading CSV files: directly when they are trusted, or line by line when they must be judged first."""
+"""Reading CSV files: directly when they are trusted, or line by line when they must be validated first."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Judging and typing delivered CSV lines, each by the header of its own file.
+"""Validating and typing delivered CSV lines, each by the header of its own file.
 
 Headers reach the lines through a join, so a file of any size is parsed by many tasks.
 """
@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
-from pricewright.functions.csv_fields import field_text, split_fields, typed
+from pricewright.functions.csv_fields import split_fields, typed
 from pricewright.functions.sql import derive, derive_once, first_match, literal, named
 from pricewright.sources.schemas import CSV_LINES, FEEDS, HEADER_NAMES
 from pricewright.sources.scratch import stage
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
-IS_REJECTED = f"verdict NOT IN ('{ACCEPTED}', '{SKIPPED}')"
+IS_REJECTED = f"status NOT IN ('{ACCEPTED}', '{SKIPPED}')"
 
 _COLUMNS = {column: data_type for layout in FEEDS.values() for column, data_type in layout.items()}
 _KNOWN_FEED = f"feed IN ({', '.join(map(literal, FEEDS))})"
@@ -24,8 +24,8 @@ _IS_RECORD = "(line_no <> 1 AND raw_line <> '')"
 _INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every line with a ``verdict`` and the typed value of every known column.
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Every line with a ``status`` and the typed value of every known column.
 
     Headers and empty lines are ``skipped``. A record is rejected for its ``feed`` if that is unknown,
     for its ``shape`` if it does not split like its header, and for a ``value`` if a price, quantity or
@@ -35,42 +35,42 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         f"{column}_place": f"CAST(array_position(names, '{HEADER_NAMES.get(column, column)}') AS INT)"
         for column in _COLUMNS
     }
-    headers = _headers(lines).select("file_name", *named(width="size(names)", **places))
+    headers = _headers(lines).select("file_name", *named(width="array_size(names)", **places))
     split = derive_once(lookup_join(lines, headers, ["file_name"], "left"), fields=split_fields("raw_line"))
-    texts = {column: field_text(f"get(fields, {column}_place - 1)") for column in _COLUMNS}
+    texts = {column: f"nullif(get(fields, {column}_place - 1), '')" for column in _COLUMNS}
     parsed = {column: typed(texts[column], kind) for column, kind in _COLUMNS.items() if kind != "string"}
     values = derive(derive_once(split, **parsed), **{name: text for name, text in texts.items() if name not in parsed})
 
     unreadable = (f"{column} IS NULL AND {texts[column]} IS NOT NULL" for column in parsed)
-    verdicts = [
+    statuses = [
         (f"NOT {_IS_RECORD}", SKIPPED),
         (f"NOT {_KNOWN_FEED}", "feed"),
-        ("(size(fields) = width) IS NOT TRUE", "shape"),
+        ("(array_size(fields) = width) IS NOT TRUE", "shape"),
         (" OR ".join(unreadable), "value"),
     ]
-    judged = derive(values, verdict=first_match(verdicts, ACCEPTED))
-    return derive(judged, raw_line=f"if({IS_REJECTED}, raw_line, NULL)").selectExpr(*CSV_LINES, "verdict", *_COLUMNS)
+    validated = derive(values, status=first_match(statuses, ACCEPTED))
+    return derive(validated, raw_line=f"if({IS_REJECTED}, raw_line, NULL)").selectExpr(*CSV_LINES, "status", *_COLUMNS)
 
 
-def accepted_records(judged: DataFrame, feed: str) -> DataFrame:
+def accepted_records(validated: DataFrame, feed: str) -> DataFrame:
     """The accepted records of one feed in its table's columns, after ``file_name`` and ``line_no``."""
-    records = judged.where(f"feed = {literal(feed)} AND verdict = '{ACCEPTED}'")
+    records = validated.where(f"feed = {literal(feed)} AND status = '{ACCEPTED}'")
     return records.selectExpr("file_name", "line_no", *FEEDS[feed])
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(validated: DataFrame) -> DataFrame:
     """The rejected records as they were delivered, with their ``reason``."""
-    return judged.where(IS_REJECTED).selectExpr(*CSV_LINES, "verdict AS reason")
+    return validated.where(IS_REJECTED).selectExpr(*CSV_LINES, "status AS reason")
 
 
-def file_ledger(judged: DataFrame) -> DataFrame:
+def file_ledger(validated: DataFrame) -> DataFrame:
     """What became of each file's lines."""
     counts = named(
-        accepted_rows=f"count_if(verdict = '{ACCEPTED}')",
+        accepted_rows=f"count_if(status = '{ACCEPTED}')",
         rejected_rows=f"count_if({IS_REJECTED})",
-        skipped_lines=f"count_if(verdict = '{SKIPPED}')",
+        skipped_lines=f"count_if(status = '{SKIPPED}')",
     )
-    return judged.groupBy("file_name").agg(*counts)
+    return validated.groupBy("file_name").agg(*counts)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -81,15 +81,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines).where("names IS NOT NULL")
     records = lookup_join(
         lines.where(f"{_IS_RECORD} AND {_KNOWN_FEED}"),
-        headers.selectExpr("file_name", "size(names) AS width"),
+        headers.selectExpr("file_name", "array_size(names) AS width"),
         ["file_name"],
     )
     fits = {f"fits_{name}": f"bool_and({typed('field', form)} IS NOT NULL)" for name, form in _INFERRED_TYPES.items()}
     evidence = (
         derive_once(records, fields=split_fields("raw_line"))
-        .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, NULL)) AS (place, field)")
-        .selectExpr("file_name", "place", f"{field_text('field')} AS field")
-        .where("field IS NOT NULL")
+        .selectExpr("file_name", "posexplode(if(array_size(fields) = width, fields, NULL)) AS (place, field)")
+        .where("field <> ''")
         .groupBy("file_name", "place")
         .agg(*named(filled_values="count(*)", **fits))
     )
@@ -117,5 +116,4 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    names = f"transform({split_fields('raw_line')}, name -> coalesce({field_text('name')}, ''))"
-    return derive_once(lines.where("line_no = 1"), names=names).select("file_name", "feed", "names")
+    return derive_once(lines.where("line_no = 1"), names=split_fields("raw_line")).select("file_name", "feed", "names")

@@ -25,8 +25,7 @@ class _Export(Table):
     options = _LOSSLESS_CSV
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._schema = ddl(RECOMMENDATIONS)
+        super().__init__(spark, path, schema=ddl(RECOMMENDATIONS))
 
 
 def export_csv(ranked: DataFrame, folder: str) -> str:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.distributed.joins import lookup_join
+from pricewright.functions.sql import derive
 from pricewright.sources import files
 
 # A ``full`` commit holds the whole table; a ``delta`` adds to or amends what came before.
@@ -42,15 +44,17 @@ class Table:
     file_format = "parquet"
     options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._schema: StructType | str | None = None
+        self._schema: StructType | str | None = schema
 
     def latest_version(self) -> int | None:
         """The highest version written, or None while the table does not exist."""
-        return max((commit.version for commit in self._commits()), default=None)
+        return next((commit.version for commit in self._newest_first()), None)
 
     def holds(self, version: int) -> bool:
         """Whether the table has already reached this version."""
@@ -106,21 +110,17 @@ class Table:
         names = filter(None, map(COMMIT_NAME.fullmatch, files.children(self.spark, self.path)))
         return [Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names]
 
-    def _commits(self) -> list[Commit]:
-        """Finished commits, oldest first, back to the version of the latest full one."""
-        found: list[Commit] = []
-        oldest_needed = 0
-        for attempt in reversed(self._attempts()):
-            if attempt.version >= oldest_needed and files.exists(self.spark, f"{attempt.path}/_SUCCESS"):
-                found.insert(0, attempt)
-                if attempt.kind == FULL:
-                    oldest_needed = attempt.version
-        return found
+    def _newest_first(self) -> Iterator[Commit]:
+        """The finished commits, checked only as far back as the caller reads."""
+        return (attempt for attempt in self._attempts()[::-1] if files.exists(self.spark, f"{attempt.path}/_SUCCESS"))
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[start:]
+        live: list[Commit] = []
+        for commit in self._newest_first():
+            live.insert(0, commit)
+            if commit.kind == FULL:
+                break
+        return live
 
 
 class KeyedTable(Table):
@@ -164,12 +164,13 @@ class KeyedTable(Table):
         return _unflagged(rows)
 
     def upserts(self, version: int) -> DataFrame:
-        """The rows that the latest merge, numbered ``version``, inserted or updated."""
-        return _unflagged(self._scan([commit for commit in self._commits() if commit[:2] == (version, DELTA)]))
+        """The rows that one merge inserted or updated."""
+        merges = (commit for commit in self._newest_first() if commit.version == version and commit.kind == DELTA)
+        return _unflagged(self._scan(list(islice(merges, 1))))
 
 
 def _flagged(rows: DataFrame, delete_where: str = "false", new_where: str = "true") -> DataFrame:
-    return rows.selectExpr("*", f"({new_where}) IS NOT TRUE AS {_OVERRIDES}", f"({delete_where}) IS TRUE AS {_TOMBSTONE}")
+    return derive(rows, **{_OVERRIDES: f"({new_where}) IS NOT TRUE", _TOMBSTONE: f"({delete_where}) IS TRUE"})
 
 
 def _unflagged(rows: DataFrame) -> DataFrame:

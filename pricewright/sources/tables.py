@@ -1,14 +1,14 @@
-"""The five raw tables, read from a folder of Parquet datasets named ``<table>.parquet``."""
+"""The five raw tables, from a folder of loaded tables or of Parquet datasets named ``<table>.parquet``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.sources import files
 from pricewright.sources.schemas import CSV_LINES, FEEDS, RECEIVED_TRANSACTIONS, ddl
+from pricewright.sources.store import Table
 
 
 class MissingInputError(ValueError):
@@ -35,7 +35,7 @@ class RawTables:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, with its declared schema."""
-    return _read(spark, folder, name, FEEDS[name])
+    return _read(spark, folder, name, ddl(FEEDS[name]))
 
 
 def read_tables(spark: SparkSession, folder: str) -> RawTables:
@@ -47,26 +47,27 @@ def read_tables(spark: SparkSession, folder: str) -> RawTables:
 
 
 def read_checked_tables(spark: SparkSession, folder: str) -> RawTables:
-    """All five raw tables as stored, failing clearly if a table or a needed column is missing."""
-    missing = [name for name in FEEDS if not files.exists(spark, _location(folder, name))]
-    if missing:
-        raise MissingInputError(f"No table {', '.join(missing)} in {folder}")
-    return RawTables(**{name: spark.read.parquet(_location(folder, name)) for name in FEEDS})
+    """All five raw tables with the schemas of their files, failing clearly if a needed column is missing."""
+    return RawTables(**{name: _read(spark, folder, name, schema=None) for name in FEEDS})
 
 
 def read_received_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw sales together with ``received_on``, the day each row arrived."""
-    return _read(spark, folder, "raw_transactions", RECEIVED_TRANSACTIONS)
+    """The raw sales together with ``received_on``, the day each row arrived. CSV deliveries lack it."""
+    if "received_on" not in _read(spark, folder, "raw_transactions", schema=None).columns:
+        raise MissingInputError("Table raw_transactions lacks the column received_on")
+    return _read(spark, folder, "raw_transactions", ddl(RECEIVED_TRANSACTIONS))
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered CSV files that were archived as a table with one row per line."""
-    return _read(spark, folder, "csv_lines", CSV_LINES)
+    return _read(spark, folder, "csv_lines", ddl(CSV_LINES))
 
 
-def _read(spark: SparkSession, folder: str, name: str, layout: Mapping[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(layout)).parquet(_location(folder, name))
-
-
-def _location(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
+def _read(spark: SparkSession, folder: str, name: str, schema: str | None) -> DataFrame:
+    dataset = f"{folder}/{name}.parquet"
+    if files.exists(spark, dataset):
+        return spark.read.load(dataset, format="parquet", schema=schema)
+    loaded = Table(spark, f"{folder}/{name}", schema=schema)
+    if loaded.latest_version() is None:
+        raise MissingInputError(f"No table {name} in {folder}")
+    return loaded.read()

@@ -35,8 +35,8 @@ class PriceAlertStream(StreamJob):
         factor: float = 2,
         settings: Settings = DEFAULTS,
     ) -> None:
-        judged = transactions.where(f"ts >= {midnight(since)} AND {is_positive_price('price')}")
-        super().__init__(judged.select(*_ALERT_KEY), folder)
+        watched = transactions.where(f"ts >= {midnight(since)} AND {is_positive_price('price')}")
+        super().__init__(watched.select(*_ALERT_KEY), folder)
         self.factor = factor
         self.alerts = Table(self.spark, f"{folder}/alerts")
         self.bounds = Table(self.spark, f"{folder}/price_bounds")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, named
@@ -37,7 +39,9 @@ class CleanSalesStream(StreamJob):
 class DailyRevenueStream(StreamJob):
     """Orders, units and revenue per day and category. Late and displaced rows restate their own day."""
 
-    def __init__(self, transactions: DataFrame, products: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, transactions: DataFrame, products: DataFrame, folder: str, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(transactions, folder)
         self.products = products
         self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
@@ -120,15 +124,15 @@ class MasterViewStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         new_places = batch.where("NOT is_sale").select("order_id", *sales.GEOGRAPHY_LABELS)
-        self.orders.merge(batch.where("is_sale"), version)
-        self.places.append(new_places, version)
+        store_sales = partial(self.orders.merge, batch.where("is_sale"), version)
+        run_together(self.spark, [store_sales, partial(self.places.append, new_places, version)])
 
-        movements = self.orders.movements(version)
-        touched = movements.select("order_id").union(new_places.select("order_id"))
-        nearby_sales, places = (possible_matches(rows, touched, ORDER) for rows in (self.orders.sales(), self.places.read()))
+        touched = batch.select(*ORDER)
+        nearby_sales = possible_matches(self.orders.sales(), touched, ORDER)
+        nearby_places = stage(possible_matches(self.places.read(), touched, ORDER), "places")
         touched_sales = lookup_join(nearby_sales, touched.distinct().hint("merge"), ORDER, "left_semi")
-        rows = sales.enrich_sales(touched_sales, self.products, self.consumers, stage(places, "places"))
-        withdrawn = movements.where("sign < 0").select("order_id")
+        rows = sales.enrich_sales(touched_sales, self.products, self.consumers, nearby_places)
+        withdrawn = self.orders.movements(version).where("sign < 0").select(*ORDER)
         self.master.merge(rows.unionByName(withdrawn, allowMissingColumns=True), version, "product_id IS NULL")
 
     def result(self) -> DataFrame:

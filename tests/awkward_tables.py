@@ -84,10 +84,10 @@ def _transactions(rng: random.Random) -> list[tuple]:
 
 
 def _products(rng: random.Random) -> list[tuple]:
-    categories = ["Protein Bar"] * 6 + ["Protein bar ", " Proten Shake ", "Protein Shake", None, " ", "Açaí"]
+    categories = ["Protein Bar"] * 6 + ["Protein bar ", "\u2003Proten Shake\u00a0", "Protein Shake", None, " ", "Açaí"]
     categories += ["Acai", "Bar\t", 'Say "hi", \\ twice\r\nor\nnot', LONG_LABEL, LONG_LABEL.replace("seed", "sead")]
-    claims = ["HIGH PROTEIN, low-sugar", "ultrahigh-proteins,,Plant Based ", "plant‑based", None, " ", "a, A ,a"]
-    tags = ["oat, 抹茶, oat", "　cacao", None, "", "Unknown"]
+    claims = ["HIGH PROTEIN, low-sugar", "ultrahigh-proteins,,Plant Based ", "plant\u2011based", None, " ", "a, A ,a"]
+    tags = ["oat, 抹茶, oat", "\u3000cacao", None, "", "Unknown"]
     sizes = ["1 ct", "1 ct ", "6 ct", None, " ", "#3\r"]
     return [
         (product, categories[place % len(categories)], rng.choice(claims), rng.choice(tags), rng.choice(sizes))
@@ -96,7 +96,7 @@ def _products(rng: random.Random) -> list[tuple]:
 
 
 def _consumers(rng: random.Random) -> list[tuple]:
-    personas = ["saver", "saver", "Saver", " saver ", "athlete", "athlete\t", None, "  "]
+    personas = ["saver", "saver", "Saver", " saver\u00a0", "athlete", "athlete\t", None, "  "]
     users = [*USERS[:26], "guest", None, None, "absent", *["U03"] * 9, *rng.sample(USERS, 4)]
     return [(user, rng.choice(personas), rng.choice(["low ", "high", None])) for user in users]
 
@@ -104,7 +104,7 @@ def _consumers(rng: random.Random) -> list[tuple]:
 def _geography(rng: random.Random, orders: list[str | None]) -> list[tuple]:
     def place(order: str | None) -> tuple:
         state = rng.choice(["North", "north", " North", "South", "East", "West", "São", "", None])
-        tier = rng.choices(["Tier 1", " Tier 2", "Tier 3", "tier 1", None], [8, 5, 3, 2, 2])[0]
+        tier = rng.choices(["Tier 1", "\u00a0Tier 2", "Tier 3", "tier 1", None], [8, 5, 3, 2, 2])[0]
         return order, state, tier, rng.choice(["lunch", "Lunch ", "gym", " ", None])
 
     rows = [place(order) for order in [*orders, "no such order"] if rng.random() < 0.85]

@@ -25,4 +25,5 @@ def elasticity(sales: Sequence[tuple[float, int]], settings: Settings = DEFAULTS
             weights.append(len(dear))
     if not steps:
         return None
-    return round(float(np.clip(np.average(steps, weights=weights), -settings.elasticity_limit, settings.elasticity_limit)), 4)
+    limit = settings.elasticity_limit
+    return round(float(np.clip(np.average(steps, weights=weights), -limit, limit)), 4)

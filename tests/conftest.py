@@ -17,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that would shift zone-less times.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -45,7 +45,8 @@ def test_only_prices_strictly_between_zero_and_the_maximum_are_valid(spark):
 
 
 def test_categories_are_trimmed_and_fixed_but_keep_their_case(spark):
-    expected = {None: "Unknown", " Proten Shake ": "Protein Shake", "Protein bar ": "Protein bar", " ": "", "a\t": "a\t"}
+    expected = {None: "Unknown", " Proten Shake\u00a0": "Protein Shake", "Protein bar ": "Protein bar"}
+    expected |= {" ": "", "tab\t": "tab\t"}
     products = feed(spark, "product_metadata", [{"category": category} for category in expected])
     assert rows_of(cleaning.clean_products(products), "category") == [(label,) for label in expected.values()]
 

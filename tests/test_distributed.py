@@ -44,6 +44,12 @@ def test_a_hot_key_is_split_between_two_aggregations_on_it(cluster):
     assert "skew=true" in final_plan(lookup_join(facts, highest, ["key"]).groupBy("key").sum("id", "highest"))
 
 
+def test_a_hot_key_is_split_when_the_lookup_was_itself_joined_on_it(cluster):
+    keys = cluster.range(1000).toDF("key")
+    lookup = lookup_join(keys, keys.selectExpr("key", "-key AS value"), ["key"])
+    assert "skew=true" in final_plan(lookup_join(a_third_on_one_key(cluster), lookup, ["key"]).groupBy().sum())
+
+
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(cluster):
     joined = left_join_many(cluster.range(-5, 1000).toDF("key"), a_third_on_one_key(cluster), "key")
     counts = joined.selectExpr("count(*)", "count(id)")
@@ -64,7 +70,7 @@ def test_hot_groups_are_cut_into_even_consecutive_slices(cluster):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_groups_agree_with_a_loop(spark, either_plan, keys):
     rng = random.Random(2)
-    rows = [(rng.choice([None, "hot", "hot", f"k{place % 90}"]), place, rng.choice([None, 1, 5])) for place in range(400)]
+    rows = [(rng.choice([None, "hot", "hot", f"k{n % 90}"]), n, rng.choice([None, 1, 5])) for n in range(400)]
     result = (
         OrderedGroups.of(frame(spark, "key string, place int, value int", rng.sample(rows, len(rows))), keys, ["place"])
         .running_sums(total="coalesce(value, 0)")

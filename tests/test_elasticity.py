@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -38,7 +39,8 @@ def test_worked_estimates(spark, either_plan):
     )
     model = {row[0]: row[2:] for row in rows_of(product_elasticity(sales))}
     assert model.pop("halving") == (-1, 15, 37.5, 1600, 75)
-    assert {name: row[:2] for name, row in model.items()} == {"steep": (-3, 15), "zigzag": (-1.3333, 15), "eighteen": (0, 5)}
+    expected = {"steep": (-3, 15), "zigzag": (-1.3333, 15), "eighteen": (0, 5)}
+    assert {name: row[:2] for name, row in model.items()} == expected
 
 
 @pytest.mark.parametrize("settings", [Settings(), Settings(trim_low=0, trim_high=0.8, bands=7, min_band_orders=2)])
@@ -48,7 +50,7 @@ def test_estimates_match_a_direct_calculation(spark, either_plan, settings):
         f"p{size}": [(rng.choice([8.0, 9.5, 12.0, 12.0, 12.0, 15.0, 40.0]), rng.randint(1, 9)) for _ in range(size)]
         for size in (1, 19, 20, 21, 57, 300, 3000)
     }
-    expected = {name: by_hand.elasticity(sorted(rows, key=lambda row: row[0]), settings) for name, rows in products.items()}
+    expected = {name: by_hand.elasticity(sorted(rows, key=itemgetter(0)), settings) for name, rows in products.items()}
     estimates = estimate_elasticity(sales_frame(spark, **products).repartition(5), settings)
     assert mapping(estimates, "product_id", "elasticity") == {name: e for name, e in expected.items() if e is not None}
 

@@ -80,7 +80,7 @@ def test_spaces_are_the_unicode_space_separators():
 
 
 def test_tags_are_trimmed_lower_case_and_distinct(spark):
-    lists = frame(spark, "text string", [("Oat, oat ,, Sea Salt",), (None,), (" ",)])
+    lists = frame(spark, "text string", [("Oat, oat ,,\u00a0Sea Salt",), (None,), (" ",)])
     assert rows_of(lists.selectExpr(tags("text"))) == [(["oat", "sea salt"],), ([],), ([],)]
 
 

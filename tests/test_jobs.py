@@ -63,7 +63,8 @@ def test_a_repeated_product_fails_the_run_until_the_delivery_is_corrected(spark,
 
 def test_late_rows_replace_cancel_and_stay_blocked(spark, tmp_path):
     def row(order, day, price, month):
-        return {"order_id": order, "ts": datetime(2025, 1, day), "price": price, "quantity": 1, "received_on": date(2025, month, 9)}
+        times = {"ts": datetime(2025, 1, day), "received_on": date(2025, month, 9)}
+        return {"order_id": order, "price": price, "quantity": 1, **times}
 
     first = [row("kept", 5, 10, 1), row("amended", 5, 20, 1), row(None, 5, 40, 1), row("refund", 5, -1, 1)]
     second = [row("kept", 6, 99, 4), row("amended", 4, 21, 4), row(None, 4, 0, 4), row("refund", 6, 80, 4)]
@@ -130,6 +131,7 @@ def test_the_command_line_step_by_step(spark, delivery, tmp_path, data_root, cap
         ("recommend", tables, export, "--model", model, "--settings", settings): "|57.0",
         ("profile", export): "RAISE PRICE",
         ("sql", tables, "SELECT category, revenue FROM master_view"): "|Bars    |100.0",
+        ("query", "category_performance", tables): "|Bars    |1 ",
         ("query", "market_benchmarks", f"{data_root}/sf0.001", "--save", str(tmp_path / "market")): "lower_quartile",
     }
     for command, expected in steps.items():

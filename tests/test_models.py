@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pricewright.functions.sql import derive
 from pricewright.models import attribute_prices, bootstrap, customers, forecast, optimum, robust
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.spelling import SHORT_LABEL, category_spelling_fixes
@@ -20,7 +21,11 @@ from tests import by_hand
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, frame, mapping, rows_of, sales_frame, sql_tables
 
-DEMAND = "product_id string, category string, current_price double, current_units bigint, elasticity double, cliff_price double"
+DEMAND = (
+    "product_id string, category string, current_price double, current_units bigint, "
+    "elasticity double, cliff_price double"
+)
+CROSS_EFFECTS = "product_id string, other_product_id string, cross_elasticity double"
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +106,8 @@ def test_spelling_fixes_agree_with_comparing_all_pairs(spark, tmp_path):
 def test_robust_lines_have_no_slope_left_in_their_loss(spark, awkward, either_plan):
     sales = defined(awkward, "trim_price_outliers").groupby("product_id")
     fits = modelling.robust_demand_curve(spark, awkward).collect()
-    assert {fit.product_id for fit in fits} == {key for key, rows in sales if len(rows) >= 18 and rows.price.nunique() > 1}
+    fittable = {product for product, rows in sales if len(rows) >= 18 and rows.price.nunique() > 1}
+    assert {fit.product_id for fit in fits} == fittable
     for fit in fits:
         x, y = np.log(sales.get_group(fit.product_id)[["price", "quantity"]].to_numpy(float).T)
         residual = y - fit.intercept - fit.elasticity * x
@@ -114,7 +120,8 @@ def test_robust_lines_have_no_slope_left_in_their_loss(spark, awkward, either_pl
 def test_bulk_orders_barely_move_the_robust_line(spark):
     on_the_line = [(price, 64 // price) for price in (1, 2, 4, 8)] * 20
     fits = robust.robust_demand_curve(sales_frame(spark, exact=on_the_line, bulk=[*on_the_line, *[(8, 5000)] * 3]))
-    assert mapping(fits, "product_id", "elasticity") == {"exact": pytest.approx(-1), "bulk": pytest.approx(-1, abs=0.05)}
+    slopes = mapping(fits, "product_id", "elasticity")
+    assert slopes == {"exact": pytest.approx(-1), "bulk": pytest.approx(-1, abs=0.05)}
     assert mapping(fits, "product_id", "total_loss")["exact"] == 0
 
 
@@ -136,7 +143,8 @@ def test_seasonal_elasticity_equals_a_regression_with_all_dummies(spark, folder)
 def random_sales(generator: np.random.Generator, size: int) -> np.ndarray:
     """Pairs of price and quantity in price order, with many tied prices and a few bulk orders."""
     price = np.sort(generator.choice([7.0, 8.5, 9.0, 10.0, 10.0, 10.0, 12.0, 14.0], size))
-    return np.column_stack([price, (1 + generator.poisson(25 / price)) * generator.choice([1, 20], size, p=[0.99, 0.01])])
+    bulk = generator.choice([1, 20], size, p=[0.99, 0.01])
+    return np.column_stack([price, (1 + generator.poisson(25 / price)) * bulk])
 
 
 @pytest.mark.parametrize("size", [18, 23, 60, 400])
@@ -165,29 +173,36 @@ def test_intervals_match_a_plain_bootstrap_and_never_change(spark, either_plan):
         assert interval.class_stable == (len(set(classes)) == 1)
 
 
+def bisected_prices(products: pd.DataFrame) -> pd.Series:
+    """One category's optimal prices, found by bisecting its shadow price."""
+    price, units, slope = products.current_price, products.current_units, products.elasticity
+
+    def changes(shadow: float) -> pd.Series:
+        best = -(1 + slope) / (2 * slope) - shadow / (2 * price)
+        highest = (0.88 * products.cliff_price / price - 1).clip(0, 0.2)
+        return np.minimum(np.maximum(best, -0.2), highest).where((slope < 0) & (price > 0), 0)
+
+    target = np.clip(units * slope @ changes(0), -0.05 * units.sum(), 0.05 * units.sum())
+    low, high = -1e7, 1e7
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if units * slope @ changes(middle) < target else (low, middle)
+    return price * (1 + changes(high))
+
+
 def test_the_constrained_optimum_equals_a_search_for_the_shadow_price(spark, either_plan):
     rng = random.Random(6)
-    slopes = {"wants cuts": (-3, -1.5), "wants raises": (-0.9, -0.3), "balanced": (-1.02, -0.98), "mixed": (-3, 1), "fixed": (0, 1)}
+    slopes = {"cut": (-3, -1.5), "raise": (-0.9, -0.3), "balanced": (-1.02, -0.98), "mixed": (-3, 1), "fixed": (0, 1)}
     rows = [("free", "mixed", 0.0, 50, -2.0, 0.0), ("numb", "mixed", 9.0, 50, -0.0001, 18.0)]
     for number in range(300):
         category, price = rng.choice(list(slopes)), rng.choice([9.99, rng.uniform(1, 300)])
-        rows.append((str(number), category, price, rng.randint(1, 900), rng.uniform(*slopes[category]), price * rng.uniform(0.9, 2)))
-    prices = mapping(optimum.constrained_price_optimum(frame(spark, DEMAND, rows)), "product_id", "optimal_price")
-
-    for category in slopes:
-        names, _, price, units, slope, cliff = map(np.array, zip(*(row for row in rows if row[1] == category), strict=True))
-
-        def changes(shadow: float, price=price, slope=slope, cliff=cliff) -> np.ndarray:
-            with np.errstate(all="ignore"):
-                best = -(1 + slope) / (2 * slope) - shadow / (2 * price)
-                return np.where((slope < 0) & (price > 0), np.clip(best, -0.2, np.clip(0.88 * cliff / price - 1, 0, 0.2)), 0)
-
-        target = np.clip(units * slope @ changes(0), -0.05 * units.sum(), 0.05 * units.sum())
-        low, high = -1e7, 1e7
-        for _ in range(100):
-            middle = (low + high) / 2
-            low, high = (middle, high) if units * slope @ changes(middle) < target else (low, middle)
-        assert [prices[name] for name in names] == pytest.approx(price * (1 + changes(high)), rel=1e-9)
+        units, slope = rng.randint(1, 900), rng.uniform(*slopes[category])
+        rows.append((str(number), category, price, units, slope, price * rng.uniform(0.9, 2)))
+    demand = frame(spark, DEMAND, rows)
+    categories = demand.toPandas().set_index("product_id").groupby("category")
+    expected = pd.concat(bisected_prices(products) for _, products in categories).to_dict()
+    prices = mapping(optimum.constrained_price_optimum(demand), "product_id", "optimal_price")
+    assert prices == pytest.approx(expected, rel=1e-9)
 
 
 def test_joint_prices_beat_every_point_of_a_grid(spark):
@@ -198,7 +213,7 @@ def test_joint_prices_beat_every_point_of_a_grid(spark):
     result = optimum.joint_assortment_prices(
         frame(spark, DEMAND, demand),
         frame(spark, "product_id string, group_id string, group_size bigint", [(name, "a", 5) for name in names]),
-        frame(spark, "product_id string, other_product_id string, cross_elasticity double", [(*k, v) for k, v in effects.items()]),
+        frame(spark, CROSS_EFFECTS, [(*pair, effect) for pair, effect in effects.items()]),
     )
     solved = result.toPandas().set_index("product_id").loc[names]
 
@@ -220,10 +235,11 @@ def test_attribute_prices_halve_the_error_without_seeing_held_out_prices(spark,
     rows = modelling.attribute_price_model(spark, sample).toPandas().set_index("product_id").sort_index()
     train, test = (np.log(rows[rows.data_split == split].iloc[:, 1:]) for split in ("train", "test"))
     assert len(test) >= 50 and (rows.predicted_price > 0).all()
-    assert abs(test.predicted_price - test.median_price).mean() < 0.5 * abs(test.median_price - train.median_price.mean()).mean()
+    baseline_error = abs(test.median_price - train.median_price.mean()).mean()
+    assert abs(test.median_price - test.predicted_price).mean() < 0.5 * baseline_error
 
     tables = inputs.cleaned(spark, sample)
-    doubled = weighted_sales(tables).selectExpr("product_id", "weight", "price * if(product_id RLIKE '[05]$', 2, 1) AS price")
+    doubled = derive(weighted_sales(tables), price="price * if(product_id RLIKE '[05]$', 2, 1)")
     again = mapping(attribute_prices.attribute_price_model(doubled, tables.products), "product_id", "predicted_price")
     assert again == pytest.approx(rows.predicted_price.to_dict(), rel=1e-9)
 
@@ -283,7 +299,8 @@ def test_the_forecast_repeats_last_years_lift_and_ignores_the_future(spark):
     weeks += [("new", -1, 6), ("retired", -100, 9), ("steady", 0, 10**6), ("future", 1, 5)]
     rows = [(product, start + timedelta(weeks=week), units) for product, week, units in weeks]
     weekly = frame(spark, "product_id string, week_start date, units bigint", rows)
-    result = forecast.weekly_demand_forecast(weekly, weekly.selectExpr("product_id", "'' AS category").distinct(), start, 1)
+    products = weekly.selectExpr("product_id", "'Bars' AS category").distinct()
+    result = forecast.weekly_demand_forecast(weekly, products, start, horizon=1)
     forecasts = mapping(result, "product_id", "forecast_units")
     assert forecasts.keys() == {"steady", "new", "retired"} and forecasts["retired"] == 0
     assert 20 < forecasts["steady"] < 30 and forecasts["new"] == pytest.approx(0.6 * forecasts["steady"])

@@ -8,7 +8,7 @@ from pricewright import Settings, read_tables, recommend_prices
 from pricewright.operators import reports, rules, signals
 from pricewright.operators.cleaning import clean_tables
 from pricewright.operators.market import MarketRange, market_benchmarks, market_range
-from pricewright.plans.pricing import deliver_reports, staged_sales
+from pricewright.plans.pricing import deliver_reports, read_report, staged_sales
 from tests.support import frame, mapping, raw_tables, rows_of
 
 SIGNALS = (
@@ -41,7 +41,7 @@ def test_worked_recommendations(spark):
 
 
 def test_the_cap_and_the_floor_bind_under_bolder_settings(spark):
-    rows = frame(spark, SIGNALS, [("up", 100.0, 1, 100.0, 0.0, 900.0, 0, 0, 0), ("down", 100.0, 1, 100.0, -3.0, 9.0, 0, 0, 0)])
+    rows = frame(spark, SIGNALS, [("up", 100, 1, 100, 0, 900, 0, 0, 0), ("down", 100, 1, 100, -3, 9, 0, 0, 0)])
     capped = rules.guarded_prices(rows, Settings(base_pp=(25, 0, 0, -25)))
     floored = rules.guarded_prices(rows, Settings(base_pp=(25, 0, 0, -25), cap_pp=30, floor_factor=0.9))
     assert rows_of(capped, "total_adj_pp", "recommended_price") == [(20, 120), (-20, 80)]
@@ -97,9 +97,9 @@ def test_ids_need_not_be_text(spark):
 def test_recommendations_and_reports_come_in_rank_order(spark, data_root, tmp_path):
     raw = read_tables(spark, f"{data_root}/sf0.001")
     tables = clean_tables(raw)
-    ranked = deliver_reports(staged_sales(tables, reports.REPORT_INPUTS), tables.competitors, str(tmp_path))
-    assert len(ranked) == 5
-    for result in (recommend_prices(raw), *ranked.values()):
+    delivered = deliver_reports(staged_sales(tables, reports.REPORT_INPUTS), tables.competitors, str(tmp_path))
+    assert len(delivered) == 5
+    for result in (recommend_prices(raw), *(read_report(spark, str(tmp_path), name) for name in delivered)):
         measure = next(name for name in ("revenue_impact", "revenue", "our_avg_price") if name in result.columns)
         values = rows_of(result, measure)
         assert len(values) > 1 and values == sorted(values, reverse=True)

@@ -14,7 +14,7 @@ from pricewright.operators.rules import ranked_recommendations
 from pricewright.plans.loading import RawStore, load_tables
 from pricewright.sources import scratch
 from pricewright.sources.csv_files import read_delivery, scan_csv
-from pricewright.sources.csv_records import judge_lines
+from pricewright.sources.csv_records import validate_lines
 from pricewright.sources.export import export_csv, read_recommendations
 from pricewright.sources.schemas import CSV_LINES, FEEDS, RECOMMENDATIONS, ddl
 from pricewright.sources.store import KeyedTable, Table
@@ -40,7 +40,7 @@ def test_scan_csv_applies_a_layout_by_name(spark, tmp_path):
     assert rows_of(rows) == [("007", None, datetime(2025, 3, 9, 2, 30, 0, 1))]
 
 
-def test_verdicts_on_single_lines(spark):
+def test_statuses_on_single_lines(spark):
     long_text = 'x"",' * 50_000
     expected = {
         '"a,""b""",1.5': ("accepted", 'a,"b"'),
@@ -55,8 +55,8 @@ def test_verdicts_on_single_lines(spark):
         "x, 1": ("value", "x"),
     }
     lines = [("f", number, "raw_transactions", line) for number, line in enumerate(["channel,price", *expected], 1)]
-    judged = judge_lines(frame(spark, ddl(CSV_LINES), lines)).where("line_no > 1").orderBy("line_no")
-    assert rows_of(judged, "verdict", "channel") == list(expected.values())
+    validated = validate_lines(frame(spark, ddl(CSV_LINES), lines)).where("line_no > 1").orderBy("line_no")
+    assert rows_of(validated, "status", "channel") == list(expected.values())
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
@@ -86,9 +86,11 @@ def test_loading_again_replaces_tables_and_quarantine(spark, tmp_path):
 
 
 def test_an_export_keeps_any_text_and_its_rank_order(spark, tmp_path):
-    texts = ["plain", " a, b ", '"', '""', "\\", '\\"', "\t", "a\nb", "a\r\nb", "\r", "#1", "null", "— 抹茶 \U0001f600", "\0"]
+    texts = ["plain", " a, b ", '"', '""', "\\", '\\"', "\t", "a\nb", "a\r\nb", "\r"]
+    texts += ["#1", "null", "— 抹茶 \U0001f600", "\0"]
     rows = [
-        {"product_id": text, "category": text, "risk_level": text, "revenue_impact": place * 1234567.89, "elasticity": 1e-4}
+        dict.fromkeys(["product_id", "category", "risk_level"], text)
+        | {"revenue_impact": place * 1234567.89, "elasticity": 1e-4}
         for place, text in enumerate(texts)
     ]
     session = spark.newSession()
@@ -108,7 +110,8 @@ def test_an_export_keeps_any_text_and_its_rank_order(spark, tmp_path):
 
 def test_recommendations_from_another_tool_can_be_read(spark, tmp_path):
     (tmp_path / "old.csv").write_text("product_id,current_units,action\r\np,2015.0,MAINTAIN\r\n")
-    assert rows_of(read_recommendations(spark, str(tmp_path / "old.csv")), "current_units", "action") == [(2015, "MAINTAIN")]
+    recommendations = read_recommendations(spark, str(tmp_path / "old.csv"))
+    assert rows_of(recommendations, "current_units", "action") == [(2015, "MAINTAIN")]
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -133,7 +136,8 @@ def test_appending_a_version_twice_adds_it_once(spark, tmp_path):
 
 
 def test_merges_upsert_and_delete_across_compactions(spark, tmp_path):
-    batches = [{"a": 1, None: 1, "b": 1}, {"a": None}, {None: 2, "c": 2}, {"a": 3, "b": None}, {}, {None: None}, {"b": 5}]
+    batches = [{"a": 1, None: 1, "b": 1}, {"a": None}, {None: 2, "c": 2}, {"a": 3, "b": None}]
+    batches += [{}, {None: None}, {"b": 5}]
     expected = {}
     for version, batch in enumerate(batches):
         table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)

@@ -25,8 +25,9 @@ def lookup_join(
     small.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    tag = zlib.crc32(repr(lookup.columns).encode())
-    own_key = " = ".join(f"hash({name}) * 0 + {tag}" for name in (keys[0], aliases[keys[0]]))
+    tag = zlib.crc32(repr((facts.columns, lookup.columns)).encode())
+    # Spelt as a function of the key, because the optimiser would drop a bare constant.
+    own_key = " = ".join(f"pmod(hash({name}), 1) + {tag}" for name in (keys[0], aliases[keys[0]]))
     matches = [*(f"{key} <=> {alias}" for key, alias in aliases.items()), own_key, f"({condition})"]
     return facts.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())
 

@@ -61,7 +61,7 @@ def elasticity_intervals(
         low, high = np.quantile(estimates, tails, method="inverted_cdf") if estimates.size else (np.nan, np.nan)
         return pa.table({"product_id": table["product_id"][:1], "lower_bound": [low], "upper_bound": [high]})
 
-    runs = _runs(as_weighted(sales))
+    runs = _runs(as_weighted(sales), settings)
     schema = runs.selectExpr(*PRODUCT, "0D AS lower_bound", "0D AS upper_bound").schema.toNullable()
     # The work per row is heavy, so the partitions must not be merged for being small.
     spread = runs.repartition(shuffle_partitions(sales.sparkSession), *PRODUCT)
@@ -143,8 +143,10 @@ def _draw_units(runs: Runs, counts: np.ndarray, generator: np.random.Generator)
     return units
 
 
-def _runs(sales: DataFrame) -> DataFrame:
-    strides = sales.groupBy(*PRODUCT).agg(*named(stride=f"greatest(1, sum(weight) div {RUNS})"))
+def _runs(sales: DataFrame, settings: Settings) -> DataFrame:
+    """The runs of every product that has enough sales for an estimate."""
+    sizes = sales.groupBy(*PRODUCT).agg(*named(size="sum(weight)")).where(f"size >= {settings.min_trimmed_sales}")
+    strides = sizes.selectExpr(*PRODUCT, f"greatest(1, size div {RUNS}) AS stride")
     ordered = OrderedGroups.of_stored(sales.select(*ESTIMATE_INPUTS), PRODUCT, SALE_ORDER)
     ranked = lookup_join(ordered.running_sums(last_rank="weight").frame(), strides, PRODUCT)
     mean = "sum(quantity * weight) / sum(weight)"

@@ -147,9 +147,10 @@ def _shadow_prices(products: DataFrame, volume_slack: float) -> DataFrame:
     )
 
     def reaching(target: str) -> str:
-        """Where the line reaches ``target``, continuing from the last bend below it."""
-        crossing = f"shadow_price + try_divide({target} - units, slope)"
-        return f"max_by({crossing}, shadow_price) FILTER (WHERE units < {target})"
+        """Where the line reaches ``target``. The limits matter on a stretch that is flat but for rounding."""
+        below, above = f"FILTER (WHERE units < {target})", f"FILTER (WHERE units >= {target})"
+        crossing = f"max_by(shadow_price + try_divide({target} - units, slope), shadow_price) {below}"
+        return clamp(crossing, f"max(shadow_price) {below}", f"min(shadow_price) {above}")
 
     unconstrained = "max(units) FILTER (WHERE shadow_price = 0)"
     shadow_price = f"""

@@ -13,9 +13,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricewright.distributed.hot_groups import find_hot_groups
+from pricewright.distributed.hot_groups import min_hot_rows
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions.numeric import without_noise
 from pricewright.functions.sql import derive, named
@@ -32,10 +31,14 @@ _FIT = ("sale_rows", "centre", "level", "slope", "loss")
 def robust_demand_curve(sales: DataFrame, delta: float = 0.5, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's best line and its loss. Residuals beyond ``delta`` count linearly, not squared."""
     cells = stage(_cells(sales, settings), "demand-cells")
-    hot = find_hot_groups(cells, PRODUCT)
-    fits = _fit_in_tasks(hot.outside(cells) if hot else cells, delta)
-    if hot:
-        fits = fits.unionByName(_fit_across_tasks(stage(hot.inside(cells), "hot-cells"), delta))
+    # Cells fitted inside a task must fit in memory, so the limit is absolute and not a share of the table.
+    large = cells.groupBy(*PRODUCT).count().where(f"count > {min_hot_rows(sales.sparkSession)}")
+    if large.isEmpty():
+        fits = _fit_in_tasks(cells, delta)
+    else:
+        large = stage(large, "large-products")
+        large_fits = _fit_across_tasks(stage(lookup_join(cells, large, PRODUCT, "left_semi"), "large-cells"), delta)
+        fits = _fit_in_tasks(lookup_join(cells, large, PRODUCT, "left_anti"), delta).unionByName(large_fits)
     return fits.selectExpr(
         *PRODUCT,
         "sale_rows",
@@ -99,7 +102,7 @@ def _fit_in_tasks(cells: DataFrame, delta: float) -> DataFrame:
 
 
 def _fit_across_tasks(cells: DataFrame, delta: float) -> DataFrame:
-    """The same iteration, one aggregation per step. ``lines`` has a row per hot product, so it is small."""
+    """The same iteration, one aggregation per step."""
     slope = "(sum(w * x * y) - sum(w * x) * sum(w * y) / sum(w)) / (sum(w * x * x) - pow(sum(w * x), 2) / sum(w))"
     inner = f"least(distance, {delta})"
     loss = f"sum(copies * {inner} * (distance - {inner} / 2))"
@@ -113,8 +116,7 @@ def _fit_across_tasks(cells: DataFrame, delta: float) -> DataFrame:
     )
     lines = derive(cells.select(*PRODUCT).distinct(), next_level="0D", next_slope="0D", loss="double('Infinity')")
     while True:
-        with_lines = lookup_join(cells, F.broadcast(lines), PRODUCT)
-        placed = derive(with_lines, distance="abs(y - next_level - next_slope * x)")
+        placed = derive(lookup_join(cells, lines, PRODUCT), distance="abs(y - next_level - next_slope * x)")
         weighted = derive(placed, w=f"copies * {delta} / greatest(distance, {delta})")
         fits = stage(weighted.groupBy(*PRODUCT, "sale_rows", "centre").agg(*step), "huber-step")
         if fits.where("moving").isEmpty():

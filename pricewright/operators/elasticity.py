@@ -81,7 +81,8 @@ def step_elasticity(pairs: DataFrame, settings: Settings = DEFAULTS, keys: Seque
 
 def weighted_elasticity(steps: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Each group's weighted mean step, clamped and to four places, with its weight and its number of steps."""
-    mean_step = "sum(step_elasticity * step_weight) / sum(step_weight)"
+    # Twelve places shed the error of the logarithms, so that a true half still rounds away from zero.
+    mean_step = "round(sum(step_elasticity * step_weight) / sum(step_weight), 12)"
     estimate = named(
         elasticity=f"round({clamp(mean_step, -settings.elasticity_limit, settings.elasticity_limit)}, 4)",
         estimation_confidence="sum(step_weight)",

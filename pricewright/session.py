@@ -20,6 +20,13 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# On a cluster, streaming state may outgrow the executors' heaps.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # On a single machine files are small, tasks are short, and throughput matters more than pauses.
 LOCAL_TUNING = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
@@ -35,8 +42,8 @@ LOCAL_TUNING = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, ``conf`` overriding the tuning. Leave ``master`` unset under ``spark-submit``."""
-    local = LOCAL_TUNING if master and is_local(master) else {}
-    builder = SparkSession.builder.appName("pricewright").config(map={**TUNING, **local, **(conf or {})})
+    placement = LOCAL_TUNING if master and is_local(master) else CLUSTER_TUNING
+    builder = SparkSession.builder.appName("pricewright").config(map={**TUNING, **placement, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -144,8 +144,9 @@ class KeyedTable(Table):
     def merge(self, rows: DataFrame, version: int, delete_where: str = "false", new_where: str = "false") -> None:
         """Let ``rows`` replace all stored rows of their keys, unless this version was already written.
 
-        A row that meets ``delete_where`` removes its key instead. ``new_where`` may mark rows whose key
-        is known not to be stored yet, which spares every later read from checking.
+        A row that meets ``delete_where`` removes its key's stored rows and is not kept itself.
+        ``new_where`` may mark rows whose key is known not to be stored yet, which spares every later
+        read from checking.
         """
         if self.holds(version):
             return

@@ -92,7 +92,7 @@ class DemandCliffStream(StreamJob):
         _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version)
 
         touched = movements.select(*PRODUCT).distinct()
-        cliffs = cliffs_from_totals(self.bands.read().join(touched, "product_id", "left_semi"), self.settings)
+        cliffs = cliffs_from_totals(possible_matches(self.bands.read(), touched, PRODUCT), self.settings)
         self.cliffs.merge(touched.join(cliffs, "product_id", "left"), version, delete_where="cliff_price IS NULL")
 
     def result(self) -> DataFrame:
@@ -143,7 +143,7 @@ def _add_to_totals(totals: KeyedTable, changes: DataFrame, measures: Sequence[st
     """Add signed changes to the stored totals of their keys. A key goes when its first measure reaches zero."""
     rows = derive(changes, is_touched="true")
     if totals.latest_version() is not None:
-        rows = rows.unionByName(totals.read(), allowMissingColumns=True)
+        rows = rows.unionByName(possible_matches(totals.read(), changes, totals.keys), allowMissingColumns=True)
     sums = named(**{measure: f"sum({measure})" for measure in measures}, is_touched="bool_or(is_touched)")
     updated = rows.groupBy(*totals.keys).agg(*sums).where("is_touched").drop("is_touched")
     totals.merge(updated, version, delete_where=f"{measures[0]} = 0")

@@ -12,6 +12,7 @@ import pytest
 
 from pricewright.functions.sql import derive
 from pricewright.models import attribute_prices, bootstrap, customers, forecast, optimum, robust
+from pricewright.operators.cleaning import clean_products
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.spelling import SHORT_LABEL, category_spelling_fixes
 from pricewright.queries import elasticity, inputs, market, modelling, reports
@@ -19,7 +20,7 @@ from pricewright.queries.definitions import sql_definition
 from pricewright.settings import DEFAULTS
 from tests import by_hand
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql, frame, mapping, rows_of, sales_frame, sql_tables
+from tests.support import assert_matches_sql, feed, frame, mapping, rows_of, sales_frame, sql_tables
 
 DEMAND = (
     "product_id string, category string, current_price double, current_units bigint, "
@@ -194,6 +195,9 @@ def test_the_constrained_optimum_equals_a_search_for_the_shadow_price(spark, eit
     rng = random.Random(6)
     slopes = {"cut": (-3, -1.5), "raise": (-0.9, -0.3), "balanced": (-1.02, -0.98), "mixed": (-3, 1), "fixed": (0, 1)}
     rows = [("free", "mixed", 0.0, 50, -2.0, 0.0), ("numb", "mixed", 9.0, 50, -0.0001, 18.0)]
+    # This category meets its volume limit exactly when every product is at an end of its range.
+    rows += [("up", "edge", 10.0, 700, -0.5, 99.0), ("down", "edge", 30.0, 50, -2.0, 99.0)]
+    rows += [("still", "edge", 5.0, 250, 0.0, 99.0)]
     for number in range(300):
         category, price = rng.choice(list(slopes)), rng.choice([9.99, rng.uniform(1, 300)])
         units, slope = rng.randint(1, 900), rng.uniform(*slopes[category])
@@ -264,6 +268,12 @@ def test_predictions_exist_for_awkward_rows(spark, awkward):
     assert personas.keys() == set(defined(awkward, "clean_transactions").user_id.dropna()) and all(personas.values())
 
 
+def test_products_with_the_same_attributes_get_their_mean_log_price(spark):
+    catalogue = clean_products(feed(spark, "product_metadata", [{"product_id": name} for name in ("a", "b", "unsold")]))
+    predicted = attribute_prices.attribute_price_model(sales_frame(spark, a=[(2, 1)], b=[(8, 1)]), catalogue)
+    assert [row.predicted_price for row in predicted.collect()] == pytest.approx([4, 4, 4])
+
+
 def test_segments_are_compact_clusters_of_the_stated_measures(spark, folder):
     sales = defined(folder, "trimmed_sales")
     sales["relative"] = sales.price / sales.groupby("product_id").price.transform("mean")

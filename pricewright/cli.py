@@ -14,7 +14,7 @@ from pricewright.operators.cleaning import clean_tables
 from pricewright.operators.elasticity import MODEL_INPUTS
 from pricewright.operators.profiling import profile_recommendations
 from pricewright.operators.rules import top_recommendations
-from pricewright.plans.full_run import run_pipeline
+from pricewright.plans.full_run import StageFailedError, run_pipeline
 from pricewright.plans.loading import load_tables, profile_tables
 from pricewright.plans.pricing import export_recommendations, materialize_elasticity, recommend_prices, staged_sales
 from pricewright.plans.publishing import publish_clean_model, publish_views
@@ -23,7 +23,7 @@ from pricewright.session import build_session
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.export import read_recommendations
 from pricewright.sources.store import Table
-from pricewright.sources.tables import read_checked_tables
+from pricewright.sources.tables import MissingInputError, read_checked_tables
 from pricewright.streaming.ingest import FileIngestStream
 
 _SHOWN_ROWS = 40
@@ -81,10 +81,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command and show the start of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
-    args.command(build_session(args.master), args).show(_SHOWN_ROWS, truncate=False)
+    try:
+        args.command(build_session(args.master), args).show(_SHOWN_ROWS, truncate=False)
+    except (MissingInputError, StageFailedError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _saved(result: DataFrame, path: str | None) -> DataFrame:

@@ -27,7 +27,7 @@ def lookup_join(
     aliases = {key: f"_lookup_{key}" for key in keys}
     tag = zlib.crc32(repr((facts.columns, lookup.columns)).encode())
     # Spelt as a function of the key, because the optimiser would drop a bare constant.
-    own_key = " = ".join(f"pmod(hash({name}), 1) + {tag}" for name in (keys[0], aliases[keys[0]]))
+    own_key = " = ".join(f"(hash({name}) | -1) & {tag}" for name in (keys[0], aliases[keys[0]]))
     matches = [*(f"{key} <=> {alias}" for key, alias in aliases.items()), own_key, f"({condition})"]
     return facts.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())
 
@@ -36,17 +36,27 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling ``rows``.
 
     The wanted keys are folded into a Bloom filter, a table whose size is capped however many they are,
-    so it can always be broadcast. Too many keys only make it let more rows through.
+    so it can always be broadcast. Too many keys only make it let more rows through. The keys must have
+    the same types on both sides.
     """
-    words = min(FILTER_WORDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_FILTER_WORDS)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({fingerprint}, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {start}) & 63))" for start in (40, 46, 52))
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+    return _join_key_filter(rows, wanted, keys, "left_semi")
+
+
+def certain_misses(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``possible_matches`` leaves out."""
+    return _join_key_filter(rows, wanted, keys, "left_anti")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is set to shuffle into."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join_key_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    words = min(FILTER_WORDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_FILTER_WORDS)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({fingerprint}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {start}) & 63))" for start in (40, 46, 52))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), how)

@@ -15,7 +15,7 @@ from pricewright.functions import exact
 from pricewright.functions.sql import derive, literal_double, named
 from pricewright.models.holdout import IS_TRAINING, data_split
 from pricewright.operators.cleaning import UNCLASSIFIED
-from pricewright.operators.price_levels import price_levels, price_quantile, trimmed_levels
+from pricewright.operators.price_levels import trimmed_levels
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
@@ -28,6 +28,9 @@ _PURCHASE_TRAITS = {
     "relative price": "width_bucket(price / usual_price, 0.725, 1.125, 8)",
 }
 
+# Traits are numbered by their hash. Trait 0 is one that every purchase has.
+_IS_ANY_PURCHASE = "trait = 0"
+
 
 def predict_persona(transactions: DataFrame, products: DataFrame, consumers: DataFrame) -> DataFrame:
     """Every buyer's known persona, if there is exactly one, beside the one that their purchases suggest.
@@ -44,7 +47,7 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
         .groupBy("user_id")
         .agg(*named(known_persona="if(min(persona) = max(persona), min(persona), NULL)"))
     )
-    buyers = traits.where("trait = ''").select("user_id").join(known, "user_id", "left")
+    buyers = traits.where(_IS_ANY_PURCHASE).select("user_id").join(known, "user_id", "left")
     buyers = stage(derive(buyers, data_split=data_split("user_id", "known_persona", "unlabelled")), "buyers")
     training = buyers.where(IS_TRAINING).selectExpr("user_id", "known_persona AS persona")
 
@@ -86,14 +89,14 @@ def customer_price_segments(
 
 
 def _trait_counts(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """How often each buyer shows each trait. The empty trait counts all their purchases."""
+    """How often each buyer shows each trait."""
     purchases = stage(transactions.select("user_id", "product_id", "price", "quantity", "channel"), "purchases")
-    usual = price_levels(purchases).groupBy(*PRODUCT).agg(*named(usual_price=price_quantile(0.5)))
+    usual = purchases.groupBy(*PRODUCT).agg(*named(usual_price="exp(avg(ln(price)))"))
     described = usual.join(products.select("product_id", "category"), "product_id", "left")
-    traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _PURCHASE_TRAITS.items())
+    traits = ", ".join(f"xxhash64('{name}', {value})" for name, value in _PURCHASE_TRAITS.items())
     return (
         lookup_join(purchases.where("user_id IS NOT NULL"), described, PRODUCT)
-        .selectExpr("user_id", f"explode(array('', {traits})) AS trait")
+        .selectExpr("user_id", f"explode(array(0L, {traits})) AS trait")
         .groupBy("user_id", "trait")
         .agg(*named(times="count(*)"))
     )
@@ -102,17 +105,17 @@ def _trait_counts(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def _trait_weights(traits: DataFrame, training: DataFrame) -> DataFrame:
     """Each persona's log-likelihood per occurrence of a trait, with add-one smoothing.
 
-    The smoothed likelihood's denominator and the persona's prior ride on the empty trait, which every
-    buyer has. A trait that a persona never showed then adds nothing and needs no row.
+    The smoothed likelihood's denominator and the persona's prior ride on the trait that every
+    purchase has. A trait that a persona never showed then adds nothing and needs no row.
     """
     counts = named(seen="sum(times)", buyers="count(*)")
     seen = stage(traits.join(training, "user_id").groupBy("persona", "trait").agg(*counts), "persona-traits")
-    per_purchase = len(_PURCHASE_TRAITS)
+    denominators = f"-{len(_PURCHASE_TRAITS)} * ln({len(_PURCHASE_TRAITS)} * seen + vocabulary)"
     return seen.withColumn("vocabulary", seen.selectExpr("count(DISTINCT trait)").scalar()).selectExpr(
         "persona",
         "trait",
-        f"if(trait = '', -{per_purchase} * ln({per_purchase} * seen + vocabulary), ln(seen + 1)) AS weight",
-        "if(trait = '', ln(buyers), 0) AS prior",
+        f"if({_IS_ANY_PURCHASE}, {denominators}, ln(seen + 1)) AS weight",
+        f"if({_IS_ANY_PURCHASE}, ln(buyers), 0) AS prior",
     )
 
 

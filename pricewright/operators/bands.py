@@ -9,6 +9,7 @@ only around the cuts, which gives exactly the same bands.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -74,18 +75,19 @@ def _band_pieces(runs: DataFrame, keys: Sequence[str], settings: Settings) -> Da
         too_cheap=f"max(if(ends_level AND last_rank < {low}, last_rank, 0)) {over(keys)}",
         last_kept=f"min(if(ends_level AND last_rank >= {high}, last_rank, NULL)) {over(keys)}",
     )
-
-    def band_end(band: str) -> str:
-        kept = "(last_kept - too_cheap)"
-        return f"too_cheap + ({band}) * ({kept} div {settings.bands}) + least({band}, {kept} % {settings.bands})"
-
-    bands = ", ".join(str(band) for band in range(1, settings.bands + 1))
-    piece_end = f"least(last_rank, {band_end('price_band')})"
-    piece_start = f"greatest(last_rank - run_rows, {band_end('price_band - 1')})"
+    kept = "(last_kept - too_cheap)"
+    sized = derive(bounded, size=f"{kept} div {settings.bands}", spare=f"{kept} % {settings.bands}")
+    ends = {f"end_{band}": f"too_cheap + {band} * size + least({band}, spare)" for band in range(1, settings.bands)}
+    cut = derive(sized, ranks_before="last_rank - run_rows", **ends)
+
+    limits = enumerate(pairwise(["too_cheap", *ends, "last_kept"]), start=1)
+    pieces = ", ".join(
+        f"{band}, greatest(ranks_before, {start}), least(last_rank, {end})" for band, (start, end) in limits
+    )
     return (
-        bounded.selectExpr("*", f"explode(array({bands})) AS price_band")
-        .selectExpr("*", f"{piece_end} - {piece_start} AS sale_rows")
-        .where("sale_rows > 0")
+        cut.selectExpr("*", f"stack({settings.bands}, {pieces}) AS (price_band, piece_start, piece_end)")
+        .where("piece_start < piece_end")
+        .selectExpr("*", "piece_end - piece_start AS sale_rows")
     )
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from pricewright.distributed.hot_groups import min_hot_rows
 from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
 from pricewright.functions.numeric import is_finite, quantile_rank
@@ -21,11 +22,12 @@ def rejected_transactions(transactions: DataFrame, settings: Settings = DEFAULTS
     """Every raw row that cleaning discards, with the first ``reason`` that applies.
 
     All copies of an order have to come out, so they cannot be reduced before a shuffle. Instead they
-    are ranked in two steps: first among those from the same input partition, and then only the winners
-    among each other. No task ever gets more than one partition's worth of an order.
+    are ranked in two steps: first in heats of rows that were read close together, and then only the
+    winners among each other. However often an order repeats, its copies stay spread over many tasks.
     """
     order = [f"{column} NULLS LAST" for column in PRECEDENCE]
-    heats = derive(transactions, _heat="spark_partition_id()")
+    heat_rows = min_hot_rows(transactions.sparkSession)
+    heats = derive(transactions, _heat=f"monotonically_increasing_id() div {heat_rows}")
     in_heat = derive(heats, _place=f"row_number() {over(['order_id', '_heat'], *order)}")
     finals = derive(in_heat, _heat="if(_place = 1, -1, _heat)")
     ranked = derive(finals, _is_first=f"row_number() {over(['order_id', '_heat'], *order)} = 1 AND _heat = -1")

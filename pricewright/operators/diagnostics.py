@@ -15,6 +15,7 @@ from pricewright.operators.price_levels import trimmed_levels
 from pricewright.operators.sales import PRODUCT
 from pricewright.operators.trends import dated_sales
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 
 
 def elasticity_coverage(sales: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,7 +75,9 @@ def rolling_elasticity(sales: DataFrame, quarters: int = 4, settings: Settings =
     dated = dated_sales(sales, "quarter")
     windows = ", ".join(f"add_months(quarter_start, {3 * ahead})" for ahead in range(quarters))
     in_windows = derive(dated, quarter_start=f"explode(array({windows}))")
-    reported = lookup_join(in_windows, dated.select("quarter_start").distinct(), ["quarter_start"], "left_semi")
+    # Staging shows Spark how few the quarters are, so that it does not shuffle the sales to join them.
+    with_sales = stage(dated.select("quarter_start").distinct(), "quarters")
+    reported = in_windows.join(with_sales, "quarter_start", "left_semi")
     estimates = classify_elasticity(estimate_elasticity(reported, settings, [*PRODUCT, "quarter_start"]), settings)
     before = f"lag(struct(quarter_start, elasticity, elasticity_class)) {over(PRODUCT, 'quarter_start')}"
     adjacent = "add_months(before.quarter_start, 3) = quarter_start"

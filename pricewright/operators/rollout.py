@@ -61,7 +61,7 @@ def price_change_effects(weekly: DataFrame, products: DataFrame, weeks: int = 4,
     rest of the category did not sell on both sides.
     """
     series = stage(weekly.join(products.select("product_id", "category"), "product_id"), "weekly-demand")
-    market = series.groupBy("category", "week_start").agg(*named(category_units="sum(units)"))
+    market = stage(series.groupBy("category", "week_start").agg(*named(category_units="sum(units)")), "category-weeks")
     frames = {"before": f"{7 * weeks} PRECEDING AND 1 PRECEDING", "after": f"CURRENT ROW AND {7 * weeks - 1} FOLLOWING"}
     measures = {
         "weeks": "count(*)",

@@ -45,7 +45,7 @@ def enrich_sales(transactions: DataFrame, products: DataFrame, consumers: DataFr
 
 def join_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the catalogue's labels, dropping sales of unknown products."""
-    return lookup_join(sales, products.where("product_id IS NOT NULL").selectExpr(*PRODUCT, *PRODUCT_LABELS), PRODUCT)
+    return lookup_join(sales.where("product_id IS NOT NULL"), products.selectExpr(*PRODUCT, *PRODUCT_LABELS), PRODUCT)
 
 
 def join_consumers(sales: DataFrame, consumers: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.distributed.joins import possible_matches
 from pricewright.functions.sql import derive, first_match
-from pricewright.operators.cleaning import clean_tables
+from pricewright.operators.cleaning import CleanTables, clean_tables
 from pricewright.operators.elasticity import MODEL_COLUMNS, MODEL_INPUTS, product_elasticity
-from pricewright.operators.sales import PRODUCT
+from pricewright.operators.sales import ORDER, PRODUCT
 from pricewright.plans.order_ledger import OrderLedger
 from pricewright.plans.pricing import staged_sales
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 from pricewright.sources.store import KeyedTable
 from pricewright.sources.tables import RawTables
 
@@ -33,15 +35,24 @@ class RefreshableModel:
         """
         if not self.table.holds(version):
             self.ledger.merge(arrivals.raw_transactions, version)
-            touched = self.ledger.movements(version).select(*PRODUCT).distinct()
-            tables = clean_tables(arrivals, self.settings)
-            affected = replace(
-                tables, transactions=self.ledger.sales(), products=tables.products.join(touched, "product_id")
-            )
-            estimates = product_elasticity(staged_sales(affected, MODEL_INPUTS), self.settings)
+            touched = stage(self.ledger.movements(version).select(*PRODUCT).distinct(), "touched-products")
+            sales = staged_sales(self._inputs_of(touched, clean_tables(arrivals, self.settings)), MODEL_INPUTS)
+            estimates = product_elasticity(sales, self.settings)
             self.table.merge(touched.join(estimates, "product_id", "left"), version, delete_where="elasticity IS NULL")
         return self.table.read()
 
+    def _inputs_of(self, products: DataFrame, tables: CleanTables) -> CleanTables:
+        """The stored sales of some products, picked out before anything large is shuffled."""
+        if self.table.latest_version() is None:
+            return replace(tables, transactions=self.ledger.sales())
+        transactions = self.ledger.sales(near=products)
+        return replace(
+            tables,
+            transactions=transactions,
+            geography=possible_matches(tables.geography, transactions, ORDER),
+            products=tables.products.join(products, "product_id", "left_semi"),
+        )
+
 
 def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every product of either model, with its new values, its old elasticity and the kind of change."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.distributed.joins import possible_matches
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions import exact
 from pricewright.functions.periods import period_start
@@ -39,7 +38,7 @@ class OrderLedger:
             return
         rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
         if self.table.latest_version() is not None:
-            held = possible_matches(self.table.read(), batch, ORDER)
+            held = self.table.read(near=batch.select(*ORDER))
             rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
         firsts = named(
             arrived="min(candidate) FILTER (WHERE is_new)",
@@ -49,9 +48,9 @@ class OrderLedger:
         changes = winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
         self.table.merge(changes, version, new_where="displaced IS NULL")
 
-    def sales(self) -> DataFrame:
-        """The clean transactions of all rows received."""
-        return derive_revenue(filter_valid_sales(self.table.read(), self.settings))
+    def sales(self, near: DataFrame | None = None, written_before: int | None = None) -> DataFrame:
+        """The clean transactions of all rows received, optionally narrowed as in ``KeyedTable.read``."""
+        return derive_revenue(filter_valid_sales(self.table.read(near, written_before), self.settings))
 
     def movements(self, version: int) -> DataFrame:
         """The clean sales that one merge added (``sign`` 1) and withdrew (``sign`` -1)."""

@@ -11,6 +11,7 @@ from pricewright.functions.sql import derive, literal, named, over
 from pricewright.sources import files
 from pricewright.sources.schemas import CSV_LINES, HEADER_NAMES
 from pricewright.sources.scratch import stage
+from pricewright.sources.tables import MissingInputError
 
 # Other names under which a feed's files may be delivered.
 FEED_ALIASES = {"transactions": "raw_transactions"}
@@ -49,7 +50,10 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     A file's feed is the first part of its path, so both ``product_metadata.csv`` and
     ``product_metadata/2025/march.csv`` belong to the catalogue.
     """
-    return number_lines(spark.read.text(folder, **_TEXT_OPTIONS).selectExpr(*_TEXT_COLUMNS), folder)
+    text = spark.read.text(folder, **_TEXT_OPTIONS)
+    if text.isEmpty():
+        raise MissingInputError(f"No CSV files in {folder}")
+    return number_lines(text.selectExpr(*_TEXT_COLUMNS), folder)
 
 
 def stream_delivery(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ Headers reach the lines through a join, so a file of any size is parsed by many
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
@@ -16,7 +18,11 @@ from pricewright.sources.scratch import stage
 ACCEPTED, SKIPPED = "accepted", "skipped"
 IS_REJECTED = f"status NOT IN ('{ACCEPTED}', '{SKIPPED}')"
 
-_COLUMNS = {column: data_type for layout in FEEDS.values() for column, data_type in layout.items()}
+# Numbers and times are checked in any file that has them. Text columns depend on the record's feed.
+_TYPED_COLUMNS = {column: kind for layout in FEEDS.values() for column, kind in layout.items() if kind != "string"}
+_TEXT_COLUMNS = {feed: [column for column in layout if column not in _TYPED_COLUMNS] for feed, layout in FEEDS.items()}
+_TEXT_SLOTS = [f"text_{slot}" for slot in range(max(map(len, _TEXT_COLUMNS.values())))]
+
 _KNOWN_FEED = f"feed IN ({', '.join(map(literal, FEEDS))})"
 _IS_RECORD = "(line_no <> 1 AND raw_line <> '')"
 
@@ -25,37 +31,35 @@ _INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timesta
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every line with a ``status`` and the typed value of every known column.
+    """Every line with a ``status`` and its values, for ``accepted_records`` and the like to pick from.
 
     Headers and empty lines are ``skipped``. A record is rejected for its ``feed`` if that is unknown,
     for its ``shape`` if it does not split like its header, and for a ``value`` if a price, quantity or
     time is unreadable. All others are ``accepted``. Only rejected records keep their ``raw_line``.
     """
-    places = {
-        f"{column}_place": f"CAST(array_position(names, '{HEADER_NAMES.get(column, column)}') AS INT)"
-        for column in _COLUMNS
-    }
-    headers = _headers(lines).select("file_name", *named(width="array_size(names)", **places))
-    split = derive_once(lookup_join(lines, headers, ["file_name"], "left"), fields=split_fields("raw_line"))
-    texts = {column: f"nullif(get(fields, {column}_place - 1), '')" for column in _COLUMNS}
-    parsed = {column: typed(texts[column], kind) for column, kind in _COLUMNS.items() if kind != "string"}
-    values = derive(derive_once(split, **parsed), **{name: text for name, text in texts.items() if name not in parsed})
-
-    unreadable = (f"{column} IS NULL AND {texts[column]} IS NOT NULL" for column in parsed)
+
+    def field(column: str) -> str:
+        return f"nullif(get(fields, {column}_place), '')"
+
+    laid_out = lookup_join(lines, _layouts(lines), ["file_name", "feed"], "left")
+    split = derive_once(laid_out, fields=split_fields("raw_line"))
+    parsed = derive_once(split, **{column: typed(field(column), kind) for column, kind in _TYPED_COLUMNS.items()})
     statuses = [
         (f"NOT {_IS_RECORD}", SKIPPED),
         (f"NOT {_KNOWN_FEED}", "feed"),
         ("(array_size(fields) = width) IS NOT TRUE", "shape"),
-        (" OR ".join(unreadable), "value"),
+        *((f"{column} IS NULL AND {field(column)} IS NOT NULL", "value") for column in _TYPED_COLUMNS),
     ]
-    validated = derive(values, status=first_match(statuses, ACCEPTED))
-    return derive(validated, raw_line=f"if({IS_REJECTED}, raw_line, NULL)").selectExpr(*CSV_LINES, "status", *_COLUMNS)
+    validated = derive(parsed, status=first_match(statuses, ACCEPTED), **{slot: field(slot) for slot in _TEXT_SLOTS})
+    slim = derive(validated, raw_line=f"if({IS_REJECTED}, raw_line, NULL)")
+    return slim.selectExpr(*CSV_LINES, "status", *_TYPED_COLUMNS, *_TEXT_SLOTS)
 
 
 def accepted_records(validated: DataFrame, feed: str) -> DataFrame:
     """The accepted records of one feed in its table's columns, after ``file_name`` and ``line_no``."""
     records = validated.where(f"feed = {literal(feed)} AND status = '{ACCEPTED}'")
-    return records.selectExpr("file_name", "line_no", *FEEDS[feed])
+    with_names = records.withColumnsRenamed(dict(zip(_TEXT_SLOTS, _TEXT_COLUMNS[feed], strict=False)))
+    return with_names.selectExpr("file_name", "line_no", *FEEDS[feed])
 
 
 def rejected_records(validated: DataFrame) -> DataFrame:
@@ -115,5 +119,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return derive(compared, drifted="inferred_type <> usual_type").drop("usual_type")
 
 
+def _layouts(lines: DataFrame) -> DataFrame:
+    """For each file and feed, the header's width and the place of each value in it from 0, or -1 if absent."""
+
+    def place(column: str | None) -> str:
+        return f"int(array_position(names, '{HEADER_NAMES.get(column, column)}')) - 1" if column else "-1"
+
+    per_feed = ", ".join(
+        ", ".join([literal(feed), *(place(column) for _, column in zip_longest(_TEXT_SLOTS, columns))])
+        for feed, columns in _TEXT_COLUMNS.items()
+    )
+    return _headers(lines).selectExpr(
+        "file_name",
+        "array_size(names) AS width",
+        *(f"{place(column)} AS {column}_place" for column in _TYPED_COLUMNS),
+        f"stack({len(FEEDS)}, {per_feed}) AS (feed, {', '.join(f'{slot}_place' for slot in _TEXT_SLOTS)})",
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    return derive_once(lines.where("line_no = 1"), names=split_fields("raw_line")).select("file_name", "feed", "names")
+    """Each file's column names. Staging shows Spark how few they are, so that it need not shuffle the lines."""
+    headers = lines.where("line_no = 1").selectExpr("file_name", "feed", f"{split_fields('raw_line')} AS names")
+    return stage(headers, "headers")

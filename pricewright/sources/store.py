@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.joins import certain_misses, lookup_join, possible_matches
 from pricewright.functions.sql import derive
 from pricewright.sources import files
 
@@ -145,8 +145,8 @@ class KeyedTable(Table):
         """Let ``rows`` replace all stored rows of their keys, unless this version was already written.
 
         A row that meets ``delete_where`` removes its key's stored rows and is not kept itself.
-        ``new_where`` may mark rows whose key is known not to be stored yet, which spares every later
-        read from checking.
+        ``new_where`` may mark rows that have nothing to replace, which spares every later read from
+        checking.
         """
         if self.holds(version):
             return
@@ -155,14 +155,26 @@ class KeyedTable(Table):
             self._write(_flagged(self.read()), live[-1].version, FULL)
         self._write(_flagged(rows, delete_where, new_where), version, DELTA)
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None, written_before: int | None = None) -> DataFrame:
+        """The current rows. Only those that a later commit may have amended are shuffled to find out.
+
+        ``near`` holds values of some columns, and narrows the result to their ``possible_matches``.
+        ``written_before`` narrows it to rows older than a version.
+        """
         live = self._live_commits()
-        rows = self._scan(live)
-        if len(live) > 1:
-            overriding = rows.where(f"{_OVERRIDES} AND {_VERSION} > {live[0].version}")
-            amended = overriding.groupBy(*self.keys).agg(F.expr(f"max({_VERSION}) AS _amended_in"))
-            rows = lookup_join(rows, amended, self.keys, "left_anti", f"_amended_in > {_VERSION}")
-        return _unflagged(rows)
+        rows = stored = self._scan(live)
+        if near is not None:
+            rows = possible_matches(rows, near, near.columns)
+        if written_before is not None:
+            rows = rows.where(f"{_VERSION} < {written_before}")
+        if len(live) == 1:
+            return _unflagged(rows)
+
+        overriding = stored.where(f"{_OVERRIDES} AND {_VERSION} > {live[0].version}")
+        amended = overriding.groupBy(*self.keys).agg(F.expr(f"max({_VERSION}) AS _amended_in"))
+        in_doubt = possible_matches(rows, overriding, self.keys) if near is None else rows
+        current = lookup_join(in_doubt, amended, self.keys, "left_anti", f"_amended_in > {_VERSION}")
+        return _unflagged(current.union(certain_misses(rows, overriding, self.keys)) if near is None else current)
 
     def upserts(self, version: int) -> DataFrame:
         """The rows that one merge inserted or updated."""

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.concurrent import run_together
-from pricewright.distributed.joins import lookup_join, possible_matches
+from pricewright.distributed.joins import possible_matches
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, named
 from pricewright.operators import sales
@@ -92,7 +92,7 @@ class DemandCliffStream(StreamJob):
         _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version)
 
         touched = movements.select(*PRODUCT).distinct()
-        cliffs = cliffs_from_totals(possible_matches(self.bands.read(), touched, PRODUCT), self.settings)
+        cliffs = cliffs_from_totals(self.bands.read(near=touched), self.settings)
         self.cliffs.merge(touched.join(cliffs, "product_id", "left"), version, delete_where="cliff_price IS NULL")
 
     def result(self) -> DataFrame:
@@ -102,7 +102,8 @@ class DemandCliffStream(StreamJob):
 class MasterViewStream(StreamJob):
     """The master view, while sales and their locations arrive on separate streams in any order.
 
-    Both sides are stored, and each batch rebuilds the rows of the orders that it touches.
+    Both sides are stored. Each batch builds the rows of its own sales, and rebuilds those of earlier
+    sales for which it brings a location.
     """
 
     def __init__(
@@ -127,13 +128,17 @@ class MasterViewStream(StreamJob):
         store_sales = partial(self.orders.merge, batch.where("is_sale"), version)
         run_together(self.spark, [store_sales, partial(self.places.append, new_places, version)])
 
-        touched = batch.select(*ORDER)
-        nearby_sales = possible_matches(self.orders.sales(), touched, ORDER)
-        nearby_places = stage(possible_matches(self.places.read(), touched, ORDER), "places")
-        touched_sales = lookup_join(nearby_sales, touched.distinct().hint("merge"), ORDER, "left_semi")
-        rows = sales.enrich_sales(touched_sales, self.products, self.consumers, nearby_places)
-        withdrawn = self.orders.movements(version).where("sign < 0").select(*ORDER)
-        self.master.merge(rows.unionByName(withdrawn, allowMissingColumns=True), version, "product_id IS NULL")
+        movements = self.orders.movements(version)
+        newly_placed = new_places.select(*ORDER)
+        earlier = self.orders.sales(near=newly_placed, written_before=version)
+        relocated = stage(earlier.join(newly_placed.distinct().hint("merge"), "order_id", "left_semi"), "relocated")
+        touched = relocated.union(movements.where("sign > 0").drop("sign"))
+        places = stage(possible_matches(self.places.read(), touched, ORDER), "places")
+
+        rebuilt = sales.enrich_sales(touched, self.products, self.consumers, places)
+        outdated = relocated.select(*ORDER).union(movements.where("sign < 0").select(*ORDER))
+        changes = rebuilt.unionByName(outdated, allowMissingColumns=True)
+        self.master.merge(changes, version, delete_where="product_id IS NULL", new_where="product_id IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self.master.read()
@@ -143,7 +148,7 @@ def _add_to_totals(totals: KeyedTable, changes: DataFrame, measures: Sequence[st
     """Add signed changes to the stored totals of their keys. A key goes when its first measure reaches zero."""
     rows = derive(changes, is_touched="true")
     if totals.latest_version() is not None:
-        rows = rows.unionByName(possible_matches(totals.read(), changes, totals.keys), allowMissingColumns=True)
+        rows = rows.unionByName(totals.read(near=changes.select(*totals.keys)), allowMissingColumns=True)
     sums = named(**{measure: f"sum({measure})" for measure in measures}, is_touched="bool_or(is_touched)")
     updated = rows.groupBy(*totals.keys).agg(*sums).where("is_touched").drop("is_touched")
     totals.merge(updated, version, delete_where=f"{measures[0]} = 0")

@@ -11,7 +11,7 @@ import pytest
 from pricewright.distributed.components import connected_components
 from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.hot_groups import MIN_ROWS_SETTING, SLICE, find_hot_groups, left_join_many
-from pricewright.distributed.joins import lookup_join, possible_matches
+from pricewright.distributed.joins import certain_misses, lookup_join, possible_matches
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.distributed.quantiles import exact_quantiles
 from tests.support import assert_same_rows, frame, mapping, rows_of
@@ -102,6 +102,7 @@ def test_possible_matches_keeps_every_wanted_key_and_few_others(spark):
     wanted = spark.range(0, 100_000, 50).selectExpr("nullif(string(id), '0') AS key")
     passed = set(rows_of(possible_matches(rows, wanted, ["key"])))
     assert set(rows_of(wanted)) <= passed and len(passed) < 2_100
+    assert set(rows_of(certain_misses(rows, wanted, ["key"]))) == set(rows_of(rows)) - passed
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -137,3 +137,10 @@ def test_the_command_line_step_by_step(spark, delivery, tmp_path, data_root, cap
     for command, expected in steps.items():
         main(command)
         assert expected in capsys.readouterr().out
+
+
+def test_a_folder_without_files_does_not_wipe_the_tables(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("pricewright.cli.build_session", lambda master: spark)
+    with pytest.raises(SystemExit):
+        main(["load", str(tmp_path), str(tmp_path / "tables")])
+    assert "No CSV files" in capsys.readouterr().err and not (tmp_path / "tables").exists()

@@ -235,6 +235,16 @@ def test_joint_prices_beat_every_point_of_a_grid(spark):
     assert (chosen >= -0.2).all() and (chosen <= np.array([0.2, 0.1, 0.2, 0, 0.2]) + 1e-12).all()
 
 
+def test_joint_prices_keep_the_guardrails_and_lose_no_group_revenue(spark, folder):
+    solved = modelling.joint_assortment_prices(spark, folder).toPandas()
+    assert set(solved.product_id) == set(defined(folder, "substitute_product_groups").product_id) != set()
+    rows = solved.merge(defined(folder, "pricing_signals")[["product_id", "cliff_price"]])
+    ceiling = (0.88 * rows.cliff_price).clip(rows.current_price, 1.2 * rows.current_price)
+    assert rows.joint_price.between(0.8 * rows.current_price - 1e-9, ceiling + 1e-9).all()
+    gains = (rows.expected_revenue - rows.current_price * rows.current_units).groupby(rows.group_id).sum()
+    assert (gains >= -1e-6).all()
+
+
 def test_attribute_prices_halve_the_error_without_seeing_held_out_prices(spark, sample):
     rows = modelling.attribute_price_model(spark, sample).toPandas().set_index("product_id").sort_index()
     train, test = (np.log(rows[rows.data_split == split].iloc[:, 1:]) for split in ("train", "test"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from pricewright import Settings, read_tables, recommend_prices
+from pricewright import RawTables, Settings, read_tables, recommend_prices
 from pricewright.operators import reports, rules, signals
 from pricewright.operators.cleaning import clean_tables
-from pricewright.operators.market import MarketRange, market_benchmarks, market_range
+from pricewright.operators.market import MarketRange, daily_market_position, market_benchmarks, market_range
+from pricewright.operators.sales import weighted_sales
 from pricewright.plans.pricing import deliver_reports, read_report, staged_sales
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import frame, mapping, raw_tables, rows_of
 
 SIGNALS = (
@@ -91,7 +95,7 @@ def test_ids_need_not_be_text(spark):
         name: table.selectExpr(*(f"xxhash64({c}) AS {c}" if c.endswith("_id") else c for c in table.columns))
         for name, table in vars(raw).items()
     }
-    assert rows_of(recommend_prices(type(raw)(**numbered)), "recommended_price") == [(55,)]
+    assert rows_of(recommend_prices(RawTables(**numbered)), "recommended_price") == [(55,)]
 
 
 def test_recommendations_and_reports_come_in_rank_order(spark, data_root, tmp_path):
@@ -103,3 +107,26 @@ def test_recommendations_and_reports_come_in_rank_order(spark, data_root, tmp_pa
         measure = next(name for name in ("revenue_impact", "revenue", "our_avg_price") if name in result.columns)
         values = rows_of(result, measure)
         assert len(values) > 1 and values == sorted(values, reverse=True)
+
+
+def test_recommendations_do_not_depend_on_row_order_or_partitioning(spark, tmp_path):
+    folder = write_tables(tmp_path, awkward_tables())
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scattered = RawTables(**{name: rows.repartition(7) for name, rows in vars(read_tables(session, folder)).items()})
+    assert rows_of(recommend_prices(scattered)) == rows_of(recommend_prices(read_tables(spark, folder)))
+
+
+def test_an_absurd_competitor_price_leaves_no_trace_once_it_is_corrected(spark):
+    days = [datetime(2025, 1, day) for day in (1, 2, 3)]
+    raw = raw_tables(
+        spark,
+        raw_transactions=[(str(day), None, "p", 12.0, 1, day, None) for day in days],
+        product_metadata=[{"product_id": "p"}],
+        competitor_pricing=[("a", 10.0, days[1]), ("b", 1e300, days[1]), ("b", 20.0, days[2])],
+    )
+    position = daily_market_position(weighted_sales(clean_tables(raw)), raw.competitor_pricing).orderBy("sale_date")
+    assert rows_of(position, "market_skus", "market_price") == [(0, None), (2, 5e299), (2, 15)]
+    assert rows_of(recommend_prices(raw), "recommended_price") == [(13.2,)]

@@ -14,7 +14,7 @@ from pricewright.operators.rules import ranked_recommendations
 from pricewright.plans.loading import RawStore, load_tables
 from pricewright.sources import scratch
 from pricewright.sources.csv_files import read_delivery, scan_csv
-from pricewright.sources.csv_records import validate_lines
+from pricewright.sources.csv_records import accepted_records, rejected_records, validate_lines
 from pricewright.sources.export import export_csv, read_recommendations
 from pricewright.sources.schemas import CSV_LINES, FEEDS, RECOMMENDATIONS, ddl
 from pricewright.sources.store import KeyedTable, Table
@@ -40,23 +40,22 @@ def test_scan_csv_applies_a_layout_by_name(spark, tmp_path):
     assert rows_of(rows) == [("007", None, datetime(2025, 3, 9, 2, 30, 0, 1))]
 
 
-def test_statuses_on_single_lines(spark):
+def test_single_lines_are_read_or_rejected(spark):
     long_text = 'x"",' * 50_000
-    expected = {
-        '"a,""b""",1.5': ("accepted", 'a,"b"'),
-        f'"{long_text}",1': ("accepted", long_text.replace('""', '"')),
-        ' 5" tub ,""': ("accepted", ' 5" tub '),
-        '"",': ("accepted", None),
-        "": ("skipped", None),
-        '"open,1': ("shape", None),
-        '"closed"early,1': ("shape", None),
-        ",1,": ("shape", None),
-        "channel,price": ("value", "channel"),
-        "x, 1": ("value", "x"),
+    channels = {
+        '"a,""b""",1.5': 'a,"b"',
+        f'"{long_text}",1': long_text.replace('""', '"'),
+        ' 5" tub ,""': ' 5" tub ',
+        '"",': None,
     }
-    lines = [("f", number, "raw_transactions", line) for number, line in enumerate(["channel,price", *expected], 1)]
-    validated = validate_lines(frame(spark, ddl(CSV_LINES), lines)).where("line_no > 1").orderBy("line_no")
-    assert rows_of(validated, "status", "channel") == list(expected.values())
+    reasons = {'"open,1': "shape", '"closed"early,1': "shape", ",1,": "shape"}
+    reasons |= {"channel,price": "value", "x, 1": "value"}
+    text = ["channel,price", *channels, "", *reasons]
+    lines = [("f", number, "raw_transactions", line) for number, line in enumerate(text, start=1)]
+    validated = validate_lines(frame(spark, ddl(CSV_LINES), lines))
+    accepted = mapping(accepted_records(validated, "raw_transactions"), "line_no", "channel")
+    assert accepted == dict(enumerate(channels.values(), start=2))
+    assert mapping(rejected_records(validated), "raw_line", "reason") == reasons
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pricewright import read_tables
 from pricewright.operators.cleaning import clean_tables
 from pricewright.operators.sales import weighted_sales
+from pricewright.plans.loading import profile_tables
 from pricewright.sources.schemas import ddl
 from pricewright.sources.store import Table
 from pricewright.streaming.alerts import PriceAlertStream
 from pricewright.streaming.competitors import CompetitorPriceStream
-from pricewright.streaming.ingest import FileIngestStream
+from pricewright.streaming.ingest import FileIngestStream, LineIngestStream
 from pricewright.streaming.job import StreamJob, read_stream
 from pricewright.streaming.sales import CleanSalesStream, DailyRevenueStream, DemandCliffStream, MasterViewStream
 from tests.awkward_tables import LAYOUTS, awkward_tables, write_tables
@@ -118,6 +119,17 @@ def test_price_alerts(replay, folder, tables):
     assert_matches_sql(result, sql_tables(folder), "price_alerts")
 
 
+def test_ingested_lines_equal_one_load_of_them_all(spark, folder, tmp_path):
+    lines = awkward_tables()["csv_lines"]
+    (tmp_path / "landing").mkdir()
+    for number, name in enumerate({line[0] for line in lines}):
+        one_file = arrow_table(ddl(LAYOUTS["csv_lines"]), [line for line in lines if line[0] == name])
+        pq.write_table(one_file, tmp_path / "landing" / f"{number}.parquet")
+    job = LineIngestStream(read_stream(spark, f"{tmp_path}/landing", "csv_lines", 6), f"{tmp_path}/store")
+    assert_matches_sql(job.catch_up(), sql_tables(folder), "file_ledger")
+    assert_matches_sql(profile_tables(job.store.tables()), sql_tables(folder), "load_raw_tables")
+
+
 def test_each_landed_file_is_loaded_once(spark, replay, tmp_path):
     landing = tmp_path / "landing"
     (landing / "consumer_insights").mkdir(parents=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +53,21 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """The groups larger than a quarter of an average shuffle partition, or None if there are none.
 
-    This runs a count over the key columns, so give it a stored or staged table.
+    This scans the key columns once or twice, so give it a stored or staged table. Counting every key
+    could shuffle as many rows as the table has, so keys are first counted in hash buckets, and one by
+    one only where a bucket is crowded.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    row_limit = max(min_hot_rows(spark), total // min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS) + 1)
-    if total <= row_limit:
+    shares = min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS)
+    bucketed = rows.selectExpr(*keys, f"pmod(xxhash64({', '.join(keys)}), {4 * shares}) AS _bucket")
+    loads = bucketed.groupBy("_bucket").count().toArrow()
+    row_limit = max(min_hot_rows(spark), sum(loads["count"].to_pylist()) // shares + 1)
+    crowded = loads.filter(pc.field("count") > row_limit)
+    if not crowded.num_rows:
         return None
-    hot = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {row_limit}").toArrow()
+
+    suspects = bucketed.join(F.broadcast(spark.createDataFrame(crowded)), "_bucket", "left_semi")
+    hot = suspects.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {row_limit}").toArrow()
     if not hot.num_rows:
         return None
     groups = spark.createDataFrame(hot.drop_columns("_size"), rows.select(*keys).schema)

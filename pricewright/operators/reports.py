@@ -1,4 +1,8 @@
-"""Business reports on the sales: by category, persona, place and occasion, and against the market."""
+"""Business reports on the sales: by category, persona, place and occasion, and against the market.
+
+Pass ``folded`` for weighted sales that keep no labels beyond the report's own. An order then has one row
+per line of the report, and counting orders needs no shuffle of its own.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,6 @@ from pricewright.operators.sales import as_weighted
 REPORT_LABELS = ("persona", "state", "tier_rank", "occasion")
 REPORT_INPUTS = ("order_id", "user_id", "category", *REPORT_LABELS, "price", "quantity", "revenue", "weight")
 
-_ORDERS = "count(DISTINCT order_id)"
 _REVENUE = exact.total("revenue", "weight")
 _MEAN_PRICE = exact.mean_price("price", "weight", places=2)
 
@@ -47,9 +50,9 @@ def rank_report(rows: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
     return rows.orderBy(F.desc(by), *keys)
 
 
-def category_performance(sales: DataFrame) -> DataFrame:
+def category_performance(sales: DataFrame, folded: bool = False) -> DataFrame:
     """Orders, revenue and mean price per category, highest revenue first."""
-    report = _summarise(sales, ["category"], orders=_ORDERS, revenue=_REVENUE, avg_price=_MEAN_PRICE)
+    report = _summarise(sales, ["category"], orders=_orders(folded), revenue=_REVENUE, avg_price=_MEAN_PRICE)
     return rank_report(report, *RANKINGS["category_performance"])
 
 
@@ -60,15 +63,15 @@ def persona_spend(sales: DataFrame) -> DataFrame:
     return rank_report(report, *RANKINGS["persona_spend"])
 
 
-def geography_revenue(sales: DataFrame) -> DataFrame:
+def geography_revenue(sales: DataFrame, folded: bool = False) -> DataFrame:
     """Orders and revenue per known state and city tier, highest revenue first."""
-    report = _summarise(sales, ["state", "tier_rank"], orders=_ORDERS, revenue=_REVENUE)
+    report = _summarise(sales, ["state", "tier_rank"], orders=_orders(folded), revenue=_REVENUE)
     return rank_report(report, *RANKINGS["top_geographies"])
 
 
-def top_geographies(sales: DataFrame, top: int = 15) -> DataFrame:
+def top_geographies(sales: DataFrame, top: int = 15, folded: bool = False) -> DataFrame:
     """The combinations of state and city tier that earn most."""
-    return geography_revenue(sales).limit(top)
+    return geography_revenue(sales, folded).limit(top)
 
 
 def occasion_volume(sales: DataFrame) -> DataFrame:
@@ -102,6 +105,10 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     return ordered.running_sums(row_rank="1").frame().selectExpr("report", "row_rank", *_STACKED_COLUMNS)
 
 
+def _orders(folded: bool) -> str:
+    return "count(order_id)" if folded else "count(DISTINCT order_id)"
+
+
 def _summarise(sales: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     return as_weighted(sales).where(f"{keys[0]} IS NOT NULL").groupBy(*keys).agg(*named(**measures))
 

@@ -27,7 +27,8 @@ from pricewright.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-SUCCEEDED, FAILED = "succeeded", "failed"
+# The marks that a stage leaves. They sort in this order, so the last one tells how far it got.
+BEGUN, FAILED, SUCCEEDED = "begun", "failed", "succeeded"
 
 
 class StageFailedError(RuntimeError):
@@ -51,6 +52,7 @@ def run_pipeline(
             if carry_out == run.publish:
                 run.register_views()
             continue
+        files.touch(spark, f"{journal}/{name}.{BEGUN}")
         try:
             carry_out()
         except Exception as error:
@@ -62,9 +64,8 @@ def run_pipeline(
 
 
 def stage_outcomes(spark: SparkSession, output: str) -> dict[str, str]:
-    """How each stage that the latest run reached has ended."""
+    """The state of each stage that the latest run reached."""
     runs = files.children(spark, f"{output}/runs")
-    # Names are sorted, so the success of a retry overrides the failure before it.
     marks = files.children(spark, f"{output}/runs/{runs[-1]}") if runs else []
     return dict(mark.split(".") for mark in marks)
 

@@ -16,7 +16,7 @@ from pricewright.sources.tables import read_table
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and mean price per category, highest revenue first."""
-    return reports.category_performance(inputs.sales(spark, folder))
+    return reports.category_performance(inputs.sales(spark, folder), folded=True)
 
 
 def persona_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,12 +26,12 @@ def persona_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def geography_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue of every state and city tier, highest revenue first."""
-    return reports.geography_revenue(inputs.sales(spark, folder, ["state", "tier_rank"]))
+    return reports.geography_revenue(inputs.sales(spark, folder, ["state", "tier_rank"]), folded=True)
 
 
 def top_geographies(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 combinations of state and city tier that earn most."""
-    return reports.top_geographies(inputs.sales(spark, folder, ["state", "tier_rank"]))
+    return reports.top_geographies(inputs.sales(spark, folder, ["state", "tier_rank"]), folded=True)
 
 
 def occasion_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,12 @@ CLUSTER_TUNING = {
 LOCAL_TUNING = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:NewSize=1g -XX:MetaspaceSize=512m "
-        "-XX:+UseTransparentHugePages"
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:InitialRAMPercentage=12 -Xmn1g "
+        "-XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
     ),
 }
 

@@ -9,13 +9,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.session import is_local
-from pricewright.sources import files
+from pricewright.sources.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
@@ -28,15 +32,30 @@ def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh shared path that lasts until the application ends."""
+    """A fresh shared path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = _scope.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is staged inside the block when it ends. Frames built on it must not be used after that."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     with _lock:
         root = _checkpoint_root(spark)
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _application_folders:
-            folder = f"{root}/pricewright-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
-            _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[owner] = TemporaryFolder(spark, root)
+        return _application_folders[owner]
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.sources.schemas import CSV_LINES, FEEDS, ddl
+from pricewright.sources.scratch import scratch_scope
 
 _LAYOUTS = {**FEEDS, "csv_lines": CSV_LINES}
 
@@ -45,7 +46,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -55,3 +56,7 @@ class StreamJob(ABC):
         """Process what has arrived since the last stop, and return the result."""
         self.start().awaitTermination()
         return self.result()
+
+    def _apply_and_tidy(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply_batch(batch, version)

@@ -10,9 +10,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from pricewright.distributed.concurrent import run_together
 from pricewright.operators.rules import ranked_recommendations
 from pricewright.plans.loading import RawStore, load_tables
-from pricewright.sources import scratch
+from pricewright.sources import files, scratch
 from pricewright.sources.csv_files import read_delivery, scan_csv
 from pricewright.sources.csv_records import accepted_records, rejected_records, validate_lines
 from pricewright.sources.export import export_csv, read_recommendations
@@ -153,6 +154,15 @@ def test_staging_uses_the_checkpoint_folder_of_the_session(spark):
     assert all(root.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_scope_discards_only_what_was_staged_inside_it(spark):
+    outside = scratch.stage(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: scratch.stage(spark.range(3)).inputFiles()])
+        assert inside and all(files.exists(spark, file) for file in inside)
+    assert not any(files.exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -75,7 +75,7 @@ def rolling_elasticity(sales: DataFrame, quarters: int = 4, settings: Settings =
     dated = dated_sales(sales, "quarter")
     windows = ", ".join(f"add_months(quarter_start, {3 * ahead})" for ahead in range(quarters))
     in_windows = derive(dated, quarter_start=f"explode(array({windows}))")
-    # Staging shows Spark how few the quarters are, so that it does not shuffle the sales to join them.
+    # Once staged, the few quarters are broadcast on each of the passes that follow.
     with_sales = stage(dated.select("quarter_start").distinct(), "quarters")
     reported = in_windows.join(with_sales, "quarter_start", "left_semi")
     estimates = classify_elasticity(estimate_elasticity(reported, settings, [*PRODUCT, "quarter_start"]), settings)

@@ -17,6 +17,7 @@ from pricewright.distributed.joins import lookup_join
 from pricewright.functions.sql import derive, named
 from pricewright.operators.cleaning import CleanTables
 from pricewright.settings import CLAIM_PHRASES
+from pricewright.sources.scratch import with_true_size
 
 ORDER = ("order_id",)
 PRODUCT = ("product_id",)
@@ -74,6 +75,8 @@ def weighted_sales(tables: CleanTables, labels: Sequence[str] = ()) -> DataFrame
         raise ValueError(f"Not a customer or location label: {', '.join(sorted(unknown))}")
     profiles = count_profiles(tables.consumers, [label for label in CONSUMER_LABELS if label in labels])
     places = count_places(tables.geography, [label for label in GEOGRAPHY_LABELS if label in labels])
+    if not set(labels) & set(CONSUMER_LABELS):
+        profiles = with_true_size(profiles, "repeated-profiles")
     return weigh_sales(tables.transactions, tables.products, profiles, places)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -20,8 +21,10 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
-# On a cluster, streaming state may outgrow the executors' heaps.
+# On a cluster, every lookup that is broadcast spares the sales a shuffle, and streaming state may
+# outgrow the executors' heaps.
 CLUSTER_TUNING = {
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,10 +45,19 @@ LOCAL_TUNING = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session, ``conf`` overriding the tuning. Leave ``master`` unset under ``spark-submit``."""
-    placement = LOCAL_TUNING if master and is_local(master) else CLUSTER_TUNING
-    builder = SparkSession.builder.appName("pricewright").config(map={**TUNING, **placement, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session, ``conf`` overriding the tuning.
+
+    Leave ``master`` unset under ``spark-submit``. Whatever was set there then overrides the tuning too.
+    """
+    tuning = {**TUNING, **(LOCAL_TUNING if master and is_local(master) else CLUSTER_TUNING)}
+    builder = SparkSession.builder.appName("pricewright")
+    if master:
+        builder = builder.master(master)
+    else:
+        SparkContext._ensure_initialized()
+        submitted = SparkConf()
+        tuning = {key: value for key, value in tuning.items() if not submitted.contains(key)}
+    return builder.config(map={**tuning, **(conf or {})}).getOrCreate()
 
 
 def is_local(master: str) -> bool:

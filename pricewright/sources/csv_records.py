@@ -13,7 +13,7 @@ from pricewright.distributed.joins import lookup_join
 from pricewright.functions.csv_fields import split_fields, typed
 from pricewright.functions.sql import derive, derive_once, first_match, literal, named
 from pricewright.sources.schemas import CSV_LINES, FEEDS, HEADER_NAMES
-from pricewright.sources.scratch import stage
+from pricewright.sources.scratch import stage, with_true_size
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
 IS_REJECTED = f"status NOT IN ('{ACCEPTED}', '{SKIPPED}')"
@@ -138,6 +138,5 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column names. Staging shows Spark how few they are, so that it need not shuffle the lines."""
-    headers = lines.where("line_no = 1").selectExpr("file_name", "feed", f"{split_fields('raw_line')} AS names")
-    return stage(headers, "headers")
+    headers = with_true_size(lines.where("line_no = 1"), "headers")
+    return derive_once(headers, names=split_fields("raw_line")).select("file_name", "feed", "names")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -115,3 +116,12 @@ def test_missing_inputs_are_named(spark, tmp_path):
     raw = raw_tables(spark)
     with pytest.raises(MissingInputError, match="consumer_insights lacks the column.* persona"):
         replace(raw, consumer_insights=raw.consumer_insights.drop("persona"))
+
+
+def test_sales_are_shuffled_only_by_order_when_few_profiles_repeat(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    weighted = sales.weighted_sales(cleaning.clean_tables(read_tables(session, f"{data_root}/sf0.1")))
+    plan = weighted.select("price", "weight")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id", "order_id"]
+    assert "ReadSchema: struct<order_id:string>" in plan

@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pricewright.sources.export import read_recommendations
 from pricewright.sources.store import Table
 from pricewright.sources.tables import MissingInputError, read_checked_tables
 from pricewright.streaming.ingest import FileIngestStream
+from pricewright.streaming.listing import STREAM_JOBS, StreamInputs
 
 _SHOWN_ROWS = 40
 
@@ -46,6 +48,13 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a table up to date with the Parquet files that have landed, or keep watching for new ones."""
+    job = STREAM_JOBS[args.job](StreamInputs(spark, args.landing, args.tables, args.since, args.settings), args.output)
+    job.start(args.every).awaitTermination()
+    return job.result()
+
+
 def estimate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Estimate the elasticity model and store it."""
     sales = staged_sales(clean_tables(read_checked_tables(spark, args.tables), args.settings), MODEL_INPUTS)
@@ -104,11 +113,15 @@ def _parser() -> argparse.ArgumentParser:
         "csv_folder": {"help": "folder of delivered CSV files"},
         "tables": {"help": "folder of raw tables"},
         "output": {"help": "folder to store the result in"},
+        "landing": {"help": "folder with a subfolder of arriving Parquet files per table"},
+        "job": {"choices": list(STREAM_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
         "export": {"help": "export folder or CSV file"},
         "statement": {"help": "a Spark SQL statement"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "--settings": {"type": _read_settings, "default": DEFAULTS, "help": "JSON file of thresholds to change"},
         "--model": {"help": "folder of a stored elasticity model"},
+        "--tables": {"help": "folder of the raw tables that do not arrive as a stream"},
+        "--since": {"type": date.fromisoformat, "help": "first day on which sales raise price alerts"},
         "--resume": {"action": "store_true", "help": "continue an unfinished run after its last good stage"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
         "--save": {"help": "folder to store the whole result in"},
@@ -117,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         run: ("csv_folder", "output", "--settings", "--resume"),
         load: ("csv_folder", "output"),
         ingest: ("csv_folder", "output", "--every"),
+        stream: ("job", "landing", "output", "--tables", "--since", "--settings", "--every"),
         estimate: ("tables", "output", "--settings"),
         recommend: ("tables", "output", "--settings", "--model"),
         profile: ("export",),

@@ -1,4 +1,4 @@
-"""The elasticity estimate as one would work it out on paper, to check the distributed versions against."""
+"""Calculations as one would do them on paper, to check the distributed versions against."""
 
 from __future__ import annotations
 
@@ -27,3 +27,19 @@ def elasticity(sales: Sequence[tuple[float, int]], settings: Settings = DEFAULTS
         return None
     limit = settings.elasticity_limit
     return round(float(np.clip(np.average(steps, weights=weights), -limit, limit)), 4)
+
+
+def csv_fields(line: str) -> list[str] | None:
+    """The fields of a line, read one character at a time, or None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif state == "closed" and character != '"':
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "plain"
+    return None if state == "quoted" else fields

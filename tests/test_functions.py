@@ -1,4 +1,4 @@
-"""Exact arithmetic, literals and settings."""
+"""Exact arithmetic, literals, text and CSV expressions, and settings."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ import random
 import sys
 import unicodedata
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
 from pricewright import Settings
 from pricewright.functions import exact
+from pricewright.functions.csv_fields import split_fields
 from pricewright.functions.numeric import quantile_rank
 from pricewright.functions.sql import literal, literal_double
 from pricewright.functions.text import SPACES, tags
+from tests import by_hand
 from tests.support import frame, rows_of
 
 
@@ -79,6 +82,12 @@ def test_spaces_are_the_unicode_space_separators():
     assert set(SPACES) == {chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) == "Zs"}
 
 
+def test_every_short_line_splits_as_it_does_by_hand(spark):
+    lines = ["".join(characters) for size in range(8) for characters in product('",é\n', repeat=size)]
+    fields = frame(spark, "line string", [(line,) for line in lines]).selectExpr(split_fields("line"))
+    assert rows_of(fields) == [(by_hand.csv_fields(line),) for line in lines]
+
+
 def test_tags_are_trimmed_lower_case_and_distinct(spark):
     lists = frame(spark, "text string", [("Oat, oat ,,\u00a0Sea Salt",), (None,), (" ",)])
     assert rows_of(lists.selectExpr(tags("text"))) == [(["oat", "sea salt"],), ([],), ([],)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from pricewright import read_tables
+from pricewright.cli import main
 from pricewright.operators.cleaning import clean_tables
 from pricewright.operators.sales import weighted_sales
 from pricewright.plans.loading import profile_tables
@@ -22,6 +24,7 @@ from pricewright.streaming.alerts import PriceAlertStream
 from pricewright.streaming.competitors import CompetitorPriceStream
 from pricewright.streaming.ingest import FileIngestStream, LineIngestStream
 from pricewright.streaming.job import StreamJob, read_stream
+from pricewright.streaming.listing import STREAM_JOBS
 from pricewright.streaming.sales import CleanSalesStream, DailyRevenueStream, DemandCliffStream, MasterViewStream
 from tests.awkward_tables import LAYOUTS, awkward_tables, write_tables
 from tests.support import arrow_table, assert_matches_sql, rows_of, sql_tables
@@ -153,3 +156,14 @@ def test_batches_are_planned_adaptively(replay):
 
     sales = replay.stream("raw_transactions")
     replay.run(lambda: Probe(sales, replay.store))
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_each_job_runs_from_the_command_line(spark, folder, tmp_path, capsys, monkeypatch, job):
+    monkeypatch.setattr("pricewright.cli.build_session", lambda master: spark)
+    for table in ("raw_transactions", "geography_occasion", "competitor_pricing"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{folder}/{table}.parquet", tmp_path / table)
+    main(["stream", job, str(tmp_path), f"{tmp_path}/store", "--tables", folder, "--since", "2025-07-01"])
+    header_and_rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(header_and_rows) > 1

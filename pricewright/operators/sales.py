@@ -77,7 +77,8 @@ def weighted_sales(tables: CleanTables, labels: Sequence[str] = ()) -> DataFrame
     places = count_places(tables.geography, [label for label in GEOGRAPHY_LABELS if label in labels])
     if not set(labels) & set(CONSUMER_LABELS):
         profiles = with_true_size(profiles, "repeated-profiles")
-    return weigh_sales(tables.transactions, tables.products, profiles, places)
+    # There are as many locations as orders, and both sides are already partitioned by order.
+    return weigh_sales(tables.transactions, tables.products, profiles, places.hint("merge"))
 
 
 def count_profiles(consumers: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
@@ -94,8 +95,7 @@ def count_places(geography: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 
 def weigh_sales(transactions: DataFrame, products: DataFrame, profiles: DataFrame, places: DataFrame) -> DataFrame:
     """Add the catalogue's labels, the labels of the counted lookups, and ``WEIGHTS`` to clean sales."""
-    # There are as many locations as orders, and both sides are already partitioned by order.
-    located = transactions.join(places.hint("merge"), "order_id", "left")
+    located = transactions.join(places, "order_id", "left")
     return derive(
         join_products(lookup_join(located, profiles, ["user_id"], "left"), products),
         weight="coalesce(profiles, 1) * coalesce(places, 1)",

@@ -89,9 +89,9 @@ class DemandCliffStream(StreamJob):
         self.orders.merge(batch, version)
         movements = self.orders.movements(version)
         moved = derive(sales.weigh_sales(movements, self.products, self.profiles, self.places), weight="sign * weight")
-        _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version)
-
         touched = movements.select(*PRODUCT).distinct()
+        _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version, touched)
+
         cliffs = cliffs_from_totals(self.bands.read(near=touched), self.settings)
         self.cliffs.merge(touched.join(cliffs, "product_id", "left"), version, delete_where="cliff_price IS NULL")
 
@@ -144,11 +144,16 @@ class MasterViewStream(StreamJob):
         return self.master.read()
 
 
-def _add_to_totals(totals: KeyedTable, changes: DataFrame, measures: Sequence[str], version: int) -> None:
-    """Add signed changes to the stored totals of their keys. A key goes when its first measure reaches zero."""
+def _add_to_totals(
+    totals: KeyedTable, changes: DataFrame, measures: Sequence[str], version: int, near: DataFrame | None = None
+) -> None:
+    """Add signed changes to the stored totals of their keys. A key goes when its first measure reaches zero.
+
+    If the totals are many, ``near`` narrows them to a part that holds all the changed keys.
+    """
     rows = derive(changes, is_touched="true")
     if totals.latest_version() is not None:
-        rows = rows.unionByName(totals.read(near=changes.select(*totals.keys)), allowMissingColumns=True)
+        rows = rows.unionByName(totals.read(near), allowMissingColumns=True)
     sums = named(**{measure: f"sum({measure})" for measure in measures}, is_touched="bool_or(is_touched)")
     updated = rows.groupBy(*totals.keys).agg(*sums).where("is_touched").drop("is_touched")
     totals.merge(updated, version, delete_where=f"{measures[0]} = 0")

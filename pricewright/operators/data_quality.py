@@ -11,12 +11,14 @@ from pricewright.distributed.joins import lookup_join, possible_matches
 from pricewright.functions import exact
 from pricewright.functions.numeric import is_finite, quantile_rank
 from pricewright.functions.periods import period_start
-from pricewright.functions.sql import derive, first_match, named, over
+from pricewright.functions.sql import derive, first_match, literal, named, over
 from pricewright.operators.cleaning import PRECEDENCE, CleanTables, dedup_orders, is_valid_sale, precedence
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.schemas import FEEDS
 from pricewright.sources.tables import RawTables
 
+STAGES = ("raw", "deduplicated", "valid", "catalogued", "with_consumers", "master")
+
 
 def rejected_transactions(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw row that cleaning discards, with the first ``reason`` that applies.
@@ -24,6 +26,7 @@ def rejected_transactions(transactions: DataFrame, settings: Settings = DEFAULTS
     All copies of an order have to come out, so they cannot be reduced before a shuffle. Instead they
     are ranked in two steps: first in heats of rows that were read close together, and then only the
     winners among each other. However often an order repeats, its copies stay spread over many tasks.
+    Give it a stored or staged table, which a retried task reads in the same order.
     """
     order = [f"{column} NULLS LAST" for column in PRECEDENCE]
     heat_rows = min_hot_rows(transactions.sparkSession)
@@ -61,40 +64,21 @@ def conflicting_orders(transactions: DataFrame, settings: Settings = DEFAULTS) -
 
 def cleaning_reconciliation(raw: RawTables, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows, orders, units and money after each of the six stages from the raw sales to the master view."""
-    orders = derive(dedup_orders(raw.raw_transactions), is_valid=is_valid_sale(settings))
-    orders = orders.join(_key_counts(raw.geography_occasion, "order_id", "places").hint("merge"), "order_id", "left")
-    orders = lookup_join(orders, _key_counts(raw.consumer_insights, "user_id", "profiles"), ["user_id"], "left")
-    orders = lookup_join(orders, _key_counts(raw.product_metadata, "product_id", "listings"), ["product_id"], "left")
-
-    # How often an order's first row is there after each stage. One aggregation then measures them all.
-    catalogued = "if(is_valid, coalesce(listings, 0), 0)"
-    copies = {
-        "deduplicated": "1L",
-        "valid": "if(is_valid, 1L, 0L)",
-        "catalogued": catalogued,
-        "with_consumers": f"{catalogued} * coalesce(profiles, 1)",
-        "master": f"{catalogued} * coalesce(profiles, 1) * coalesce(places, 1)",
-    }
-    alike = orders.groupBy("price", "quantity", *named(**copies)).agg(*named(size="count(*)", ids="count(order_id)"))
-    later_stages = alike.unpivot(["price", "quantity", "size", "ids"], list(copies), "stage", "copies").selectExpr(
-        "stage", "price", "quantity", "size * copies AS size", "if(copies > 0, ids, 0) AS ids"
-    )
-    raw_stage = raw.raw_transactions.selectExpr("'raw' AS stage", "price", "quantity", "1L AS size", "0L AS ids")
-
-    stages = f"array({', '.join(repr(stage) for stage in ('raw', *copies))})"
-    empty_stages = raw_stage.sparkSession.sql(f"SELECT explode({stages}), 0D, 0L, 0L, 0L")
+    stages = f"array({', '.join(map(literal, STAGES))})"
+    raw_stage = raw.raw_transactions.selectExpr("'raw' AS stage", "price", "quantity", "1L AS size", "0L AS orders")
+    placeholders = raw_stage.sparkSession.sql(f"SELECT explode({stages}), 0D, 0L, 0L, 0L")
     rows = derive(
-        later_stages.union(raw_stage).union(empty_stages),
+        raw_stage.union(_after_deduplication(raw, settings)).union(placeholders),
         price=f"if({is_finite('price')}, price, 0)",
         units="coalesce(quantity, 0) * size",
     )
     measures = named(
         row_count="sum(size)",
-        orders="sum(ids)",
+        orders="sum(orders)",
         units="sum(units)",
         amount=exact.weighted_sum("price", "units", places=2),
     )
-    totals = rows.groupBy("stage", *named(stage_no=f"CAST(array_position({stages}, stage) AS INT)")).agg(*measures)
+    totals = rows.groupBy("stage", *named(stage_no=f"int(array_position({stages}, stage))")).agg(*measures)
     # Deduplication keeps every order, so the raw stage takes its count from the stage after it.
     return derive(totals, orders=f"max(orders) {over(['greatest(stage_no, 2)'])}").orderBy("stage_no")
 
@@ -147,5 +131,26 @@ def arrival_delays(received: DataFrame) -> DataFrame:
     return ranked.groupBy("month_start").agg(*summary)
 
 
+def _after_deduplication(raw: RawTables, settings: Settings) -> DataFrame:
+    """How many rows and orders of each price and quantity there are at each later stage, from one pass."""
+    places = _key_counts(raw.geography_occasion, "order_id", "places")
+    profiles = _key_counts(raw.consumer_insights, "user_id", "profiles")
+    listings = _key_counts(raw.product_metadata, "product_id", "listings")
+    first_rows = dedup_orders(raw.raw_transactions).join(places.hint("merge"), "order_id", "left")
+    counted = lookup_join(lookup_join(first_rows, profiles, ["user_id"], "left"), listings, ["product_id"], "left")
+
+    valid = f"if({is_valid_sale(settings)}, 1L, 0L)"
+    factors = ["1L", valid, "coalesce(listings, 0)", "coalesce(profiles, 1)", "coalesce(places, 1)"]
+    # Each stage multiplies the copies of an order's first row by one more factor.
+    copies = {stage: " * ".join(factors[:done]) for done, stage in enumerate(STAGES[1:], start=1)}
+    tallies = named(size="count(*)", orders="count(order_id)")
+    return (
+        counted.groupBy("price", "quantity", *named(**copies))
+        .agg(*tallies)
+        .unpivot(["price", "quantity", "size", "orders"], list(copies), "stage", "copies")
+        .selectExpr("stage", "price", "quantity", "size * copies AS size", "if(copies > 0, orders, 0) AS orders")
+    )
+
+
 def _key_counts(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(**{name: "count(*)"}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from operator import itemgetter
 
@@ -10,7 +11,12 @@ import pytest
 from pricewright import Settings
 from pricewright.operators.bands import band_summary, equal_count_bands
 from pricewright.operators.cliffs import demand_cliffs, fixed_width_bands
-from pricewright.operators.elasticity import estimate_elasticity, most_price_sensitive, product_elasticity
+from pricewright.operators.elasticity import (
+    elasticity_steps,
+    estimate_elasticity,
+    most_price_sensitive,
+    product_elasticity,
+)
 from pricewright.operators.price_levels import trim_price_outliers
 from tests import by_hand
 from tests.support import frame, mapping, rows_of, sales_frame
@@ -55,6 +61,12 @@ def test_estimates_match_a_direct_calculation(spark, either_plan, settings):
     assert mapping(estimates, "product_id", "elasticity") == {name: e for name, e in expected.items() if e is not None}
 
 
+def test_prices_that_differ_only_in_the_last_bit_still_make_a_step(spark):
+    price, next_price = 1.005, math.nextafter(1.005, 2)
+    sales = sales_frame(spark, p=[(price, 1)] * 14 + [(next_price, 1)] + [(next_price, 2)] * 5)
+    assert mapping(elasticity_steps(sales), "lower_band", "step_elasticity") == {1: None, 2: 0, 3: 4}
+
+
 def test_the_most_sensitive_come_first_whatever_their_sign(spark):
     rows = [("d", "", 0.4999), ("c", "", -0.5), ("b", "", -2.0), ("a", "", 2.0), ("e", "", 1.0)]
     top = most_price_sensitive(frame(spark, "product_id string, category string, elasticity double", rows), top=4)

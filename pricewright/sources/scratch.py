@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,16 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.session import is_local
 from pricewright.sources.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
-def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute ``rows`` once, now, and return a scan of the result."""
+def stage(rows: DataFrame, label: str = "stage", options: Mapping[str, str | int] | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return a scan of the result. ``options`` go to the Parquet writer."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``build`` returns, and discard whatever it staged on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -60,6 +71,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of large steps whose results are all staged, and whose shuffles are never read again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     with _lock:
         root = _checkpoint_root(spark)

@@ -62,7 +62,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_dropped") > 0, length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return kept_texts(docs, bitmaps).select(F.inline(F.array(document)))
+    return kept_texts(docs, bitmaps).select(document.alias("document")).select("document.*")
 
 
 def _sorted_lines(docs: DataFrame, min_chars: int) -> DataFrame:

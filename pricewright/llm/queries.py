@@ -1,14 +1,33 @@
-"""Ready-made corpus queries on a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made corpus queries on a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
+
+A query that learns keeps one fold of the documents out of its training, and marks those as ``held_out``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.decontamination import flag_contamination
 from pricewright.llm.host_rules import apply_host_rules
+from pricewright.llm.jaccard_join import jaccard_join
+from pricewright.llm.language_id import fit_language_model
+from pricewright.llm.learning import in_fold
 from pricewright.llm.license_scan import scan_licenses
 from pricewright.llm.line_dedup import keep_bitmaps, kept_texts
+from pricewright.llm.packing import pack_pieces
+from pricewright.llm.parity_sketch import Similarity
+from pricewright.llm.quality_classifier import fit_quality_classifier
+from pricewright.llm.suffix_tree import fit_suffix_tree
+from pricewright.llm.tokenizing import tokenize_pieces
+from pricewright.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
+SEQUENCE_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,9 +35,42 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The calibrated probability that each document is of good quality."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    scores = fit_quality_classifier(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", _predicted(0.5))
+
+
+def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, and all the languages that it mixes, the largest share first."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    found = fit_language_model(docs.where(~held_out)).identify(docs)
+    languages = F.array_join("mixture.lang", ",").alias("languages")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
+
+
 def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule measures, and whether it and its source are good enough to keep."""
-    return apply_host_rules(read_table(spark, folder, "documents")).drop("text_hash")
+    judged = apply_host_rules(read_table(spark, folder, "documents"))
+    return judged.withColumn("failed_rules", F.array_join("failed_rules", ",")).drop("text_hash")
+
+
+def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree model, beside that under word frequencies alone."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 1)
+    model = fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, where a link is 90% similarity on three-word shingles."""
+    joined = jaccard_join(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +80,37 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept_texts(docs, keep_bitmaps(docs)).select("doc_id", "n_lines", "n_dropped", checksum)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, judged by the default threshold and by its language's."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    judged = judge_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = _predicted(DEFAULT_THRESHOLD)
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document leaks a benchmark item, verbatim or with other numbers, names or units."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return flag_contamination(docs, benchmark).drop("text_hash")
 
 
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing_manifest(read_table(spark, folder, "documents"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document declares."""
-    return scan_licenses(read_table(spark, folder, "documents")).drop("text_hash")
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ",")).drop("text_hash")
+
+
+def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Tokenize and pack, with a checksum for each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, word_by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -30,7 +30,9 @@ STEM_BYTES = 6
 BATCH_ROWS = 32
 MIN_STEPS = 400
 EPOCHS = 3
-EMBEDDING_RATE = 0.05
+EMBEDDING_RATE = 0.5
+START_SCALE = 0.1
+COMMON_USES = 1000
 
 _REACH = max(WIDTHS)
 _FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
@@ -128,11 +130,14 @@ def fit_text_cnn(segments: Segments, targets: np.ndarray) -> TextCnn:
 
     Max pooling passes gradients to few words, so from a random start the telling words are found slowly.
     The first dimension of the embeddings therefore starts as each word's association with label 1, and one
-    filter of each width starts by reading it (Li et al., 2017).
+    filter of each width starts by reading it (Li et al., 2017). The other dimensions start at random, but near
+    zero for rare words, by which the network could only memorise single texts.
     """
     random = np.random.default_rng(0)
-    embeddings = np.zeros((1 << ROW_BITS, DIMENSIONS), np.float32)
-    embeddings[:, 0] = _associations(segments, targets)
+    uses = _uses(segments, targets)
+    embeddings = random.standard_normal((1 << ROW_BITS, DIMENSIONS), np.float32)
+    embeddings *= (START_SCALE * uses.sum(axis=0) / (uses.sum(axis=0) + COMMON_USES))[:, None]
+    embeddings[:, 0] = _associations(uses, targets)
     filters = random.normal(0, 0.2, (_REACH, DIMENSIONS, _FILTERS)).astype(np.float32)
     filters[:, 0, ::FILTERS_PER_WIDTH] = 1
     prior = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum() + 0.9))
@@ -152,16 +157,21 @@ def fit_text_cnn(segments: Segments, targets: np.ndarray) -> TextCnn:
     return network
 
 
-def _associations(segments: Segments, targets: np.ndarray) -> np.ndarray:
+def _uses(segments: Segments, targets: np.ndarray) -> np.ndarray:
+    """How many texts of each label use each embedding row."""
+    uses = np.zeros((2, 1 << ROW_BITS))
+    for codes, target in zip(np.split(segments.codes, offsets_of(segments.counts)[1:])[:-1], targets, strict=True):
+        uses[int(target), np.concatenate(_embedding_rows(codes.ravel()))] += 1
+    uses[:, 0] = 0
+    return uses
+
+
+def _associations(uses: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """From 0 to 1, by how much more often than usual the texts that use an embedding row have label 1.
 
     Among so many rows, chance alone yields strong associations. Each is therefore weighted by the
     probability that it is real, given its likelihood ratio and long prior odds against it.
     """
-    uses = np.zeros((2, 1 << ROW_BITS))
-    for codes, target in zip(np.split(segments.codes, offsets_of(segments.counts)[1:])[:-1], targets, strict=True):
-        uses[int(target), np.concatenate(_embedding_rows(codes.ravel()))] += 1
-    uses[:, 0] = 0
     usual = (targets.sum(dtype=np.float64) + 0.5) / (len(targets) + 1)
     rate = (uses[1] + usual) / (uses.sum(axis=0) + 1)
     log_ratio = uses[1] * np.log(rate / usual) + uses[0] * np.log((1 - rate) / (1 - usual))

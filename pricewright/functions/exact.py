@@ -1,14 +1,13 @@
 """Money arithmetic that is exact, and so the same however the rows are partitioned.
 
-Prices are stored as doubles but mean the decimal they print as. Sums over sales run on whole cents
-in 64-bit integers, several times faster than on decimals, and turn to decimals only for the rows
-that need them. Halves always round away from zero.
+Prices are stored as doubles but mean the decimal they print as. Amounts are summed as whole cents in
+38-digit decimals, and any parts of a cent beside them. Halves always round away from zero.
 """
 
 from __future__ import annotations
 
-# Amounts from here on have no cents left to preserve and are handled as plain doubles.
-OUTSIZED = 1e15
+# A single term of this size or more would not leave a decimal sum enough room.
+_DECIMAL_RANGE = 1e24
 
 
 def decimal(value: str) -> str:
@@ -31,11 +30,17 @@ def double(value: str, places: int | None = None) -> str:
     return f"CAST({value if places is None else f'round({value}, {places})'} AS DOUBLE)"
 
 
-def cents(value: str) -> str:
-    """An amount that is already rounded to the cent, as a whole number of cents."""
+def price_cents(value: str) -> str:
+    """A price as the nearest whole number of cents, in 64 bits."""
     return f"CAST(rint(({value}) * 100) AS BIGINT)"
 
 
+def cents(value: str) -> str:
+    """An amount as the nearest whole number of cents, as a decimal that sums and products do not overflow."""
+    # Both branches give the same number for a whole-cent amount. The first is several times faster.
+    return f"CAST(if(abs({value}) < 1e12, {price_cents(value)}, floor({money(value)} * 100)) AS DECIMAL(28, 0))"
+
+
 def from_cents(value: str) -> str:
     """A whole number of cents as an amount."""
     return f"(({value}) / 100D)"
@@ -44,19 +49,19 @@ def from_cents(value: str) -> str:
 def nearest_whole(numerator: str, denominator: str) -> str:
     """The whole number nearest to a quotient that is not negative.
 
-    Decimal division rounds its result, which can carry a value just under a half over it. Integer
-    division cannot.
+    Decimal division rounds its result, which can carry a value just under a half over it. Dividing
+    after the remainder is taken off cannot.
     """
-    return f"((2 * ({numerator}) + ({denominator})) div (2 * ({denominator})))"
+    raised, doubled = f"(2 * ({numerator}) + ({denominator}))", f"(2 * ({denominator}))"
+    return f"(({raised} - {raised} % {doubled}) / {doubled})"
 
 
 def line_amount(unit_price: str, quantity: str) -> str:
-    """Price times quantity, rounded to the cent."""
-    return f"""
-        CASE WHEN {_fits_cents(unit_price, quantity)}
-             THEN {from_cents(f"{cents(unit_price)} * {quantity}")}
-             ELSE coalesce({double(_product(unit_price, quantity), 2)}, {unit_price} * {quantity})
-        END"""
+    """A clean price times a positive quantity, rounded to the cent."""
+    whole = price_cents(unit_price)
+    in_full = f"CAST({whole} AS DECIMAL(9, 0)) * {quantity} + floor({_part_cents(unit_price, quantity)} + 0.5)"
+    fits_64_bits = f"{_is_whole_cents(unit_price)} AND {quantity} < 1e9"
+    return f"if({fits_64_bits}, {from_cents(f'{whole} * {quantity}')}, {from_cents(in_full)})"
 
 
 def total(amount: str, weight: str = "1") -> str:
@@ -66,18 +71,22 @@ def total(amount: str, weight: str = "1") -> str:
 
 def mean_price(value: str, weight: str = "1", places: int | None = None) -> str:
     """Aggregate: the mean of clean prices, each counted ``weight`` times."""
-    product = f"{decimal(value)} * CAST({weight} AS DECIMAL(13, 0))"
-    exact = _split_sum(_is_whole_cents(value), f"{cents(value)} * {weight}", product)
-    return double(f"{exact} / sum({weight})", places)
+    return double(f"{_with_part_cents(f'sum({price_cents(value)} * {weight})', value, weight)} / sum({weight})", places)
 
 
 def weighted_sum(value: str, weight: str, places: int | None = None, divisor: str = "1") -> str:
-    """Aggregate: the sum of finite values of any size times whole weights, over ``divisor``."""
-    exact = _split_sum(_fits_cents(value, weight), f"{cents(value)} * {weight}", _product(value, weight))
-    return f"""
-        CASE WHEN sum(abs({value} * {weight})) < {OUTSIZED} THEN {double(f"{exact} / {divisor}", places)}
-             ELSE {double(f"sum({value} * {weight}) / {divisor}", places)}
-        END"""
+    """Aggregate: the sum of finite values of any size times whole weights, over ``divisor``.
+
+    Terms beyond the range of decimals are summed apart, so they never cost the others a cent. Digits above
+    the eighteenth join the result as a double, which is all that can be kept of them.
+    """
+    in_range = f"greatest(abs({value}), abs({value} * {weight})) < {_DECIMAL_RANGE}"
+    whole = f"sum(if({in_range}, {cents(value)} * {weight}, NULL))"
+    low_digits = f"coalesce({whole} % {10**18}, 0)"
+    upper_digits = from_cents(f"coalesce({whole}, 0) - {low_digits}")
+    beyond = f"sum(if({in_range}, 0, {value} * {weight}))"
+    exact = double(f"try_divide({_with_part_cents(low_digits, value, weight)}, {divisor})", places)
+    return f"({exact} + try_divide({upper_digits} + {beyond}, {divisor}))"
 
 
 def mean(value: str, places: int | None = None) -> str:
@@ -85,23 +94,18 @@ def mean(value: str, places: int | None = None) -> str:
     return weighted_sum(value, "1", places, divisor=f"count({value})")
 
 
-def _split_sum(use_cents: str, in_cents: str, in_decimals: str) -> str:
-    """Aggregate: the decimal sum of terms that are given in whole cents where possible."""
-    whole = f"CAST(sum(if({use_cents}, {in_cents}, 0)) AS DECIMAL(18, 0)) * 0.01"
-    rest = f"CAST(coalesce(try_sum(if({use_cents}, NULL, {in_decimals})), 0) AS DECIMAL(37, 18))"
-    return f"({whole} + {rest})"
-
+def _with_part_cents(whole: str, value: str, weight: str) -> str:
+    """Aggregate: a sum of whole cents as a decimal amount, with the parts of a cent that its terms left out."""
+    parts = f"coalesce(sum(if({_is_whole_cents(value)}, NULL, {_part_cents(value, weight)})), 0)"
+    return f"((CAST({whole} AS DECIMAL(18, 0)) + CAST({parts} AS DECIMAL(34, 16))) * 0.01)"
 
-def _is_whole_cents(value: str) -> str:
-    return f"rint({value} * 100) / 100 = {value}"
 
+def _part_cents(value: str, weight: str) -> str:
+    """What a value has beyond its nearest whole cents, in cents, times a whole weight."""
+    beyond = f"CAST({value} AS DECIMAL(33, 18)) * 100 - CAST({cents(value)} AS DECIMAL(18, 0))"
+    return f"CAST({beyond} AS DECIMAL(17, 16)) * CAST({weight} AS DECIMAL(19, 0))"
 
-def _fits_cents(value: str, weight: str) -> str:
-    return f"{_is_whole_cents(value)} AND abs({value}) < 1e9 AND abs({value} * {weight}) < 1e9"
 
-
-def _product(value: str, weight: str) -> str:
-    """A decimal product. Factors too large for 38 digits are multiplied as doubles first."""
-    return f"""coalesce(
-        try_cast({value} AS DECIMAL(24, 18)) * try_cast({weight} AS DECIMAL(13, 0)),
-        try_cast({value} * {weight} AS DECIMAL(38, 18)))"""
+def _is_whole_cents(value: str) -> str:
+    """Doubles from 1e15 on are too far apart to print with more than two places."""
+    return f"(rint({value} * 100) / 100 = {value} OR abs({value}) >= 1e15)"

@@ -123,10 +123,11 @@ def _market_on(days: DataFrame, observations: DataFrame) -> DataFrame:
     )
     # Decimals cancel exactly when a price is replaced. Prices too large for them are summed apart,
     # and that sum counts only while such a price is in force.
-    outsized = f"price >= {exact.OUTSIZED}"
+    as_decimal = "try_cast(price AS DECIMAL(34, 18))"
+    outsized = f"{as_decimal} IS NULL"
     parts = {
         "skus": "1L",
-        "ordinary_total": f"CAST(if({outsized}, 0, price) AS DECIMAL(34, 18))",
+        "ordinary_total": f"coalesce({as_decimal}, 0)",
         "outsized_skus": f"if({outsized}, 1L, 0L)",
         "outsized_total": f"if({outsized}, price, 0D)",
     }

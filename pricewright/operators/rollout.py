@@ -23,7 +23,7 @@ def shelf_prices(priced: DataFrame, step_cents: int = 50, settings: Settings = D
     a cut is projected to lose volume, or if no shelf price lies on the way. ``net_impact`` compares like
     with like, so it is zero for a held price.
     """
-    old, new = exact.cents("current_price"), exact.cents("recommended_price")
+    old, new = exact.price_cents("current_price"), exact.price_cents("recommended_price")
     at_or_below, at_or_above = (f"({new} + {shift}) div {step_cents} * {step_cents} - 1" for shift in (1, step_cents))
     snapped = derive(
         priced,

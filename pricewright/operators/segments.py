@@ -83,7 +83,7 @@ def revenue_abc(metrics: DataFrame, a_share: float = 0.8, b_share: float = 0.95)
         "current_revenue",
         "revenue_rank",
         "category_rank",
-        "try_divide(cents_so_far, all_cents) AS cumulative_share",
+        "try_divide(double(cents_so_far), all_cents) AS cumulative_share",
         f"{first_match(classes, 'C')} AS abc_class",
     )
 

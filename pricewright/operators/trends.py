@@ -125,7 +125,7 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
         .groupBy("category", *PRODUCT, "quarter_start")
         .agg(*named(**{side: f"sum({side})" for side in sides}))
     )
-    at_old_price = exact.nearest_whole("CAST(cents_before AS DECIMAL(19, 0)) * units_now", "units_before")
+    at_old_price = exact.nearest_whole("cents_before * units_now", "units_before")
     terms = {
         "previous_revenue": "cents_before",
         "price_effect": "cents_now - at_old_price",

@@ -33,7 +33,7 @@ def test_line_amounts_round_the_printed_price_half_up(spark):
     assert rows_of(amounts) == [(to_cents(Fraction(repr(price)) * quantity),) for price, quantity in rows]
 
 
-def test_an_absurd_quantity_does_not_fail_the_job(spark):
+def test_the_largest_quantity_has_a_line_amount(spark):
     amount = spark.sql(f"SELECT {exact.line_amount('2.5D', str(2**63 - 1))}").first()[0]
     assert amount == pytest.approx(2.5 * 2**63)
 
@@ -57,6 +57,12 @@ def test_mean_of_values_too_large_for_decimals(spark):
     assert values.selectExpr(exact.mean("value")).first()[0] == pytest.approx(2e300)
 
 
+@pytest.mark.parametrize("error", [1e13 + 0.125, 1e15, 1e22, 1e300])
+def test_an_entry_error_and_its_refund_cost_the_other_terms_no_cent(spark, error):
+    terms = frame(spark, "price double, units bigint", [(10.01, 1), (error, 1), (20.015, 1), (error, -1)])
+    assert terms.selectExpr(exact.weighted_sum("price", "units", places=2)).first()[0] == 30.03
+
+
 def test_nearest_whole_is_not_rounded_twice(spark):
     just_under_half = exact.nearest_whole("CAST(4999999999 AS DECIMAL(38, 6))", "10000000000")
     assert spark.sql(f"SELECT {just_under_half}, {exact.nearest_whole('5', '2')}").first() == (0, 3)

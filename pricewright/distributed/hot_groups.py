@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -74,20 +74,30 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     return HotGroups(keys, groups, slices=sum(hot["_size"].to_pylist()) // row_limit + 1)
 
 
-def left_join_many(facts: DataFrame, lookup: DataFrame, key: str, hint: str | None = None) -> DataFrame:
+def left_join_many(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hint: str | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """A left join to a lookup in which one key may repeat very often. Null matches nothing.
 
     Spark can split only the left side of a skewed left join. A hot lookup key is sure to match,
     though, so its rows go through an inner join, which can be split on both sides. That join is kept
     from broadcasting, because repeated rows compress so well that their files look small.
+
+    ``fold`` aggregates the lookup by the key and further columns, within the join's own shuffle.
     """
     lookup = lookup.where(f"{key} IS NOT NULL")
     hot = find_hot_groups(lookup, [key])
     left, right = (hot.outside(facts), hot.outside(lookup)) if hot else (facts, lookup)
+    right = fold(right.repartition(key)) if fold else right
     joined = left.join(right.hint(hint) if hint else right, key, "left")
     if hot is None:
         return joined
-    return joined.unionByName(lookup_join(hot.inside(lookup).hint("merge"), hot.inside(facts), [key]))
+    crowded = fold(hot.inside(lookup)) if fold else hot.inside(lookup)
+    return joined.unionByName(lookup_join(crowded.hint("merge"), hot.inside(facts), [key]))
 
 
 def min_hot_rows(spark: SparkSession) -> int:

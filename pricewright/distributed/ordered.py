@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.distributed.hot_groups import SLICE, find_hot_groups
+from pricewright.distributed.hot_groups import SLICE, HotGroups, find_hot_groups
 from pricewright.distributed.joins import lookup_join
-from pricewright.functions.sql import SO_FAR, derive, named, over
+from pricewright.functions.sql import SO_FAR, WHOLE_GROUP, derive, named, over
 from pricewright.sources.scratch import stage
 
 _WHOLE_TABLE = "_whole_table"
@@ -50,6 +50,20 @@ class OrderedGroups:
         whole = hot.outside(rows).selectExpr("*", f"0 AS {SLICE}")
         return cls(whole.unionByName(hot.sliced(rows, order)), keys, order, True)
 
+    @classmethod
+    def of_slices(cls, sliced: DataFrame, hot: HotGroups, order: Sequence[str]) -> OrderedGroups:
+        """The rows that ``hot.sliced`` has already cut in this order."""
+        return cls(sliced, hot.keys, order, True)
+
+    def totals(self, **terms: str) -> OrderedGroups:
+        """Add the sum of each term over the whole group."""
+        rows = derive(self._rows, **{name: f"sum({term}) {self._over(WHOLE_GROUP)}" for name, term in terms.items()})
+        if self._has_slices:
+            overall = {f"_all_{name}": f"sum(sum({term})) {over(self._keys)}" for name, term in terms.items()}
+            rows = self._with_slice_values(rows, **overall)
+            rows = derive(rows, **{name: f"coalesce(_all_{name}, {name})" for name in terms}).drop(*overall)
+        return replace(self, _rows=rows)
+
     def running_sums(self, **terms: str) -> OrderedGroups:
         """Add the sum of each non-null term up to and including the row. ``"1"`` numbers the rows."""
         rows = derive(self._rows, **{name: f"sum({term}) {self._over(SO_FAR)}" for name, term in terms.items()})

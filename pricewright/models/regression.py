@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions.numeric import clamp, without_noise
-from pricewright.functions.sql import derive, named, over
+from pricewright.functions.sql import derive, named
 from pricewright.operators.price_levels import trimmed_levels
 from pricewright.operators.sales import PRODUCT
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
 
-_PRODUCT = over(PRODUCT)
 _SXX = "sum(sale_rows * dx * dx)"
 _SXY = "sum(sale_rows * dx * dy)"
 
 
 def demand_curve_regression(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Slope, intercept and the slope's standard error for each product with enough sales at two prices or more."""
-    levels = derive(_centred_levels(sales, settings), slope=f"try_divide({_SXY} {_PRODUCT}, {_SXX} {_PRODUCT})")
+    levels = _centred_levels(sales, settings)
+    levels = lookup_join(levels, levels.groupBy(*PRODUCT).agg(*named(slope=f"try_divide({_SXY}, {_SXX})")), PRODUCT)
     # Squaring the residuals themselves avoids the cancellation in Syy - Sxy^2 / Sxx on a close fit.
     residual_squares = "sum(scatter + sale_rows * pow(dy - slope * dx, 2))"
     fit = named(
@@ -65,10 +65,11 @@ def _centred_levels(sales: DataFrame, settings: Settings) -> DataFrame:
         y=f"{y_total} / sum(weight)",
         scatter=f"if(min(quantity) = max(quantity), 0, greatest(0, {y_squares} - pow({y_total}, 2) / sum(weight)))",
     )
-    with_means = derive(
-        levels,
-        mean_x=f"sum(sale_rows * ln(price)) {_PRODUCT} / sum(sale_rows) {_PRODUCT}",
-        mean_y=f"sum(sale_rows * y) {_PRODUCT} / sum(sale_rows) {_PRODUCT}",
-        prices=f"count(*) {_PRODUCT}",
+    means = named(
+        mean_x="sum(sale_rows * ln(price)) / sum(sale_rows)",
+        mean_y="sum(sale_rows * y) / sum(sale_rows)",
+        prices="count(*)",
     )
+    levels = stage(levels.drop("last_rank", "group_rows"), "trimmed-levels")
+    with_means = lookup_join(levels, levels.groupBy(*PRODUCT).agg(*means), PRODUCT)
     return derive(with_means, dx="if(prices > 1, ln(price) - mean_x, 0)", dy="y - mean_y")

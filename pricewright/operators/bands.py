@@ -1,9 +1,7 @@
 """Equal-count price bands: the demand curve that the elasticity estimate is read from.
 
-Bands are cut by rank in the order of price and then order id. The ranking works on *runs*: stretches
-of consecutive sales at one price, with ``run_rows`` sales and ``run_units`` units. Normally each sale
-is its own run. A group too large for one task is first condensed into long runs, keeping single sales
-only around the cuts, which gives exactly the same bands.
+Bands are cut by rank in the order of price and then order id. A group too large for one task is ranked in
+slices, which gives exactly the same bands.
 """
 
 from __future__ import annotations
@@ -12,40 +10,34 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricewright.distributed.hot_groups import SLICE, HotGroups, find_hot_groups
+from pricewright.distributed.hot_groups import HotGroups, find_hot_groups
 from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions import exact
 from pricewright.functions.numeric import quantile_rank
 from pricewright.functions.sql import SO_FAR, WHOLE_GROUP, derive, named, over
+from pricewright.operators.price_levels import trimmed_levels
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
-from pricewright.sources.scratch import stage
 
 SALE_ORDER = ("price", "order_id IS NULL", "order_id")
-_RUN_ORDER = ("price", SLICE, "order_id NULLS LAST")
 
 
 def equal_count_bands(sales: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Trim each group's sales and deal the rest into bands of equal size, larger bands first.
 
-    Returns the ``price_band``, ``price``, ``sale_rows`` and ``units`` of each piece of a run that falls
-    into a band. Trimming comes from the same ranking, so it costs no further shuffle. The sales are
-    read more than once.
+    Returns each sale once per band that its weight reaches into, with ``price_band``, ``price``, and its
+    ``sale_rows`` and ``units`` there. The sales are read more than once.
     """
-    runs = as_weighted(sales).selectExpr(
-        *keys, "price", "order_id", "weight AS run_rows", "quantity * weight AS run_units"
-    )
-    hot = find_hot_groups(runs, keys)
-    ordinary = (hot.outside(runs) if hot else runs).selectExpr("*", f"0 AS {SLICE}")
-    runs = ordinary.unionByName(_condense(runs, hot, settings)) if hot else ordinary
-    return _band_pieces(runs, keys, settings).selectExpr(
-        *keys,
-        "price_band",
-        "price",
-        "sale_rows",
-        "if(sale_rows = run_rows, run_units, run_units div run_rows * sale_rows) AS units",
-    )
+    rows = as_weighted(sales).selectExpr(*keys, "price", "order_id", "quantity", "weight")
+    hot = find_hot_groups(rows, keys)
+    ranked = _rank_whole_groups(hot.outside(rows) if hot else rows, keys, settings)
+    if hot:
+        ranked = ranked.unionByName(_rank_in_slices(rows, hot, settings))
+    pieces = _band_pieces(ranked, settings)
+    return pieces.selectExpr(*keys, "price_band", "price", "sale_rows", "quantity * sale_rows AS units")
 
 
 def band_summary(banded: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
@@ -60,25 +52,40 @@ def band_summary(banded: DataFrame, settings: Settings = DEFAULTS, keys: Sequenc
     return banded.groupBy(*keys, "price_band").agg(*summary).where(f"band_orders >= {settings.min_band_orders}")
 
 
-def _band_pieces(runs: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """Each run once per band that it reaches into, with the number of its sales in that band."""
+def _rank_whole_groups(rows: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Add each sale's ``last_rank``, and the ranks after ``too_cheap`` and up to ``last_kept`` that trimming keeps.
+
+    Trimming comes from the same ranking, so it costs no further shuffle.
+    """
     ranked = derive(
-        runs,
-        last_rank=f"sum(run_rows) {over(keys, *_RUN_ORDER, frame=SO_FAR)}",
-        group_rows=f"sum(run_rows) {over(keys, *_RUN_ORDER, frame=WHOLE_GROUP)}",
-        ends_level=f"lead(price) {over(keys, *_RUN_ORDER)} IS DISTINCT FROM price",
+        rows,
+        last_rank=f"sum(weight) {over(keys, *SALE_ORDER, frame=SO_FAR)}",
+        group_rows=f"sum(weight) {over(keys, *SALE_ORDER, frame=WHOLE_GROUP)}",
+        ends_level=f"lead(price) {over(keys, *SALE_ORDER)} IS DISTINCT FROM price",
     )
     # Sales tied at a bound all stay, so the kept ranks start and end where price levels do.
     low, high = (quantile_rank("group_rows", level) for level in (settings.trim_low, settings.trim_high))
-    bounded = derive(
+    return derive(
         ranked,
         too_cheap=f"max(if(ends_level AND last_rank < {low}, last_rank, 0)) {over(keys)}",
         last_kept=f"min(if(ends_level AND last_rank >= {high}, last_rank, NULL)) {over(keys)}",
-    )
+    ).drop("group_rows", "ends_level")
+
+
+def _rank_in_slices(rows: DataFrame, hot: HotGroups, settings: Settings) -> DataFrame:
+    """The same for the hot groups, which are few enough for their limits to be broadcast."""
+    sliced = hot.sliced(rows, SALE_ORDER)
+    limits = named(too_cheap="min(last_rank - sale_rows)", last_kept="max(last_rank)")
+    kept = trimmed_levels(sliced, settings, hot.keys).groupBy(*hot.keys).agg(*limits)
+    ranked = OrderedGroups.of_slices(sliced, hot, SALE_ORDER).running_sums(last_rank="weight").frame()
+    return lookup_join(ranked, F.broadcast(kept), hot.keys)
+
+
+def _band_pieces(ranked: DataFrame, settings: Settings) -> DataFrame:
     kept = "(last_kept - too_cheap)"
-    sized = derive(bounded, size=f"{kept} div {settings.bands}", spare=f"{kept} % {settings.bands}")
+    sized = derive(ranked, size=f"{kept} div {settings.bands}", spare=f"{kept} % {settings.bands}")
     ends = {f"end_{band}": f"too_cheap + {band} * size + least({band}, spare)" for band in range(1, settings.bands)}
-    cut = derive(sized, ranks_before="last_rank - run_rows", **ends)
+    cut = derive(sized, ranks_before="last_rank - weight", **ends)
 
     limits = enumerate(pairwise(["too_cheap", *ends, "last_kept"]), start=1)
     pieces = ", ".join(
@@ -89,14 +96,3 @@ def _band_pieces(runs: DataFrame, keys: Sequence[str], settings: Settings) -> Da
         .where("piece_start < piece_end")
         .selectExpr("*", "piece_end - piece_start AS sale_rows")
     )
-
-
-def _condense(sales: DataFrame, hot: HotGroups, settings: Settings) -> DataFrame:
-    """The hot groups as one run per slice and price, but as single sales where a band ends inside one."""
-    run_keys = [*hot.keys, "price", SLICE]
-    sliced = hot.sliced(sales, SALE_ORDER)
-    long_runs = sliced.groupBy(*run_keys).agg(*named(run_rows="sum(run_rows)", run_units="sum(run_units)"))
-    pieces = _band_pieces(long_runs.selectExpr("*", "NULL AS order_id"), hot.keys, settings)
-    cut_runs = stage(pieces.where("sale_rows < run_rows").select(*run_keys), "cut-runs")
-    singles = lookup_join(sliced, cut_runs, run_keys, "left_semi")
-    return singles.unionByName(lookup_join(long_runs, cut_runs, run_keys, "left_anti"), allowMissingColumns=True)

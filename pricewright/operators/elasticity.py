@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
 from pricewright.functions.numeric import clamp
 from pricewright.functions.sql import derive, first_match, literal, named, over
@@ -103,7 +102,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 def attach_product_totals(estimates: DataFrame, totals: DataFrame) -> DataFrame:
     """Complete each estimate to a row of the model."""
-    return lookup_join(estimates, totals, PRODUCT).selectExpr(*MODEL_COLUMNS)
+    return estimates.join(totals, "product_id").selectExpr(*MODEL_COLUMNS)
 
 
 def by_elasticity_class(values: Sequence[str | float], settings: Settings, elasticity: str = "elasticity") -> str:

@@ -1,19 +1,19 @@
 """Exact price quantiles and outlier trimming, computed on price levels instead of on sales.
 
-A price level is a group's sales at one price. Levels are aggregated before the shuffle, and a group
-has at most as many as there are price points below the maximum price (half a million in whole cents)
-however often it sells. Windows over levels therefore stay small for even the best seller.
+A price level is a group's sales at one price. Levels are aggregated before the shuffle, so even a best
+seller has few of them. Should a group have too many for one task, they are ranked in slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions.numeric import quantile_rank
-from pricewright.functions.sql import SO_FAR, WHOLE_GROUP, derive, named, over
+from pricewright.functions.sql import named
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
 
@@ -25,11 +25,8 @@ def price_levels(sales: DataFrame, keys: Sequence[str] = PRODUCT, **aggregates:
     ``group_rows`` counts the sales of the whole group.
     """
     levels = as_weighted(sales).groupBy(*keys, "price").agg(*named(sale_rows="sum(weight)", **aggregates))
-    return derive(
-        levels,
-        last_rank=f"sum(sale_rows) {over(keys, 'price', frame=SO_FAR)}",
-        group_rows=f"sum(sale_rows) {over(keys, 'price', frame=WHOLE_GROUP)}",
-    )
+    by_price = OrderedGroups.of(levels, keys, ["price"])
+    return by_price.running_sums(last_rank="sale_rows").totals(group_rows="sale_rows").frame()
 
 
 def price_quantile(level: float) -> str:
@@ -50,10 +47,14 @@ def trimmed_levels(
     return price_levels(sales, keys, **aggregates).where(is_kept_level(settings))
 
 
+def trimming_bounds(settings: Settings = DEFAULTS) -> list[Column]:
+    """Aggregates over a group's price levels: the quantiles ``p5`` and ``p95`` that it is trimmed to."""
+    return named(p5=price_quantile(settings.trim_low), p95=price_quantile(settings.trim_high))
+
+
 def price_bounds(sales: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Each group's lowest and highest price that trimming keeps, as ``p5`` and ``p95``."""
-    bounds = named(p5=price_quantile(settings.trim_low), p95=price_quantile(settings.trim_high))
-    return price_levels(sales, keys).groupBy(*keys).agg(*bounds)
+    return price_levels(sales, keys).groupBy(*keys).agg(*trimming_bounds(settings))
 
 
 def trim_price_outliers(sales: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:

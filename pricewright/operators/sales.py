@@ -9,6 +9,7 @@ shuffled. Every operator that takes ``sales`` accepts either form and gives the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -74,11 +75,15 @@ def weighted_sales(tables: CleanTables, labels: Sequence[str] = ()) -> DataFrame
     if unknown:
         raise ValueError(f"Not a customer or location label: {', '.join(sorted(unknown))}")
     profiles = count_profiles(tables.consumers, [label for label in CONSUMER_LABELS if label in labels])
-    places = count_places(tables.geography, [label for label in GEOGRAPHY_LABELS if label in labels])
     if not set(labels) & set(CONSUMER_LABELS):
         profiles = with_true_size(profiles, "repeated-profiles")
-    # There are as many locations as orders, and both sides are already partitioned by order.
-    return weigh_sales(tables.transactions, tables.products, profiles, places.hint("merge"))
+    # There are as many locations as orders, and deduplication has left the sales partitioned by order.
+    if place_labels := [label for label in GEOGRAPHY_LABELS if label in labels]:
+        fold = partial(count_places, labels=place_labels)
+        located = left_join_many(tables.transactions, tables.geography, "order_id", "merge", fold)
+    else:
+        located = tables.transactions.join(count_places(tables.geography).hint("merge"), "order_id", "left")
+    return weigh_sales(located, tables.products, profiles)
 
 
 def count_profiles(consumers: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
@@ -93,9 +98,8 @@ def count_places(geography: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     return geography.where("order_id IS NOT NULL").groupBy("order_id", *labels).agg(*counts)
 
 
-def weigh_sales(transactions: DataFrame, products: DataFrame, profiles: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the catalogue's labels, the labels of the counted lookups, and ``WEIGHTS`` to clean sales."""
-    located = transactions.join(places, "order_id", "left")
+def weigh_sales(located: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the catalogue's labels, the counted profiles and ``WEIGHTS`` to clean sales with their counted places."""
     return derive(
         join_products(lookup_join(located, profiles, ["user_id"], "left"), products),
         weight="coalesce(profiles, 1) * coalesce(places, 1)",

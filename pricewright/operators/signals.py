@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, first_match, literal, literal_double, named
 from pricewright.operators.cliffs import demand_cliffs
@@ -62,7 +61,7 @@ def attach_elasticity(
     metrics: DataFrame, model: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT
 ) -> DataFrame:
     """Add ``elasticity``, using the default where the model has no estimate."""
-    joined = lookup_join(metrics, model.selectExpr(*keys, "elasticity"), keys, "left")
+    joined = metrics.join(model.selectExpr(*keys, "elasticity"), list(keys), "left")
     return derive(joined, elasticity=f"coalesce(elasticity, {literal(settings.default_elasticity)})")
 
 
@@ -70,7 +69,7 @@ def attach_cliff(
     metrics: DataFrame, cliffs: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT
 ) -> DataFrame:
     """Add ``cliff_price``, using a multiple of the current price where no cliff was found."""
-    joined = lookup_join(metrics, cliffs.selectExpr(*keys, "cliff_price"), keys, "left")
+    joined = metrics.join(cliffs.selectExpr(*keys, "cliff_price"), list(keys), "left")
     assumed = exact.double(f"{exact.price('current_price')} * {literal(settings.default_cliff_multiple)}")
     return derive(joined, cliff_price=f"coalesce(cliff_price, {assumed})")
 
@@ -81,7 +80,7 @@ def trend_bonus(metrics: DataFrame, products: DataFrame, settings: Settings = DE
     Fails if a sold product is listed twice: its sales would count twice and its labels be ambiguous.
     """
     listings = named(listings="count(*)", trending="bool_or(is_high_protein = 1 OR is_plant_based = 1)")
-    joined = lookup_join(metrics, products.groupBy(*PRODUCT).agg(*listings), PRODUCT, "left")
+    joined = metrics.join(products.groupBy(*PRODUCT).agg(*listings), "product_id", "left")
     failure = "raise_error(concat('Product ', product_id, ' is sold but repeats in the catalogue'))"
     checked = joined.where(f"CASE WHEN listings > 1 THEN {failure} ELSE true END")
     bonus = first_match([("trending", settings.trend_bonus_pp)], 0)

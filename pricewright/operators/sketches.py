@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions import exact
 from pricewright.functions.periods import period_start
-from pricewright.functions.sql import first_match, named
+from pricewright.functions.sql import derive, first_match, named
 from pricewright.operators.cleaning import valid_observations
 from pricewright.operators.market import SKU
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.operators.trends import dated_sales
 
 
-def approx_price_bounds(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each product's 5th, 50th and 95th price percentile, off by about ``1 / accuracy`` in rank at most."""
-    # The sketch takes no weights, so repeats are spelt out on their way into it, a block at a time.
-    block = 10_000
-    prices = (
-        as_weighted(sales)
-        .selectExpr(*PRODUCT, "price", f"explode(sequence(weight, 1, -{block})) AS remaining")
-        .selectExpr(*PRODUCT, f"explode(array_repeat(price, CAST(least(remaining, {block}) AS INT))) AS price")
-    )
-    percentiles = _percentiles("price", accuracy, p5=0.05, p50=0.5, p95=0.95)
-    return prices.groupBy(*PRODUCT).agg(*named(sale_rows="count(*)", **percentiles))
+def approx_price_bounds(sales: DataFrame, accuracy: int = 1000, points: int = 100) -> DataFrame:
+    """Each product's 5th, 50th and 95th price percentile, off in rank by ``1 / accuracy + 0.5 / points`` at most.
+
+    The sketch takes no weights, so a sale goes into one sketch for each binary digit of its weight. Each
+    sketch yields evenly spaced ``points``, which are weighted and merged.
+    """
+    digits = derive(as_weighted(sales), digit="explode(sequence(0, length(bin(weight)) - 1))")
+    levels = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
+    summary = named(mass="shiftleft(count(*), digit)", prices=f"percentile_approx(price, array({levels}), {accuracy})")
+    sketches = digits.where("bit_get(weight, digit) = 1").groupBy(*PRODUCT, "digit").agg(*summary)
+    ladder = "sort_array(flatten(collect_list(transform(prices, price -> struct(price, mass)))))"
+    merged = sketches.groupBy(*PRODUCT).agg(*named(sale_rows="sum(mass)", ladder=ladder))
+
+    def percentile(level: float) -> str:
+        climbed = "named_struct('price', rung.price, 'mass', at.mass + rung.mass)"
+        step = f"(at, rung) -> if(at.mass < {level * points}D * sale_rows, {climbed}, at)"
+        return f"aggregate(ladder, named_struct('price', 0D, 'mass', 0D), {step}).price"
+
+    percentiles = named(p5=percentile(0.05), p50=percentile(0.5), p95=percentile(0.95))
+    return merged.select(*PRODUCT, "sale_rows", *percentiles)
 
 
 def approx_market_quartiles(observations: DataFrame, accuracy: int = 1000) -> DataFrame:

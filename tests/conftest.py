@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -39,3 +41,15 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
         spark.conf.set(MIN_ROWS_SETTING, "5")
     yield
     spark.conf.unset(MIN_ROWS_SETTING)
+
+
+@pytest.fixture
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that treats kilobytes as a cluster treats gigabytes."""
+    session = spark.newSession()
+    session.conf.set(MIN_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    return session

@@ -10,25 +10,13 @@ import pytest
 
 from pricewright.distributed.components import connected_components
 from pricewright.distributed.concurrent import run_together
-from pricewright.distributed.hot_groups import MIN_ROWS_SETTING, SLICE, find_hot_groups, left_join_many
+from pricewright.distributed.hot_groups import SLICE, find_hot_groups, left_join_many
 from pricewright.distributed.joins import certain_misses, lookup_join, possible_matches
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.distributed.quantiles import exact_quantiles
 from tests.support import assert_same_rows, frame, mapping, rows_of
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that treats kilobytes as a cluster treats gigabytes."""
-    session = spark.newSession()
-    session.conf.set(MIN_ROWS_SETTING, "100")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    return session
-
-
 def a_third_on_one_key(session):
     return session.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
 

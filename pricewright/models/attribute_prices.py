@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.sql import derive, literal_double, named
 from pricewright.functions.text import tags
+from pricewright.models.convergence import MAX_ITERATIONS, require_convergence
 from pricewright.models.holdout import IS_TRAINING, data_split
 from pricewright.operators.price_levels import price_levels, price_quantile
 from pricewright.operators.sales import PRODUCT
 from pricewright.sources.scratch import stage
 
-# The most attributes for which Spark solves a regression exactly, in one pass over the products.
-MAX_ATTRIBUTES = 4096
+_WHOLE_VOCABULARY = 2**31 - 1
 
 
 def attribute_price_model(sales: DataFrame, products: DataFrame, ridge: float = 0.002) -> DataFrame:
     """Each catalogue product's median selling price beside the price that its attributes predict.
 
-    A ridge regression of log price gives each attribute a multiplier, and one that was not seen in
-    training leaves the price as it is. Held-out products play no part in the fit.
+    A ridge regression of log price gives every attribute, however rare, a multiplier. One that was not seen
+    in training leaves the price as it is. Held-out products play no part in the fit.
     """
     medians = price_levels(sales).groupBy(*PRODUCT).agg(*named(median_price=price_quantile(0.5)))
     described = products.join(medians, "product_id", "left").select(
@@ -37,9 +37,11 @@ def attribute_price_model(sales: DataFrame, products: DataFrame, ridge: float =
     if lowest == highest:
         return derive(described, predicted_price=literal_double(lowest)).drop("attributes")
 
-    indicators = CountVectorizer(inputCol="attributes", outputCol="features", binary=True, vocabSize=MAX_ATTRIBUTES)
-    regression = LinearRegression(solver="normal", regParam=ridge, standardization=False)
-    predicted = Pipeline(stages=[indicators, regression]).fit(training).transform(described)
+    indicators = CountVectorizer(inputCol="attributes", outputCol="features", binary=True, vocabSize=_WHOLE_VOCABULARY)
+    solver = LinearRegression(solver="l-bfgs", regParam=ridge, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-9)
+    model = Pipeline(stages=[indicators, solver]).fit(training)
+    require_convergence("The attribute price model", model.stages[-1].summary.totalIterations)
+    predicted = model.transform(described)
     return predicted.selectExpr("product_id", "data_split", "median_price", "exp(prediction) AS predicted_price")
 
 

@@ -1,19 +1,17 @@
 """Bootstrap intervals for the banded elasticity.
 
-A resample only changes how often each sale counts, never the order of the sales. So a product's sales
-are sorted once, and all its resamples are trimmed and banded together as a matrix of counts.
-
-Products of up to ``2 * RUNS`` sales are resampled exactly. A larger one is first condensed by Spark
-into about that many runs of neighbouring sales, plus one per price level, and the units drawn from a
-run follow a gamma distribution with the run's own mean and variance. Every sale still counts, but the
-work per product no longer grows with its sales.
+A resample only changes how often each sale counts, never the order of the sales. So each product's sales
+are ranked once and cut into slices, and every slice is resampled by itself, whatever the product's size.
+A first pass over the slices finds the ranks that trimming keeps in each resample. A second draws the same
+resamples again and sums their bands, from which the ordinary estimator takes over.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,23 +22,30 @@ from pricewright.distributed.joins import lookup_join, shuffle_partitions
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions.sql import derive, named
 from pricewright.operators.bands import SALE_ORDER
-from pricewright.operators.elasticity import ESTIMATE_INPUTS, by_elasticity_class, estimate_elasticity
+from pricewright.operators.elasticity import (
+    ESTIMATE_INPUTS,
+    by_elasticity_class,
+    estimate_elasticity,
+    pair_adjacent_bands,
+    step_elasticity,
+    weighted_elasticity,
+)
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 
-RUNS = 2048
+SLICE_SALES = 2048
 
-# Resamples are processed in blocks of about this many counts, which fit a processor's cache.
-_BLOCK = 1 << 16
+_RESAMPLE = (*PRODUCT, "resample")
+_KEPT_RANKS = "resample long, too_cheap long, last_kept long"
+_BAND_SUMS = "resample long, price_band long, sale_rows long, prices double, units double, low double, high double"
 
 
-class Runs(NamedTuple):
-    """One product's runs in order: price, number of sales, and the mean and variance of their quantity."""
+class Draw(NamedTuple):
+    """For each resample, how many sales it draws from earlier slices, and how often it draws each sale of this one."""
 
-    price: np.ndarray
-    sale_rows: np.ndarray
-    mean: np.ndarray
-    variance: np.ndarray
+    before: np.ndarray
+    counts: np.ndarray
 
 
 def elasticity_intervals(
@@ -51,27 +56,13 @@ def elasticity_intervals(
     ``class_stable`` tells whether the whole interval lies in one elasticity class. If it does not, the
     product's base adjustment may be down to chance.
     """
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-
-    def interval(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ordered = table.sort_by("last_rank")
-        runs = Runs(*(ordered[column].to_numpy() for column in Runs._fields))
-        generator = np.random.default_rng([seed, zlib.crc32(str(key[0]).encode())])
-        estimates = resampled_estimates(runs, resamples, generator, settings)
-        low, high = np.quantile(estimates, tails, method="inverted_cdf") if estimates.size else (np.nan, np.nan)
-        return pa.table({"product_id": table["product_id"][:1], "lower_bound": [low], "upper_bound": [high]})
-
-    runs = _runs(as_weighted(sales), settings)
-    schema = runs.selectExpr(*PRODUCT, "0D AS lower_bound", "0D AS upper_bound").schema.toNullable()
-    # The work per row is heavy, so the partitions must not be merged for being small.
-    spread = runs.repartition(shuffle_partitions(sales.sparkSession), *PRODUCT)
-    bounds = spread.groupBy(*PRODUCT).applyInArrow(interval, schema)
-
-    intervals = lookup_join(estimate_elasticity(sales, settings), bounds, PRODUCT).selectExpr(
-        *PRODUCT,
-        "elasticity",
-        "nanvl(lower_bound, elasticity) AS lower_bound",
-        "nanvl(upper_bound, elasticity) AS upper_bound",
+    tails = {"lower_bound": (1 - coverage) / 2, "upper_bound": (1 + coverage) / 2}
+    ends = {name: f"percentile_disc({tail:.12f}) WITHIN GROUP (ORDER BY elasticity)" for name, tail in tails.items()}
+    bounds = resampled_estimates(sales, resamples, seed, settings).groupBy(*PRODUCT).agg(*named(**ends))
+    intervals = (
+        estimate_elasticity(sales, settings)
+        .join(bounds, "product_id", "left")
+        .selectExpr(*PRODUCT, "elasticity", *(f"coalesce({name}, elasticity) AS {name}" for name in tails))
     )
     nearest_zero = "greatest(lower_bound, least(upper_bound, 0))"
     weakest = by_elasticity_class(range(4), settings, nearest_zero)
@@ -79,81 +70,116 @@ def elasticity_intervals(
     return derive(intervals, class_stable=f"{weakest} = {strongest}")
 
 
-def resampled_estimates(runs: Runs, resamples: int, generator: np.random.Generator, settings: Settings) -> np.ndarray:
-    """The estimates of those resamples that have one."""
-    block = max(1, _BLOCK // len(runs.price))
-    estimates = []
-    for done in range(0, resamples, block):
-        counts = _draw_counts(runs.sale_rows, min(block, resamples - done), generator)
-        estimates.append(banded_estimates(runs.price, counts, _draw_units(runs, counts, generator), settings))
-    return np.concatenate(estimates)
-
-
-def banded_estimates(price: np.ndarray, counts: np.ndarray, units: np.ndarray, settings: Settings) -> np.ndarray:
-    """The elasticity of each row of ``counts`` and ``units`` that has one. All rows count equally many sales."""
-    samples, size = len(counts), int(counts[0].sum())
-    sample = np.arange(samples)[:, None]
-    # Ranks run on from one sample to the next, so that a single binary search serves them all.
-    ranks = np.concatenate([[0], counts.cumsum()])
-    first_run = sample * len(price)
-
-    def run_holding(rank: np.ndarray) -> np.ndarray:
-        return np.clip(np.searchsorted(ranks, rank) - 1 - first_run, 0, len(price) - 1)
-
-    def bound(level: float, side: str) -> np.ndarray:
-        rank = sample * size + max(1, math.ceil(Fraction(str(level)) * size))
-        return ranks[first_run + np.searchsorted(price, price[run_holding(rank)], side)]
-
-    start, end = bound(settings.trim_low, "left"), bound(settings.trim_high, "right")
-    band = np.arange(settings.bands + 1)
-    cuts = start + band * ((end - start) // settings.bands) + np.minimum(band, (end - start) % settings.bands)
-    cut_run = run_holding(cuts)
-    share_after_cut = (ranks[first_run + cut_run + 1] - cuts) / np.maximum(counts[sample, cut_run], 1)
-
-    def band_sums(values: np.ndarray) -> np.ndarray:
-        return np.diff(values.cumsum(axis=1)[sample, cut_run] - share_after_cut * values[sample, cut_run])
-
-    rows = np.diff(cuts)
-    weight = np.minimum(rows[:, :-1], rows[:, 1:])
-    prices_differ = price[cut_run[:, 2:]] > price[run_holding(cuts[:, :-2] + 1)]
-    weight = weight * (prices_differ & (weight >= max(1, settings.min_band_orders)))
-    with np.errstate(all="ignore"):
-        price_rise = np.maximum(np.diff(np.log(band_sums(counts * price) / rows)), 1e-15)
-        steps = np.clip(np.diff(np.log(band_sums(units))) / price_rise, -settings.step_limit, settings.step_limit)
-        means = np.where(weight > 0, steps * weight, 0).sum(axis=1) / weight.sum(axis=1)
-    return np.clip(means[weight.any(axis=1)], -settings.elasticity_limit, settings.elasticity_limit).round(4) + 0.0
-
-
-def _draw_counts(sale_rows: np.ndarray, samples: int, generator: np.random.Generator) -> np.ndarray:
-    size, runs = int(sale_rows.sum()), len(sale_rows)
-    if size > 8 * runs:
-        return generator.multinomial(size, sale_rows / size, samples)
-    # With short runs it is much faster to draw the sales one by one and count them.
-    drawn = np.repeat(np.arange(runs), sale_rows)[generator.integers(size, size=(samples, size))]
-    drawn += np.arange(samples)[:, None] * runs
-    return np.bincount(drawn.ravel(), minlength=samples * runs).reshape(samples, runs)
-
-
-def _draw_units(runs: Runs, counts: np.ndarray, generator: np.random.Generator) -> np.ndarray:
-    units = counts * runs.mean
-    mixed = runs.variance > 0
-    if mixed.any():
-        scale = runs.variance[mixed] / runs.mean[mixed]
-        units[:, mixed] = generator.gamma(units[:, mixed] / scale, scale)
-    return units
-
-
-def _runs(sales: DataFrame, settings: Settings) -> DataFrame:
-    """The runs of every product that has enough sales for an estimate."""
-    sizes = sales.groupBy(*PRODUCT).agg(*named(size="sum(weight)")).where(f"size >= {settings.min_trimmed_sales}")
-    strides = sizes.selectExpr(*PRODUCT, f"greatest(1, size div {RUNS}) AS stride")
+def resampled_estimates(sales: DataFrame, resamples: int, seed: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``elasticity`` of each product in each ``resample`` that has one."""
+    slices = _slices(as_weighted(sales), seed, settings)
+    trims = _map_slices(slices, partial(_kept_ranks, settings=settings), _KEPT_RANKS, resamples)
+    limits = named(limits="struct(resample, max(too_cheap) AS too_cheap, min(last_kept) AS last_kept)")
+    kept = trims.groupBy(*_RESAMPLE).agg(*limits).groupBy(*PRODUCT).agg(*named(kept="sort_array(collect_list(limits))"))
+    trimmed = lookup_join(slices, kept.select(*PRODUCT, "kept.too_cheap", "kept.last_kept"), PRODUCT)
+
+    pieces = _map_slices(trimmed, partial(_band_sums, bands=settings.bands), _BAND_SUMS, resamples)
+    summary = named(
+        band_price="sum(prices) / sum(sale_rows)",
+        band_qty="sum(units)",
+        band_orders="sum(sale_rows)",
+        lowest_price="min(low)",
+        highest_price="max(high)",
+    )
+    bands = pieces.repartition(*_RESAMPLE).groupBy(*_RESAMPLE, "price_band").agg(*summary)
+    pairs = pair_adjacent_bands(bands.where(f"band_orders >= {settings.min_band_orders}"), _RESAMPLE)
+    return weighted_elasticity(step_elasticity(pairs, settings, _RESAMPLE), settings, _RESAMPLE)
+
+
+def draw_slice(seed: int, size: int, number: int, resamples: int) -> Draw:
+    """One slice's part in resampling ``size`` sales with replacement.
+
+    The draws are split binomially between two halves of the slices, and so on down to the one slice. Each
+    split has its own seed, so all slices agree on it without any exchange between tasks.
+    """
+    first, end = 0, math.ceil(size / SLICE_SALES)
+    before, drawn = np.zeros(resamples, np.int64), np.full(resamples, size)
+    while end - first > 1:
+        middle = (first + end) // 2
+        lower_share = (middle - first) * SLICE_SALES / (min(end * SLICE_SALES, size) - first * SLICE_SALES)
+        lower = np.random.default_rng([seed, first, end]).binomial(drawn, lower_share)
+        if number < middle:
+            end, drawn = middle, lower
+        else:
+            first, before, drawn = middle, before + lower, drawn - lower
+    width = min(SLICE_SALES, size - number * SLICE_SALES)
+    cells = np.random.default_rng([seed, first, end]).integers(width, size=drawn.sum())
+    cells += np.repeat(np.arange(resamples) * width, drawn)
+    return Draw(before, np.bincount(cells, minlength=resamples * width).reshape(resamples, width))
+
+
+def _slices(sales: DataFrame, seed: int, settings: Settings) -> DataFrame:
+    """A stored row for every ``SLICE_SALES`` consecutive sales of a product, which lists them one by one."""
     ordered = OrderedGroups.of_stored(sales.select(*ESTIMATE_INPUTS), PRODUCT, SALE_ORDER)
-    ranked = lookup_join(ordered.running_sums(last_rank="weight").frame(), strides, PRODUCT)
-    mean = "sum(quantity * weight) / sum(weight)"
-    moments = named(
-        last_rank="max(last_rank)",
-        sale_rows="sum(weight)",
-        mean=mean,
-        variance=f"if(min(quantity) = max(quantity), 0, sum(pow(quantity, 2) * weight) / sum(weight) - pow({mean}, 2))",
+    ranked = ordered.running_sums(last_rank="weight").totals(size="weight").following(next_price="price").frame()
+    spread = derive(
+        ranked.where(f"size >= {settings.min_trimmed_sales}"),
+        number=f"explode(sequence((last_rank - weight) div {SLICE_SALES}, (last_rank - 1) div {SLICE_SALES}))",
     )
-    return ranked.groupBy(*PRODUCT, "price", *named(stretch="last_rank div stride")).agg(*moments).drop("stretch")
+    copies = f"least(last_rank, (number + 1) * {SLICE_SALES}) - greatest(last_rank - weight, number * {SLICE_SALES})"
+    sale = "struct(last_rank, price, double(quantity) AS quantity, next_price IS DISTINCT FROM price AS ends_level)"
+    listed = spread.groupBy(*PRODUCT, "size", "number").agg(
+        *named(sales=f"flatten(sort_array(collect_list(array_repeat({sale}, int({copies})))))")
+    )
+    own_seed = f"shiftrightunsigned(xxhash64(product_id, {seed}L), 1) AS seed"
+    columns = (*PRODUCT, own_seed, "size", "number", "sales.price", "sales.quantity", "sales.ends_level")
+    return stage(listed.selectExpr(*columns), "slices")
+
+
+def _map_slices(slices: DataFrame, measure: Callable[[dict, Draw], dict], schema: str, resamples: int) -> DataFrame:
+    """The columns that ``measure`` returns for each slice and its draw, after the product's id."""
+    product_type = slices.schema["product_id"].dataType.simpleString()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            for place, product in enumerate(batch["product_id"]):
+                row = {name: values[place] for name, values in columns.items()}
+                measured = measure(row, draw_slice(row["seed"], row["size"], row["number"], resamples))
+                yield pa.record_batch({"product_id": pa.repeat(product, len(measured["resample"])), **measured})
+
+    # The work per row is heavy, so the partitions must not be merged for being small.
+    spread = slices.repartition(shuffle_partitions(slices.sparkSession), *PRODUCT, "number")
+    return spread.mapInArrow(task, f"product_id {product_type}, {schema}")
+
+
+def _kept_ranks(row: dict, draw: Draw, settings: Settings) -> dict[str, np.ndarray]:
+    """The ends of price levels in this slice that come closest to each resample's trimming ranks from outside."""
+    size = int(row["size"])
+    low, high = (max(1, math.ceil(Fraction(str(level)) * size)) for level in (settings.trim_low, settings.trim_high))
+    level_ends = draw.before[:, None] + draw.counts.cumsum(axis=1)[:, row["ends_level"]]
+    return {
+        "resample": np.arange(len(level_ends)),
+        "too_cheap": level_ends.max(axis=1, where=level_ends < low, initial=0),
+        "last_kept": level_ends.min(axis=1, where=level_ends >= high, initial=size),
+    }
+
+
+def _band_sums(row: dict, draw: Draw, bands: int) -> dict[str, np.ndarray]:
+    """What this slice adds to each band of each resample."""
+    kept, band = (row["last_kept"] - row["too_cheap"])[:, None], np.arange(bands + 1)
+    cuts = row["too_cheap"][:, None] + band * (kept // bands) + np.minimum(band, kept % bands)
+    # The drawn sales of all resamples are laid end to end, and the cuts become places in that list.
+    drawn = np.repeat(np.tile(np.arange(draw.counts.shape[1]), len(cuts)), draw.counts.ravel())
+    sizes = draw.counts.sum(axis=1, keepdims=True)
+    places = np.clip(cuts - draw.before[:, None], 0, sizes) + sizes.cumsum(axis=0) - sizes
+    resample, lower = np.nonzero(np.diff(places))
+    starts, ends = places[resample, lower], places[resample, lower + 1]
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.append(values[drawn], 0), np.column_stack([starts, ends]).ravel())[::2]
+
+    return {
+        "resample": resample,
+        "price_band": lower + 1,
+        "sale_rows": ends - starts,
+        "prices": sums(row["price"]),
+        "units": sums(row["quantity"]),
+        "low": row["price"][drawn[starts]],
+        "high": row["price"][drawn[ends - 1]],
+    }

@@ -13,6 +13,7 @@ from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, literal_double, named
+from pricewright.models.convergence import MAX_ITERATIONS, require_convergence
 from pricewright.models.holdout import IS_TRAINING, data_split
 from pricewright.operators.cleaning import UNCLASSIFIED
 from pricewright.operators.price_levels import trimmed_levels
@@ -38,18 +39,20 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
     The model is multinomial naive Bayes over the traits of each purchase. Fitting and scoring are both
     aggregations, so the number of purchases per customer does not matter.
     """
-    # A buyer has one row per trait at most. Keeping those together lets the scores add up before the shuffle.
-    by_buyer = _trait_counts(transactions, products).repartition("user_id").sortWithinPartitions("user_id")
-    traits = stage(by_buyer, "traits")
     known = (
         derive(consumers, persona="lower(persona)")
         .where(f"persona NOT IN ('{UNCLASSIFIED}', '')")
         .groupBy("user_id")
         .agg(*named(known_persona="if(min(persona) = max(persona), min(persona), NULL)"))
     )
-    buyers = traits.where(_IS_ANY_PURCHASE).select("user_id").join(known, "user_id", "left")
+    purchases = transactions.where("user_id IS NOT NULL").select("user_id", *PRODUCT, "price", "quantity", "channel")
+    purchases = stage(purchases, "purchases")
+    buyers = purchases.select("user_id").distinct().join(known, "user_id", "left")
     buyers = stage(derive(buyers, data_split=data_split("user_id", "known_persona", "unlabelled")), "buyers")
     training = buyers.where(IS_TRAINING).selectExpr("user_id", "known_persona AS persona")
+    # A buyer has one row per trait at most. Keeping those together lets the scores add up before the shuffle.
+    by_buyer = _trait_counts(purchases, training, products).repartition("user_id").sortWithinPartitions("user_id")
+    traits = stage(by_buyer, "traits")
 
     scores = lookup_join(traits, _trait_weights(traits, training), ["trait"]).groupBy("user_id", "persona")
     predicted = (
@@ -81,21 +84,23 @@ def customer_price_segments(
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(point)})")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment_no").fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.02, predictionCol="segment_no").fit(points)
+        require_convergence("K-means", model.summary.numIter)
+        return model
 
     models = run_together(sales.sparkSession, (partial(fit, seed) for seed in range(restarts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
-def _trait_counts(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """How often each buyer shows each trait."""
-    purchases = stage(transactions.select("user_id", "product_id", "price", "quantity", "channel"), "purchases")
-    usual = purchases.groupBy(*PRODUCT).agg(*named(usual_price="exp(avg(ln(price)))"))
-    described = usual.join(products.select("product_id", "category"), "product_id", "left")
+def _trait_counts(purchases: DataFrame, training: DataFrame, products: DataFrame) -> DataFrame:
+    """How often each buyer shows each trait. A product's usual price is what the training buyers paid."""
+    paid = purchases.join(training, "user_id", "left_semi").groupBy(*PRODUCT)
+    usual = paid.agg(*named(usual_price="exp(avg(ln(price)))"))
+    described = usual.join(products.select("product_id", "category"), "product_id", "full")
     traits = ", ".join(f"xxhash64('{name}', {value})" for name, value in _PURCHASE_TRAITS.items())
     return (
-        lookup_join(purchases.where("user_id IS NOT NULL"), described, PRODUCT)
+        lookup_join(purchases, described, PRODUCT, "left")
         .selectExpr("user_id", f"explode(array(0L, {traits})) AS trait")
         .groupBy("user_id", "trait")
         .agg(*named(times="count(*)"))

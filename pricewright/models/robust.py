@@ -2,7 +2,7 @@
 
 Sales are reduced to *cells*, one per product, price and quantity, and fitted by iteratively reweighted
 least squares. Ordinary products iterate inside a task, thousands at a time. A product with too many
-cells for one task iterates as a series of Spark aggregations instead.
+cells for one task takes the same steps, from the same start to the same end, as Spark aggregations.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.distributed.hot_groups import min_hot_rows
 from pricewright.distributed.joins import lookup_join
@@ -23,7 +24,6 @@ from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
 
-# A fit is final once an iteration lowers its loss by no more than this share.
 TOLERANCE = 1e-10
 _FIT = ("sale_rows", "centre", "level", "slope", "loss")
 
@@ -64,13 +64,18 @@ def huber_lines(
         distance = np.abs(y - level[group] - slope[group] * x)
         inner = np.minimum(distance, delta)
         new_loss = np.where(moving, total(copies * inner * (distance - inner / 2)), loss)
-        moving, loss = new_loss < loss * (1 - TOLERANCE), new_loss
+        moving, loss = _is_progress(new_loss, loss), new_loss
         weight = copies * delta / np.maximum(distance, delta)
         unfinished = moving[group]
         group, x, y, copies, weight = (column[unfinished] for column in (group, x, y, copies, weight))
     return level, slope, loss
 
 
+def _is_progress[Losses: (np.ndarray, Column)](loss: Losses, previous: Losses) -> Losses:
+    """Whether an iteration has lowered the loss by enough to go on."""
+    return loss < previous * (1 - TOLERANCE) - TOLERANCE
+
+
 def _cells(sales: DataFrame, settings: Settings) -> DataFrame:
     """The trimmed cells of products that can be fitted. ``x`` is centred to keep the sums accurate."""
     extent = named(
@@ -102,23 +107,24 @@ def _fit_in_tasks(cells: DataFrame, delta: float) -> DataFrame:
 
 
 def _fit_across_tasks(cells: DataFrame, delta: float) -> DataFrame:
-    """The same iteration, one aggregation per step."""
+    """One aggregation per step, over the products that are still moving. The first step has no line yet."""
     slope = "(sum(w * x * y) - sum(w * x) * sum(w * y) / sum(w)) / (sum(w * x * x) - pow(sum(w * x), 2) / sum(w))"
     inner = f"least(distance, {delta})"
-    loss = f"sum(copies * {inner} * (distance - {inner} / 2))"
     step = named(
         level="max(next_level)",
         slope="max(next_slope)",
-        loss=loss,
+        loss=f"sum(copies * {inner} * (distance - {inner} / 2))",
+        previous_loss="max(loss)",
         next_level=f"(sum(w * y) - {slope} * sum(w * x)) / sum(w)",
         next_slope=slope,
-        moving=f"{loss} < max(loss) * (1 - {TOLERANCE}) - 1e-12",
     )
-    lines = derive(cells.select(*PRODUCT).distinct(), next_level="0D", next_slope="0D", loss="double('Infinity')")
-    while True:
+    is_moving = F.isnull("previous_loss") | _is_progress(F.col("loss"), F.col("previous_loss"))
+    carried = ("next_level", "next_slope", "loss")
+    lines, settled = derive(cells.select(*PRODUCT).distinct(), **dict.fromkeys(carried, "double(NULL)")), None
+    while not lines.isEmpty():
         placed = derive(lookup_join(cells, lines, PRODUCT), distance="abs(y - next_level - next_slope * x)")
         weighted = derive(placed, w=f"copies * {delta} / greatest(distance, {delta})")
-        fits = stage(weighted.groupBy(*PRODUCT, "sale_rows", "centre").agg(*step), "huber-step")
-        if fits.where("moving").isEmpty():
-            return fits.select(*PRODUCT, *_FIT)
-        lines = fits.select(*PRODUCT, "next_level", "next_slope", "loss")
+        fits = weighted.groupBy(*PRODUCT, "sale_rows", "centre").agg(*step)
+        fits = stage(fits if settled is None else fits.union(settled), "huber-step")
+        lines, settled = fits.where(is_moving).select(*PRODUCT, *carried), fits.where(~is_moving)
+    return settled.select(*PRODUCT, *_FIT)

@@ -8,15 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
-from pricewright.functions.sql import named
+from pricewright.functions.sql import derive, named
 from pricewright.operators.cleaning import UNKNOWN
 from pricewright.sources.scratch import stage
 
-MAX_EDITS = 2
-
-# Patterns grow with the square of a label's length, so longer labels are matched by their thirds.
-SHORT_LABEL = 40
-
 
 def category_spelling_fixes(products: DataFrame) -> DataFrame:
     """Each cleaned category with the close label that has the most products, which may be itself.
@@ -30,64 +25,53 @@ def category_spelling_fixes(products: DataFrame) -> DataFrame:
         .selectExpr("*", "lower(category) AS text", "struct(-products AS rarity, category) AS standing")
     )
     labels = stage(labels, "category-labels")
-    # A close pair differs in length by two at most, so both labels fall into one of these ranges.
-    short = _close_by_pattern(labels.where(f"length(text) <= {SHORT_LABEL + MAX_EDITS}"))
-    long = _close_by_thirds(labels.where(f"length(text) > {SHORT_LABEL}"))
+    patterns = _patterns(labels)
+    pattern = ["head", "middle", "tail"]
+    best = patterns.groupBy(*pattern).agg(*named(candidate="min(standing)"))
     return (
-        short.unionByName(long)
+        lookup_join(patterns, best, pattern)
         .groupBy("category", "products")
         .agg(*named(suggested_category="min(candidate).category"))
         .selectExpr("*", "suggested_category <> category AS needs_fix")
     )
 
 
-def _close_by_pattern(labels: DataFrame) -> DataFrame:
-    """Each label with the best label of every pattern that it fits.
+def _patterns(labels: DataFrame) -> DataFrame:
+    """Each label as a ``head``, a ``middle`` and a ``tail``, with a gap of one character or none between them.
 
-    A pattern is a text with two gaps, each standing for one character or none. Labels are close
-    exactly if they share a pattern, so one aggregate per pattern replaces all its pairs.
+    Labels are close exactly if they share such a pattern, so one aggregate per pattern replaces all its
+    pairs. Edits need never touch the common start or end of two labels. A head therefore ends only where
+    the label parts from another, and a tail begins only where it joins one, or else right after the gaps.
+    That leaves few patterns even for a very long label.
     """
-    patterns = (
-        labels.selectExpr("*", "explode(sequence(0, length(text))) AS first_gap")
-        .selectExpr("*", "explode(sequence(first_gap, least(first_gap + 1, length(text)))) AS middle")
-        .selectExpr("*", "explode(sequence(middle, length(text))) AS second_gap")
-        .selectExpr("*", "explode(sequence(second_gap, least(second_gap + 1, length(text)))) AS tail")
+    cut = derive(labels.join(_forks(labels), "category"), head_size="explode(array_union(heads, array(length(text))))")
+    cut = derive(cut, rest="length(text) - head_size")
+    cut = derive(cut, tail_size="explode(array_union(tails, sequence(rest - 2, rest)))")
+    return (
+        cut.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (first_gap, second_gap)")
+        .selectExpr("*", "rest - tail_size - first_gap - second_gap AS middle_size")
+        .where("tail_size >= 0 AND middle_size >= 0")
         .selectExpr(
             "category",
             "products",
             "standing",
-            "left(text, first_gap) AS head",
-            "substr(text, middle + 1, second_gap - middle) AS middle",
-            "substr(text, tail + 1) AS tail",
+            "left(text, head_size) AS head",
+            "substr(text, head_size + first_gap + 1, middle_size) AS middle",
+            "right(text, tail_size) AS tail",
         )
     )
-    pattern = ["head", "middle", "tail"]
-    best = patterns.groupBy(*pattern).agg(*named(candidate="min(standing)"))
-    return lookup_join(patterns, best, pattern).select("category", "products", "candidate")
-
 
-def _close_by_thirds(labels: DataFrame) -> DataFrame:
-    """Each label with every close label that stands at least as high.
 
-    Two edits leave one third of a label intact and move it by two places at most (Li, Deng, Wang and
-    Feng, "Pass-Join", 2011). Only labels that share such a third have their distance measured.
-    """
-    near = f"sequence({-MAX_EDITS}, {MAX_EDITS})"
-    start, end = "third * size div 3", "(third + 1) * size div 3"
-    thirds = labels.selectExpr("*", "explode(array(0, 1, 2)) AS third")
-    indexed = thirds.selectExpr("*", "length(text) AS size").selectExpr(
+def _forks(labels: DataFrame) -> DataFrame:
+    """The lengths of the longest ``heads`` and ``tails`` that each label has in common with some other."""
+    ends = derive(labels, size="explode(sequence(0, length(text)))").selectExpr(
+        "category",
         "size",
-        "third",
-        f"substr(text, {start} + 1, {end} - {start}) AS piece",
-        "text AS candidate_text",
-        "standing AS candidate",
-    )
-    probes = (
-        thirds.selectExpr("*", f"explode(transform({near}, growth -> length(text) + growth)) AS size")
-        .selectExpr("*", f"explode({near}) AS shift")
-        .where(f"{start} + shift >= 0")
-        .selectExpr("*", f"substr(text, {start} + shift + 1, {end} - {start}) AS piece")
+        """stack(2, true, xxhash64(left(text, size)), substr(text, size + 1, 1),
+                    false, xxhash64(right(text, size)), substr(reverse(text), size + 1, 1))
+           AS (is_head, shared, next)""",
     )
-    close = f"candidate <= standing AND levenshtein(text, candidate_text, {MAX_EDITS}) >= 0"
-    matches = lookup_join(probes, indexed, ["size", "third", "piece"], condition=close)
-    return matches.select("category", "products", "candidate")
+    forks = ends.groupBy("is_head", "shared").agg(*named(is_fork="min(next) < max(next)")).where("is_fork")
+    sizes = named(heads="collect_set(if(is_head, size, NULL))", tails="collect_set(if(is_head, NULL, size))")
+    at_forks = lookup_join(ends, forks, ["is_head", "shared"], "left").where("is_fork OR size = 0")
+    return stage(at_forks.groupBy("category").agg(*sizes), "forks")

@@ -8,10 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.sql import literal
+
 # A key filter has this many 64-bit words per shuffle partition, and never more than the maximum.
 FILTER_WORDS_PER_PARTITION = 1 << 13
 MAX_FILTER_WORDS = 1 << 22
 
+# The longest list of values that is handed to a Parquet scan as a filter.
+MAX_LISTED_VALUES = 1000
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
@@ -47,6 +52,20 @@ def certain_misses(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return _join_key_filter(rows, wanted, keys, "left_anti")
 
 
+def narrowed_scan(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All stored rows with one of the values in the single column of ``wanted``, and perhaps a few others.
+
+    A short list of text values goes to the scan itself, which then skips the pages without them.
+    """
+    ((column, data_type),) = wanted.dtypes
+    values = [value for (value,) in wanted.distinct().take(MAX_LISTED_VALUES + 1)]
+    if data_type != "string" or len(values) > MAX_LISTED_VALUES:
+        return possible_matches(stored, wanted, [column])
+    listed = ", ".join(literal(value) for value in values if value is not None)
+    tests = [f"{column} IN ({listed})" if listed else "false", f"{column} IS NULL" if None in values else "false"]
+    return stored.where(" OR ".join(tests))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is set to shuffle into."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

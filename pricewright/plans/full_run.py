@@ -10,19 +10,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators.cleaning import CleanTables, clean_tables
+from pricewright.operators.elasticity import most_price_sensitive
 from pricewright.operators.market import market_range
 from pricewright.operators.profiling import profile_recommendations
 from pricewright.operators.reports import REPORT_LABELS
 from pricewright.operators.rules import apply_price_rule
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.signals import pricing_signals
-from pricewright.plans.loading import RawStore
+from pricewright.plans.loading import RawStore, load_tables
 from pricewright.plans.pricing import deliver_reports, export_recommendations, materialize_elasticity
-from pricewright.plans.publishing import publish_clean_model, sanity_counts
+from pricewright.plans.publishing import publish_clean_model, publish_views, sanity_counts
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import files
 from pricewright.sources.csv_files import read_delivery
 from pricewright.sources.export import read_recommendations
+from pricewright.sources.scratch import scratch_scope
 from pricewright.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -36,30 +38,22 @@ class StageFailedError(RuntimeError):
 
 
 def run_pipeline(
-    spark: SparkSession, delivery: str | DataFrame, output: str, settings: Settings = DEFAULTS, resume: bool = False
+    spark: SparkSession,
+    delivery: str | DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+    trusted: bool = False,
 ) -> DataFrame:
     """Load, clean, model, report, recommend, export and profile. Returns the export as read back.
 
-    ``delivery`` is a folder of CSV files, or their numbered lines. Every stage replaces its outputs
-    atomically, so running again is always safe. With ``resume``, an unfinished run continues after its
-    last successful stage; leave it off if the input or the settings have changed since.
+    ``delivery`` is a folder of CSV files, or their numbered lines. A folder may be ``trusted``, as in
+    ``load_tables``. Every stage replaces its outputs, so running again is always safe. With ``resume``, an
+    unfinished run continues after its last successful stage; leave it off if the input or the settings have
+    changed since.
     """
-    run = PricingRun(spark, delivery, output, settings)
-    journal = _journal_folder(spark, output, last_stage=list(run.stages())[-1], resume=resume)
-    for name, carry_out in run.stages().items():
-        if files.exists(spark, f"{journal}/{name}.{SUCCEEDED}"):
-            log.info("Stage %s was already done", name)
-            if carry_out == run.publish:
-                run.register_views()
-            continue
-        files.touch(spark, f"{journal}/{name}.{BEGUN}")
-        try:
-            carry_out()
-        except Exception as error:
-            files.touch(spark, f"{journal}/{name}.{FAILED}")
-            raise StageFailedError(f"Stage {name} {FAILED}: {error}") from error
-        files.touch(spark, f"{journal}/{name}.{SUCCEEDED}")
-        log.info("Stage %s %s", name, SUCCEEDED)
+    run = PricingRun(spark, delivery, output, settings, trusted)
+    run.carry_out(resume)
     return read_recommendations(spark, run.export_folder)
 
 
@@ -73,9 +67,15 @@ def stage_outcomes(spark: SparkSession, output: str) -> dict[str, str]:
 class PricingRun:
     """The stages of a run. They share nothing but stored tables, so any of them can be the first."""
 
-    def __init__(self, spark: SparkSession, delivery: str | DataFrame, output: str, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, delivery: str | DataFrame, output: str, settings: Settings, trusted: bool = False
+    ) -> None:
+        if trusted and not isinstance(delivery, str):
+            raise ValueError("Only a folder of files can be loaded as trusted")
         self.spark = spark
         self.delivery = delivery
+        self.output = output
+        self.trusted = trusted
         self.settings = settings
         self.raw = RawStore(spark, f"{output}/raw")
         self.transactions = Table(spark, f"{output}/clean_transactions")
@@ -83,6 +83,7 @@ class PricingRun:
         self.sales = Table(spark, f"{output}/weighted_sales")
         self.model = Table(spark, f"{output}/product_elasticity")
         self.report_folder = f"{output}/reports"
+        self.sensitive = Table(spark, f"{output}/reports/most_price_sensitive")
         self.priced = Table(spark, f"{output}/priced_products")
         self.export_folder = f"{output}/recommendations"
         self.summary = Table(spark, f"{output}/profile")
@@ -92,10 +93,32 @@ class PricingRun:
         stages = (self.load, self.publish, self.estimate, self.report, self.recommend, self.export, self.profile)
         return {stage.__name__: stage for stage in stages}
 
+    def carry_out(self, resume: bool = False) -> None:
+        """Run the stages in turn and record their outcomes. What a stage has staged goes when it ends."""
+        journal = _journal_folder(self.spark, self.output, last_stage=list(self.stages())[-1], resume=resume)
+        for name, stage in self.stages().items():
+            if files.exists(self.spark, f"{journal}/{name}.{SUCCEEDED}"):
+                log.info("Stage %s was already done", name)
+                if stage == self.publish:
+                    self.register_views()
+                continue
+            files.touch(self.spark, f"{journal}/{name}.{BEGUN}")
+            try:
+                with scratch_scope(self.spark):
+                    stage()
+            except Exception as error:
+                files.touch(self.spark, f"{journal}/{name}.{FAILED}")
+                raise StageFailedError(f"Stage {name} {FAILED}: {error}") from error
+            files.touch(self.spark, f"{journal}/{name}.{SUCCEEDED}")
+            log.info("Stage %s %s", name, SUCCEEDED)
+        self.register_model()
+
     def load(self) -> None:
         """Store the five feeds, setting unreadable records aside."""
-        is_folder = isinstance(self.delivery, str)
-        self.raw.replace(read_delivery(self.spark, self.delivery) if is_folder else self.delivery)
+        if isinstance(self.delivery, str):
+            load_tables(self.spark, self.delivery, f"{self.output}/raw", self.trusted)
+        else:
+            self.raw.replace(self.delivery)
 
     def publish(self) -> None:
         """Store the clean and the enriched sales, publish the cleaned relations and count them."""
@@ -108,13 +131,18 @@ class PricingRun:
         """Name the cleaned relations in this session. Unlike tables, views do not outlive a restart."""
         publish_clean_model(replace(self._clean, transactions=self.transactions.read()))
 
+    def register_model(self) -> None:
+        """Name the stored model ``product_elasticity`` in this session."""
+        publish_views({"product_elasticity": self.model.read()})
+
     def estimate(self) -> None:
         """Store the elasticity model."""
         materialize_elasticity(self.sales.read(), self.model.path, self.settings)
 
     def report(self) -> None:
-        """Store the five business reports."""
+        """Store the five business reports and the list of the most price-sensitive products."""
         deliver_reports(self.sales.read(), self._clean.competitors, self.report_folder)
+        self.sensitive.replace(most_price_sensitive(self.model.read(), settings=self.settings))
 
     def recommend(self) -> None:
         """Store every product's new price together with all the figures behind it."""
@@ -124,7 +152,7 @@ class PricingRun:
 
     def export(self) -> None:
         """Write the ranked recommendations as CSV."""
-        log.info("Exported to %s", export_recommendations(self.priced.read(), self.export_folder).location)
+        export_recommendations(self.priced.read(), self.export_folder)
 
     def profile(self) -> None:
         """Store a sanity check of the export."""

@@ -2,90 +2,145 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.concurrent import run_together
-from pricewright.functions.sql import named
-from pricewright.sources.csv_files import read_delivery
-from pricewright.sources.csv_records import accepted_records, file_ledger, validate_lines, rejected_records
-from pricewright.sources.schemas import FEEDS
-from pricewright.sources.scratch import stage
-from pricewright.sources.store import Table
+from pricewright.functions.sql import derive, literal, named
+from pricewright.sources.csv_files import read_delivery, read_trusted_delivery
+from pricewright.sources.csv_records import ACCEPTED, accepted_records, file_ledger, rejected_records, validate_lines
+from pricewright.sources.schemas import CSV_LINES, FEEDS, ddl
+from pricewright.sources.scratch import scratch_scope, stage
+from pricewright.sources.store import DELTA, FULL, Table
 from pricewright.sources.tables import RawTables
 
 QUARANTINE, LEDGER = "quarantine", "ledger"
 
+_COLUMNS = [(name, column, data_type) for name, layout in FEEDS.items() for column, data_type in layout.items()]
+_TYPES = sorted({data_type for _, _, data_type in _COLUMNS})
+
 
 class RawStore:
-    """A folder with the five raw tables, a quarantine of rejected records, and a ledger of files."""
+    """A folder with the five raw tables, a quarantine of rejected records, and a ledger of files.
+
+    The ledger is written last, and a file counts as loaded once it is there. A load that stops before that
+    is superseded by the next one, so loads and streams may take turns without losing or doubling a file.
+    Sales and files are stamped with ``received_on``, which is today unless a load names another day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._stored = {name: Table(spark, f"{folder}/{name}") for name in (*FEEDS, QUARANTINE, LEDGER)}
 
-    def replace(self, lines: DataFrame) -> None:
+    def replace(self, lines: DataFrame, received_on: date | None = None) -> None:
         """Load delivered lines in place of everything loaded before."""
-        outputs = _sort_out(lines).items()
-        run_together(self.spark, (partial(self._stored[name].replace, rows) for name, rows in outputs))
-
-    def append(self, lines: DataFrame, version: int) -> None:
-        """Add a batch of whole files. Repeating a version completes it without doubling anything."""
-        outputs = _sort_out(lines).items()
-        run_together(self.spark, (partial(self._stored[name].append, rows, version) for name, rows in outputs))
+        with scratch_scope(self.spark):
+            self._commit(_sort_out(lines), FULL, received_on)
+
+    def replace_trusted(self, feeds: Mapping[str, DataFrame], received_on: date | None = None) -> None:
+        """Load each feed's typed records, which carry their ``file_name``, in place of everything loaded before."""
+        with scratch_scope(self.spark):
+            staged = run_together(self.spark, (partial(stage, rows, name) for name, rows in feeds.items()))
+            sources = reduce(DataFrame.union, (rows.select("file_name") for rows in staged))
+            counts = named(accepted_rows="count(*)", rejected_rows="0L", skipped_lines="1L")
+            outputs = {name: rows.drop("file_name") for name, rows in zip(feeds, staged, strict=True)}
+            outputs[QUARANTINE] = self.spark.createDataFrame([], f"{ddl(CSV_LINES)}, reason string").limit(0)
+            self._commit(outputs | {LEDGER: sources.groupBy("file_name").agg(*counts)}, FULL, received_on)
+
+    def append(self, lines: DataFrame, received_on: date | None = None) -> None:
+        """Add those of some whole files that are not loaded yet. If there are none, nothing is written."""
+        if self.loads():
+            lines = lines.join(self.ledger().select("file_name"), "file_name", "left_anti")
+            if lines.isEmpty():
+                return
+        with scratch_scope(self.spark):
+            self._commit(_sort_out(lines), DELTA, received_on)
+
+    def loads(self) -> int:
+        """The number of finished loads. They are numbered from 0."""
+        return self._stored[LEDGER].next_version()
 
     def tables(self) -> RawTables:
         """The five raw tables as stored."""
-        return RawTables(**{name: self._stored[name].read() for name in FEEDS})
+        return RawTables(**{name: self._stored[name].read().select(*layout) for name, layout in FEEDS.items()})
+
+    def arrivals(self, load: int) -> RawTables:
+        """What one ``append`` added to the five raw tables."""
+        return RawTables(**{name: self._stored[name].added(load) for name in FEEDS})
 
     def quarantine(self) -> DataFrame:
         """The rejected records with file, line and reason."""
         return self._stored[QUARANTINE].read()
 
     def ledger(self) -> DataFrame:
-        """The number of accepted, rejected and skipped lines of each loaded file."""
+        """The number of accepted, rejected and skipped lines of each loaded file, and its day of arrival."""
         return self._stored[LEDGER].read()
 
+    def _commit(self, outputs: Mapping[str, DataFrame], kind: str, received_on: date | None) -> None:
+        day, load = literal(received_on or date.today()), self.loads()
+        stamped = {**outputs, **{name: derive(outputs[name], received_on=day) for name in ("raw_transactions", LEDGER)}}
+        writes = {name: partial(self._stored[name].write_version, rows, load, kind) for name, rows in stamped.items()}
+        write_ledger = writes.pop(LEDGER)
+        run_together(self.spark, writes.values())
+        write_ledger()
 
-def load_tables(spark: SparkSession, csv_folder: str, store_folder: str) -> RawTables:
-    """Load a folder of CSV files, replacing earlier copies, and return the stored tables."""
+
+def load_tables(spark: SparkSession, csv_folder: str, store_folder: str, trusted: bool = False) -> RawTables:
+    """Load a folder of CSV files, replacing earlier copies, and return the stored tables.
+
+    Records are held to strict forms, and set aside if they break them. A ``trusted`` delivery may use any
+    ordinary form of a number or time, and fails the load with anything unreadable.
+    """
     store = RawStore(spark, store_folder)
-    store.replace(read_delivery(spark, csv_folder))
+    if trusted:
+        store.replace_trusted(read_trusted_delivery(spark, csv_folder))
+    else:
+        store.replace(read_delivery(spark, csv_folder))
     return store.tables()
 
 
 def profile_tables(tables: RawTables) -> DataFrame:
     """Rows, nulls, distinct values and total text length of every column, even of an empty table."""
     cells = reduce(DataFrame.union, (_cells(name, getattr(tables, name)) for name in FEEDS))
-    values = cells.groupBy("table_name", "column_name", "value").agg(*named(copies="count(*)"))
+    values = cells.groupBy(*cells.columns).agg(*named(copies="count(*)"))
+    is_null = " AND ".join(f"as_{data_type} IS NULL" for data_type in _TYPES)
     statistics = named(
         row_count="sum(copies)",
-        null_count="sum(if(value IS NULL, copies, 0))",
-        distinct_count="count(value)",
-        total_length="if(bool_or(is_text), sum(copies * coalesce(length(value), 0)), NULL)",
+        null_count=f"sum(if({is_null}, copies, 0))",
+        distinct_count=f"count_if(NOT ({is_null}))",
+        total_length="sum(copies * coalesce(length(as_string), 0))",
     )
-    declared = ", ".join(
-        f"('{name}', '{column}', {data_type == 'string'}, 0L)"
-        for name, layout in FEEDS.items()
-        for column, data_type in layout.items()
+    declared = cells.sparkSession.range(len(_COLUMNS), numPartitions=1).selectExpr("id AS column_no", "0L AS copies")
+    profile = values.unionByName(declared, allowMissingColumns=True).groupBy("column_no").agg(*statistics)
+    names = ", ".join(f"array({', '.join(map(literal, column))})" for column in _COLUMNS)
+    return derive(profile, names=f"array({names})[column_no]").selectExpr(
+        "names[0] AS table_name",
+        "names[1] AS column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        "if(names[2] = 'string', total_length, NULL) AS total_length",
     )
-    columns = cells.sparkSession.sql(f"VALUES {declared} AS declared (table_name, column_name, is_text, copies)")
-    return values.unionByName(columns, allowMissingColumns=True).groupBy("table_name", "column_name").agg(*statistics)
 
 
 def _sort_out(lines: DataFrame) -> dict[str, DataFrame]:
-    validated = stage(validate_lines(lines), "validated-lines")
-    tables = {feed: accepted_records(validated, feed).drop("file_name", "line_no") for feed in FEEDS}
-    return {**tables, QUARANTINE: rejected_records(validated), LEDGER: file_ledger(validated)}
+    """What each stored table takes from some lines. They are staged by destination, so each reads only its own."""
+    validated = derive(validate_lines(lines), destination=f"if(status = '{ACCEPTED}', feed, '{QUARANTINE}')")
+    validated = stage(validated, "validated-lines", by=["destination"])
+    bound_for = {name: validated.where(f"destination = '{name}'") for name in (*FEEDS, QUARANTINE)}
+    tables = {feed: accepted_records(bound_for[feed], feed).drop("file_name", "line_no") for feed in FEEDS}
+    return {**tables, QUARANTINE: rejected_records(bound_for[QUARANTINE]), LEDGER: file_ledger(validated)}
 
 
 def _cells(name: str, table: DataFrame) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, so that equal numbers also print alike.
-    values = (
-        f"'{column}', CAST({column}{' + 0' if data_type == 'double' else ''} AS STRING)"
-        for column, data_type in FEEDS[name].items()
-    )
-    return table.selectExpr(
-        f"'{name}' AS table_name", f"stack({len(FEEDS[name])}, {', '.join(values)}) AS (column_name, value)"
-    )
+    """One row per value: the number of its column, and the value itself in the field for its type."""
+    cells = [
+        ", ".join([str(number), *(column if field == own_type else f"CAST(NULL AS {field})" for field in _TYPES)])
+        for number, (table_name, column, own_type) in enumerate(_COLUMNS)
+        if table_name == name
+    ]
+    fields = ", ".join(f"as_{data_type}" for data_type in _TYPES)
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {fields})")

@@ -13,7 +13,7 @@ from pricewright.operators.sales import ORDER
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.store import KeyedTable, Table
 
-_BATCH_LOG = "batch_start date, inserted bigint, updated bigint, deleted bigint, added_cents bigint"
+_BATCH_LOG = "batch_start date, inserted bigint, updated bigint, deleted bigint, added_cents decimal(38, 0)"
 
 
 class OrderLedger:
@@ -29,16 +29,16 @@ class OrderLedger:
         self.table = KeyedTable(spark, path, ORDER)
         self.settings = settings
 
-    def merge(self, batch: DataFrame, version: int) -> None:
+    def merge(self, batch: DataFrame, version: int, seen_before: str = "true") -> None:
         """Store the batch's rows that open an order or sort before its stored row.
 
-        The stored orders are scanned, but only those that the batch may touch are shuffled.
+        Only the orders of rows that meet ``seen_before`` are looked up; the others must be new.
         """
         if self.table.holds(version):
             return
         rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
         if self.table.latest_version() is not None:
-            held = self.table.read(near=batch.select(*ORDER))
+            held = self.table.read(near=batch.where(seen_before).select(*ORDER))
             rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
         firsts = named(
             arrived="min(candidate) FILTER (WHERE is_new)",
@@ -48,9 +48,9 @@ class OrderLedger:
         changes = winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
         self.table.merge(changes, version, new_where="displaced IS NULL")
 
-    def sales(self, near: DataFrame | None = None, written_before: int | None = None) -> DataFrame:
+    def sales(self, near: DataFrame | None = None) -> DataFrame:
         """The clean transactions of all rows received, optionally narrowed as in ``KeyedTable.read``."""
-        return derive_revenue(filter_valid_sales(self.table.read(near, written_before), self.settings))
+        return derive_revenue(filter_valid_sales(self.table.read(near), self.settings))
 
     def movements(self, version: int) -> DataFrame:
         """The clean sales that one merge added (``sign`` 1) and withdrew (``sign`` -1)."""
@@ -75,17 +75,30 @@ class OrderLedger:
 def merge_quarterly_batches(received: DataFrame, ledger: OrderLedger, batch_log: Table) -> DataFrame:
     """Merge sales into the ledger one quarter of ``received_on`` at a time, and report each batch.
 
-    Quarters that are already in ``batch_log`` are skipped, so a stopped job resumes where it was.
+    ``batch_log`` notes a fingerprint of the rows that each quarter had when it was merged, and a quarter is
+    skipped while that still holds. So a stopped job resumes where it was, and a quarter that has grown is
+    merged again. Its report then adds up the changes of all its merges.
     """
-    (quarters,) = received.selectExpr(f"sort_array(collect_set({period_start('received_on', 'quarter')}))").first()
-    for quarter in quarters:
-        version, start = quarter.toordinal(), literal(quarter)
-        if not batch_log.holds(version):
-            ledger.merge(received.where(f"received_on >= {start} AND received_on < add_months({start}, 3)"), version)
-            batch_log.append(ledger.summary(version).selectExpr(f"{start} AS batch_start", "*"), version)
-
-    has_batches = batch_log.latest_version() is not None
-    batches = batch_log.read() if has_batches else received.sparkSession.createDataFrame([], _BATCH_LOG)
+    fingerprint = named(fingerprint=f"concat(count(*), ':', sum(hash(order_id, {', '.join(PRECEDENCE)})))")
+    quarters = received.groupBy(*named(batch_start=period_start("received_on", "quarter"))).agg(*fingerprint)
+    if batch_log.holds(0):
+        quarters = quarters.subtract(batch_log.read().select("batch_start", "fingerprint"))
+
+    def log(version: int, start: str, applied: str) -> None:
+        batch_log.append(derive(ledger.summary(version), batch_start=start, fingerprint=applied), version)
+
+    for quarter, contents in sorted(quarters.collect()):
+        start = literal(quarter)
+        if ledger.table.holds(unlogged := batch_log.next_version()):
+            # A stopped job merged without logging it, and what the quarter held at that time is unknown.
+            log(unlogged, start, "string(NULL)")
+        version = batch_log.next_version()
+        ledger.merge(received.where(f"received_on >= {start} AND received_on < add_months({start}, 3)"), version)
+        log(version, start, literal(contents))
+
+    merges = batch_log.read() if batch_log.holds(0) else received.sparkSession.createDataFrame([], _BATCH_LOG)
+    sums = {name: f"sum({name})" for name in ("inserted", "updated", "deleted", "added_cents")}
+    batches = merges.groupBy("batch_start").agg(*named(**sums))
     in_order = OrderedGroups.of(batches, [], ["batch_start"])
     totals = in_order.running_sums(stored_rows="inserted - deleted", stored_revenue="added_cents").frame()
     return derive(totals, stored_revenue=exact.from_cents("stored_revenue")).drop("added_cents")

@@ -24,9 +24,8 @@ from pricewright.sources.tables import RawTables
 
 
 class Export(NamedTuple):
-    """Where an export's files are, its rows as read back, and the first five of them in rank order."""
+    """An export's rows as read back, and the first five of them in rank order."""
 
-    location: str
     rows: DataFrame
     preview: DataFrame
 
@@ -42,9 +41,9 @@ def recommend_prices(raw: RawTables, model: DataFrame | None = None, settings: S
 
 def export_recommendations(recommendations: DataFrame, folder: str) -> Export:
     """Write the recommendations as ranked CSV, in place of any earlier export in the folder."""
-    location = export_csv(ranked_recommendations(recommendations), folder)
+    export_csv(ranked_recommendations(recommendations), folder)
     rows = read_recommendations(recommendations.sparkSession, folder)
-    return Export(location, rows, top_recommendations(rows))
+    return Export(rows, top_recommendations(rows))
 
 
 def gather_signals(tables: CleanTables, model: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.distributed.joins import lookup_join
 from pricewright.functions.sql import derive, literal, named, over
 from pricewright.sources import files
-from pricewright.sources.schemas import CSV_LINES, HEADER_NAMES
+from pricewright.sources.schemas import CSV_LINES, FEEDS, HEADER_NAMES, ddl
 from pricewright.sources.scratch import stage
 from pricewright.sources.tables import MissingInputError
 
 # Other names under which a feed's files may be delivered.
 FEED_ALIASES = {"transactions": "raw_transactions"}
 
+# Standard quoting, and none of Spark's default trimming, so that any text comes back as written.
+LOSSLESS_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _TEXT_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS raw_line")
-_TEXT_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 
 
 def scan_csv(
-    spark: SparkSession, path: str, layout: Mapping[str, str] | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    layout: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+    header: str | None = None,
 ) -> DataFrame:
     """Well-formed CSV files that share one header. Text keeps its spaces, and empty fields are null.
 
-    With a ``layout`` columns are picked and typed by name, absent ones being null; without one, types
-    are inferred. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    With a ``layout`` columns are picked and typed by name, absent ones being null, and a value that cannot
+    be read fails the job; without one, types are inferred. ``multi_line`` allows line breaks inside quotes,
+    at the price of one task per file. Giving the ``header``, the text up to the first line feed, spares a look
+    at the files and keeps such line breaks exactly as they are.
     """
     options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST", "multiLine": multi_line}
+    if header is not None:
+        schema = StructType([StructField(name, StringType()) for name in _column_names(header)])
+        options |= {"schema": schema, "enforceSchema": True, "lineSep": None if header.endswith("\r") else "\n"}
     rows = spark.read.csv(path, inferSchema=layout is None, **options)
     if layout is None:
         return rows
@@ -36,30 +59,52 @@ def scan_csv(
 
     def typed(column: str, data_type: str) -> str:
         text = next((f"`{name}`" for name in (HEADER_NAMES.get(column), column) if name in present), "NULL")
-        if data_type == "bigint":
-            # Spreadsheets and data frame libraries often write whole numbers as 12.0.
-            text = rf"regexp_replace({text}, r'\.0+$', '')"
-        return f"CAST({text} AS {data_type}) AS {column}"
+        # Spreadsheets and data frame libraries often write whole numbers as 12.0.
+        plain = rf"regexp_replace({text}, r'\.0+$', '')" if data_type == "bigint" else text
+        failure = f"raise_error(concat('Unreadable {column} \"', {text}, '\" in ', _metadata.file_path))"
+        return f"coalesce(try_cast({plain} AS {data_type}), if({text} IS NULL, NULL, {failure})) AS {column}"
 
     return rows.selectExpr(*(typed(column, data_type) for column, data_type in layout.items()))
 
 
+def read_trusted_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The typed records of each feed with their ``file_name``, every file being read by its own header.
+
+    Values may have any form that Spark can cast, such as a bare date, a ``T`` in a time, or an exponent.
+    Nothing is set aside: a stray file, a damaged record or an unreadable value fails the job.
+    """
+    starts = _text(spark, folder, line_end="\n").where("block = 0")
+    first_line = named(header="min_by(raw_line, position)")
+    headers = derive(starts, position="monotonically_increasing_id()").groupBy("uri").agg(*first_line)
+    alike = defaultdict(list)
+    # One row per file, as in the listing that Spark keeps for any scan.
+    for uri, header, feed in derive(headers, feed=_feed_of(_file_name(spark, folder, "uri"))).collect():
+        names = _column_names(header)
+        if feed not in FEEDS or len({name.lower() for name in names}) < len(names):
+            raise MissingInputError(f"{unquote(uri)} is no CSV file of a known feed with distinct column names")
+        alike[feed, header].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)))
+
+    feeds = {feed: [spark.createDataFrame([], f"{ddl(layout)}, file_name string")] for feed, layout in FEEDS.items()}
+    for (feed, header), paths in alike.items():
+        rows = scan_csv(spark, paths, FEEDS[feed], multi_line=True, header=header)
+        feeds[feed].append(derive(rows, file_name=_file_name(spark, folder, "_metadata.file_path")))
+    return {feed: reduce(DataFrame.union, parts[1:] or parts) for feed, parts in feeds.items()}
+
+
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder, compressed or not, as numbered lines.
+    """All files under a folder, compressed or not, as numbered lines.
 
-    A file's feed is the first part of its path, so both ``product_metadata.csv`` and
-    ``product_metadata/2025/march.csv`` belong to the catalogue.
+    A CSV file's feed is the first part of its path in any case, so both ``product_metadata.csv`` and
+    ``Product_Metadata/2025/MARCH.CSV`` belong to the catalogue. Any other file has the feed ``not_csv``, so
+    that loading sets it aside and lists it.
     """
-    text = spark.read.text(folder, **_TEXT_OPTIONS)
-    if text.isEmpty():
-        raise MissingInputError(f"No CSV files in {folder}")
-    return number_lines(text.selectExpr(*_TEXT_COLUMNS), folder)
+    return number_lines(_text(spark, folder), folder)
 
 
 def stream_delivery(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The text of files as they land in a folder. Each batch is to go through ``number_lines``."""
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-    return reader.text(folder, **_TEXT_OPTIONS).selectExpr(*_TEXT_COLUMNS)
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(*_TEXT_COLUMNS)
 
 
 def number_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -70,13 +115,31 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     """
     text = stage(derive(text, position="monotonically_increasing_id()"), "delivered-text")
     blocks = text.groupBy("uri", "block").agg(*named(lines="count(*)", first_position="min(position)"))
-    prefix = files.encoded_path(text.sparkSession, folder).rstrip("/") + "/"
-    blocks = derive(
-        blocks,
-        first_line=f"sum(lines) {over(['uri'], 'block')} - lines + 1",
-        file_name=f"url_decode(replace(substr(parse_url(uri, 'PATH'), {len(prefix) + 1}), '+', '%2B'))",
-    )
-    name = "regexp_extract(file_name, '^[^/.]*', 0)"
-    aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(feed)}" for alias, feed in FEED_ALIASES.items())
-    lines = lookup_join(text, derive(blocks, feed=f"CASE {name} {aliases} ELSE {name} END"), ["uri", "block"])
+    file_name = _file_name(text.sparkSession, folder, "uri")
+    first_line = f"sum(lines) {over(['uri'], 'block')} - lines + 1"
+    blocks = derive(blocks, first_line=first_line, file_name=file_name, feed=_feed_of(file_name))
+    lines = lookup_join(text, blocks, ["uri", "block"])
     return derive(lines, line_no="first_line + position - first_position").select(*CSV_LINES)
+
+
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader([header]), [])
+
+
+def _text(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    text = spark.read.text(folder, recursiveFileLookup=True, lineSep=line_end)
+    if text.isEmpty():
+        raise MissingInputError(f"No CSV files in {folder}")
+    return text.selectExpr(*_TEXT_COLUMNS)
+
+
+def _file_name(spark: SparkSession, folder: str, uri: str) -> str:
+    """A file's path within the folder."""
+    prefix = files.encoded_path(spark, folder).rstrip("/") + "/"
+    return f"url_decode(replace(substr(parse_url({uri}, 'PATH'), {len(prefix) + 1}), '+', '%2B'))"
+
+
+def _feed_of(file_name: str) -> str:
+    name = f"lower(regexp_extract({file_name}, '^[^/.]*', 0))"
+    aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(feed)}" for alias, feed in FEED_ALIASES.items())
+    return rf"if({file_name} RLIKE r'\.(?i:csv)(\.gz|\.bz2)?$', CASE {name} {aliases} ELSE {name} END, 'not_csv')"

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.sources.csv_files import scan_csv
+from pricewright.sources import files
+from pricewright.sources.csv_files import LOSSLESS_CSV, scan_csv
 from pricewright.sources.schemas import RECOMMENDATIONS, ddl
-from pricewright.sources.store import Table
-
-# Standard quoting, and none of Spark's default trimming, so that any text comes back as written.
-_LOSSLESS_CSV = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-}
-
-
-class _Export(Table):
-    file_format = "csv"
-    options = _LOSSLESS_CSV
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schema=ddl(RECOMMENDATIONS))
+_PART = "recommendations-{:06d}.csv"
+_PART_NAME = re.compile(r"recommendations-\d{6}\.csv")
 
 
-def export_csv(ranked: DataFrame, folder: str) -> str:
-    """Write ranked recommendations as the folder's current export, and return where the files are.
+def export_csv(ranked: DataFrame, folder: str) -> None:
+    """Make ranked recommendations the folder's export, in which any CSV reader finds each product once.
 
-    Each file has a header, and the files in name order hold the rows in rank order.
+    Each file has a header, and the files in name order hold the rows in rank order. All are written aside
+    first, so a job that fails leaves the earlier export as it was. They then take over the same fixed
+    names. No path is ever removed: a file that a shorter export does not need keeps just its header.
     """
-    export = _Export(ranked.sparkSession, folder)
-    export.replace(ranked.selectExpr(*RECOMMENDATIONS))
-    return export.folders()[0]
+    spark = ranked.sparkSession
+    aside = files.TemporaryFolder(spark, folder, prefix="_unfinished")
+    try:
+        ranked.selectExpr(*RECOMMENDATIONS).write.csv(f"{aside.path}/parts", **LOSSLESS_CSV)
+        names = (name for name in files.children(spark, f"{aside.path}/parts") if name.endswith(".csv"))
+        parts = [f"{aside.path}/parts/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+        earlier = sum(bool(_PART_NAME.fullmatch(name)) for name in files.children(spark, folder))
+        for number in range(len(parts), earlier):
+            parts.append(f"{aside.path}/header-{number}.csv")
+            files.write_text(spark, parts[-1], ",".join(RECOMMENDATIONS) + "\n")
+        for number, part in enumerate(parts):
+            files.publish_file(spark, part, f"{folder}/{_PART.format(number)}")
+    finally:
+        aside.remove()
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
-    """The current export in a folder, or any CSV file with the same columns. Empty text reads as null."""
-    export = _Export(spark, path)
-    if export.latest_version() is None:
-        return scan_csv(spark, path, RECOMMENDATIONS, multi_line=True)
-    return export.read()
+    """The export in a folder, or any CSV file with the same columns. Empty text reads as null."""
+    if _PART.format(0) in files.children(spark, path):
+        return spark.read.csv(path, ddl(RECOMMENDATIONS), multiLine=True, mode="FAILFAST", **LOSSLESS_CSV)
+    return scan_csv(spark, path, RECOMMENDATIONS, multi_line=True)

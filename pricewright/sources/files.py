@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def publish_file(spark: SparkSession, source: str, path: str) -> None:
+    """Make a finished file the contents of ``path`` in one step. Both must be on one file system."""
+    file_system, location = _resolve(spark, path)
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(modes, 1)
+    overwrite[0] = modes.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(_resolve(spark, source)[1], location, overwrite)
+
+
 def encoded_path(spark: SparkSession, path: str) -> str:
     """The absolute path as it appears inside the location's URI."""
     file_system, location = _resolve(spark, path)
@@ -36,8 +55,8 @@ def encoded_path(spark: SparkSession, path: str) -> str:
 class TemporaryFolder:
     """A new folder under ``parent`` that goes away on request, or else when this application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/pricewright-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "pricewright") -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

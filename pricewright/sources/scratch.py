@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,11 +25,16 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 _lock = threading.Lock()
 
 
-def stage(rows: DataFrame, label: str = "stage", options: Mapping[str, str | int] | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and return a scan of the result. ``options`` go to the Parquet writer."""
+def stage(
+    rows: DataFrame, label: str = "stage", options: Mapping[str, str | int] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Compute ``rows`` once, now, and return a scan of the result.
+
+    ``options`` go to the Parquet writer, and ``by`` names text columns to partition the files by.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**(options or {})).partitionBy(*by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

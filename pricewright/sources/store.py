@@ -1,7 +1,7 @@
 """Stored tables that change atomically, kept as plain Parquet folders.
 
-Every write goes to a new subfolder, ``commit=<version>-<kind>-<random>``, and counts only once Spark
-has marked it ``_SUCCESS``. So a stopped job leaves the previous contents readable, and writing a
+Every write goes to a new subfolder, ``commit=<version>-<kind>-<attempt>``, and counts only once Spark
+has marked it ``_SUCCESS``. So a stopped job leaves the previous contents readable, and adding a
 version that is already there does nothing, which makes retried batches safe. Nothing is overwritten
 or deleted: ``superseded()`` lists the folders that a retention job may drop. A table takes one
 writer at a time.
@@ -11,29 +11,31 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.distributed.joins import certain_misses, lookup_join, possible_matches
+from pricewright.distributed.joins import certain_misses, lookup_join, narrowed_scan, possible_matches
 from pricewright.functions.sql import derive
 from pricewright.sources import files
 
 # A ``full`` commit holds the whole table; a ``delta`` adds to or amends what came before.
 FULL, DELTA = "full", "delta"
-COMMIT_NAME = re.compile(rf"commit=(\d+)-({FULL}|{DELTA})-\w+")
+COMMIT_NAME = re.compile(rf"commit=(\d+)-({FULL}|{DELTA})-(\w+)")
 
 # Flags on the rows of a keyed table: whether a row hides its key's earlier rows, and whether that is all it does.
 _OVERRIDES, _TOMBSTONE = "_overrides", "_tombstone"
 _VERSION = "CAST(substring_index(`commit`, '-', 1) AS BIGINT)"
+_FIRST_COMPACTION = 16
 
 
 class Commit(NamedTuple):
     version: int
+    attempt: str
     kind: str
     path: str
 
@@ -41,9 +43,6 @@ class Commit(NamedTuple):
 class Table:
     """A table that is replaced as a whole or appended to."""
 
-    file_format = "parquet"
-    options: Mapping[str, str] = {}
-
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None
     ) -> None:
@@ -56,15 +55,18 @@ class Table:
         """The highest version written, or None while the table does not exist."""
         return next((commit.version for commit in self._newest_first()), None)
 
+    def next_version(self) -> int:
+        """The lowest version that the table has not reached."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def holds(self, version: int) -> bool:
         """Whether the table has already reached this version."""
-        latest = self.latest_version()
-        return latest is not None and latest >= version
+        return version < self.next_version()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored."""
-        latest = self.latest_version()
-        self._write(rows, 0 if latest is None else latest + 1, FULL)
+        self._write(rows, self.next_version(), FULL)
         return self.read()
 
     def append(self, rows: DataFrame, version: int) -> None:
@@ -72,10 +74,19 @@ class Table:
         if not self.holds(version):
             self._write(rows, version, DELTA)
 
+    def write_version(self, rows: DataFrame, version: int, kind: str) -> None:
+        """Write the latest version or a later one, in place of any earlier attempt at it."""
+        self._write(rows, version, kind)
+
     def read(self) -> DataFrame:
         """The current contents. Later writes do not affect the returned frame."""
         return self._scan(self._live_commits()).drop("commit")
 
+    def added(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        deltas = (commit for commit in self._newest_first() if commit.version == version and commit.kind == DELTA)
+        return self._scan(list(islice(deltas, 1))).drop("commit")
+
     def folders(self) -> list[str]:
         """The folders that make up the current contents."""
         return [commit.path for commit in self._live_commits()]
@@ -86,51 +97,46 @@ class Table:
         return [attempt.path for attempt in self._attempts() if attempt.version < oldest_live]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        (
-            rows.write.format(self.file_format)
-            .partitionBy(self.partition_by)
-            .options(**self.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/commit={version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
-        )
+        attempt = sum(commit.version == version for commit in self._attempts())
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/commit={version:012d}-{kind}-{attempt:04d}{uuid.uuid4().hex[:8]}")
         self._schema = rows.schema
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        return self.spark.read.load(
-            [commit.path for commit in commits],
-            format=self.file_format,
-            schema=self._schema,
-            basePath=self.path,
-            **self.options,
-        )
+        paths = [commit.path for commit in commits]
+        return self.spark.read.load(paths, format="parquet", schema=self._schema, basePath=self.path)
 
     def _attempts(self) -> list[Commit]:
         names = filter(None, map(COMMIT_NAME.fullmatch, files.children(self.spark, self.path)))
-        return [Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names]
+        return sorted(Commit(int(name[1]), name[3], name[2], f"{self.path}/{name[0]}") for name in names)
 
     def _newest_first(self) -> Iterator[Commit]:
         """The finished commits, checked only as far back as the caller reads."""
         return (attempt for attempt in self._attempts()[::-1] if files.exists(self.spark, f"{attempt.path}/_SUCCESS"))
 
     def _live_commits(self) -> list[Commit]:
-        live: list[Commit] = []
+        live: dict[int, Commit] = {}
         for commit in self._newest_first():
-            live.insert(0, commit)
-            if commit.kind == FULL:
+            if live.setdefault(commit.version, commit).kind == FULL:
                 break
-        return live
+        return sorted(live.values())
 
 
 class KeyedTable(Table):
     """A table that takes upserts and deletes by key, null being a key like any other.
 
-    A merge writes only the changed keys, and a read lets the latest commit of each key win. Every
-    ``compact_after`` merges the commits are folded into one, so reads stay cheap.
+    A merge writes only the changed keys, and a read lets the latest commit of each key win. Commits are
+    folded into one every ``compact_after`` merges. By default that is whenever their number has doubled,
+    which keeps all rewriting in proportion to the table. Files are sorted by key and have Parquet's Bloom
+    filters and small pages, so that looking up a few keys reads only a few pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int | None = None) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after
@@ -151,26 +157,23 @@ class KeyedTable(Table):
         if self.holds(version):
             return
         live = self._live_commits()
-        if len(live) > self.compact_after:
+        if len(live) > (self.compact_after or max(_FIRST_COMPACTION, len(self._attempts()) - len(live))):
             self._write(_flagged(self.read()), live[-1].version, FULL)
         self._write(_flagged(rows, delete_where, new_where), version, DELTA)
 
-    def read(self, near: DataFrame | None = None, written_before: int | None = None) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows. Only those that a later commit may have amended are shuffled to find out.
 
-        ``near`` holds values of some columns, and narrows the result to their ``possible_matches``.
-        ``written_before`` narrows it to rows older than a version.
+        ``near`` holds values of one column, and narrows the result to their rows and perhaps a few others.
         """
         live = self._live_commits()
-        rows = stored = self._scan(live)
-        if near is not None:
-            rows = possible_matches(rows, near, near.columns)
-        if written_before is not None:
-            rows = rows.where(f"{_VERSION} < {written_before}")
+        stored = self._scan(live)
+        rows = stored if near is None else narrowed_scan(stored, near)
         if len(live) == 1:
             return _unflagged(rows)
 
-        overriding = stored.where(f"{_OVERRIDES} AND {_VERSION} > {live[0].version}")
+        is_narrowed_by_key = near is not None and near.columns[0] in self.keys
+        overriding = (rows if is_narrowed_by_key else stored).where(f"{_OVERRIDES} AND {_VERSION} > {live[0].version}")
         amended = overriding.groupBy(*self.keys).agg(F.expr(f"max({_VERSION}) AS _amended_in"))
         in_doubt = possible_matches(rows, overriding, self.keys) if near is None else rows
         current = lookup_join(in_doubt, amended, self.keys, "left_anti", f"_amended_in > {_VERSION}")
@@ -178,8 +181,15 @@ class KeyedTable(Table):
 
     def upserts(self, version: int) -> DataFrame:
         """The rows that one merge inserted or updated."""
-        merges = (commit for commit in self._newest_first() if commit.version == version and commit.kind == DELTA)
-        return _unflagged(self._scan(list(islice(merges, 1))))
+        return _unflagged(self.added(version))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {
+            f"parquet.bloom.filter.enabled#{self.keys[0]}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.page.row.count.limit": 2000,
+        }
+        return rows.sortWithinPartitions(*self.keys).write.options(**options)
 
 
 def _flagged(rows: DataFrame, delete_where: str = "false", new_where: str = "true") -> DataFrame:

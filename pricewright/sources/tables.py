@@ -52,7 +52,7 @@ def read_checked_tables(spark: SparkSession, folder: str) -> RawTables:
 
 
 def read_received_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw sales together with ``received_on``, the day each row arrived. CSV deliveries lack it."""
+    """The raw sales together with ``received_on``, the day each row arrived or was loaded."""
     if "received_on" not in _read(spark, folder, "raw_transactions", schema=None).columns:
         raise MissingInputError("Table raw_transactions lacks the column received_on")
     return _read(spark, folder, "raw_transactions", ddl(RECEIVED_TRANSACTIONS))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as sales, prices and files arrive.
 
 No job uses a watermark, because a row may correct an order months later and must never be dropped.
-What has to be remembered per order therefore lives in stored tables, not in the state store. Each
-result equals the batch result over everything received, whatever the batching or order of arrival.
+Spark's state store remembers a fixed amount per order, so that stored tables are consulted only for the few
+orders that a batch corrects. Each result equals the batch result over everything received, whatever the
+batching or order of arrival.
 """

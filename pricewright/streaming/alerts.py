@@ -5,21 +5,25 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricewright.distributed.joins import lookup_join
 from pricewright.functions.numeric import is_positive_price
 from pricewright.functions.periods import midnight
-from pricewright.functions.sql import derive
-from pricewright.operators.price_levels import price_bounds
+from pricewright.functions.sql import derive, named
+from pricewright.operators.price_levels import price_levels, trimming_bounds
 from pricewright.operators.sales import PRODUCT
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 from pricewright.sources.store import Table
-from pricewright.streaming.job import StreamJob
+from pricewright.streaming.job import StatefulStreamJob
 
 _ALERT_KEY = ("order_id", "product_id", "ts", "price")
 
+# The bounds of this many best sellers are broadcast, because a stateful stream cannot split a skewed join.
+_BEST_SELLERS = 10_000
 
-class PriceAlertStream(StreamJob):
+
+class PriceAlertStream(StatefulStreamJob):
     """Raw sales from ``since`` on whose price lies ``factor`` times outside the product's usual range.
 
     The range is the product's trimming bounds over the ``history`` of sales before that day. It is
@@ -35,20 +39,23 @@ class PriceAlertStream(StreamJob):
         factor: float = 2,
         settings: Settings = DEFAULTS,
     ) -> None:
-        watched = transactions.where(f"ts >= {midnight(since)} AND {is_positive_price('price')}")
-        super().__init__(watched.select(*_ALERT_KEY), folder)
-        self.factor = factor
-        self.alerts = Table(self.spark, f"{folder}/alerts")
-        self.bounds = Table(self.spark, f"{folder}/price_bounds")
+        spark = transactions.sparkSession
+        self.alerts = Table(spark, f"{folder}/alerts")
+        self.bounds = Table(spark, f"{folder}/price_bounds")
         if self.bounds.latest_version() is None:
-            self.bounds.replace(price_bounds(history.where(f"order_ts < {midnight(since)}"), settings))
+            levels = price_levels(history.where(f"order_ts < {midnight(since)}")).groupBy(*PRODUCT)
+            self.bounds.replace(levels.agg(*trimming_bounds(settings), *named(sale_rows="max(group_rows)")))
+
+        bounds = self.bounds.read()
+        best = F.broadcast(stage(bounds.orderBy(F.desc("sale_rows"), *PRODUCT).limit(_BEST_SELLERS), "best-sellers"))
+        watched = transactions.where(f"ts >= {midnight(since)} AND {is_positive_price('price')}").select(*_ALERT_KEY)
+        others = watched.join(best, "product_id", "left_anti").join(bounds, "product_id")
+        judged = watched.join(best, "product_id").unionByName(others).select(*_ALERT_KEY, "p5", "p95")
+        raised = judged.where(f"price > p95 * {factor} OR price < p5 / {factor}").dropDuplicates(list(_ALERT_KEY))
+        super().__init__(derive(raised, alert="if(price > p95, 'too_high', 'too_low')"), folder)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        out_of_range = f"price > p95 * {self.factor} OR price < p5 / {self.factor}"
-        raised = lookup_join(batch, self.bounds.read(), PRODUCT, condition=out_of_range).distinct()
-        if self.alerts.latest_version() is not None:
-            raised = lookup_join(raised, self.alerts.read().select(*_ALERT_KEY), _ALERT_KEY, "left_anti")
-        self.alerts.append(derive(raised, alert="if(price > p95, 'too_high', 'too_low')"), version)
+        self.alerts.append(batch, version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

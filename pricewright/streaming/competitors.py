@@ -9,18 +9,16 @@ from pricewright.functions.sql import named
 from pricewright.operators.cleaning import valid_observations
 from pricewright.operators.market import SKU
 from pricewright.sources.store import KeyedTable
-from pricewright.streaming.job import StreamJob
+from pricewright.streaming.job import StatefulStreamJob
 
 
-class CompetitorPriceStream(StreamJob):
+class CompetitorPriceStream(StatefulStreamJob):
     """Each SKU's mean price and latest price.
 
     The state is one small row per SKU, so this is an ordinary streaming aggregation, and each batch
     upserts the SKUs that it changed. An old observation that arrives late moves only the mean.
     """
 
-    output_mode = "update"
-
     def __init__(self, observations: DataFrame, folder: str) -> None:
         summary = named(
             observations="count(*)",
@@ -32,11 +30,7 @@ class CompetitorPriceStream(StreamJob):
         self.prices = KeyedTable(self.spark, f"{folder}/competitor_prices", [SKU])
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        if self.prices.holds(version):
-            # The state store commits only when a batch is read to the end, even a repeated one.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.prices.merge(batch, version)
+        self.prices.merge(batch, version)
 
     def result(self) -> DataFrame:
         return self.prices.read()

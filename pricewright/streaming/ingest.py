@@ -10,17 +10,20 @@ from pricewright.streaming.job import StreamJob
 
 
 class LineIngestStream(StreamJob):
-    """Loads a stream of numbered CSV lines in which every file arrives whole. The result is the ledger."""
+    """Loads a stream of numbered CSV lines in which every file arrives whole. The result is the ledger's counts.
+
+    The store knows files by name, not by batch, so it may already hold files from a load or another stream.
+    """
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
         super().__init__(lines, folder)
         self.store = RawStore(self.spark, folder)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        self.store.append(batch, version)
+        self.store.append(batch)
 
     def result(self) -> DataFrame:
-        return self.store.ledger()
+        return self.store.ledger().drop("received_on")
 
 
 class FileIngestStream(LineIngestStream):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.sources.schemas import CSV_LINES, FEEDS, ddl
-from pricewright.sources.scratch import scratch_scope
+from pricewright.sources.scratch import scratch_path, scratch_scope
 
 _LAYOUTS = {**FEEDS, "csv_lines": CSV_LINES}
 
@@ -59,4 +59,22 @@ class StreamJob(ABC):
 
     def _apply_and_tidy(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):
-            self.apply_batch(batch, version)
+            self.apply_batch(self._received(batch), version)
+
+    def _received(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+
+class StatefulStreamJob(StreamJob):
+    """A job whose source keeps state, and whose batches hold the rows that changed."""
+
+    output_mode = "update"
+
+    def _received(self, batch: DataFrame) -> DataFrame:
+        """Read the batch to its end exactly once, even on a repeat, because that is what commits the state.
+
+        Reading it back in the job's own session also restores adaptive execution, which stateful streams lack.
+        """
+        path = scratch_path(self.spark, "batch")
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)

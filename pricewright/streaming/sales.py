@@ -3,52 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.joins import possible_matches
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, named
 from pricewright.operators import sales
-from pricewright.operators.cleaning import clean_geography
+from pricewright.operators.cleaning import PRECEDENCE, clean_geography, derive_revenue, filter_valid_sales, precedence
 from pricewright.operators.cliffs import band_totals, cliffs_from_totals
-from pricewright.operators.sales import ORDER, PRODUCT
+from pricewright.operators.sales import GEOGRAPHY_LABELS, ORDER, PRODUCT
 from pricewright.plans.order_ledger import OrderLedger
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
-from pricewright.sources.store import KeyedTable, Table
-from pricewright.streaming.job import StreamJob
+from pricewright.sources.store import KeyedTable
+from pricewright.streaming.job import StatefulStreamJob
 
+# In a stream this is the time of the batch, which stays the same when the batch is repeated.
+_THIS_BATCH = "current_timestamp()"
 
-class CleanSalesStream(StreamJob):
-    """Deduplicated, valid sales. A late row that sorts first replaces its order, or removes it if invalid."""
+# What the state store remembers of an order's sales rows, and how that is read.
+_FIRST_ROW = {
+    "first": "min(sale)",
+    "seen_before": f"(min(sale.batch) <> {_THIS_BATCH} OR max(sale.batch) <> {_THIS_BATCH}) IS TRUE",
+}
+_FIRST_ROW_COLUMNS = ("order_id", *(f"first.row.{column}" for column in PRECEDENCE), "seen_before")
+
+
+class CleanSalesStream(StatefulStreamJob):
+    """Deduplicated, valid sales. A late row that sorts first replaces its order, or removes it if invalid.
+
+    New orders and resends are told apart in the state store. Only a real correction reads the ledger.
+    """
 
     def __init__(self, transactions: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(transactions, folder)
+        orders = _stamped(transactions).groupBy(*ORDER).agg(*named(**_FIRST_ROW))
+        super().__init__(orders.where(f"first.batch = {_THIS_BATCH}").selectExpr(*_FIRST_ROW_COLUMNS), folder)
         self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        self.orders.merge(batch, version)
+        self.orders.merge(batch, version, "seen_before")
 
     def result(self) -> DataFrame:
         return self.orders.sales()
 
 
-class DailyRevenueStream(StreamJob):
+class DailyRevenueStream(CleanSalesStream):
     """Orders, units and revenue per day and category. Late and displaced rows restate their own day."""
 
     def __init__(
         self, transactions: DataFrame, products: DataFrame, folder: str, settings: Settings = DEFAULTS
     ) -> None:
-        super().__init__(transactions, folder)
+        super().__init__(transactions, folder, settings)
         self.products = products
-        self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
         self.totals = KeyedTable(self.spark, f"{folder}/daily_totals", ["sale_date", "category"])
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        self.orders.merge(batch, version)
+        super().apply_batch(batch, version)
         moved = sales.join_products(self.orders.movements(version).where("order_ts IS NOT NULL"), self.products)
         changes = moved.selectExpr(
             "CAST(order_ts AS DATE) AS sale_date",
@@ -63,7 +74,7 @@ class DailyRevenueStream(StreamJob):
         return derive(self.totals.read(), revenue=exact.from_cents("cents")).drop("cents")
 
 
-class DemandCliffStream(StreamJob):
+class DemandCliffStream(CleanSalesStream):
     """Each product's demand cliff. A batch adjusts the band totals and revisits only the products it touches."""
 
     def __init__(
@@ -75,20 +86,20 @@ class DemandCliffStream(StreamJob):
         folder: str,
         settings: Settings = DEFAULTS,
     ) -> None:
-        super().__init__(transactions, folder)
+        super().__init__(transactions, folder, settings)
         self.settings = settings
         self.products = products
         # Only repeated keys change a sale's weight, so no batch has to read the full lookups.
         self.profiles = stage(sales.count_profiles(consumers), "repeated-profiles")
         self.places = stage(sales.count_places(geography).where("places > 1"), "repeated-places")
-        self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
         self.bands = KeyedTable(self.spark, f"{folder}/band_totals", [*PRODUCT, "price_band"])
         self.cliffs = KeyedTable(self.spark, f"{folder}/demand_cliffs", PRODUCT)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        self.orders.merge(batch, version)
+        super().apply_batch(batch, version)
         movements = self.orders.movements(version)
-        moved = derive(sales.weigh_sales(movements, self.products, self.profiles, self.places), weight="sign * weight")
+        located = movements.join(self.places, "order_id", "left")
+        moved = derive(sales.weigh_sales(located, self.products, self.profiles), weight="sign * weight")
         touched = movements.select(*PRODUCT).distinct()
         _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version, touched)
 
@@ -99,11 +110,11 @@ class DemandCliffStream(StreamJob):
         return self.cliffs.read()
 
 
-class MasterViewStream(StreamJob):
+class MasterViewStream(StatefulStreamJob):
     """The master view, while sales and their locations arrive on separate streams in any order.
 
-    Both sides are stored. Each batch builds the rows of its own sales, and rebuilds those of earlier
-    sales for which it brings a location.
+    The state store holds each order's first row and two of its locations, which is enough to rebuild nearly
+    every order that a batch touches. All locations are stored too, for the rare order that has more.
     """
 
     def __init__(
@@ -115,35 +126,41 @@ class MasterViewStream(StreamJob):
         folder: str,
         settings: Settings = DEFAULTS,
     ) -> None:
-        places = derive(clean_geography(geography), is_sale="false")
-        super().__init__(derive(transactions, is_sale="true").unionByName(places, allowMissingColumns=True), folder)
+        places = clean_geography(geography).where("order_id IS NOT NULL")
+        places = places.selectExpr("order_id", f"struct({', '.join(GEOGRAPHY_LABELS)}) AS place")
+        state = named(**_FIRST_ROW, places="count(place)", held_places="array(min(place), max(place))")
+        orders = _stamped(transactions).unionByName(places, allowMissingColumns=True).groupBy(*ORDER).agg(*state)
+        sold = orders.where("first IS NOT NULL").selectExpr(*_FIRST_ROW_COLUMNS, "places", "held_places")
+        super().__init__(sold.unionByName(places, allowMissingColumns=True), folder)
         self.products = products
         self.consumers = consumers
-        self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
-        self.places = Table(self.spark, f"{folder}/geography")
+        self.settings = settings
+        self.places = KeyedTable(self.spark, f"{folder}/geography", ORDER)
         self.master = KeyedTable(self.spark, f"{folder}/master_view", ORDER)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        new_places = batch.where("NOT is_sale").select("order_id", *sales.GEOGRAPHY_LABELS)
-        store_sales = partial(self.orders.merge, batch.where("is_sale"), version)
-        run_together(self.spark, [store_sales, partial(self.places.append, new_places, version)])
-
-        movements = self.orders.movements(version)
-        newly_placed = new_places.select(*ORDER)
-        earlier = self.orders.sales(near=newly_placed, written_before=version)
-        relocated = stage(earlier.join(newly_placed.distinct().hint("merge"), "order_id", "left_semi"), "relocated")
-        touched = relocated.union(movements.where("sign > 0").drop("sign"))
-        places = stage(possible_matches(self.places.read(), touched, ORDER), "places")
-
-        rebuilt = sales.enrich_sales(touched, self.products, self.consumers, places)
-        outdated = relocated.select(*ORDER).union(movements.where("sign < 0").select(*ORDER))
-        changes = rebuilt.unionByName(outdated, allowMissingColumns=True)
+        self.places.append(batch.where("place IS NOT NULL").select("order_id", "place.*"), version)
+        orders = batch.where("place IS NULL")
+        crowded = orders.where("places > 2").select(*ORDER)
+        stored_places = self.places.read(near=crowded).join(crowded, "order_id", "left_semi")
+        held_places = orders.where("places <= 2").selectExpr("order_id", "inline(slice(held_places, 1, places))")
+
+        touched = derive_revenue(filter_valid_sales(orders, self.settings))
+        profiles = possible_matches(self.consumers, touched, ["user_id"])
+        places = stage(held_places.unionByName(stored_places), "places")
+        rebuilt = sales.enrich_sales(touched, self.products, profiles, places)
+        changes = rebuilt.unionByName(orders.where("seen_before").select(*ORDER), allowMissingColumns=True)
         self.master.merge(changes, version, delete_where="product_id IS NULL", new_where="product_id IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self.master.read()
 
 
+def _stamped(transactions: DataFrame) -> DataFrame:
+    """Each row as a ``sale`` that is lowest for its order's first row, and says in which batch it came."""
+    return transactions.selectExpr("order_id", f"struct({precedence()} AS row, {_THIS_BATCH} AS batch) AS sale")
+
+
 def _add_to_totals(
     totals: KeyedTable, changes: DataFrame, measures: Sequence[str], version: int, near: DataFrame | None = None
 ) -> None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import gzip
 from datetime import datetime
-from pathlib import Path
+from functools import partial
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from pricewright.distributed.concurrent import run_together
+from pricewright.functions.sql import derive
 from pricewright.operators.rules import ranked_recommendations
 from pricewright.plans.loading import RawStore, load_tables
 from pricewright.sources import files, scratch
@@ -67,11 +69,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 2001)]
     (folder / "consumer_insights" / "a+b 100%.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
     (folder / "transactions.csv.gz").write_bytes(gzip.compress(b"order_id\n"))
-    (folder / "notes.txt").write_text("not a delivery")
+    (folder / "Product_Metadata.CSV").write_text("product_id")
+    (folder / "consumer_insights" / "notes.txt").write_text("not a delivery")
 
     expected = [("consumer_insights/a+b 100%.csv", n, "consumer_insights", line) for n, line in enumerate(lines, 1)]
     expected.append(("transactions.csv.gz", 1, "raw_transactions", "order_id"))
-    assert sorted(rows_of(read_delivery(session, str(folder)))) == expected
+    expected.append(("Product_Metadata.CSV", 1, "product_metadata", "product_id"))
+    expected.append(("consumer_insights/notes.txt", 1, "not_csv", "not a delivery"))
+    assert sorted(rows_of(read_delivery(session, str(folder)))) == sorted(expected)
 
 
 def test_loading_again_replaces_tables_and_quarantine(spark, tmp_path):
@@ -97,7 +102,8 @@ def test_an_export_keeps_any_text_and_its_rank_order(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = ranked_recommendations(frame(session, ddl(RECOMMENDATIONS), rows))
     export_csv(ranked.limit(1), str(tmp_path))
-    parts = sorted(Path(export_csv(ranked, str(tmp_path))).glob("*.csv"))
+    export_csv(ranked, str(tmp_path))
+    parts = sorted(tmp_path.glob("*.csv"))
     assert_same_rows(rows_of(read_recommendations(spark, str(tmp_path))), rows_of(ranked))
 
     records = []
@@ -108,6 +114,35 @@ def test_an_export_keeps_any_text_and_its_rank_order(spark, tmp_path):
     assert [record["category"] for record in records] == texts[::-1]
 
 
+def test_a_plain_reader_sees_only_the_last_export_that_succeeded(spark, tmp_path):
+    advice = frame(spark, ddl(RECOMMENDATIONS), [{"product_id": name} for name in "abcdef"]).repartition(4)
+    export_csv(advice, str(tmp_path))
+    export_csv(advice.where("product_id < 'c'").coalesce(1), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        export_csv(derive(advice, action="if(product_id = 'f', raise_error('lost'), 'MAINTAIN')"), str(tmp_path))
+    assert sorted(rows_of(spark.read.csv(str(tmp_path), header=True), "product_id")) == [("a",), ("b",)]
+    assert sorted(pd.concat(map(pd.read_csv, tmp_path.rglob("*.csv"))).product_id) == ["a", "b"]
+
+
+def test_a_trusted_load_reads_ordinary_forms_by_each_file_s_own_header(spark, tmp_path):
+    sales = tmp_path / "drop zone" / "transactions"
+    sales.mkdir(parents=True)
+    (sales / "a [1].csv").write_bytes(b'order_id,price,timestamp,channel\n007,1.84E1,2025-03-09," a\r\nb"\n')
+    (sales / "b.CSV").write_bytes("timestamp,quantity,order_id\r\n2025-03-09T02:30:00,2.0,o\r\n".encode("utf-8-sig"))
+    load = partial(load_tables, spark, str(sales.parent), str(tmp_path / "store"), trusted=True)
+    expected = [
+        ("007", None, None, 18.4, None, datetime(2025, 3, 9), " a\r\nb"),
+        ("o", None, None, None, 2, datetime(2025, 3, 9, 2, 30), None),
+    ]
+    assert sorted(rows_of(load().raw_transactions)) == expected
+
+    for text, complaint in {"price\nfree\n": 'Unreadable price "free" in .*c.csv', "price\n1,2\n": "c.csv"}.items():
+        (sales / "c.csv").write_text(text)
+        with pytest.raises(Exception, match=complaint):
+            load()
+    assert sorted(rows_of(RawStore(spark, str(tmp_path / "store")).tables().raw_transactions)) == expected
+
+
 def test_recommendations_from_another_tool_can_be_read(spark, tmp_path):
     (tmp_path / "old.csv").write_text("product_id,current_units,action\r\np,2015.0,MAINTAIN\r\n")
     recommendations = read_recommendations(spark, str(tmp_path / "old.csv"))

@@ -6,6 +6,7 @@ import random
 import shutil
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from pricewright import read_tables
 from pricewright.cli import main
 from pricewright.operators.cleaning import clean_tables
 from pricewright.operators.sales import weighted_sales
-from pricewright.plans.loading import profile_tables
+from pricewright.plans.loading import load_tables, profile_tables
 from pricewright.sources.schemas import ddl
 from pricewright.sources.store import Table
 from pricewright.streaming.alerts import PriceAlertStream
@@ -27,6 +28,7 @@ from pricewright.streaming.job import StreamJob, read_stream
 from pricewright.streaming.listing import STREAM_JOBS
 from pricewright.streaming.sales import CleanSalesStream, DailyRevenueStream, DemandCliffStream, MasterViewStream
 from tests.awkward_tables import LAYOUTS, awkward_tables, write_tables
+from tests.plans import recorded, rows_scanned
 from tests.support import arrow_table, assert_matches_sql, rows_of, sql_tables
 
 DELIVERIES = 3
@@ -148,6 +150,41 @@ def test_each_landed_file_is_loaded_once(spark, replay, tmp_path):
     assert rows_of(job.store.quarantine(), "line_no", "reason") == [(5, "shape")] * 2
 
 
+def test_ingesting_after_a_load_holds_every_file_once(spark, tmp_path):
+    landing, store = tmp_path / "landing" / "consumer_insights", str(tmp_path / "store")
+    landing.mkdir(parents=True)
+    (landing / "a.csv").write_text("user_id\na\n")
+    load_tables(spark, str(landing.parent), store)
+    for name in "bc":
+        (landing / f"{name}.csv").write_text(f"user_id\n{name}\n")
+        job = FileIngestStream(spark, str(landing.parent), store)
+        job.catch_up()
+    assert sorted(rows_of(job.result())) == [(f"consumer_insights/{name}.csv", 1, 0, 1) for name in "abc"]
+    assert sorted(rows_of(job.store.tables().consumer_insights, "user_id")) == [("a",), ("b",), ("c",)]
+
+
+def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, tmp_path):
+    def rows_read(history: int) -> int:
+        session, landing, store = spark.newSession(), f"{tmp_path}/in{history}", f"{tmp_path}/store{history}"
+
+        def land(first: int, end: int, day: int) -> None:
+            sale = ("string(id) AS order_id", "5D AS price", "1L AS quantity", f"TIMESTAMP_NTZ '2025-01-0{day}' AS ts")
+            session.range(first, end).selectExpr(*sale).write.mode("append").parquet(landing)
+
+        land(0, history, day=2)
+        job = CleanSalesStream(read_stream(session, landing, "raw_transactions"), store)
+        job.catch_up()
+        # Five thousand resends, five thousand new orders and one correction.
+        land(history - 5000, history + 5000, day=2)
+        land(10_000, 10_001, day=1)
+        with recorded(session, partial(rows_scanned, folder=store)) as scanned:
+            job.catch_up()
+        assert job.orders.summary(1).first()[:3] == (5000, 1, 0)
+        return sum(scanned)
+
+    assert 0 < rows_read(400_000) <= rows_read(40_000) <= 2000
+
+
 def test_batches_are_planned_adaptively(replay):
     class Probe(CleanSalesStream):
         def apply_batch(self, batch, version):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from pricewright.plans.full_run import StageFailedError, run_pipeline
 from pricewright.plans.loading import load_tables, profile_tables
 from pricewright.plans.pricing import export_recommendations, materialize_elasticity, recommend_prices, staged_sales
 from pricewright.plans.publishing import publish_clean_model, publish_views
+from pricewright.plans.workspace import update_workspace
 from pricewright.queries.listing import named_queries
 from pricewright.session import build_session
 from pricewright.settings import DEFAULTS, Settings
@@ -33,12 +35,18 @@ _SHOWN_ROWS = 40
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run everything from a folder of CSV files to exported recommendations."""
-    return top_recommendations(run_pipeline(spark, args.csv_folder, args.output, args.settings, args.resume))
+    exported = run_pipeline(spark, args.csv_folder, args.output, args.settings, args.resume, args.trusted)
+    return top_recommendations(exported)
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a lasting workspace up to date with newly delivered CSV files, and show which advice changed."""
+    return update_workspace(spark, args.csv_folder, args.output, args.settings).where("change_type <> 'unchanged'")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into typed tables, replacing earlier ones."""
-    return profile_tables(load_tables(spark, args.csv_folder, args.output))
+    return profile_tables(load_tables(spark, args.csv_folder, args.output, args.trusted))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,7 +93,12 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
-    return _saved(named_queries()[args.name](spark, args.tables), args.save)
+    function = named_queries()[args.name]
+    accepted = inspect.signature(function).parameters
+    if args.output and "output" not in accepted:
+        raise argparse.ArgumentError(None, f"{args.name} stores nothing of its own; use --save to keep its result")
+    options = {name: getattr(args, name) for name in ("settings", "output") if name in accepted}
+    return _saved(function(spark, args.tables, **options), args.save)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -96,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("pricewright").setLevel(logging.INFO)
     try:
         args.command(build_session(args.master), args).show(_SHOWN_ROWS, truncate=False)
-    except (MissingInputError, StageFailedError) as error:
+    except (argparse.ArgumentError, MissingInputError, StageFailedError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -124,18 +137,21 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {"type": date.fromisoformat, "help": "first day on which sales raise price alerts"},
         "--resume": {"action": "store_true", "help": "continue an unfinished run after its last good stage"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--trusted": {"action": "store_true", "help": "accept any ordinary form of number or time; fail on the rest"},
+        "--output": {"help": "folder to keep what the query stores, and to continue from the next time"},
         "--save": {"help": "folder to store the whole result in"},
     }
     commands = {
-        run: ("csv_folder", "output", "--settings", "--resume"),
-        load: ("csv_folder", "output"),
+        run: ("csv_folder", "output", "--settings", "--resume", "--trusted"),
+        update: ("csv_folder", "output", "--settings"),
+        load: ("csv_folder", "output", "--trusted"),
         ingest: ("csv_folder", "output", "--every"),
         stream: ("job", "landing", "output", "--tables", "--since", "--settings", "--every"),
         estimate: ("tables", "output", "--settings"),
         recommend: ("tables", "output", "--settings", "--model"),
         profile: ("export",),
         sql: ("tables", "statement", "--settings", "--model", "--save"),
-        query: ("name", "tables", "--save"),
+        query: ("name", "tables", "--settings", "--output", "--save"),
     }
     parser = argparse.ArgumentParser(prog="pricewright", description="Pricing analytics on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")

@@ -20,16 +20,19 @@ from pricewright.operators.signals import pricing_signals
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
 
-POLICIES = {
-    "cautious": replace(DEFAULTS, base_pp=(5, 3, 0, -3), cap_pp=5),
-    "standard": DEFAULTS,
-    "bold": replace(DEFAULTS, base_pp=(25, 15, 0, -25), cap_pp=30),
-}
-
 _OUTCOME = ("recommended_price", "expected_units", "revenue_impact", "action", "risk_level")
 
 
-def compare_policies(signals: DataFrame, policies: Mapping[str, Settings] = POLICIES) -> DataFrame:
+def usual_policies(settings: Settings = DEFAULTS) -> dict[str, Settings]:
+    """The settings as they are, and with a cautious and a bold adjustment."""
+    return {
+        "cautious": replace(settings, base_pp=(5, 3, 0, -3), cap_pp=5),
+        "standard": settings,
+        "bold": replace(settings, base_pp=(25, 15, 0, -25), cap_pp=30),
+    }
+
+
+def compare_policies(signals: DataFrame, policies: Mapping[str, Settings]) -> DataFrame:
     """Each product priced under each named policy, from one evaluation of the signals."""
     signals = stage(signals, "signals")
     priced = (
@@ -70,7 +73,7 @@ def compare_with_stored_model(signals: DataFrame, stored_model: DataFrame, setti
         *signals.columns, "elasticity AS fresh_elasticity", "recommended_price AS fresh_price", "action AS fresh_action"
     )
     swapped = derive(
-        lookup_join(fresh, stored_model.selectExpr(*PRODUCT, "elasticity AS stored"), PRODUCT, "left"),
+        fresh.join(stored_model.selectExpr(*PRODUCT, "elasticity AS stored"), "product_id", "left"),
         in_model="stored IS NOT NULL",
         elasticity=f"coalesce(stored, {literal(settings.default_elasticity)})",
     )
@@ -133,6 +136,6 @@ def segment_recommendations(
     model = stage(derive(candidates, elasticity="coalesce(own, overall)", elasticity_source=source), "estimates")
 
     priced = rules.apply_price_rule(pricing_signals(segmented, model, products, market, settings, keys), settings)
-    return lookup_join(priced, model.select(*keys, "elasticity_source"), keys).selectExpr(
+    return priced.join(model.select(*keys, "elasticity_source"), keys).selectExpr(
         *keys, "current_price", "current_units", "elasticity", "elasticity_source", "demand_cliff_price", *_OUTCOME
     )

@@ -27,20 +27,32 @@ class RefreshableModel:
         self.table = KeyedTable(spark, f"{folder}/product_elasticity", PRODUCT)
         self.settings = settings
 
-    def refresh(self, arrivals: RawTables, version: int) -> DataFrame:
+    def refresh(self, arrivals: RawTables, version: int, new_lookups: RawTables | None = None) -> DataFrame:
         """Take in newly arrived sales and return the model. A repeated version changes nothing.
 
         ``arrivals`` holds the new sales rows and the other tables whole. Only products that gained or
-        lost a sale are estimated again, which includes those whose sale a late row displaced.
+        lost a sale are estimated again, which includes those whose sale a late row displaced. If the other
+        tables have grown too, ``new_lookups`` holds their new rows, and the products that these touch follow.
         """
         if not self.table.holds(version):
             self.ledger.merge(arrivals.raw_transactions, version)
-            touched = stage(self.ledger.movements(version).select(*PRODUCT).distinct(), "touched-products")
+            touched = self.ledger.movements(version).select(*PRODUCT)
+            if new_lookups and self.table.holds(0):
+                touched = touched.union(self._products_touched_by(new_lookups))
+            touched = stage(touched.distinct(), "touched-products")
             sales = staged_sales(self._inputs_of(touched, clean_tables(arrivals, self.settings)), MODEL_INPUTS)
             estimates = product_elasticity(sales, self.settings)
             self.table.merge(touched.join(estimates, "product_id", "left"), version, delete_where="elasticity IS NULL")
         return self.table.read()
 
+    def _products_touched_by(self, new: RawTables) -> DataFrame:
+        """The products that are newly listed, or have a sale whose buyer or order has a new profile or location."""
+        touched = new.product_metadata.select(*PRODUCT)
+        for keys in (new.consumer_insights.select("user_id"), new.geography_occasion.select(*ORDER)):
+            sales = self.ledger.sales(near=keys).join(keys.distinct(), keys.columns, "left_semi")
+            touched = touched.union(sales.select(*PRODUCT))
+        return touched
+
     def _inputs_of(self, products: DataFrame, tables: CleanTables) -> CleanTables:
         """The stored sales of some products, picked out before anything large is shuffled."""
         if self.table.latest_version() is None:

@@ -1,7 +1,8 @@
 """Ready-made queries. Each is a function of a Spark session and the folder that holds the raw tables.
 
-They run with the default settings, and whatever they store goes to scratch space that lasts as long as
-the session. For other settings or lasting output, call the operators and plans that they are made of.
+A query that depends on thresholds also takes ``settings``. One that stores something takes an ``output``
+folder, from which a later session can read or continue it; without one, it uses scratch space that lasts as
+long as the session.
 
 Where a result can be stated in SQL, a DuckDB definition of the same name lies beside the code.
 """

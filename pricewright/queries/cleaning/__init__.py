@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.operators import cleaning, sales
 from pricewright.plans import publishing
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.tables import read_checked_tables, read_table
 
 
@@ -15,14 +16,14 @@ def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedup_orders(read_table(spark, folder, "raw_transactions"))
 
 
-def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each order's earliest row if that is a valid sale, with its revenue."""
-    return cleaning.clean_transactions(read_table(spark, folder, "raw_transactions"))
+    return cleaning.clean_transactions(read_table(spark, folder, "raw_transactions"), settings)
 
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+def clean_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The catalogue with tidy labels and flags for high-protein, plant-based and low-sugar claims."""
-    return cleaning.clean_products(read_table(spark, folder, "product_metadata"))
+    return cleaning.clean_products(read_table(spark, folder, "product_metadata"), settings)
 
 
 def clean_consumers(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +41,17 @@ def clean_competitor_prices(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_competitors(read_table(spark, folder, "competitor_pricing"))
 
 
-def master_view(spark: SparkSession, folder: str) -> DataFrame:
+def master_view(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean sales with their product, customer and location labels."""
-    return sales.master_view(inputs.cleaned(spark, folder))
+    return sales.master_view(inputs.cleaned(spark, folder, settings))
 
 
-def master_counts(spark: SparkSession, folder: str) -> DataFrame:
+def master_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of rows and of products in the master view."""
-    return sales.master_counts(inputs.sales(spark, folder))
+    return sales.master_counts(inputs.sales(spark, folder, settings=settings))
 
 
-def publish_clean_model(spark: SparkSession, folder: str) -> DataFrame:
+def publish_clean_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the inputs, publish the cleaned tables and the master view for SQL, and count what they hold."""
-    publishing.publish_clean_model(cleaning.clean_tables(read_checked_tables(spark, folder)))
+    publishing.publish_clean_model(cleaning.clean_tables(read_checked_tables(spark, folder), settings))
     return publishing.sanity_counts(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.plans.full_run import run_pipeline
 from pricewright.plans.loading import RawStore, profile_tables
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources import csv_records
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
@@ -17,10 +18,10 @@ def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     return csv_records.accepted_records(csv_records.validate_lines(read_csv_lines(spark, folder)), "raw_transactions")
 
 
-def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_csv_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the records that cannot be loaded, each with its file, line and reason."""
     rejected = csv_records.rejected_records(csv_records.validate_lines(read_csv_lines(spark, folder)))
-    return Table(spark, scratch_path(spark, "quarantine")).replace(rejected)
+    return Table(spark, output or scratch_path(spark, "quarantine")).replace(rejected)
 
 
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,13 +29,15 @@ def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return csv_records.infer_column_types(read_csv_lines(spark, folder))
 
 
-def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the five feeds into typed, stored tables, and profile each stored column."""
-    store = RawStore(spark, scratch_path(spark, "raw"))
+    store = RawStore(spark, output or scratch_path(spark, "raw"))
     store.replace(read_csv_lines(spark, folder))
     return profile_tables(store.tables())
 
 
-def full_pricing_run(spark: SparkSession, folder: str) -> DataFrame:
+def full_pricing_run(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Run every stage from the delivered files to the CSV export, and return the export as read back."""
-    return run_pipeline(spark, read_csv_lines(spark, folder), scratch_path(spark, "pricing-run"))
+    return run_pipeline(spark, read_csv_lines(spark, folder), output or scratch_path(spark, "pricing-run"), settings)

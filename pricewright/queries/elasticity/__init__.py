@@ -11,66 +11,78 @@ from pricewright.operators.elasticity import ESTIMATE_INPUTS, MODEL_INPUTS
 from pricewright.operators.sales import master_view
 from pricewright.plans.pricing import materialize_elasticity, staged_sales
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path, stage
 
 _LABELLED_PRODUCT = ("product_id", "category")
 _LABELLED_INPUTS = (*ESTIMATE_INPUTS, "category")
 
 
-def trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def trim_price_outliers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales between their product's 5th and 95th price percentiles, with those bounds."""
-    sales = master_view(inputs.cleaned(spark, folder)).select("order_id", "product_id", "price", "quantity")
-    return price_levels.trim_price_outliers(stage(sales, "sales"))
+    sales = master_view(inputs.cleaned(spark, folder, settings)).select("order_id", "product_id", "price", "quantity")
+    return price_levels.trim_price_outliers(stage(sales, "sales"), settings)
 
 
-def approx_price_bounds(spark: SparkSession, folder: str) -> DataFrame:
+def approx_price_bounds(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's trimming bounds and median price, estimated in one pass."""
-    return sketches.approx_price_bounds(inputs.sales(spark, folder))
+    return sketches.approx_price_bounds(inputs.sales(spark, folder, settings=settings))
 
 
-def equal_count_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+def equal_count_price_bands(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's trimmed sales summarised in four price bands of equal size."""
-    banded = bands.equal_count_bands(inputs.staged(spark, folder, _LABELLED_INPUTS), keys=_LABELLED_PRODUCT)
-    return bands.band_summary(banded, keys=_LABELLED_PRODUCT).drop("lowest_price", "highest_price")
+    sales = inputs.staged(spark, folder, _LABELLED_INPUTS, settings)
+    banded = bands.equal_count_bands(sales, settings, _LABELLED_PRODUCT)
+    return bands.band_summary(banded, settings, _LABELLED_PRODUCT).drop("lowest_price", "highest_price")
 
 
-def elasticity_steps(spark: SparkSession, folder: str) -> DataFrame:
+def elasticity_steps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The elasticity between neighbouring bands: where along its price range a product's demand reacts."""
-    return elasticity.elasticity_steps(inputs.staged(spark, folder, _LABELLED_INPUTS), keys=_LABELLED_PRODUCT)
+    sales = inputs.staged(spark, folder, _LABELLED_INPUTS, settings)
+    return elasticity.elasticity_steps(sales, settings, _LABELLED_PRODUCT)
 
 
-def product_totals(spark: SparkSession, folder: str) -> DataFrame:
+def product_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean price, revenue and units of every sold product, whether or not it has an estimate."""
-    return elasticity.product_totals(inputs.sales(spark, folder))
+    return elasticity.product_totals(inputs.sales(spark, folder, settings=settings))
 
 
-def product_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def product_elasticity(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Estimate each product's price elasticity, store the model and return it as stored."""
-    return materialize_elasticity(inputs.staged(spark, folder, MODEL_INPUTS), scratch_path(spark, "model"))
+    sales = inputs.staged(spark, folder, MODEL_INPUTS, settings)
+    return materialize_elasticity(sales, output or scratch_path(spark, "model"), settings)
 
 
-def most_price_sensitive(spark: SparkSession, folder: str) -> DataFrame:
+def most_price_sensitive(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 15 products whose demand reacts most strongly to price."""
-    sales = inputs.staged(spark, folder, _LABELLED_INPUTS)
-    return elasticity.most_price_sensitive(elasticity.estimate_elasticity(sales, keys=_LABELLED_PRODUCT))
+    sales = inputs.staged(spark, folder, _LABELLED_INPUTS, settings)
+    model = elasticity.estimate_elasticity(sales, settings, _LABELLED_PRODUCT)
+    return elasticity.most_price_sensitive(model, settings=settings)
 
 
-def elasticity_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def elasticity_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every catalogue product, whether its elasticity is estimated and plausible, or why not."""
-    tables = inputs.cleaned(spark, folder)
-    return diagnostics.elasticity_coverage(staged_sales(tables, ESTIMATE_INPUTS), tables.products)
+    tables = inputs.cleaned(spark, folder, settings)
+    return diagnostics.elasticity_coverage(staged_sales(tables, ESTIMATE_INPUTS), tables.products, settings)
 
 
-def elasticity_backtest(spark: SparkSession, folder: str, cutoff: date = inputs.HISTORY_END) -> DataFrame:
+def elasticity_backtest(
+    spark: SparkSession, folder: str, cutoff: date = inputs.HISTORY_END, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How well the elasticity of earlier sales projects the units per sale of later ones."""
-    return diagnostics.elasticity_backtest(inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "order_ts"]), cutoff)
+    sales = inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "order_ts"], settings)
+    return diagnostics.elasticity_backtest(sales, cutoff, settings)
 
 
-def persona_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def persona_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's elasticity per customer persona, beside its overall one."""
-    return diagnostics.segment_elasticity(inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "persona"]), "persona")
+    sales = inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "persona"], settings)
+    return diagnostics.segment_elasticity(sales, "persona", settings)
 
 
-def rolling_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's elasticity over the trailing year, quarter by quarter, with changes of class flagged."""
-    return diagnostics.rolling_elasticity(inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "order_ts"]))
+    sales = inputs.staged(spark, folder, [*ESTIMATE_INPUTS, "order_ts"], settings)
+    return diagnostics.rolling_elasticity(sales, settings=settings)

@@ -14,15 +14,16 @@ from pricewright.operators.rules import apply_price_rule
 from pricewright.operators.sales import weighted_sales
 from pricewright.operators.signals import SIGNAL_INPUTS, demand_signals
 from pricewright.plans.pricing import gather_signals, staged_sales
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.tables import RawTables, read_received_transactions, read_tables
 
 # The default day that separates the history a model is built on from the sales it is then applied to.
 HISTORY_END = date(2025, 7, 1)
 
 
-def cleaned(spark: SparkSession, folder: str) -> CleanTables:
+def cleaned(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> CleanTables:
     """The cleaned tables."""
-    return clean_tables(read_tables(spark, folder))
+    return clean_tables(read_tables(spark, folder), settings)
 
 
 def received(spark: SparkSession, folder: str) -> RawTables:
@@ -30,27 +31,27 @@ def received(spark: SparkSession, folder: str) -> RawTables:
     return replace(read_tables(spark, folder), raw_transactions=read_received_transactions(spark, folder))
 
 
-def sales(spark: SparkSession, folder: str, labels: Sequence[str] = ()) -> DataFrame:
+def sales(spark: SparkSession, folder: str, labels: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted sales, for a query that reads them once."""
-    return weighted_sales(cleaned(spark, folder), labels)
+    return weighted_sales(cleaned(spark, folder, settings), labels)
 
 
-def staged(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def staged(spark: SparkSession, folder: str, columns: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """Some columns of the weighted sales, for a query that reads them several times."""
-    return staged_sales(cleaned(spark, folder), columns)
+    return staged_sales(cleaned(spark, folder, settings), columns)
 
 
-def demand(spark: SparkSession, folder: str) -> DataFrame:
+def demand(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sold product's current metrics, elasticity and cliff price."""
-    rows = staged(spark, folder, SIGNAL_INPUTS)
-    return demand_signals(rows, estimate_elasticity(rows))
+    rows = staged(spark, folder, SIGNAL_INPUTS, settings)
+    return demand_signals(rows, estimate_elasticity(rows, settings), settings)
 
 
-def signals(spark: SparkSession, folder: str) -> DataFrame:
+def signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sold product's pricing signals."""
-    return gather_signals(cleaned(spark, folder))
+    return gather_signals(cleaned(spark, folder, settings), settings=settings)
 
 
-def priced(spark: SparkSession, folder: str) -> DataFrame:
+def priced(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sold product's recommendation with all the figures behind it, unsorted."""
-    return apply_price_rule(signals(spark, folder))
+    return apply_price_rule(signals(spark, folder, settings), settings)

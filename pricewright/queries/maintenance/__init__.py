@@ -13,6 +13,7 @@ from pricewright.plans.model_refresh import RefreshableModel, model_changes
 from pricewright.plans.order_ledger import OrderLedger, merge_quarterly_batches
 from pricewright.plans.price_list import PriceList, backfill_price_list
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
 from pricewright.sources.tables import read_received_transactions
@@ -21,24 +22,38 @@ LAST_REFRESH = date(2025, 12, 29)
 RUN_DATES = (date(2025, 1, 1), date(2025, 7, 1), date(2026, 1, 1))
 
 
-def merge_transaction_batches(spark: SparkSession, folder: str) -> DataFrame:
+def merge_transaction_batches(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Upsert the sales into a stored clean table by quarter of arrival, and report what each batch changed."""
-    store = scratch_path(spark, "clean-sales")
-    ledger, batch_log = OrderLedger(spark, f"{store}/orders"), Table(spark, f"{store}/batches")
+    store = output or scratch_path(spark, "clean-sales")
+    ledger, batch_log = OrderLedger(spark, f"{store}/orders", settings), Table(spark, f"{store}/batches")
     return merge_quarterly_batches(read_received_transactions(spark, folder), ledger, batch_log)
 
 
-def refresh_elasticity(spark: SparkSession, folder: str, last_refresh: date = LAST_REFRESH) -> DataFrame:
+def refresh_elasticity(
+    spark: SparkSession,
+    folder: str,
+    last_refresh: date = LAST_REFRESH,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
     """Store the model as of an earlier day, refresh it with the sales since, and show what changed."""
     tables = inputs.received(spark, folder)
-    model = RefreshableModel(spark, scratch_path(spark, "model"))
+    model = RefreshableModel(spark, output or scratch_path(spark, "model"), settings)
     is_old = f"received_on < {literal(last_refresh)}"
     old = model.refresh(replace(tables, raw_transactions=tables.raw_transactions.where(is_old)), version=0)
     new = model.refresh(replace(tables, raw_transactions=tables.raw_transactions.where(f"NOT {is_old}")), version=1)
     return model_changes(old, new)
 
 
-def price_list_history(spark: SparkSession, folder: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
+def price_list_history(
+    spark: SparkSession,
+    folder: str,
+    run_dates: Sequence[date] = RUN_DATES,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
     """Merge successive recommendation runs into a price list that shows which advice held when."""
-    price_list = PriceList(spark, scratch_path(spark, "price-list"))
-    return backfill_price_list(inputs.received(spark, folder), run_dates, price_list)
+    price_list = PriceList(spark, output or scratch_path(spark, "price-list"))
+    return backfill_price_list(inputs.received(spark, folder), run_dates, price_list, settings)

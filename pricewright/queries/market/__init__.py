@@ -8,6 +8,7 @@ from pricewright.operators import market, sketches
 from pricewright.operators.cleaning import clean_competitors
 from pricewright.operators.signals import current_metrics
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
 from pricewright.sources.tables import read_table
@@ -23,9 +24,9 @@ def approx_market_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_market_quartiles(_observations(spark, folder))
 
 
-def competitor_price_history(spark: SparkSession, folder: str) -> DataFrame:
+def competitor_price_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the periods for which each competitor SKU held a price, and return them as stored."""
-    history = Table(spark, scratch_path(spark, "price-history"))
+    history = Table(spark, output or scratch_path(spark, "price-history"))
     return history.replace(market.price_history(_observations(spark, folder)))
 
 
@@ -34,15 +35,15 @@ def competitor_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_moves(market.price_history(_observations(spark, folder)))
 
 
-def daily_market_position(spark: SparkSession, folder: str) -> DataFrame:
+def daily_market_position(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's daily selling price against the market as it stood that day."""
-    return market.daily_market_position(inputs.sales(spark, folder), _observations(spark, folder))
+    return market.daily_market_position(inputs.sales(spark, folder, settings=settings), _observations(spark, folder))
 
 
-def product_market_rank(spark: SparkSession, folder: str) -> DataFrame:
+def product_market_rank(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every product placed among the competitor SKUs: cheaper rivals, close rivals and the nearest one."""
     rivals = clean_competitors(_observations(spark, folder))
-    return market.product_market_rank(current_metrics(inputs.sales(spark, folder)), rivals)
+    return market.product_market_rank(current_metrics(inputs.sales(spark, folder, settings=settings)), rivals)
 
 
 def _observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,30 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.operators import data_quality, spelling
 from pricewright.operators.cleaning import clean_products
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
 from pricewright.sources.tables import read_received_transactions, read_table, read_tables
 
 
-def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_transactions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Quarantine every raw sales row that cleaning discards, filed by reason."""
-    rejected = data_quality.rejected_transactions(read_table(spark, folder, "raw_transactions"))
-    return Table(spark, scratch_path(spark, "quarantine"), partition_by=["reason"]).replace(rejected)
+    rejected = data_quality.rejected_transactions(read_table(spark, folder, "raw_transactions"), settings)
+    return Table(spark, output or scratch_path(spark, "quarantine"), partition_by=["reason"]).replace(rejected)
 
 
-def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_reconciliation(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where rows and money are lost or multiplied between the raw sales and the master view."""
-    return data_quality.cleaning_reconciliation(read_tables(spark, folder))
+    return data_quality.cleaning_reconciliation(read_tables(spark, folder), settings)
 
 
-def conflicting_orders(spark: SparkSession, folder: str) -> DataFrame:
+def conflicting_orders(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders whose rows disagree, and whether keeping the earliest row loses a valid sale."""
-    return data_quality.conflicting_orders(read_table(spark, folder, "raw_transactions"))
+    return data_quality.conflicting_orders(read_table(spark, folder, "raw_transactions"), settings)
 
 
-def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def join_key_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The product, customer and order keys that drop, blank or multiply sales."""
-    return data_quality.join_key_audit(inputs.cleaned(spark, folder))
+    return data_quality.join_key_audit(inputs.cleaned(spark, folder, settings))
 
 
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +41,6 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return data_quality.arrival_delays(read_received_transactions(spark, folder))
 
 
-def category_spelling_fixes(spark: SparkSession, folder: str) -> DataFrame:
+def category_spelling_fixes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Proposed fixes for the category typos and case variants that cleaning leaves."""
-    return spelling.category_spelling_fixes(clean_products(read_table(spark, folder, "product_metadata")))
+    return spelling.category_spelling_fixes(clean_products(read_table(spark, folder, "product_metadata"), settings))

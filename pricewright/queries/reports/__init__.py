@@ -9,77 +9,83 @@ from pricewright.operators.sales import weighted_sales
 from pricewright.operators.signals import current_metrics
 from pricewright.plans.pricing import deliver_reports, staged_sales
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
 from pricewright.sources.store import Table
 from pricewright.sources.tables import read_table
 
 
-def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+def category_performance(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders, revenue and mean price per category, highest revenue first."""
-    return reports.category_performance(inputs.sales(spark, folder), folded=True)
+    return reports.category_performance(inputs.sales(spark, folder, settings=settings), folded=True)
 
 
-def persona_spend(spark: SparkSession, folder: str) -> DataFrame:
+def persona_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which customer personas spend most, and at what mean price."""
-    return reports.persona_spend(inputs.sales(spark, folder, ["persona"]))
+    return reports.persona_spend(inputs.sales(spark, folder, ["persona"], settings))
 
 
-def geography_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def geography_revenue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders and revenue of every state and city tier, highest revenue first."""
-    return reports.geography_revenue(inputs.sales(spark, folder, ["state", "tier_rank"]), folded=True)
+    return reports.geography_revenue(inputs.sales(spark, folder, ["state", "tier_rank"], settings), folded=True)
 
 
-def top_geographies(spark: SparkSession, folder: str) -> DataFrame:
+def top_geographies(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 15 combinations of state and city tier that earn most."""
-    return reports.top_geographies(inputs.sales(spark, folder, ["state", "tier_rank"]), folded=True)
+    return reports.top_geographies(inputs.sales(spark, folder, ["state", "tier_rank"], settings), folded=True)
 
 
-def occasion_volume(spark: SparkSession, folder: str) -> DataFrame:
+def occasion_volume(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The units and revenue that each purchase occasion drives, highest revenue first."""
-    return reports.occasion_volume(inputs.sales(spark, folder, ["occasion"]))
+    return reports.occasion_volume(inputs.sales(spark, folder, ["occasion"], settings))
 
 
-def category_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+def category_vs_market(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's mean selling price beside the competitor market's."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     return reports.category_vs_market(weighted_sales(tables), tables.competitors)
 
 
-def insight_reports(spark: SparkSession, folder: str) -> DataFrame:
+def insight_reports(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Deliver the five business reports from one state of the sales, and return them as one table."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     sales = staged_sales(tables, reports.REPORT_INPUTS)
-    return reports.stack_reports(deliver_reports(sales, tables.competitors, scratch_path(spark, "reports")))
+    return reports.stack_reports(deliver_reports(sales, tables.competitors, output or scratch_path(spark, "reports")))
 
 
-def segment_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+def segment_revenue_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers, units, revenue and price by category, persona, channel and city tier, with all subtotals."""
-    return segments.segment_revenue_cube(inputs.sales(spark, folder, ["persona", "tier_rank"]))
+    return segments.segment_revenue_cube(inputs.sales(spark, folder, ["persona", "tier_rank"], settings))
 
 
-def product_revenue_abc(spark: SparkSession, folder: str) -> DataFrame:
+def product_revenue_abc(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All products ranked by revenue and classed A, B or C, so that price reviews start where the money is."""
-    return segments.revenue_abc(current_metrics(inputs.sales(spark, folder)))
+    return segments.revenue_abc(current_metrics(inputs.sales(spark, folder, settings=settings)))
 
 
-def tag_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+def tag_price_premium(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue of every claim and ingredient, and its price premium over comparable products."""
     catalogue = read_table(spark, folder, "product_metadata")
-    return segments.tag_price_premium(current_metrics(inputs.sales(spark, folder)), catalogue)
+    return segments.tag_price_premium(current_metrics(inputs.sales(spark, folder, settings=settings)), catalogue)
 
 
-def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
+def discount_leakage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue that each category and channel gives away against list prices."""
     columns = ("product_id", "category", "channel", "order_ts", "price", "quantity", "revenue", "weight")
-    return price_structure.discount_leakage(inputs.staged(spark, folder, columns))
+    return price_structure.discount_leakage(inputs.staged(spark, folder, columns, settings))
 
 
-def pack_price_ladder(spark: SparkSession, folder: str) -> DataFrame:
+def pack_price_ladder(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The price per item by category and pack count, flagging larger packs that are the worse deal."""
-    return price_structure.pack_price_ladder(inputs.sales(spark, folder))
+    return price_structure.pack_price_ladder(inputs.sales(spark, folder, settings=settings))
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct customers and orders from those alone."""
-    summaries = Table(spark, scratch_path(spark, "audience"))
-    return sketches.approx_audience(summaries.replace(sketches.audience_sketches(inputs.sales(spark, folder))))
+    summaries = Table(spark, output or scratch_path(spark, "audience"))
+    sales = inputs.sales(spark, folder, settings=settings)
+    return sketches.approx_audience(summaries.replace(sketches.audience_sketches(sales)))

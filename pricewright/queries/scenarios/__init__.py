@@ -12,37 +12,45 @@ from pricewright.operators.elasticity import estimate_elasticity
 from pricewright.operators.signals import pricing_signals
 from pricewright.plans.pricing import materialize_elasticity, pricing_inputs
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
 
 
-def recommend_with_stored_model(spark: SparkSession, folder: str, stored_on: date = inputs.HISTORY_END) -> DataFrame:
+def recommend_with_stored_model(
+    spark: SparkSession,
+    folder: str,
+    stored_on: date = inputs.HISTORY_END,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
     """Reprice on all data with a model stored earlier, and show where a fresh model would differ."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     sales, market = pricing_inputs(tables, ["order_ts"])
-    stored = materialize_elasticity(sales.where(f"order_ts < {midnight(stored_on)}"), scratch_path(spark, "model"))
-    signals = pricing_signals(sales, estimate_elasticity(sales), tables.products, market)
-    return scenarios.compare_with_stored_model(signals, stored)
+    earlier = sales.where(f"order_ts < {midnight(stored_on)}")
+    stored = materialize_elasticity(earlier, output or scratch_path(spark, "model"), settings)
+    signals = pricing_signals(sales, estimate_elasticity(sales, settings), tables.products, market, settings)
+    return scenarios.compare_with_stored_model(signals, stored, settings)
 
 
-def outlier_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_sensitivity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which recommendations hang on price outliers: each product repriced on its trimmed sales only."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     sales, market = pricing_inputs(tables)
-    return scenarios.outlier_sensitivity(sales, tables.products, market)
+    return scenarios.outlier_sensitivity(sales, tables.products, market, settings)
 
 
-def channel_price_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def channel_price_recommendations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A separate price for each product in each sales channel."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     sales, market = pricing_inputs(tables, ["channel"])
-    return scenarios.segment_recommendations(sales, "channel", tables.products, market)
+    return scenarios.segment_recommendations(sales, "channel", tables.products, market, settings)
 
 
-def price_what_if_grid(spark: SparkSession, folder: str) -> DataFrame:
+def price_what_if_grid(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units and revenue per product for price changes from -20% to +20%, marking the best allowed one."""
-    return scenarios.what_if_grid(inputs.demand(spark, folder))
+    return scenarios.what_if_grid(inputs.demand(spark, folder, settings), settings=settings)
 
 
-def pricing_policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def pricing_policy_comparison(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every product priced under a cautious, the standard and a bold policy."""
-    return scenarios.compare_policies(inputs.signals(spark, folder))
+    return scenarios.compare_policies(inputs.signals(spark, folder, settings), scenarios.usual_policies(settings))

@@ -6,9 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
-from pricewright import run_pipeline
+from pricewright import run_pipeline, update_workspace
 from pricewright.cli import main
 from pricewright.plans.full_run import PricingRun, StageFailedError, stage_outcomes
+from pricewright.plans.loading import RawStore
 from pricewright.plans.model_refresh import RefreshableModel, model_changes
 from pricewright.plans.order_ledger import OrderLedger, merge_quarterly_batches
 from pricewright.plans.price_list import PriceList
@@ -47,7 +48,7 @@ def test_a_stopped_run_resumes_after_its_last_good_stage(spark, delivery, tmp_pa
     assert rows_of(result, "product_id", "current_units", "recommended_price") == [("p", 2, 55)]
     assert list(stage_outcomes(spark, str(output)).values()) == ["succeeded"] * 7
     assert commits(output / "raw" / "raw_transactions") == commits(output / "reports" / "persona_spend") == 1
-    assert restarted.table("master_view").count() == 1
+    assert restarted.table("master_view").count() == 1 and restarted.table("product_elasticity").isEmpty()
 
 
 def test_a_repeated_product_fails_the_run_until_the_delivery_is_corrected(spark, delivery, tmp_path):
@@ -81,6 +82,53 @@ def test_late_rows_replace_cancel_and_stay_blocked(spark, tmp_path):
     assert commits(tmp_path / "orders") == 3
 
 
+def test_a_quarter_that_has_grown_is_merged_again_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def merge(*months: int):
+        rows = [{"order_id": str(m), "price": m, "quantity": 1, "received_on": date(2025, m, 9)} for m in months]
+        return merge_quarterly_batches(frame(spark, ddl(RECEIVED_TRANSACTIONS), rows), ledger, log)
+
+    ledger, log = OrderLedger(spark, f"{tmp_path}/orders"), Table(spark, f"{tmp_path}/log")
+    merge(1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(log, "append", lambda rows, version: 1 / 0)
+        merge(1, 2)
+    assert sorted(rows_of(merge(1, 2, 3, 4))) == [(date(2025, 1, 1), 3, 0, 0, 3, 6), (date(2025, 4, 1), 1, 0, 0, 4, 10)]
+    assert mapping(ledger.sales(), "order_id", "price") == {"1": 1, "2": 2, "3": 3, "4": 4}
+
+
+def test_a_workspace_continues_in_new_sessions_and_after_a_failure(spark, tmp_path, monkeypatch):
+    delivery, output = tmp_path / "delivery", tmp_path / "workspace"
+    delivery.mkdir()
+    sizes = {"idle": 18, "short": 17}
+    sales = [f"{product}{n},u{product}{n},{product},{10 + n},1" for product, size in sizes.items() for n in range(size)]
+    (delivery / "transactions.csv").write_text("\n".join(["order_id,user_id,product_id,price,quantity", *sales]))
+    (delivery / "product_metadata.csv").write_text("product_id\nidle\nshort\n")
+
+    def update(day: int) -> list[tuple]:
+        changes = update_workspace(spark.newSession(), str(delivery), str(output), received_on=date(2025, 1, day))
+        return sorted(rows_of(changes, "product_id", "change_type", "sensitivity_rank"))
+
+    def stored(pattern: str = "*") -> dict:
+        return {path: path.stat().st_mtime_ns for path in output.rglob(pattern)}
+
+    assert update(1) == [("idle", "inserted", 1), ("short", "inserted", None)]
+    first_export = stored("*.csv")
+    # A second profile doubles one sale, which gives its product the eighteenth that an estimate needs.
+    (delivery / "consumer_insights.csv").write_text("user_id\nushort0\nushort0\n")
+    with monkeypatch.context() as patch, pytest.raises(StageFailedError):
+        patch.setattr("pricewright.plans.full_run.deliver_reports", lambda *arguments: 1 / 0)
+        update(2)
+    assert stored("*.csv") == first_export
+
+    changes, everything = update(3), stored()
+    assert changes == [("idle", "unchanged", 1), ("short", "updated", 2)]
+    assert update(4) == changes and stored() == everything
+    refreshed = RefreshableModel(spark, f"{output}/refreshable_model").table.upserts(1)
+    assert rows_of(refreshed, "product_id") == [("short",)]
+    arrivals = mapping(RawStore(spark, f"{output}/raw").ledger(), "file_name", "received_on")
+    assert (arrivals["transactions.csv"].day, arrivals["consumer_insights.csv"].day) == (1, 2)
+
+
 def test_a_refresh_revisits_only_the_products_that_gain_or_lose_a_sale(spark, tmp_path):
     def sale(order, product, price, day):
         return {"order_id": order, "product_id": product, "price": price, "quantity": 1, "ts": datetime(2025, 1, day)}
@@ -132,11 +180,14 @@ def test_the_command_line_step_by_step(spark, delivery, tmp_path, data_root, cap
         ("profile", export): "RAISE PRICE",
         ("sql", tables, "SELECT category, revenue FROM master_view"): "|Bars    |100.0",
         ("query", "category_performance", tables): "|Bars    |1 ",
+        ("query", "guarded_prices", tables, "--settings", settings): "|57.0",
+        ("query", "merge_transaction_batches", tables, "--output", str(tmp_path / "kept")): "|100.0",
         ("query", "market_benchmarks", f"{data_root}/sf0.001", "--save", str(tmp_path / "market")): "lower_quartile",
     }
     for command, expected in steps.items():
         main(command)
         assert expected in capsys.readouterr().out
+    assert rows_of(OrderLedger(spark.newSession(), f"{tmp_path}/kept/orders").sales(), "order_id") == [("o1",)]
 
 
 def test_a_folder_without_files_does_not_wipe_the_tables(spark, tmp_path, capsys, monkeypatch):

@@ -10,6 +10,7 @@ from pricewright.distributed.concurrent import run_together
 from pricewright.models import (
     attribute_prices,
     bootstrap,
+    controls,
     customers,
     forecast,
     optimum,
@@ -23,6 +24,7 @@ from pricewright.operators.sales import join_products, weighted_sales
 from pricewright.operators.signals import SIGNAL_INPUTS, demand_signals
 from pricewright.operators.trends import weekly_demand
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
 
 FIRST_FORECAST_WEEK = date(2025, 11, 3)
@@ -31,59 +33,60 @@ _DEMAND_INPUTS = ("product_id", "price", "quantity", "weight")
 _WEEKLY_INPUTS = (*_DEMAND_INPUTS, "revenue", "order_ts")
 
 
-def demand_curve_regression(spark: SparkSession, folder: str) -> DataFrame:
+def demand_curve_regression(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A log-log demand line per product, with its standard error, beside the banded elasticity."""
-    sales = inputs.staged(spark, folder, ESTIMATE_INPUTS)
-    banded = estimate_elasticity(sales).selectExpr("product_id", "elasticity AS banded_elasticity")
-    return regression.demand_curve_regression(sales).join(banded, "product_id", "left")
+    sales = inputs.staged(spark, folder, ESTIMATE_INPUTS, settings)
+    banded = estimate_elasticity(sales, settings).selectExpr("product_id", "elasticity AS banded_elasticity")
+    return regression.demand_curve_regression(sales, settings).join(banded, "product_id", "left")
 
 
-def robust_demand_curve(spark: SparkSession, folder: str) -> DataFrame:
+def robust_demand_curve(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A log-log demand line per product that bulk orders cannot pull."""
-    return robust.robust_demand_curve(inputs.staged(spark, folder, _DEMAND_INPUTS))
+    return robust.robust_demand_curve(inputs.staged(spark, folder, _DEMAND_INPUTS, settings), settings=settings)
 
 
-def pooled_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def pooled_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An elasticity for every product, borrowed from its category as far as its own sales are thin."""
-    tables = inputs.cleaned(spark, folder)
-    return regression.pooled_elasticity(weighted_sales(tables), tables.products)
+    tables = inputs.cleaned(spark, folder, settings)
+    return regression.pooled_elasticity(weighted_sales(tables), tables.products, settings=settings)
 
 
-def elasticity_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def elasticity_confidence_intervals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A 90% bootstrap interval around each elasticity, showing whose class could be noise."""
-    return bootstrap.elasticity_intervals(inputs.staged(spark, folder, ESTIMATE_INPUTS))
+    return bootstrap.elasticity_intervals(inputs.staged(spark, folder, ESTIMATE_INPUTS, settings), settings=settings)
 
 
-def seasonal_category_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_category_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's elasticity of weekly volume, net of product and season."""
-    return seasonal.seasonal_category_elasticity(inputs.staged(spark, folder, [*_WEEKLY_INPUTS, "category"]))
+    sales = inputs.staged(spark, folder, [*_WEEKLY_INPUTS, "category"], settings)
+    return seasonal.seasonal_category_elasticity(sales, settings)
 
 
-def substitute_product_groups(spark: SparkSession, folder: str) -> DataFrame:
+def substitute_product_groups(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of products that customers switch between, whose prices should be reviewed together."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     orders = stage(join_products(tables.transactions, tables.products).select(*substitutes.LINK_INPUTS), "orders")
     return substitutes.substitute_groups(substitutes.substitute_links(orders))
 
 
-def cross_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def cross_price_elasticity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How a product's weekly volume responds to the price of each of its substitutes."""
-    sales = inputs.staged(spark, folder, [*_WEEKLY_INPUTS, *substitutes.LINK_INPUTS])
+    sales = inputs.staged(spark, folder, [*_WEEKLY_INPUTS, *substitutes.LINK_INPUTS], settings)
     return substitutes.cross_price_elasticity(substitutes.substitute_links(sales), weekly_demand(sales))
 
 
-def constrained_price_optimum(spark: SparkSession, folder: str) -> DataFrame:
+def constrained_price_optimum(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prices that earn each category most while its volume stays within 5% and the guardrails hold."""
-    return optimum.constrained_price_optimum(inputs.demand(spark, folder))
+    return optimum.constrained_price_optimum(inputs.demand(spark, folder, settings), settings=settings)
 
 
-def joint_assortment_prices(spark: SparkSession, folder: str) -> DataFrame:
+def joint_assortment_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The prices that earn each group of substitutes most, allowing for cannibalisation."""
-    sales = inputs.staged(spark, folder, [*SIGNAL_INPUTS, *substitutes.LINK_INPUTS])
+    sales = inputs.staged(spark, folder, [*SIGNAL_INPUTS, *substitutes.LINK_INPUTS], settings)
     demand, links = run_together(
         spark,
         [
-            lambda: stage(demand_signals(sales, estimate_elasticity(sales)), "demand"),
+            lambda: stage(demand_signals(sales, estimate_elasticity(sales, settings), settings), "demand"),
             lambda: substitutes.substitute_links(sales),
         ],
     )
@@ -94,27 +97,35 @@ def joint_assortment_prices(spark: SparkSession, folder: str) -> DataFrame:
             lambda: stage(substitutes.cross_price_elasticity(links, weekly_demand(sales)), "cross-elasticity"),
         ],
     )
-    return optimum.joint_assortment_prices(demand, groups, cross)
+    return optimum.joint_assortment_prices(demand, groups, cross, settings=settings)
 
 
-def attribute_price_model(spark: SparkSession, folder: str) -> DataFrame:
+def regional_test_controls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each category and state, the blend of other states that best tracks its demand, as a control for tests."""
+    return controls.regional_test_controls(inputs.sales(spark, folder, ["state"], settings))
+
+
+def attribute_price_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The price that each product's attributes suggest, to price unsold products and spot mispriced ones."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     return attribute_prices.attribute_price_model(weighted_sales(tables), tables.products)
 
 
-def predict_persona(spark: SparkSession, folder: str) -> DataFrame:
+def predict_persona(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A persona for every buyer, predicted from their purchases."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     return customers.predict_persona(tables.transactions, tables.products, tables.consumers)
 
 
-def customer_price_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_price_segments(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five customer segments by the relative price paid, how often people buy and how much."""
-    return customers.customer_price_segments(inputs.staged(spark, folder, [*_DEMAND_INPUTS, "user_id"]))
+    sales = inputs.staged(spark, folder, [*_DEMAND_INPUTS, "user_id"], settings)
+    return customers.customer_price_segments(sales, settings=settings)
 
 
-def weekly_demand_forecast(spark: SparkSession, folder: str, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:
+def weekly_demand_forecast(
+    spark: SparkSession, folder: str, first_week: date = FIRST_FORECAST_WEEK, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each product's units for eight weeks ahead, as a seasonal baseline, beside the actual units."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     return forecast.weekly_demand_forecast(weekly_demand(weighted_sales(tables)), tables.products, first_week)

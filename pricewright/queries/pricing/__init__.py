@@ -5,93 +5,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.distributed.ordered import OrderedGroups
-from pricewright.operators import cliffs, profiling, review, rollout, rules, signals
+from pricewright.operators import cliffs, lookalikes, profiling, review, rollout, rules, signals
 from pricewright.operators.elasticity import estimate_elasticity
 from pricewright.plans import pricing
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import scratch_path
-from pricewright.sources.tables import read_tables
+from pricewright.sources.tables import read_table, read_tables
 
 
-def current_product_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def current_product_metrics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sold product's current price, revenue and units: the baseline for repricing."""
-    return signals.current_metrics(inputs.sales(spark, folder)).select("product_id", *signals.METRIC_COLUMNS)
+    sales = inputs.sales(spark, folder, settings=settings)
+    return signals.current_metrics(sales).select("product_id", *signals.METRIC_COLUMNS)
 
 
-def fixed_width_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+def fixed_width_price_bands(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's volume in price bands 10 wide, with the change from the band before."""
-    return cliffs.fixed_width_bands(inputs.sales(spark, folder))
+    return cliffs.fixed_width_bands(inputs.sales(spark, folder, settings=settings), settings)
 
 
-def band_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
+def band_volume_drops(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every price band in which a product's volume is down by more than a quarter, not only the first."""
-    return cliffs.band_volume_drops(fixed_width_price_bands(spark, folder))
+    return cliffs.band_volume_drops(fixed_width_price_bands(spark, folder, settings), settings)
 
 
-def demand_cliffs(spark: SparkSession, folder: str) -> DataFrame:
+def demand_cliffs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lowest price at which each product's volume drops by more than a quarter."""
-    return cliffs.demand_cliffs(inputs.sales(spark, folder))
+    return cliffs.demand_cliffs(inputs.sales(spark, folder, settings=settings), settings)
 
 
-def pricing_signals(spark: SparkSession, folder: str) -> DataFrame:
+def pricing_signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All inputs of the price rule per product: metrics, elasticity, cliff and three bonuses."""
-    return inputs.signals(spark, folder)
+    return inputs.signals(spark, folder, settings)
 
 
-def guarded_prices(spark: SparkSession, folder: str) -> DataFrame:
+def guarded_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's capped adjustment, its target price, and the price that the guardrails leave."""
     columns = ("product_id", "current_price", "base_pp", "total_adj_pp", "target_price", "recommended_price")
-    return rules.guarded_prices(inputs.signals(spark, folder)).select(*columns)
+    return rules.guarded_prices(inputs.signals(spark, folder, settings), settings).select(*columns)
 
 
-def recommend_prices(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A price for every sold product, with projected units and revenue, an action and a risk label."""
-    return pricing.recommend_prices(read_tables(spark, folder))
+    return pricing.recommend_prices(read_tables(spark, folder), settings=settings)
 
 
-def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def top_recommendations(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five recommendations with the highest revenue impact, as a preview of the export."""
-    return rules.top_recommendations(inputs.priced(spark, folder))
+    return rules.top_recommendations(inputs.priced(spark, folder, settings))
 
 
-def export_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def export_recommendations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Write the ranked recommendations as CSV, and return them as read back, each with its rank."""
-    by_impact = OrderedGroups.of(_export(spark, folder).rows, [], ["-revenue_impact", "product_id"])
+    by_impact = OrderedGroups.of(_export(spark, folder, settings, output).rows, [], ["-revenue_impact", "product_id"])
     return by_impact.running_sums(impact_rank="1").frame()
 
 
-def profile_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def profile_recommendations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """A sanity check of the export: counts of classes, actions and risks, and the spread of elasticity."""
-    return profiling.profile_recommendations(_export(spark, folder).rows)
+    return profiling.profile_recommendations(_export(spark, folder, settings, output).rows)
 
 
-def guardrail_audit(spark: SparkSession, folder: str) -> DataFrame:
+def guardrail_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The intended raises that the demand cliff shrank or turned into cuts."""
-    return review.guardrail_audit(inputs.priced(spark, folder))
+    return review.guardrail_audit(inputs.priced(spark, folder, settings), settings)
 
 
-def shelf_prices(spark: SparkSession, folder: str) -> DataFrame:
+def lookalike_price_conflicts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Products with much the same claims and ingredients, whose new prices move apart or lie far apart."""
+    catalogue = read_table(spark, folder, "product_metadata")
+    return lookalikes.lookalike_price_conflicts(inputs.priced(spark, folder, settings), catalogue)
+
+
+def shelf_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recommendations as prices ending in .49 or .99, holding those that the rule would cut by accident."""
-    return rollout.shelf_prices(inputs.priced(spark, folder))
+    return rollout.shelf_prices(inputs.priced(spark, folder, settings), settings=settings)
 
 
-def revenue_impact_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_impact_breakdown(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each revenue impact split into price effect, volume effect and the artefact of an unweighted mean."""
-    return review.revenue_impact_breakdown(inputs.priced(spark, folder))
+    return review.revenue_impact_breakdown(inputs.priced(spark, folder, settings))
 
 
-def portfolio_impact_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_impact_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recommendations totalled by category and action, with subtotals."""
-    return review.portfolio_rollup(inputs.priced(spark, folder))
+    return review.portfolio_rollup(inputs.priced(spark, folder, settings))
 
 
-def customer_price_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def customer_price_exposure(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much more or less each customer would pay for their past purchases at the recommended prices."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     sales, market = pricing.pricing_inputs(tables, ["user_id"])
-    gathered = signals.pricing_signals(sales, estimate_elasticity(sales), tables.products, market)
-    return review.customer_price_exposure(sales, rules.guarded_prices(gathered))
+    gathered = signals.pricing_signals(sales, estimate_elasticity(sales, settings), tables.products, market, settings)
+    return review.customer_price_exposure(sales, rules.guarded_prices(gathered, settings))
 
 
-def _export(spark: SparkSession, folder: str) -> pricing.Export:
-    return pricing.export_recommendations(inputs.priced(spark, folder), scratch_path(spark, "export"))
+def _export(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> pricing.Export:
+    priced = inputs.priced(spark, folder, settings)
+    return pricing.export_recommendations(priced, output or scratch_path(spark, "export"))

@@ -25,11 +25,14 @@ SELECT *, old_price / 100 AS current_price, new_price / 100 AS recommended_price
        takings / 100 AS current_revenue, new_price * new_units / 100 AS expected_revenue,
        (new_price * new_units - takings) / 100 AS revenue_impact,
        units::BIGINT AS current_units, new_units::DOUBLE AS expected_units, slope / 10000 AS elasticity,
-       ['INELASTIC', 'MODERATELY ELASTIC', 'ELASTIC', 'HIGHLY ELASTIC'][class] AS elasticity_class,
+       CASE class WHEN 1 THEN 'INELASTIC' WHEN 2 THEN 'MODERATELY ELASTIC' WHEN 3 THEN 'ELASTIC'
+            ELSE 'HIGHLY ELASTIC' END AS elasticity_class,
        cliff / 100 AS demand_cliff_price,
-       ['RAISE PRICE', 'SLIGHT RAISE', 'MAINTAIN', 'SLIGHT REDUCE', 'REDUCE PRICE'][
-           5 - len([cut FOR cut IN [800, 200, -200, -800] IF basis_points > cut])
-       ] AS action,
+       CASE WHEN basis_points > 800 THEN 'RAISE PRICE'
+            WHEN basis_points > 200 THEN 'SLIGHT RAISE'
+            WHEN basis_points > -200 THEN 'MAINTAIN'
+            WHEN basis_points > -800 THEN 'SLIGHT REDUCE'
+            ELSE 'REDUCE PRICE' END AS action,
        CASE WHEN millionths > 50000 AND abs(slope) > 20000 THEN 'HIGH — monitor weekly'
             WHEN millionths > 50000 AND abs(slope) > 10000 THEN 'MEDIUM — review after 2 weeks'
             WHEN 100 * new_price > 95 * cliff THEN 'MEDIUM — approaching demand cliff'

@@ -20,9 +20,11 @@ WITH options AS (
 )
 SELECT product_id, old_price / 100 AS current_price, recommended_price, shelf / 100 AS shelf_price, decision,
        sold::DOUBLE AS expected_units, (shelf * sold - old_price * units) / 100 AS net_impact,
-       ['RAISE PRICE', 'SLIGHT RAISE', 'MAINTAIN', 'SLIGHT REDUCE', 'REDUCE PRICE'][
-           5 - len([cut FOR cut IN [800, 200, -200, -800] IF move_points > cut])
-       ] AS action,
+       CASE WHEN move_points > 800 THEN 'RAISE PRICE'
+            WHEN move_points > 200 THEN 'SLIGHT RAISE'
+            WHEN move_points > -200 THEN 'MAINTAIN'
+            WHEN move_points > -800 THEN 'SLIGHT REDUCE'
+            ELSE 'REDUCE PRICE' END AS action,
        CASE WHEN move > 50000 AND abs(slope) > 20000 THEN 'HIGH — monitor weekly'
             WHEN move > 50000 AND abs(slope) > 10000 THEN 'MEDIUM — review after 2 weeks'
             WHEN 100 * shelf > 95 * cliff THEN 'MEDIUM — approaching demand cliff'

@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.operators import rollout, trends
+from pricewright.operators import repurchase, rollout, trends
 from pricewright.operators.sales import weighted_sales
 from pricewright.queries import inputs
+from pricewright.settings import DEFAULTS, Settings
 
 
-def weekly_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_product_demand(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's weekly price and volume, for the monitoring that a high risk label asks for."""
-    return trends.with_prior_units(trends.weekly_demand(inputs.sales(spark, folder)))
+    return trends.with_prior_units(trends.weekly_demand(inputs.sales(spark, folder, settings=settings)))
 
 
-def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+def promotion_uplift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's discount spells, found from the prices paid, and how far volume rose during them."""
-    return trends.promotion_uplift(trends.weekly_demand(inputs.sales(spark, folder)))
+    return trends.promotion_uplift(trends.weekly_demand(inputs.sales(spark, folder, settings=settings)))
 
 
-def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+def price_change_effects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lasting price change, and the elasticity it revealed against the rest of the category."""
-    tables = inputs.cleaned(spark, folder)
+    tables = inputs.cleaned(spark, folder, settings)
     return rollout.price_change_effects(trends.weekly_demand(weighted_sales(tables)), tables.products)
 
 
-def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
+def category_price_index(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A like-for-like monthly price index per category."""
-    return trends.category_price_index(inputs.sales(spark, folder))
+    return trends.category_price_index(inputs.sales(spark, folder, settings=settings))
 
 
-def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def price_volume_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's quarterly revenue change, split into price, volume, new products and lost products."""
-    return trends.price_volume_bridge(inputs.sales(spark, folder))
+    return trends.price_volume_bridge(inputs.sales(spark, folder, settings=settings))
+
+
+def repurchase_curves(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How soon customers buy a category again, after discounted and after regular purchases."""
+    tables = inputs.cleaned(spark, folder, settings)
+    return repurchase.repurchase_curves(tables.transactions, tables.products)

@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 
 from pricewright.functions.sql import derive
-from pricewright.models import attribute_prices, bootstrap, customers, forecast, optimum, robust
+from pricewright.models import attribute_prices, bootstrap, controls, customers, forecast, optimum, robust
 from pricewright.operators.cleaning import clean_products
 from pricewright.operators.sales import weighted_sales
-from pricewright.operators.spelling import SHORT_LABEL, category_spelling_fixes
+from pricewright.operators.spelling import _patterns, category_spelling_fixes
 from pricewright.queries import elasticity, inputs, market, modelling, reports
 from pricewright.queries.definitions import sql_definition
 from pricewright.settings import DEFAULTS
@@ -96,7 +96,7 @@ def test_spelling_fixes_agree_with_comparing_all_pairs(spark, tmp_path):
             text = text[:place] + rng.choice(["", "a", "B", "é", "\U0001f600"]) + text[place + rng.randrange(2) :]
         return text
 
-    lengths = (1, 3, 8, SHORT_LABEL, SHORT_LABEL + 1, SHORT_LABEL + 2, 300)
+    lengths = (1, 3, 8, 40, 41, 42, 300)
     originals = ["".join(rng.choices("ab c", k=length)) for length in lengths]
     catalogue = [{"product_id": str(number), "category": mistyped(rng.choice(originals))} for number in range(200)]
     folder = write_tables(tmp_path, {"product_metadata": catalogue})
@@ -104,6 +104,15 @@ def test_spelling_fixes_agree_with_comparing_all_pairs(spark, tmp_path):
     assert_matches_sql(fixes, sql_tables(folder), "category_spelling_fixes")
 
 
+def test_work_grows_about_linearly_for_labels_with_a_long_common_start(spark):
+    def patterns(labels: int) -> int:
+        path = "concat(repeat('food > snacks > ', 20), left(md5(string(id)), 12))"
+        rows = spark.range(labels).selectExpr(f"{path} AS category", f"{path} AS text", "1 products", "1 standing")
+        return _patterns(rows).count()
+
+    assert patterns(4000) < min(5.5 * patterns(1000), 4000 * 150)
+
+
 def test_robust_lines_have_no_slope_left_in_their_loss(spark, awkward, either_plan):
     sales = defined(awkward, "trim_price_outliers").groupby("product_id")
     fits = modelling.robust_demand_curve(spark, awkward).collect()
@@ -148,19 +157,29 @@ def random_sales(generator: np.random.Generator, size: int) -> np.ndarray:
     return np.column_stack([price, (1 + generator.poisson(25 / price)) * bulk])
 
 
-@pytest.mark.parametrize("size", [18, 23, 60, 400])
-def test_each_resample_gets_the_ordinary_estimate(size):
-    generator = np.random.default_rng(size)
-    sales = random_sales(generator, size)
-    counts = generator.multinomial(size, np.full(size, 1 / size), 100)
-    expected = [by_hand.elasticity(np.repeat(sales, row, axis=0)) for row in counts]
-    estimates = bootstrap.banded_estimates(sales[:, 0], counts, counts * sales[:, 1], DEFAULTS)
-    assert list(estimates) == pytest.approx([value for value in expected if value is not None], abs=1.1e-4)
+def test_each_resample_is_drawn_from_real_sales_and_gets_the_ordinary_estimate(spark):
+    generator = np.random.default_rng(0)
+    products = {f"p{size}": random_sales(generator, size) for size in (18, 23, 60, 400, 50_000)}
+    sales = sales_frame(spark, **{name: [(p, int(q)) for p, q in rows.tolist()] for name, rows in products.items()})
+    # One sale stands for so many that it spans several slices.
+    sales = derive(sales, weight="if(order_id = 'p400-0000200', 5000L, 1L)")
+    products["p400"] = np.repeat(products["p400"], np.where(np.arange(400) == 200, 5000, 1), axis=0)
+    seeds = dict(rows_of(bootstrap._slices(sales, 0, DEFAULTS), "product_id", "seed"))
+
+    expected = {}
+    for name, rows in products.items():
+        numbers = range(math.ceil(len(rows) / bootstrap.SLICE_SALES))
+        counts = np.hstack([bootstrap.draw_slice(seeds[name], len(rows), number, 100).counts for number in numbers])
+        assert (counts.sum(axis=1) == len(rows)).all() and counts.var() == pytest.approx(1, abs=0.15)
+        expected |= {(name, n): by_hand.elasticity(np.repeat(rows, row, axis=0)) for n, row in enumerate(counts)}
+    estimates = rows_of(bootstrap.resampled_estimates(sales, 100, 0), "product_id", "resample", "elasticity")
+    expected = {key: value for key, value in expected.items() if value is not None}
+    assert {row[:2]: row[2] for row in estimates} == pytest.approx(expected, abs=1.1e-4)
 
 
 def test_intervals_match_a_plain_bootstrap_and_never_change(spark, either_plan):
     generator = np.random.default_rng(0)
-    products = {f"p{size}": random_sales(generator, size) for size in (10, 25, 90, 700, 8 * bootstrap.RUNS)}
+    products = {f"p{size}": random_sales(generator, size) for size in (10, 25, 90, 700, 8 * bootstrap.SLICE_SALES)}
     sales = sales_frame(spark, **{name: [(p, int(q)) for p, q in rows.tolist()] for name, rows in products.items()})
     intervals = sorted(bootstrap.elasticity_intervals(sales).collect())
     assert intervals == sorted(bootstrap.elasticity_intervals(sales.repartition(3)).collect())
@@ -258,6 +277,39 @@ def test_attribute_prices_halve_the_error_without_seeing_held_out_prices(spark,
     assert again == pytest.approx(rows.predicted_price.to_dict(), rel=1e-9)
 
 
+def test_thousands_of_other_attributes_do_not_crowd_out_those_that_set_the_price(spark):
+    filler = ",".join(f"filler{number}" for number in range(4200))
+    catalogue = [{"product_id": f"p{n}", "ingredient_tags": f"kind{n // 10}"} for n in range(300)]
+    catalogue += [{"product_id": f"long{n}x", "ingredient_tags": filler} for n in range(12)]
+    sales = sales_frame(spark, **{row["product_id"]: [(5 + n // 10, 1)] for n, row in enumerate(catalogue)})
+    products = clean_products(feed(spark, "product_metadata", catalogue))
+    test = attribute_prices.attribute_price_model(sales, products).where("data_split = 'test'").toPandas()
+    actual, predicted = np.log(test.median_price), np.log(test.predicted_price)
+    assert len(test) == 60 and abs(actual - predicted).mean() < 0.2 * abs(actual - actual.mean()).mean()
+
+
+def test_regional_controls_meet_the_conditions_of_an_optimum(spark, folder):
+    sales = defined(folder, "master_view").dropna(subset=["order_ts", "state"])
+    sales = sales.assign(state=sales.state.str.lower().str.replace("\t", ""), week=sales.order_ts.dt.to_period("W"))
+    fits = dict(list(modelling.regional_test_controls(spark, folder).toPandas().groupby(["category", "test_state"])))
+    assert fits
+    for category, rows in sales.query("state != ''").groupby("category"):
+        units = rows.pivot_table("quantity", "week", "state", "sum", fill_value=0)
+        series = (units / units.mean()).loc[:, (units > 0).sum() >= 18]
+        for state in series if series.shape[1] > 1 else ():
+            fit = fits.pop((category, state)).set_index("control_state").sort_index()
+            gaps = series.drop(columns=state).sub(series[state], axis=0)
+            slopes = gaps.T @ (gaps @ fit.weight) / len(gaps) + 0.01 * fit.weight
+            assert fit.weight.min() >= 0 and fit.weight.sum() == pytest.approx(1)
+            assert [*fit.fit_loss.unique(), slopes.min()] == pytest.approx([slopes @ fit.weight] * 2)
+    assert not fits
+
+
+def test_a_control_blends_opposite_errors_and_leaves_out_a_worse_state():
+    weights, loss = controls.blend_weights(np.array([[1.0, -1], [-1, 1], [30, 30]]), ridge=1e-6)
+    assert weights == pytest.approx([0.5, 0.5, 0], abs=1e-6) and loss == pytest.approx(0.5e-6)
+
+
 def test_personas_beat_the_commonest_guess_without_seeing_held_out_labels(spark, sample):
     rows = modelling.predict_persona(spark, sample).toPandas().set_index("user_id")
     train, test = (rows[rows.data_split == split] for split in ("train", "test"))
@@ -270,6 +322,10 @@ def test_personas_beat_the_commonest_guess_without_seeing_held_out_labels(spark,
     again = customers.predict_persona(tables.transactions, tables.products, relabelled)
     assert mapping(again, "user_id", "predicted_persona") == rows.predicted_persona.to_dict()
 
+    dearer = derive(tables.transactions, price="price * if(user_id RLIKE '[05]$', 3, 1)")
+    others = customers.predict_persona(dearer, tables.products, tables.consumers).where("user_id NOT RLIKE '[05]$'")
+    assert mapping(others, "user_id", "predicted_persona").items() <= rows.predicted_persona.to_dict().items()
+
 
 def test_predictions_exist_for_awkward_rows(spark, awkward):
     prices = modelling.attribute_price_model(spark, awkward).toPandas()

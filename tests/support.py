@@ -82,6 +82,14 @@ def sql_rows(connection: duckdb.DuckDBPyConnection, name: str, columns: str = "*
     return connection.execute(f"SELECT {columns} FROM ({sql_definition(name)})").fetchall()
 
 
+def load_accepted_records(connection: duckdb.DuckDBPyConnection) -> None:
+    """Let the raw tables be what loading ``csv_lines`` would make of them."""
+    connection.execute(f"CREATE TABLE accepted AS {sql_definition('accepted_csv_records')}")
+    for name, layout in FEEDS.items():
+        records = f"SELECT {', '.join(layout)} FROM accepted WHERE feed = '{name}'"
+        connection.execute(f"CREATE OR REPLACE VIEW {name} AS {records}")
+
+
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
     """The result has the columns and the rows of the named SQL definition."""
     expected = connection.execute(sql_definition(name))

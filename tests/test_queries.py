@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from typing import NamedTuple
 
 import duckdb
@@ -13,19 +14,27 @@ from pricewright.distributed.hot_groups import MIN_ROWS_SETTING
 from pricewright.queries.definitions import defined_names, sql_definition
 from pricewright.queries.listing import named_queries
 from pricewright.queries.maintenance import LAST_REFRESH, RUN_DATES
-from pricewright.sources.schemas import FEEDS
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_same_rows, rows_of, sql_rows, sql_tables
+from tests.plans import physical_plan, recorded
+from tests.support import assert_same_rows, load_accepted_records, rows_of, sql_rows, sql_tables
 
 QUERIES = named_queries()
 DEFINED = sorted(QUERIES.keys() & defined_names())
 ON_ALL_TABLES = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 COMPOSED = ("full_pricing_run", "refresh_elasticity", "price_list_history")
 
+# The types that results may have in either engine, by the kind of value. Only the width of integers may differ.
+KINDS = {
+    **dict.fromkeys(["int", "integer", "bigint", "hugeint"], "integer"),
+    **dict.fromkeys(["string", "varchar"], "text"),
+    **dict.fromkeys(["timestamp_ntz", "timestamp"], "time"),
+    **{name: name for name in ("double", "boolean", "date")},
+}
+
 
 class Outcome(NamedTuple):
     folder: str
-    columns: list[str]
+    columns: list[tuple[str, str]]
     rows: list[tuple]
     plan: str
 
@@ -43,9 +52,9 @@ def running(request, spark, data_root, tmp_path_factory) -> Iterator[dict[tuple[
         session = spark.newSession()
         if tables == "awkward":
             session.conf.set(MIN_ROWS_SETTING, "10")
-        result = QUERIES[name](session, folders[tables])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Outcome(folders[tables], result.columns, rows_of(result), plan)
+        with recorded(session, physical_plan) if tables == "awkward" else nullcontext([]) as plans:
+            result = QUERIES[name](session, folders[tables])
+            return Outcome(folders[tables], result.dtypes, rows_of(result), "".join(plans))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
@@ -72,16 +81,15 @@ def restrict(sql: duckdb.DuckDBPyConnection, folder: str, table: str, condition:
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(name, outcome, sql):
     expected = sql.execute(sql_definition(name))
-    assert outcome.columns == [column[0] for column in expected.description]
+    kinds = [(column, KINDS[data_type]) for column, data_type in outcome.columns]
+    assert kinds == [(column, KINDS[str(data_type).lower()]) for column, data_type, *_ in expected.description]
     assert_same_rows(outcome.rows, expected.fetchall())
 
 
 @ON_ALL_TABLES
 @pytest.mark.parametrize("name", ["full_pricing_run"])
 def test_full_run_recommends_from_the_accepted_records(outcome, sql):
-    sql.execute(f"CREATE TABLE accepted AS {sql_definition('accepted_csv_records')}")
-    for feed, layout in FEEDS.items():
-        sql.execute(f"CREATE OR REPLACE VIEW {feed} AS SELECT {', '.join(layout)} FROM accepted WHERE feed = '{feed}'")
+    load_accepted_records(sql)
     assert_same_rows(outcome.rows, sql_rows(sql, "export_recommendations", "* EXCLUDE (impact_rank)"))
 
 

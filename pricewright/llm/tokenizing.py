@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from pricewright.llm.arrays import offsets_of, owners_of, ranges, run_sums
 from pricewright.llm.documents import texts
-from pricewright.llm.words import CHUNK_BYTES, map_chunks, split_at_whitespace
+from pricewright.llm.words import CHUNK_BYTES, Words, map_chunks, split_at_whitespace
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -35,7 +35,7 @@ def tokenize_pieces(
     as little-endian unsigned 32-bit integers. The tokenizer's file is read here and sent with the job.
 
     ``word_by_word`` tokenizes each distinct word once, which is several times faster. It gives the same ids
-    only with a tokenizer that splits at white space and drops it.
+    only with a tokenizer that drops white space, and splits there and between a word and its full stop or comma.
 
     A null or empty text is the end id alone. Long texts are tokenized whole. Every row has its own pieces,
     whether its id is null or repeats. No rows give no rows.
@@ -65,26 +65,49 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._special = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
         self._forget()
 
     def __call__(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > MAX_REMEMBERED_WORDS:
             self._forget()
-        words, known = split_at_whitespace(batch), len(self._hashes)
+        words, known = _detach_stops(split_at_whitespace(batch)), len(self._hashes)
         numbers, self._hashes = pd.factorize(np.concatenate([self._hashes, words.hashes()]))
         numbers = numbers[known:]
         examples = np.empty(len(self._hashes), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        ids, counts = _encode(self._tokenizer, words.spell(examples[known:]))
+        ids, counts = self._encode_words(words.spell(examples[known:]))
         self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
 
         counts = self._counts[numbers]
         return self._ids[ranges(offsets_of(self._counts)[numbers], counts)], run_sums(counts, words.offsets)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each string has a fixed cost, so words are joined by a special token, unless one of them spells it."""
+        for number, mark in self._special.items():
+            lines = [mark.join([*words[start : start + 32], ""]) for start in range(0, len(words), 32)]
+            ids, _ = _encode(self._tokenizer, lines)
+            ends = np.flatnonzero(ids == number)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return _encode(self._tokenizer, words)
+
     def _forget(self) -> None:
         self._hashes, self._ids, self._counts = np.empty(0, np.uint64), np.empty(0, "<u4"), np.empty(0, np.int64)
 
 
+def _detach_stops(words: Words) -> Words:
+    """Make a final full stop or comma after a letter from a to z a word of its own, which leaves fewer distinct."""
+    lasts = words.starts + words.lengths - 1
+    last, before = words.data[lasts], words.data[lasts - 1]
+    follows_letter = (words.lengths > 1) & (before >= ord("a")) & (before <= ord("z"))
+    has_stop = follows_letter & ((last == ord(".")) | (last == ord(",")))
+    stops = np.flatnonzero(has_stop)
+    starts = np.insert(words.starts, stops + 1, lasts[stops])
+    lengths = np.insert(words.lengths - has_stop, stops + 1, 1)
+    return Words(words.data, starts, lengths, words.offsets + np.searchsorted(stops, words.offsets))
+
+
 def _encode(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Encodings take far more memory than their ids, so only a few hundred exist at a time."""
     ids = [

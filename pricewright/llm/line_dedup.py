@@ -95,8 +95,8 @@ def _with_first_holder(lines: DataFrame) -> DataFrame:
         holder_no=f"dense_rank() {over(run, 'doc_id DESC NULLS LAST')}",
     )
     last_hashes = lines.groupBy("slice").agg(F.max(F.struct(*_HASH)).alias("hash")).select("hash.*")
-    seams = lines.join(F.broadcast(last_hashes), list(_HASH), "left_semi").groupBy(*_HASH)
-    totals = seams.agg(*named(first_overall="max(doc_id)", holders_overall="count(DISTINCT struct(doc_id))"))
+    seams = lines.join(F.broadcast(last_hashes), list(_HASH), "left_semi").select(*_HASH, "doc_id").distinct()
+    totals = seams.groupBy(*_HASH).agg(*named(first_overall="max(doc_id)", holders_overall="count(*)"))
     return derive(
         streamed.join(F.broadcast(stage(totals, "seams")), list(_HASH), "left"),
         first_holder="coalesce(first_overall, first_holder)",

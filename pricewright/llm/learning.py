@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import texts
-from pricewright.sources.scratch import scratch_scope, stage
+from pricewright.llm.words import map_chunks
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled documents, and bytes of their text, that a classifier is fitted on."""
+    """The most labelled documents that a classifier is fitted on, their bytes in all, and the bytes of any one."""
 
     rows: int = 12_000
     text_bytes: int = 48 << 20
+    longest_text: int = 256 << 10
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -33,23 +35,39 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """Distinct whole texts with their ``label``, chosen and ordered by hash, so the same on every run."""
-    spark = docs.sparkSession
+def fit_on_sample[Features, Model](
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound,
+    encode: Callable[[pa.Array], Iterable[Features]],
+    fit: Callable[[list[Features], np.ndarray], Model],
+) -> Model:
+    """What ``fit`` makes of the features and the ``label`` of a bounded sample of distinct, whole texts.
+
+    The sample is chosen and ordered by hash, so it is the same on every run. It is encoded and fitted in a
+    task, and only the model comes back.
+    """
     present = labels.join(texts(docs).select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(bound.rows)
-    distinct = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text_hash", "text")
-    with scratch_scope(spark):
-        sample = stage(distinct.agg(F.max("label").alias("label")), "sample")
-        sizes = sample.select("text_hash", F.octet_length("text")).orderBy("text_hash").take(bound.rows)
-        fitting, room = [], bound.text_bytes
-        for text_hash, size in sizes:
-            if size <= room:
-                fitting.append(text_hash)
-                room -= size
-        wanted = spark.createDataFrame(pa.table({"text_hash": pa.array(fitting, pa.int64())}))
-        rows = sample.join(F.broadcast(wanted), "text_hash").withColumn("text", F.make_valid_utf8("text"))
-        return rows.orderBy("text_hash").select("text", "label").toArrow()
+    eligible = texts(docs).join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= bound.longest_text)
+    sample = eligible.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, targets, room, previous = [], [], bound.text_bytes, None
+        for batch in batches:
+            taken = []
+            for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+                if text != previous and len(text) <= room:
+                    taken.append(row)
+                    room, previous = room - len(text), text
+            if taken:
+                features.extend(encode(batch["text"].take(taken)))
+                targets.extend(batch["label"].take(taken).to_pylist())
+        yield pa.record_batch({"model": [cloudpickle.dumps(fit(features, np.array(targets, np.float32)))]})
+
+    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), F.desc("label"))
+    models = map_chunks(in_order, task, "model binary").toArrow()["model"]
+    return cloudpickle.loads(models[0].as_buffer()) if len(models) else fit([], np.empty(0, np.float32))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricewright.llm.documents import texts
-from pricewright.llm.learning import Adam, SampleBound, binary_labels, labelled_sample, minibatches, sigmoid
+from pricewright.llm.learning import Adam, SampleBound, binary_labels, fit_on_sample, minibatches, sigmoid
 from pricewright.llm.random_indexing import WordVectors, fit_word_vectors
-from pricewright.llm.words import chunks, map_texts
+from pricewright.llm.words import map_texts
 
 HIDDEN_UNITS = 32
 TRAINING_STEPS = 1200
@@ -62,20 +63,21 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn word vectors from all of ``docs``, and the network from a bounded sample of the labelled ones.
 
-    The temperature is fitted on predictions for rows that the predicting network has not seen. Null labels
-    are ignored, and without any label every score is 0.5.
+    Null labels are ignored, and without any label every score is 0.5.
     """
     vectors = fit_word_vectors(docs)
-    sample = labelled_sample(docs, binary_labels(labels, label), bound)
-    pooled = [vectors.pool(chunk["text"]) for chunk in chunks(sample.to_batches())]
-    features = np.concatenate([np.empty((0, vectors.pooled_size), np.float32), *pooled])
-    targets = np.asarray(sample["label"], np.float32)
+    fit = partial(fit_calibrated_network, width=vectors.pooled_size)
+    return QualityClassifier(vectors, *fit_on_sample(docs, binary_labels(labels, label), bound, vectors.pool, fit))
 
+
+def fit_calibrated_network(pooled: list[np.ndarray], targets: np.ndarray, width: int) -> tuple[Network, float]:
+    """The network, and a temperature fitted on predictions for rows that the predicting network has not seen."""
+    features = np.array(pooled, np.float32).reshape(-1, width)
     unseen_logits = np.zeros(len(targets))
     for fold in range(CALIBRATION_FOLDS):
         unseen = np.arange(len(targets)) % CALIBRATION_FOLDS == fold
         unseen_logits[unseen] = fit_network(features[~unseen], targets[~unseen]).logits(features[unseen])
-    return QualityClassifier(vectors, fit_network(features, targets), fit_temperature(unseen_logits, targets))
+    return fit_network(features, targets), fit_temperature(unseen_logits, targets)
 
 
 def fit_network(features: np.ndarray, targets: np.ndarray) -> Network:

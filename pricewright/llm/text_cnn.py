@@ -8,7 +8,8 @@ anywhere in a text; the second tells a text full of such phrases from a long one
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ SEGMENT_WORDS = 64
 ROW_BITS = 19
 STEM_BYTES = 6
 
+# A training step takes this many texts, or fewer if they are long.
 BATCH_ROWS = 32
+BATCH_SEGMENTS = 1024
 MIN_STEPS = 400
 EPOCHS = 3
 EMBEDDING_RATE = 0.5
@@ -65,19 +68,18 @@ class Segments:
         return cls(np.append(codes, 0)[np.where(places < words.offsets[text + 1, None], places, -1)], counts)
 
     @classmethod
-    def join(cls, parts: Sequence[Segments]) -> Segments:
-        """The texts of all parts, in order."""
-        parts = parts or [cls.of(pa.array([], pa.string()))]
-        return cls(np.concatenate([part.codes for part in parts]), np.concatenate([part.counts for part in parts]))
+    def join(cls, texts: Sequence[np.ndarray]) -> Segments:
+        """Put together what ``by_text`` took apart."""
+        return cls(np.concatenate(texts), np.array([len(codes) for codes in texts]))
 
-    def take(self, chosen: np.ndarray) -> Segments:
-        """Some of the texts."""
-        return Segments(self.codes[ranges(offsets_of(self.counts)[chosen], self.counts[chosen])], self.counts[chosen])
+    def by_text(self) -> list[np.ndarray]:
+        """The codes of each text."""
+        return np.split(self.codes, offsets_of(self.counts)[1:-1])
 
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The weights of the network, 16 MB in all."""
+    """The weights of the network. Once fitted, the embeddings are kept and sent in half precision, as 8 MB."""
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -114,8 +116,12 @@ class TextCnn:
         words = np.einsum("tdf,sf->tsfd", self.filters, peak_error).reshape(-1, DIMENSIONS)
         return [filters, peak_error.sum(axis=0), error @ pooled, error.sum()], codes[under_taps].ravel(), words
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return self.embeddings.astype(np.float32, copy=False)
+
     def _embed(self, codes: np.ndarray) -> np.ndarray:
-        first, second, stem = (self.embeddings.take(rows, axis=0) for rows in _embedding_rows(codes))
+        first, second, stem = (self._table.take(rows, axis=0) for rows in _embedding_rows(codes))
         return first + second + stem
 
     def _responses(self, inputs: np.ndarray) -> np.ndarray:
@@ -125,8 +131,8 @@ class TextCnn:
         return responses.reshape(SEGMENT_WORDS, -1, _FILTERS)
 
 
-def fit_text_cnn(segments: Segments, targets: np.ndarray) -> TextCnn:
-    """Train all weights by backpropagation, from a fixed seed.
+def fit_text_cnn(texts: Sequence[np.ndarray], targets: np.ndarray) -> TextCnn:
+    """Train all weights on the codes of some texts by backpropagation, from a fixed seed.
 
     Max pooling passes gradients to few words, so from a random start the telling words are found slowly.
     The first dimension of the embeddings therefore starts as each word's association with label 1, and one
@@ -134,7 +140,7 @@ def fit_text_cnn(segments: Segments, targets: np.ndarray) -> TextCnn:
     zero for rare words, by which the network could only memorise single texts.
     """
     random = np.random.default_rng(0)
-    uses = _uses(segments, targets)
+    uses = _uses(texts, targets)
     embeddings = random.standard_normal((1 << ROW_BITS, DIMENSIONS), np.float32)
     embeddings *= (START_SCALE * uses.sum(axis=0) / (uses.sum(axis=0) + COMMON_USES))[:, None]
     embeddings[:, 0] = _associations(uses, targets)
@@ -145,22 +151,24 @@ def fit_text_cnn(segments: Segments, targets: np.ndarray) -> TextCnn:
     dense = [weights.astype(np.float32) for weights in dense]
     network = TextCnn(embeddings, *dense)
 
-    steps = max(MIN_STEPS, EPOCHS * len(targets) // BATCH_ROWS)
+    batch_rows = min(BATCH_ROWS, 1 + BATCH_SEGMENTS * len(texts) // max(sum(map(len, texts)), 1))
+    steps = max(MIN_STEPS, EPOCHS * len(targets) // batch_rows)
     optimiser = Adam(dense, rate=0.03, steps=steps, decay=0.01)
-    for batch in minibatches(len(targets), BATCH_ROWS, steps, random):
-        dense_gradients, codes, word_gradients = network.gradients(segments.take(batch), targets[batch])
+    for batch in minibatches(len(targets), batch_rows, steps, random):
+        segments = Segments.join([texts[row] for row in batch])
+        dense_gradients, codes, word_gradients = network.gradients(segments, targets[batch])
         optimiser.step(dense_gradients)
         for rows in _embedding_rows(codes):
             cells = rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
             np.subtract.at(embeddings.reshape(-1), cells.ravel(), EMBEDDING_RATE * word_gradients.ravel())
         embeddings[0] = 0
-    return network
+    return replace(network, embeddings=embeddings.astype(np.float16))
 
 
-def _uses(segments: Segments, targets: np.ndarray) -> np.ndarray:
+def _uses(texts: Sequence[np.ndarray], targets: np.ndarray) -> np.ndarray:
     """How many texts of each label use each embedding row."""
     uses = np.zeros((2, 1 << ROW_BITS))
-    for codes, target in zip(np.split(segments.codes, offsets_of(segments.counts)[1:])[:-1], targets, strict=True):
+    for codes, target in zip(texts, targets, strict=True):
         uses[int(target), np.concatenate(_embedding_rows(codes.ravel()))] += 1
     uses[:, 0] = 0
     return uses

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.sql import named
 from pricewright.llm.documents import remove, texts
-from pricewright.llm.learning import SampleBound, binary_labels, labelled_sample
+from pricewright.llm.learning import SampleBound, binary_labels, fit_on_sample
 from pricewright.llm.text_cnn import Segments, TextCnn, fit_text_cnn
-from pricewright.llm.words import chunks, map_texts
+from pricewright.llm.words import map_texts
 from pricewright.sources.scratch import stage
 
 DEFAULT_THRESHOLD = 0.3
@@ -51,9 +50,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> TextCnn:
     """Train the network on a bounded sample of the documents that have a ``label``."""
-    sample = labelled_sample(docs, labels, bound)
-    segments = Segments.join([Segments.of(chunk["text"]) for chunk in chunks(sample.to_batches())])
-    return fit_text_cnn(segments, np.asarray(sample["label"], np.float32))
+    return fit_on_sample(docs, labels, bound, lambda batch: Segments.of(batch).by_text(), fit_text_cnn)
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from pricewright.llm import queries
-from pricewright.llm.learning import SampleBound, binary_labels, labelled_sample, sigmoid
+from pricewright.llm.learning import SampleBound, binary_labels, fit_on_sample, sigmoid
 from pricewright.llm.quality_classifier import fit_quality_classifier, fit_temperature
 from pricewright.llm.random_indexing import fit_word_vectors
 from pricewright.llm.text_cnn import Segments, _embedding_rows, fit_text_cnn
@@ -56,10 +57,13 @@ def test_the_temperature_undoes_overconfidence():
 def test_the_sample_keeps_its_bounds_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(number, prose(number)) for number in range(200)] + [(200, "x" * 9000)])
     labels = binary_labels(frame(spark, LABELS, [(number, 1, 0) for number in range(5000)]), "quality")
-    assert labelled_sample(docs, labels, SampleBound(rows=50)).num_rows == 50
-    small = labelled_sample(docs, labels, SampleBound(text_bytes=8000))
-    assert 7000 < sum(map(len, small["text"].to_pylist())) <= 8000
-    assert small.equals(labelled_sample(docs.repartition(5), labels, SampleBound(text_bytes=8000)))
+
+    def sample(corpus, **bounds) -> list[str]:
+        return fit_on_sample(corpus, labels, SampleBound(**bounds), pa.Array.to_pylist, lambda texts, targets: texts)
+
+    assert len(sample(docs, rows=50)) == 50 and len(sample(docs.union(docs), longest_text=8999)) == 200
+    small = sample(docs, text_bytes=8000)
+    assert 7000 < sum(map(len, small)) <= 8000 and small == sample(docs.repartition(5), text_bytes=8000)
 
 
 def test_toxicity_is_learned_and_odd_rows_stay(spark):
@@ -76,14 +80,16 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
         phrase = "go away" if seed % 2 else "away go"
         return f"{prose(seed, seed % 130)} {phrase} {prose(-seed, 5)}"
 
-    network = fit_text_cnn(Segments.of(pa.array(map(text, range(3000)))), np.arange(3000, dtype=np.float32) % 2)
+    texts = Segments.of(pa.array(map(text, range(3000)))).by_text()
+    network = fit_text_cnn(texts, np.arange(3000, dtype=np.float32) % 2)
     scores = network.probabilities(pa.array(map(text, range(3000, 3260))))
     assert ((scores > 0.5) == np.arange(260) % 2).mean() > 0.98
 
 
 def test_gradients_equal_finite_differences():
     batch, targets = pa.array([prose(1, 150), prose(2, 9), prose(3, 70)]), np.array([1, 0, 0], np.float32)
-    generator, network = np.random.default_rng(0), fit_text_cnn(Segments.join([]), np.empty(0, np.float32))
+    generator, network = np.random.default_rng(0), fit_text_cnn([], np.empty(0, np.float32))
+    network = replace(network, embeddings=network.embeddings.astype(np.float32))
     network.embeddings[1:] = generator.normal(0, 0.5, network.embeddings[1:].shape)
     network.output_weights[:] = generator.normal(0, 0.2, network.output_weights.shape)
 

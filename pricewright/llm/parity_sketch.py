@@ -116,7 +116,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.nd
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
     chunk, copies, roots = (tile[name].to_numpy().copy() for name in ("chunk", "copies", "node"))
     is_one_chunk = tile["first"][0] == tile["second"][0]
-    sketches, shingles = _folded(sets), _Overlaps(sets)
+    deviations = _deviations(sets)
+    sketches, shingles = _folded(sets), _Overlaps(deviations)
     earlier = _Overlaps(Sets(flat(tile["earlier"]), np.asarray(pc.list_value_length(tile["earlier"]))))
 
     def close_enough(one: int, others: np.ndarray, difference: np.ndarray) -> np.ndarray:
@@ -131,7 +132,7 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.nd
         if others.size:
             others = others[earlier.between(one, others) == 0]
             shared = shingles.between(one, others)
-            linked = close_enough(one, others, sets.sizes[one] + sets.sizes[others] - 2 * shared)
+            linked = close_enough(one, others, deviations.sizes[one] + deviations.sizes[others] - 2 * shared)
             links[one] += copies[linked].sum()
             links[linked] += copies[one]
             joined = np.unique(np.append(roots[linked], roots[one]))
@@ -148,6 +149,18 @@ def _folded(sets: Sets) -> np.ndarray:
     return sketches.reshape(-1, width)
 
 
+def _deviations(sets: Sets) -> Sets:
+    """How each set differs from the majority. Any two differ as before, but near copies become very small."""
+    numbers, _ = pd.factorize(sets.members)
+    owners, is_usual = owners_of(sets.sizes), 2 * np.bincount(numbers) > len(sets.sizes)
+    usual, held = np.flatnonzero(is_usual), is_usual[numbers]
+    lacks = np.ones((len(sets.sizes), len(usual)), bool)
+    lacks[owners[held], np.searchsorted(usual, numbers[held])] = False
+    lacking, lacked = np.nonzero(lacks)
+    owners, members = np.append(owners[~held], lacking), np.append(numbers[~held], usual[lacked])
+    return Sets(members[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sets.sizes)))
+
+
 class _Overlaps:
     """Counts exactly the members that one set shares with each of several others."""
 

@@ -105,11 +105,16 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("licenses", F.array_join("licenses", ",")).drop("text_hash")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Tokenize and pack, with a checksum for each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, word_by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, word_by_word=True)
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed ``training_pieces``, with a checksum in place of each piece's ids."""
+    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def _predicted(threshold: float) -> Column:

@@ -10,20 +10,24 @@ one, extra columns pass through, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright import build_session
 from pricewright.llm.decontamination import find_leaks
 from pricewright.llm.documents import remove
 from pricewright.llm.jaccard_join import drop_near_duplicates
 from pricewright.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from pricewright.llm.packing import assemble_sequences, pack_pieces
 from pricewright.llm.parity_sketch import Similarity
-from pricewright.llm.queries import packing_manifest, read_table
+from pricewright.llm.queries import SEQUENCE_TOKENS, packing_manifest, read_table, training_pieces
 from pricewright.llm.toxicity import drop_toxic
 from pricewright.sources.scratch import stage, stage_outcome
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
@@ -50,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_manifest(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("toxicity", remove_toxic_documents),
     ("line_dedup", remove_repeated_lines),
     ("near_duplicates", remove_near_duplicates),
@@ -59,9 +63,32 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, writing each result to the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, step in STAGES:
-        docs = stage_outcome(spark, partial(step, spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages in order to the table ``documents``.
+
+    Each result is written as Parquet to the shared checkpoint folder and read back for the next stage. It is
+    discarded when that stage has written its own.
+    """
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    name, step = stages[-1]
+    return stage_outcome(spark, lambda: step(spark, run(spark, sf_dir, stages[:-1]), sf_dir), name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store the cleaned documents of a corpus, and its training sequences with their token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the Parquet tables documents and sequences")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--tokenizers", help="folder of the tokenizer file; by default $TOKENIZER_DIR")
+    args = parser.parse_args(argv)
+
+    spark = build_session(args.master)
+    run(spark, args.corpus, STAGES[:-1]).write.parquet(f"{args.output}/documents.parquet")
+    pieces = training_pieces(read_table(spark, args.output, "documents"), args.tokenizers)
+    assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)).write.parquet(f"{args.output}/sequences.parquet")
+
+
+if __name__ == "__main__":
+    main()

@@ -43,6 +43,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(rows_of(first_pieces, "doc_id"), rows_of(docs, "doc_id"))
 
 
+def test_the_command_stores_documents_and_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    folder = write_corpus(tmp_path, documents=[(number, prose(number // 2), None, None, None) for number in range(4)])
+    corpus_pipeline.main([folder, f"{tmp_path}/out"])
+    assert sorted(rows_of(queries.read_table(spark, f"{tmp_path}/out", "documents"), "doc_id")) == [(0,), (2,)]
+    (sequence,) = queries.read_table(spark, f"{tmp_path}/out", "sequences").collect()
+    assert sorted(sequence.doc_ids) == [0, 2] and len(sequence.token_ids) == 4 * sequence.length
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
 

@@ -58,7 +58,7 @@ def narrowed_scan(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     A short list of text values goes to the scan itself, which then skips the pages without them.
     """
     ((column, data_type),) = wanted.dtypes
-    values = [value for (value,) in wanted.distinct().take(MAX_LISTED_VALUES + 1)]
+    values = [value for (value,) in wanted.take(MAX_LISTED_VALUES + 1)]
     if data_type != "string" or len(values) > MAX_LISTED_VALUES:
         return possible_matches(stored, wanted, [column])
     listed = ", ".join(literal(value) for value in values if value is not None)

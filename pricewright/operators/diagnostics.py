@@ -10,7 +10,7 @@ from pricewright.distributed.joins import lookup_join
 from pricewright.functions import exact
 from pricewright.functions.periods import midnight
 from pricewright.functions.sql import derive, first_match, literal, named, over
-from pricewright.operators.elasticity import classify_elasticity, estimate_elasticity
+from pricewright.operators.elasticity import classify_elasticity, estimate_elasticity, segment_estimates
 from pricewright.operators.price_levels import trimmed_levels
 from pricewright.operators.sales import PRODUCT
 from pricewright.operators.trends import dated_sales
@@ -65,8 +65,7 @@ def elasticity_backtest(sales: DataFrame, cutoff: date, settings: Settings = DEF
 
 def segment_elasticity(sales: DataFrame, segment: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's elasticity within each value of a label such as ``persona``, beside its overall one."""
-    within = estimate_elasticity(sales.where(f"{segment} IS NOT NULL"), settings, [*PRODUCT, segment])
-    overall = estimate_elasticity(sales, settings).selectExpr(*PRODUCT, "elasticity AS overall_elasticity")
+    within, overall = segment_estimates(sales, segment, settings)
     return lookup_join(classify_elasticity(within.drop("usable_steps"), settings), overall, PRODUCT, "left")
 
 

@@ -17,6 +17,7 @@ from pricewright.functions.sql import derive, first_match, literal, named, over
 from pricewright.operators.bands import band_summary, equal_count_bands
 from pricewright.operators.sales import PRODUCT, as_weighted
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 
 # The classes of absolute elasticity, least elastic first.
 ELASTICITY_CLASSES = ("INELASTIC", "MODERATELY ELASTIC", "ELASTIC", "HIGHLY ELASTIC")
@@ -49,6 +50,14 @@ def estimate_elasticity(sales: DataFrame, settings: Settings = DEFAULTS, keys: S
     return weighted_elasticity(elasticity_steps(sales, settings, keys), settings, keys)
 
 
+def segment_estimates(sales: DataFrame, segment: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The estimates per product and non-null ``segment``, and each product's ``overall_elasticity``, from one pass."""
+    both_ways = derive(sales, **{segment: f"explode(array_distinct(array({segment}, NULL)))"})
+    estimates = stage(estimate_elasticity(both_ways, settings, [*PRODUCT, segment]), "estimates")
+    overall = estimates.where(f"{segment} IS NULL").selectExpr(*PRODUCT, "elasticity AS overall_elasticity")
+    return estimates.where(f"{segment} IS NOT NULL"), overall
+
+
 def elasticity_steps(sales: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """The elasticity between each two neighbouring bands of each group."""
     bands = band_summary(equal_count_bands(sales, settings, keys), settings, keys)

@@ -74,7 +74,9 @@ def _similar(profiles: DataFrame, min_percent: int) -> DataFrame:
     entries = stage(derive(profiles.drop("tags").join(ordered, "profile"), tag=f"explode({rarest})"), "rarest-tags")
 
     others = entries.selectExpr(*key, "struct(*) AS other")
-    met = lookup_join(entries.select("profile", "tags", *key), others, key, condition="profile <> other.profile")
+    sizes = "size(tags), size(other.tags)"
+    is_candidate = f"profile <> other.profile AND 100 * least({sizes}) >= {min_percent} * greatest({sizes})"
+    met = lookup_join(entries.select("profile", "tags", *key), others, key, condition=is_candidate)
     met = derive(met, shared="array_intersect(tags, other.tags)")
     either = "(size(tags) + size(other.tags) - size(shared))"
     similar = met.where(f"shared[0] = tag AND 100 * size(shared) >= {min_percent} * {either}")

@@ -12,7 +12,7 @@ from pricewright.distributed.joins import lookup_join, shuffle_partitions
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, first_match, literal, over
 from pricewright.operators import rules
-from pricewright.operators.elasticity import estimate_elasticity
+from pricewright.operators.elasticity import estimate_elasticity, segment_estimates
 from pricewright.operators.market import MarketRange
 from pricewright.operators.price_levels import trim_price_outliers
 from pricewright.operators.sales import PRODUCT
@@ -128,12 +128,11 @@ def segment_recommendations(
     """
     keys = [*PRODUCT, segment]
     segmented = sales.where(f"{segment} IS NOT NULL")
-    own = estimate_elasticity(segmented, settings, keys).selectExpr(*keys, "elasticity AS own")
-    overall = estimate_elasticity(sales, settings).selectExpr(*PRODUCT, "elasticity AS overall")
-    with_own = segmented.select(*keys).distinct().join(own, keys, "left")
-    candidates = lookup_join(with_own, overall, PRODUCT, "left")
-    source = first_match([("own IS NOT NULL", segment), ("overall IS NOT NULL", "product")], "default")
-    model = stage(derive(candidates, elasticity="coalesce(own, overall)", elasticity_source=source), "estimates")
+    within, overall = segment_estimates(sales, segment, settings)
+    with_own = segmented.select(*keys).distinct().join(within.selectExpr(*keys, "elasticity AS own"), keys, "left")
+    candidates = derive(lookup_join(with_own, overall, PRODUCT, "left"), elasticity="coalesce(own, overall_elasticity)")
+    source = first_match([("own IS NOT NULL", segment), ("overall_elasticity IS NOT NULL", "product")], "default")
+    model = stage(derive(candidates, elasticity_source=source), "estimates")
 
     priced = rules.apply_price_rule(pricing_signals(segmented, model, products, market, settings, keys), settings)
     return priced.join(model.select(*keys, "elasticity_source"), keys).selectExpr(

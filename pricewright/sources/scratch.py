@@ -51,11 +51,10 @@ def with_true_size(rows: DataFrame, label: str) -> DataFrame:
     """A small result of a large table, in a form that Spark will broadcast if it really is small.
 
     The optimiser takes a filtered or aggregated table to be about as large as its input, and learns
-    better only after shuffling the other side of the join. Such a result is staged to show its size.
+    better only after shuffling the other side of the join. Such a result is staged to show its size,
+    unless its input is a single file and so hardly large.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return stage(rows, label) if 0 <= broadcast_limit < estimate else rows
+    return stage(rows, label) if len(rows.inputFiles()) > 1 else rows
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -187,6 +187,7 @@ class KeyedTable(Table):
         options = {
             f"parquet.bloom.filter.enabled#{self.keys[0]}": True,
             "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.block.size": 16 << 20,
             "parquet.page.row.count.limit": 2000,
         }
         return rows.sortWithinPartitions(*self.keys).write.options(**options)

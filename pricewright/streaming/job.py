@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewright.sources import files
 from pricewright.sources.schemas import CSV_LINES, FEEDS, ddl
 from pricewright.sources.scratch import scratch_path, scratch_scope
+from pricewright.sources.tables import MissingInputError
 
 _LAYOUTS = {**FEEDS, "csv_lines": CSV_LINES}
 
@@ -70,6 +73,14 @@ class StatefulStreamJob(StreamJob):
 
     output_mode = "update"
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """As for any job, but tables without their checkpoint are refused: new batches would pass for repeats."""
+        if not files.exists(self.spark, f"{self.folder}/checkpoint"):
+            with suppress(FileNotFoundError):
+                self.result()
+                raise MissingInputError(f"{self.folder} holds results but no checkpoint; start in a new folder")
+        return super().start(every)
+
     def _received(self, batch: DataFrame) -> DataFrame:
         """Read the batch to its end exactly once, even on a repeat, because that is what commits the state.
 

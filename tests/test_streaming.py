@@ -21,6 +21,7 @@ from pricewright.operators.sales import weighted_sales
 from pricewright.plans.loading import load_tables, profile_tables
 from pricewright.sources.schemas import ddl
 from pricewright.sources.store import Table
+from pricewright.sources.tables import MissingInputError
 from pricewright.streaming.alerts import PriceAlertStream
 from pricewright.streaming.competitors import CompetitorPriceStream
 from pricewright.streaming.ingest import FileIngestStream, LineIngestStream
@@ -163,6 +164,13 @@ def test_ingesting_after_a_load_holds_every_file_once(spark, tmp_path):
     assert sorted(rows_of(job.store.tables().consumer_insights, "user_id")) == [("a",), ("b",), ("c",)]
 
 
+def test_a_stream_refuses_tables_that_its_checkpoint_did_not_build(spark, replay, folder):
+    job = CleanSalesStream(replay.stream("raw_transactions"), replay.store)
+    job.orders.merge(read_tables(spark, folder).raw_transactions, version=0)
+    with pytest.raises(MissingInputError, match="no checkpoint"):
+        job.start()
+
+
 def test_a_small_batch_reads_no_more_of_a_tenfold_history(spark, tmp_path):
     def rows_read(history: int) -> int:
         session, landing, store = spark.newSession(), f"{tmp_path}/in{history}", f"{tmp_path}/store{history}"

@@ -38,6 +38,9 @@ OPENERS = """
     is are was were do does did can will find compute calculate solve suppose given let
 """.split()
 
+# Spark holds all matches of one input row in memory, so texts are joined in overlapping blocks of this size.
+BLOCK_TOKENS = 1024
+
 _READING = ("item_id", "reading", "width", "item_tokens", "needed")
 
 
@@ -140,8 +143,11 @@ def _matching_windows(docs: DataFrame, items: DataFrame, broadcast_bytes: int) -
     """Each window of each document, joined to the item windows with the same template."""
     row_bytes = "128 + 48 * width + 2 * octet_length(concat_ws('', item_values, string(item_id)))"
     widths, size = items.selectExpr("collect_set(width)", f"coalesce(sum({row_bytes}), 0)").first()
-    windows = _windows(with_template(texts(docs)), f"cast(array({', '.join(map(str, widths))}) AS array<int>)")
-    windows = windows.select(*ROW_KEY, "at", "window_hash", "values")
+    blocks = derive(with_template(texts(docs)), block=f"explode(sequence(0, size(tokens), {BLOCK_TOKENS}))")
+    reach = BLOCK_TOKENS + max(widths, default=0)
+    blocks = derive(blocks, **{column: f"slice({column}, block + 1, {reach})" for column in ("tokens", "template")})
+    windows = _windows(blocks, f"cast(array({', '.join(map(str, widths))}) AS array<int>)")
+    windows = windows.where(f"at < {BLOCK_TOKENS}").selectExpr(*ROW_KEY, "block + at AS at", "window_hash", "values")
     if size <= broadcast_bytes:
         return windows.join(F.broadcast(items), "window_hash")
     return possible_matches(windows, items, ["window_hash"]).join(items, "window_hash")

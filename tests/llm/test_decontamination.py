@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from pricewright.llm import queries
-from pricewright.llm.decontamination import Matching, find_leaks, flag_contamination
+from pricewright.llm.decontamination import BLOCK_TOKENS, Matching, find_leaks, flag_contamination
 from tests.llm.corpora import BENCHMARK, LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, mapping, rows_of
 
@@ -56,6 +56,13 @@ def test_a_leak_names_every_item_with_its_coverage_and_place(spark):
     assert sorted(rows_of(leaks, "item_id", "coverage", "first_token")) == [(2, 0.5, 3), (3, 0.5, 3)]
 
 
+def test_a_passage_is_found_whole_wherever_a_block_ends(spark):
+    places = range(BLOCK_TOKENS - 45, BLOCK_TOKENS + 5)
+    docs = documents(spark, [(place, f"{prose(place, place)} {PASSAGE}") for place in places])
+    leaks = find_leaks(docs, frame(spark, BENCHMARK, ITEMS)).where("item_id = 2")
+    assert sorted(rows_of(leaks, "doc_id", "first_token", "coverage")) == [(place, place, 1) for place in places]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).isEmpty()
     unopposed = flag_contamination(documents(spark, [(1, ORIGINAL)]), frame(spark, BENCHMARK, []))

@@ -24,9 +24,10 @@ FILTERS_PER_WIDTH = 6
 DIMENSIONS = 8
 SEGMENT_WORDS = 64
 
-# A word's embedding is the sum of three rows: two by hashes of the word, and one by its stem. Row 0 pads.
+# A word's embedding is the sum of three hashed rows: its own, and those of a short and a long stem, through
+# which the forms of a word learn from each other. Row 0 pads.
 ROW_BITS = 19
-STEM_BYTES = 6
+STEM_BYTES = (4, 6)
 
 # A training step takes this many texts, or fewer if they are long.
 BATCH_ROWS = 32
@@ -58,8 +59,8 @@ class Segments:
     def of(cls, batch: pa.Array) -> Segments:
         """Cut texts into segments, ignoring case and punctuation."""
         words = split_letters(pc.utf8_lower(batch))
-        hashes, codes = words.hashes(), np.zeros(len(words.starts), np.int64)
-        for hashed in (hashes, mix(hashes), mix(~words.hashes(STEM_BYTES))):
+        codes = np.zeros(len(words.starts), np.int64)
+        for hashed in (words.hashes(), *(mix(words.hashes(size) + np.uint64(size)) for size in STEM_BYTES)):
             codes = codes << ROW_BITS | np.maximum(buckets_of(hashed, ROW_BITS), 1)
         counts = np.maximum(-(-words.counts // SEGMENT_WORDS), 1)
         text = owners_of(counts)
@@ -121,8 +122,8 @@ class TextCnn:
         return self.embeddings.astype(np.float32, copy=False)
 
     def _embed(self, codes: np.ndarray) -> np.ndarray:
-        first, second, stem = (self._table.take(rows, axis=0) for rows in _embedding_rows(codes))
-        return first + second + stem
+        word, short_stem, long_stem = (self._table.take(rows, axis=0) for rows in _embedding_rows(codes))
+        return word + short_stem + long_stem
 
     def _responses(self, inputs: np.ndarray) -> np.ndarray:
         """Each filter's response by place and segment, given embeddings by place and segment."""
@@ -143,7 +144,7 @@ def fit_text_cnn(texts: Sequence[np.ndarray], targets: np.ndarray) -> TextCnn:
     uses = _uses(texts, targets)
     embeddings = random.standard_normal((1 << ROW_BITS, DIMENSIONS), np.float32)
     embeddings *= (START_SCALE * uses.sum(axis=0) / (uses.sum(axis=0) + COMMON_USES))[:, None]
-    embeddings[:, 0] = _associations(uses, targets)
+    embeddings[:, 0] = _associations(uses)
     filters = random.normal(0, 0.2, (_REACH, DIMENSIONS, _FILTERS)).astype(np.float32)
     filters[:, 0, ::FILTERS_PER_WIDTH] = 1
     prior = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum() + 0.9))
@@ -166,25 +167,26 @@ def fit_text_cnn(texts: Sequence[np.ndarray], targets: np.ndarray) -> TextCnn:
 
 
 def _uses(texts: Sequence[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """How many texts of each label use each embedding row."""
+    """How often the texts of each label use each embedding row. A word counts once per text, however it repeats."""
     uses = np.zeros((2, 1 << ROW_BITS))
     for codes, target in zip(texts, targets, strict=True):
-        uses[int(target), np.concatenate(_embedding_rows(codes.ravel()))] += 1
+        np.add.at(uses[int(target)], np.concatenate(_embedding_rows(np.unique(codes))), 1.0)
     uses[:, 0] = 0
     return uses
 
 
-def _associations(uses: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """From 0 to 1, by how much more often than usual the texts that use an embedding row have label 1.
+def _associations(uses: np.ndarray) -> np.ndarray:
+    """From 0 to 1, by how much more than usual the uses of an embedding row fall in texts with label 1.
 
     Among so many rows, chance alone yields strong associations. Each is therefore weighted by the
-    probability that it is real, given its likelihood ratio and long prior odds against it.
+    probability that it is real, given its likelihood ratio and long prior odds against it. Squaring mutes
+    the mild ones, which all common words of a language share if its texts happen to have the label often.
     """
-    usual = (targets.sum(dtype=np.float64) + 0.5) / (len(targets) + 1)
+    usual = (uses[1].sum() + 0.5) / (uses.sum() + 1)
     rate = (uses[1] + usual) / (uses.sum(axis=0) + 1)
     log_ratio = uses[1] * np.log(rate / usual) + uses[0] * np.log((1 - rate) / (1 - usual))
     is_real = sigmoid(log_ratio - np.log1p(np.count_nonzero(uses[1])))
-    return is_real * np.maximum(rate - usual, 0) / (1 - usual)
+    return is_real * (np.maximum(rate - usual, 0) / (1 - usual)) ** 2
 
 
 def _embedding_rows(codes: np.ndarray) -> list[np.ndarray]:

@@ -86,6 +86,19 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     assert ((scores > 0.5) == np.arange(260) % 2).mean() > 0.98
 
 
+def test_a_few_labelled_texts_teach_the_unseen_forms_of_an_insult():
+    def text(seed: int) -> str:
+        # The insult is made up for the test: one stem with ever new endings.
+        forms = [f"grob{ending}" for ending in prose(f"endings {seed}", 4).split()] if seed % 50 == 0 else []
+        words = prose(seed).split() + forms
+        return " ".join(random.Random(seed).sample(words, len(words)))
+
+    texts = Segments.of(pa.array(map(text, range(200)))).by_text()
+    network = fit_text_cnn(texts, (np.arange(200) % 50 == 0).astype(np.float32))
+    scores = network.probabilities(pa.array(map(text, range(200, 1200))))
+    assert list(np.flatnonzero(scores >= 0.3)) == list(range(0, 1000, 50))
+
+
 def test_gradients_equal_finite_differences():
     batch, targets = pa.array([prose(1, 150), prose(2, 9), prose(3, 70)]), np.array([1, 0, 0], np.float32)
     generator, network = np.random.default_rng(0), fit_text_cnn([], np.empty(0, np.float32))

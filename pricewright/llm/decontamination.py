@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, even with other numbers, names or units. Built-in functions only.
 
-Both sides are reduced to templates: "Ann walks 3 miles" and "Bob walks 12 km" both become "<name> walks
+Both sides are reduced to templates: "Ann walks two miles" and "Bob walks 12 km" both become "<name> walks
 <number> <unit>". Windows of the templates are joined by hash. Windows that line up form a passage, which
 counts only if it fills the item's slots consistently, so that one person does not turn into two.
 """
@@ -21,6 +21,12 @@ from pricewright.sources.scratch import stage
 # A word, a number with its separators, or a unit sign. Other punctuation is ignored.
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
 
+# Numbers spelt as words. "One" is left out, because it is as often a pronoun.
+NUMBER_WORDS = """
+    zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 # Units of money, share, length, mass, volume, time and speed.
 UNITS = """
     $ € £ ¥ ₹ dollar dollars cent cents euro euros pound pounds yen rupee rupees % percent ° degree degrees
@@ -113,7 +119,7 @@ def with_template(rows: DataFrame) -> DataFrame:
 
 def _placeholder(written: Column, token: Column) -> Column:
     is_name = (written != token) & written.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~token.isin(OPENERS)
-    is_number = F.ascii(token).between(ord("0"), ord("9"))
+    is_number = F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS)
     return F.when(token.isin(UNITS), "<unit>").when(is_number, "<number>").when(is_name, "<name>").otherwise(token)
 
 

@@ -56,6 +56,14 @@ def test_a_leak_names_every_item_with_its_coverage_and_place(spark):
     assert sorted(rows_of(leaks, "item_id", "coverage", "first_token")) == [(2, 0.5, 3), (3, 0.5, 3)]
 
 
+def test_numbers_are_slots_whether_in_digits_or_in_words(spark):
+    question = "a farm has {} hens and buys {} more so that {} hens lay {} eggs for each one of the {} cooks"
+    fillings = [("three", 4, "three", 9, 2), (7, "six", 7, "forty", "five"), ("two", "six", "ten", "forty", "five")]
+    docs = documents(spark, enumerate(question.format(*filling) for filling in fillings))
+    leaks = find_leaks(docs, frame(spark, BENCHMARK, [(1, question.format(*fillings[0]))]))
+    assert sorted(rows_of(leaks, "doc_id", "coverage", "reparameterised")) == [(0, 1, False), (1, 1, True)]
+
+
 def test_a_passage_is_found_whole_wherever_a_block_ends(spark):
     places = range(BLOCK_TOKENS - 45, BLOCK_TOKENS + 5)
     docs = documents(spark, [(place, f"{prose(place, place)} {PASSAGE}") for place in places])

@@ -2,28 +2,32 @@
 
 Products with the same category, pack size and tags share a *profile*, and only profiles are compared. Two
 similar profiles must have one of their rarest tags in common (Bayardo, Ma and Srikant, 2007), so they are
-joined on those alone, and their matches are aggregated without ever being stored.
+joined on those alone, in blocks of bounded size, and their matches are aggregated without ever being stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricewright.distributed.joins import lookup_join
-from pricewright.functions.sql import derive, named
+from pricewright.distributed.joins import lookup_join, shuffle_partitions
+from pricewright.functions.sql import derive, derive_once, named
 from pricewright.functions.text import tags
 from pricewright.sources.scratch import stage
 
 _SHELF = ("category", "pack_size")
+_SHELF_TAG = (*_SHELF, "tag")
 _COUNTS = {"products": "count(*)", "raised": "count_if(change > 0)", "cut": "count_if(change < 0)"}
 
 
-def lookalike_price_conflicts(recommendations: DataFrame, raw_products: DataFrame, min_percent: int = 60) -> DataFrame:
+def lookalike_price_conflicts(
+    recommendations: DataFrame, raw_products: DataFrame, min_percent: int = 60, block_profiles: int = 512
+) -> DataFrame:
     """For each recommended product, its ``lookalikes``, how many are ``opposed``, their prices and the closest.
 
     Lookalikes have the same category and pack size, and share at least ``min_percent`` of the claims and
     ingredients that either has. One is opposed if its price moves the other way. This takes the raw
-    catalogue, in which a missing ingredient list is not yet a label.
+    catalogue, in which a missing ingredient list is not yet a label. ``block_profiles`` sets how finely
+    a crowded tag is spread over tasks, and never changes the result.
     """
     products = _profiled(recommendations, raw_products)
     leaders = {"cheapest": "min_by(product_id, price)", "dearest": "max_by(product_id, price)"}
@@ -38,7 +42,8 @@ def lookalike_price_conflicts(recommendations: DataFrame, raw_products: DataFram
         next_highest="max(price) FILTER (WHERE product_id <> dearest)",
         next_id="min(product_id) FILTER (WHERE product_id <> first_id)",
     )
-    others = members.groupBy("profile").agg(*runners_up).join(_similar(profiles, min_percent), "profile", "left")
+    near = _similar(_candidates(_rarest_tags(profiles, min_percent), min_percent, block_profiles), min_percent)
+    others = members.groupBy("profile").agg(*runners_up).join(near, "profile", "left")
     rows = derive(lookup_join(members, others, ["profile"]), twin="if(product_id = first_id, next_id, first_id)")
     opposed = "CASE WHEN change > 0 THEN cut + ifnull(near.cut, 0) WHEN change < 0 THEN raised + ifnull(near.raised, 0)"
     return rows.select(
@@ -64,20 +69,45 @@ def _profiled(recommendations: DataFrame, raw_products: DataFrame) -> DataFrame:
     return stage(derive(products, profile="md5(to_json(struct(category, pack_size, tags)))"), "tagged-products")
 
 
-def _similar(profiles: DataFrame, min_percent: int) -> DataFrame:
-    """Each ``profile`` with a struct ``near`` that sums up the products of the other profiles similar to it."""
-    key = [*_SHELF, "tag"]
+def _rarest_tags(profiles: DataFrame, min_percent: int) -> DataFrame:
+    """Each profile, its ``tags`` rarest first, once for every ``tag`` that can be the first it shares with a lookalike.
+
+    ``tags_left`` counts that tag and those after it.
+    """
     tagged = profiles.selectExpr("profile", *_SHELF, "explode(tags) AS tag")
-    rated = lookup_join(tagged, tagged.groupBy(*key).count(), key).groupBy("profile")
+    rated = lookup_join(tagged, tagged.groupBy(*_SHELF_TAG).count(), _SHELF_TAG).groupBy("profile")
     ordered = rated.agg(*named(tags="sort_array(collect_list(struct(count, tag))).tag"))
     rarest = f"slice(tags, 1, size(tags) - ({min_percent} * size(tags) + 99) div 100 + 1)"
-    entries = stage(derive(profiles.drop("tags").join(ordered, "profile"), tag=f"explode({rarest})"), "rarest-tags")
+    entries = profiles.drop("tags").join(ordered, "profile").selectExpr("*", f"posexplode({rarest}) AS (place, tag)")
+    return stage(derive(entries, tags_left="size(tags) - place").drop("place"), "rarest-tags")
+
+
+def _candidates(entries: DataFrame, min_percent: int, block_profiles: int) -> DataFrame:
+    """Each entry with every ``other`` of its tag, if both have enough tags left to be similar (Xiao et al., 2008).
 
-    others = entries.selectExpr(*key, "struct(*) AS other")
-    sizes = "size(tags), size(other.tags)"
-    is_candidate = f"profile <> other.profile AND 100 * least({sizes}) >= {min_percent} * greatest({sizes})"
-    met = lookup_join(entries.select("profile", "tags", *key), others, key, condition=is_candidate)
-    met = derive(met, shared="array_intersect(tags, other.tags)")
+    A tag's entries are dealt into blocks, and every two blocks meet under a join key of their own, so no key
+    brings more work however crowded the tag is.
+    """
+    entries = derive(entries, crowd=f"md5(to_json(struct({', '.join(_SHELF_TAG)})))").drop(*_SHELF)
+    crowds = entries.groupBy("crowd").count().where("count > 1")
+    sized = derive(lookup_join(entries, crowds, ["crowd"]), blocks=f"ceil(count / {block_profiles})")
+    dealt = stage(derive(sized, own="pmod(xxhash64(profile), blocks)"), "blocks")
+    visits = derive(dealt, visited="explode(sequence(0, blocks - 1))")
+    sides = (
+        visits.selectExpr("crowd", "own AS first", "visited AS second", "profile", "tag", "tags", "tags_left"),
+        visits.selectExpr("crowd", "visited AS first", "own AS second", "struct(*) AS other"),
+    )
+    # Blocks are small in bytes but slow to compare, so Spark is not left to merge them into fewer tasks.
+    meeting = ["crowd", "first", "second"]
+    ones, others = (side.repartition(shuffle_partitions(entries.sparkSession), *meeting) for side in sides)
+    most_shared, both = "least(tags_left, other.tags_left)", "(size(tags) + size(other.tags))"
+    is_candidate = f"{100 + min_percent} * {most_shared} >= {min_percent} * {both} AND profile <> other.profile"
+    return ones.join(others.hint("merge"), meeting).where(is_candidate)
+
+
+def _similar(candidates: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``profile`` with a struct ``near`` that sums up the products of the other profiles similar to it."""
+    met = derive_once(candidates, shared="array_intersect(tags, other.tags)")
     either = "(size(tags) + size(other.tags) - size(shared))"
     similar = met.where(f"shared[0] = tag AND 100 * size(shared) >= {min_percent} * {either}")
     summary = {name: f"sum(other.{name})" for name in _COUNTS} | {

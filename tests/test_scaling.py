@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -10,10 +11,12 @@ from pricewright.distributed.hot_groups import MIN_ROWS_SETTING, SLICE
 from pricewright.models.bootstrap import resampled_estimates
 from pricewright.models.regression import demand_curve_regression
 from pricewright.operators.bands import band_summary, equal_count_bands
+from pricewright.operators.lookalikes import lookalike_price_conflicts
 from pricewright.operators.price_levels import price_bounds
 from pricewright.queries import pricing, reports
+from pricewright.sources.schemas import RECOMMENDATIONS, ddl
 from tests.plans import physical_plan, recorded
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, feed, frame, rows_of
 
 STEPS = {
     "trimming": price_bounds,
@@ -44,6 +47,22 @@ def test_a_product_with_very_many_prices_is_ranked_in_slices(spark, step):
     assert "rangepartitioning" in "".join(plans)
 
 
+@pytest.mark.parametrize("block_profiles", [4, 512])
+def test_a_crowded_shelf_has_the_lookalikes_that_comparing_all_products_finds(spark, block_profiles):
+    rng = random.Random(0)
+    tags = {f"p{number}": set(rng.sample("abcdefghijkl", rng.randint(1, 9))) for number in range(400)}
+    expected = []
+    for name, own in tags.items():
+        ranks = [(-len(own & theirs) / len(own | theirs), other) for other, theirs in tags.items() if other != name]
+        alike = [other for rank, other in sorted(ranks) if rank <= -0.6]
+        expected.append((name, len(alike), next(iter(alike), None)))
+
+    advice = frame(spark, ddl(RECOMMENDATIONS), [{"product_id": name, "recommended_price": 10} for name in tags])
+    catalogue = feed(spark, "product_metadata", [(name, None, ",".join(own), None, None) for name, own in tags.items()])
+    found = lookalike_price_conflicts(advice, catalogue, block_profiles=block_profiles)
+    assert_same_rows(rows_of(found, "product_id", "lookalikes", "closest_product"), expected)
+
+
 def test_locations_are_shuffled_once(cluster, data_root):
     keys = shuffle_keys(physical_plan(reports.top_geographies(cluster, f"{data_root}/sf0.001")))
     assert [columns for columns in keys if "order_id" in columns] == [["order_id"], ["order_id"]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,3 +60,30 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of all lists, end to end."""
     return np.asarray(pc.list_flatten(lists))
+
+
+def pack(columns: Sequence[np.ndarray] | np.ndarray) -> bytes:
+    """Equally long arrays of non-negative integers, compressed without loss, one byte place after another."""
+    values = np.ascontiguousarray(columns, "<i8")
+    width = max(int(values.max(initial=0)).bit_length() + 7, 8) // 8
+    places = values.reshape(-1, 1).view(np.uint8).T[:width]
+    frames = (pa.compress(np.ascontiguousarray(place), "zstd", asbytes=True) for place in places)
+    return b"".join([np.array([*values.shape, width], "<i4").tobytes(), *frames])
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """The arrays that ``pack`` was given, as the rows of a matrix."""
+    data = packed.as_buffer()
+    columns, size, width = np.frombuffer(data, "<i4", 3).tolist()
+    places = np.frombuffer(pa.decompress(data[12:], width * columns * size, "zstd"), np.uint8)
+    values = np.zeros((columns * size, 8), np.uint8)
+    for number, place in enumerate(places.reshape(width, columns * size)):
+        values[:, number] = place
+    return values.view("<i8").reshape(columns, size)
+
+
+def places_by_group(groups: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct group numbers in ascending order, and the places of each one's members."""
+    sizes = np.bincount(groups)
+    order, used = np.argsort(groups.astype(np.min_scalar_type(len(sizes))), kind="stable"), np.flatnonzero(sizes)
+    return used, np.split(order, np.cumsum(sizes[used]))[:-1]

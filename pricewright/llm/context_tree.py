@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricewright.llm.arrays import flat, mix
+from pricewright.llm.arrays import mix, offsets_of, pack, unpack
 from pricewright.llm.words import split_at_whitespace
 
 CONTEXT_COLUMNS = "depth long, key long, parent long, count long"
@@ -21,6 +21,9 @@ END = 0
 # The key of the empty context, and its place in a tree.
 ROOT = 0
 
+# A state and a token's number are coded as one integer, with the token in these low bits.
+_TOKEN_BITS = 36
+
 
 def tokens_of(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts end to end, each text's words followed by ``END``, and their numbers."""
@@ -44,27 +47,90 @@ def frequent_contexts(tokens: np.ndarray, max_depth: int, min_share: float) -> I
         places, parents = places[can_grow], keys[numbers[can_grow]]
 
 
+def windows_of(tokens: np.ndarray, max_depth: int) -> np.ndarray:
+    """A column per token, whose row d holds the token d places before it, or ``END`` before the start of its text."""
+    windows = np.empty((max_depth + 1, len(tokens)), np.int64)
+    for depth in range(max_depth + 1):
+        windows[depth] = np.where(_can_grow(windows, depth - 1), np.roll(tokens, depth), END)
+    return windows
+
+
+@dataclass(frozen=True)
+class Growth:
+    """Which contexts a tree retains, and how their distributions are smoothed.
+
+    Every context of up to ``max_depth`` tokens is tested if it precedes ``min_count`` training tokens. It passes
+    if it diverges from its parent by ``min_divergence`` nats, and by more in total than the logarithm of the
+    number of tokens. Those that pass are retained with all their suffixes. A caller who wants a smaller model
+    may also require a ``min_share`` of the training tokens.
+    """
+
+    max_depth: int = 4
+    min_share: float = 0.0
+    min_count: int = 5
+    min_divergence: float = 0.05
+    discount: float = 0.9
+
+    def least_count(self, tokens: int) -> float:
+        """How often a context must occur among so many tokens to be tested. The test leaves one occurrence out."""
+        return max(self.min_count, self.min_share * tokens, 2)
+
+    def passes(self, gains: np.ndarray, totals: np.ndarray, tokens: int) -> np.ndarray:
+        """Whether contexts that occur ``totals`` times, and gain so many nats on their parents, pass the test."""
+        return gains > np.maximum(self.min_divergence * totals, np.log1p(tokens))
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """How often each token occurs. Tokens are numbered by count, so those from each of ``firsts`` on share one.
+
+    The last run stands for unknown tokens. Among n tokens there are at most about ``sqrt(2 * n)`` runs.
+    """
+
+    firsts: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def distinct(self) -> int:
+        """The number of known tokens, which is also the number given to an unknown one."""
+        return int(self.firsts[-1])
+
+    @property
+    def total(self) -> int:
+        """The number of tokens counted."""
+        return int(np.diff(self.firsts) @ self.counts[:-1])
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        """The count of each token."""
+        return self.counts[np.searchsorted(self.firsts, tokens, side="right") - 1]
+
+    def probabilities(self, tokens: np.ndarray, unseen: int = 0) -> np.ndarray:
+        """Probabilities without any context. One half is added to every count, and to that of one unknown token."""
+        return (self.of(tokens) - unseen + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+
 @dataclass(frozen=True)
 class ContextTree:
-    """Contexts by their hashed ``keys``. A context's parent lacks its oldest token; its branch keeps only the newest.
+    """The contexts that are too common for one shard, by their hashed ``keys``. They decide only where work is done.
 
-    A state is the place of a context in these arrays.
+    A state is the place of a context in these arrays, and a context's parent lacks its oldest token. Each state
+    has the shards from its entry in ``offsets`` up to the next, and deals its other children out among them.
     """
 
     keys: pd.Index
     parents: np.ndarray
-    branches: np.ndarray
+    depths: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, contexts: pa.Table) -> ContextTree:
-        """Build the tree from rows with ``depth``, ``key`` and ``parent``, which include every parent."""
+    def of(cls, contexts: pa.Table, tokens: int, shard_tokens: int) -> ContextTree:
+        """Build the tree from rows of ``CONTEXT_COLUMNS``, which include every parent."""
         contexts = contexts.filter(pc.field("depth") > 0).sort_by("key")
         keys = pd.Index(np.append(ROOT, contexts["key"]))
         parents = keys.get_indexer(np.append(ROOT, contexts["parent"]))
-        branches = np.arange(len(keys))
-        while parents[branches].any():
-            branches = np.where(parents[branches] == ROOT, branches, parents[branches])
-        return cls(keys, parents, branches)
+        loads = np.append(tokens, contexts["count"])
+        np.subtract.at(loads, parents[1:], np.asarray(contexts["count"]))
+        return cls(keys, parents, np.append(0, contexts["depth"]), offsets_of(loads // shard_tokens + 1))
 
     def longest_suffixes(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the state of the longest context that the tokens before it end with."""
@@ -80,101 +146,160 @@ class ContextTree:
         """The states whose contexts are longer by one older token, or -1 where there is none."""
         return self.keys.get_indexer(_combine(self.keys.to_numpy()[states], oldest))
 
-    def shards_of(self, tokens: np.ndarray, states: np.ndarray, shards: int) -> np.ndarray:
-        """Where the count of each token in each state is kept.
+    def shards_of(self, windows: np.ndarray) -> np.ndarray:
+        """The shard that holds all the contexts of each window. Where several do, they take turns."""
+        states, places = self.longest_suffixes(windows[0]), np.arange(windows.shape[1])
+        depths, deepest = self.depths[states], len(windows) - 1
+        can_grow = (depths < deepest) & ((states == ROOT) | (windows[depths, places] != END))
+        dealt_by = np.where(can_grow, windows[np.minimum(depths + 1, deepest), places], places)
+        return self.offsets[states] + mix(dealt_by).view(np.int64) % np.diff(self.offsets)[states]
+
+    def suffixes(self, shard: int) -> list[int]:
+        """The states whose counts a shard needs: the one that it belongs to and its ancestors, without the root."""
+        state, states = int(np.searchsorted(self.offsets, shard, side="right")) - 1, []
+        while state != ROOT:
+            states.append(state)
+            state = int(self.parents[state])
+        return states
 
-        All that a prediction needs lies in one shard. A token frequent enough to be a context is spread by
-        branch, so that no shard is hot; its overall count is then known as the total of that context.
-        """
-        is_frequent = self.children(np.array([ROOT]), tokens) > 0
-        return _combine(self.branches[states] * is_frequent, tokens) % shards
+    def successors(self, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """How often each ``token`` follows each ``state`` other than the root."""
+        states = self.longest_suffixes(tokens)
+        while (is_deep := states != ROOT).any():
+            tokens, states = tokens[is_deep], states[is_deep]
+            pairs, counts = np.unique(_code(states, tokens), return_counts=True)
+            yield pa.record_batch([*_decode(pairs), counts], ["state", "token", "count"])
+            states = self.parents[states]
 
 
 @dataclass(frozen=True)
-class Successors:
-    """How often each of the ``tokens`` follows the context of each of the ``states``."""
+class Level:
+    """A shard's contexts of one depth, and the ``counts`` of what follows them.
+
+    Here a state is a place in ``contexts``, each of which codes the state of its parent and its oldest token.
+    Each of the ``pairs`` codes a state and a token that follows it.
+    """
 
-    tokens: np.ndarray
-    states: np.ndarray
+    contexts: np.ndarray
+    pairs: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def read(cls, rows: pa.RecordBatch | pa.Table) -> Successors:
-        """Join the lists in these rows."""
-        return cls(flat(rows["tokens"]), flat(rows["states"]), flat(rows["counts"]))
+    def read(cls, rows: pa.Table) -> list[Level]:
+        """The levels stored in these rows, the shallowest first."""
+        rows = rows.sort_by("depth")
+        stored = zip(map(unpack, rows["contexts"]), map(unpack, rows["pairs"]), strict=True)
+        return [cls(_code(*contexts), _code(*pairs[:2]), pairs[2].copy()) for contexts, pairs in stored]
 
-    @classmethod
-    def total(cls, parts: Sequence[Successors]) -> Successors:
-        """Add up the counts of equal pairs."""
-        columns = zip(*((part.tokens, part.states, part.counts) for part in parts), strict=True)
-        tokens, states, counts = map(np.concatenate, columns)
-        numbers, distinct = pd.factorize(_combine(states, tokens))
-        examples = np.empty(len(distinct), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        return cls(tokens[examples], states[examples].astype(np.int32), np.bincount(numbers, counts).astype(np.int64))
-
-    def where(self, chosen: np.ndarray) -> Successors:
-        """Some of the pairs, by mask or by place."""
-        return Successors(self.tokens[chosen], self.states[chosen], self.counts[chosen])
-
-    def with_suffixes(self, tree: ContextTree) -> Successors:
-        """Count each pair for every shorter suffix of its context too."""
-        levels = [self]
-        while (deep := levels[-1].where(levels[-1].states != ROOT)).states.size:
-            levels.append(Successors(deep.tokens, tree.parents[deep.states], deep.counts))
-        return Successors.total(levels)
-
-    def lookup(self, tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The counts of some pairs, 0 for an unseen one. No pair may be listed twice here."""
-        return np.append(self.counts, 0)[self._index.get_indexer(_combine(states, tokens))]
+    def stored(self) -> dict[str, bytes]:
+        """The columns that ``read`` takes."""
+        return {"contexts": pack(_decode(self.contexts)), "pairs": pack([*_decode(self.pairs), self.counts])}
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(_combine(self.states, self.tokens))
+    def totals(self) -> np.ndarray:
+        """How often each context occurs."""
+        return np.bincount(self.pairs >> _TOKEN_BITS, self.counts)
+
+    def children(self, parents: np.ndarray, oldest: np.ndarray) -> np.ndarray:
+        """The states that extend those of the level above by one older token, or -1 where there is none."""
+        return pd.Index(self.contexts).get_indexer(_code(parents, oldest))
+
+    def lookup(self, states: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+        """The counts of some pairs, 0 for an unseen one."""
+        return np.append(self.counts, 0)[pd.Index(self.pairs).get_indexer(_code(states, tokens))]
+
+    def smooth(
+        self, states: np.ndarray | int, counts: np.ndarray, inherited: np.ndarray, discount: float, unseen: int = 0
+    ) -> np.ndarray:
+        """The probabilities of tokens that follow their states so often, with ``unseen`` occurrences left out.
+
+        A context takes ``discount`` off each count, and shares out what it took in the ``inherited`` proportions.
+        """
+        counts, distinct = counts - unseen, np.bincount(self.pairs >> _TOKEN_BITS)
+        freed = discount * (distinct[states] - unseen * (counts == 0))
+        return (np.maximum(counts - discount, 0) + freed * inherited) / (self.totals[states] - unseen)
+
+    def keep(self, is_kept: np.ndarray, is_parent_kept: np.ndarray) -> Level:
+        """Some of the contexts, numbered anew, as are their parents."""
+        (parents, oldest), (states, tokens) = _decode(self.contexts[is_kept]), _decode(self.pairs)
+        contexts, stays = _code(np.cumsum(is_parent_kept)[parents] - 1, oldest), is_kept[states]
+        return Level(contexts, _code(np.cumsum(is_kept)[states[stays]] - 1, tokens[stays]), self.counts[stays])
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Smoothed next-token distributions, given each context's ``totals`` and number of ``distinct`` successors.
+    """Grows and applies the contexts of one shard.
 
-    The empty context adds one half to every count, and to that of one unknown token. Every other context
-    takes ``discount`` off each count, and shares out what it took in the proportions of its parent.
+    They all end in the same ``common`` suffixes, which come as levels of one context each, the shortest first.
+    In a divergence test every occurrence is predicted with itself left out, as any sparse context would
+    otherwise seem to diverge.
     """
 
-    tree: ContextTree
-    totals: np.ndarray
-    distinct: np.ndarray
-    discount: float
-
-    def token_counts(self, shard: Successors, tokens: np.ndarray) -> np.ndarray:
-        """How often each token occurs at all."""
-        as_context = self.tree.children(np.array([ROOT]), tokens)
-        return np.where(as_context > 0, self.totals[as_context], shard.lookup(tokens, np.array([ROOT])))
-
-    def without_context(self, counts: np.ndarray) -> np.ndarray:
-        """The probabilities of tokens that occur so often."""
-        return (counts + 0.5) / (self.totals[ROOT] + 0.5 * (self.distinct[ROOT] + 1))
-
-    def probabilities(self, shard: Successors, tokens: np.ndarray, states: np.ndarray, unseen: int = 0) -> np.ndarray:
-        """The probability of each token in its state, as if ``unseen`` of its occurrences had not been counted."""
-        result, is_deep = np.empty(len(tokens)), states != ROOT
-        result[~is_deep] = self.without_context(self.token_counts(shard, tokens[~is_deep]) - unseen)
-        if is_deep.any():
-            tokens, states = tokens[is_deep], states[is_deep]
-            counts = shard.lookup(tokens, states) - unseen
-            freed = self.discount * (self.distinct[states] - unseen * (counts == 0))
-            shared_out = freed * self.probabilities(shard, tokens, self.tree.parents[states], unseen)
-            result[is_deep] = (np.maximum(counts - self.discount, 0) + shared_out) / (self.totals[states] - unseen)
+    frequencies: Frequencies
+    growth: Growth
+
+    def diverges(self, common: Sequence[Level]) -> bool:
+        """Whether the longest of the common suffixes passes the test."""
+        level = common[-1]
+        inherited = self._inherited(common[:-1], level.pairs, unseen=1)
+        own = level.smooth(0, level.counts, inherited, self.growth.discount, unseen=1)
+        gain = np.sum(level.counts * np.log(own / inherited))
+        return bool(self.growth.passes(gain, level.totals[0], self.frequencies.total))
+
+    def grow(self, common: Sequence[Level], windows: np.ndarray) -> list[Level]:
+        """Test every longer context, given all its occurrences, and return the levels of those retained."""
+        growth, tokens = self.growth, self.frequencies.total
+        places, states = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
+        inherited, levels, is_kept = self._inherited(common, windows[0], unseen=1), [], [np.ones(1, bool)]
+        for depth in range(len(common) + 1, growth.max_depth + 1):
+            grows = _can_grow(windows, depth - 1)[places]
+            places, inherited = places[grows], inherited[grows]
+            states, contexts = pd.factorize(_code(states[grows], windows[depth, places]))
+            is_tested = np.bincount(states) >= growth.least_count(tokens)
+            stays = is_tested[states]
+            places, inherited, states = places[stays], inherited[stays], np.cumsum(is_tested)[states[stays]] - 1
+
+            pairs, pair, counts = np.unique(_code(states, windows[0, places]), return_inverse=True, return_counts=True)
+            level = Level(contexts[is_tested], pairs, counts)
+            own = level.smooth(states, counts[pair], inherited, growth.discount, unseen=1)
+            levels.append(level)
+            is_kept.append(growth.passes(np.bincount(states, np.log(own / inherited)), level.totals, tokens))
+            inherited = own
+
+        masked = list(zip(levels, is_kept[1:], is_kept[:-1], strict=True))
+        for level, kept, parent_kept in reversed(masked):
+            parent_kept[level.contexts[kept] >> _TOKEN_BITS] = True
+        return [level.keep(kept, parent_kept) for level, kept, parent_kept in masked if kept.any()]
+
+    def probabilities(self, common: Sequence[Level], longer: Sequence[Level], windows: np.ndarray) -> np.ndarray:
+        """The probability of each window's token after its longest retained context."""
+        places, states = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
+        result = self._inherited(common, windows[0])
+        for depth, level in enumerate(longer, len(common) + 1):
+            states = level.children(states, windows[depth, places])
+            places, states = places[states >= 0], states[states >= 0]
+            counts = level.lookup(states, windows[0, places])
+            result[places] = level.smooth(states, counts, result[places], self.growth.discount)
         return result
 
-    def divergence_terms(self, shard: Successors, pairs: Successors) -> np.ndarray:
-        """Each pair's part in the Kullback-Leibler divergence of its context from the parent, times the total.
+    def _inherited(self, common: Sequence[Level], tokens: np.ndarray, unseen: int = 0) -> np.ndarray:
+        numbers, distinct = pd.factorize(tokens)
+        result = self.frequencies.probabilities(distinct, unseen)
+        for level in common:
+            result = level.smooth(0, level.lookup(0, distinct), result, self.growth.discount, unseen)
+        return result[numbers]
 
-        Every occurrence is predicted with itself left out, as any sparse context would otherwise seem to diverge.
-        """
-        own = self.probabilities(shard, pairs.tokens, pairs.states, unseen=1)
-        inherited = self.probabilities(shard, pairs.tokens, self.tree.parents[pairs.states], unseen=1)
-        return pairs.counts * np.log(own / inherited)
+
+def _can_grow(windows: np.ndarray, depth: int) -> np.ndarray:
+    return windows[depth] != END if depth > 0 else np.ones(windows.shape[1], bool)
+
+
+def _code(states: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+    return states << _TOKEN_BITS | tokens
+
+
+def _decode(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return codes >> _TOKEN_BITS, codes & (1 << _TOKEN_BITS) - 1
 
 
 def _combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,15 +1,14 @@
 """A language model on words: the probabilistic suffix tree of Ron, Singer and Tishby (1996).
 
-A context is a candidate if it precedes a given share of all tokens, which bounds the tree whatever the size
-of the corpus, so every task has a copy. What follows each context is not bounded: those counts are kept
-whole, in shards whose number grows with the corpus. To score a block of texts, its distinct pairs of token
-and state visit their shards and come back with probabilities. Pairs travel in lists, not one to a row.
+The vocabulary, the contexts and their counts all grow with the corpus, and stay in Spark tables. Contexts are
+sharded by their newest token. One that is too common for a shard deals its children out by their next older
+token, and its own counts are copied to their shards. Each token visits one shard together with the tokens
+before it, to be counted or scored. These windows travel in compressed lists, not one to a row.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,249 +18,272 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.sql import derive, named
-from pricewright.llm.arrays import as_lists, flat, offsets_of, owners_of, ranges
+from pricewright.llm.arrays import as_lists, flat, offsets_of, owners_of, pack, places_by_group, unpack
 from pricewright.llm.context_tree import (
     CONTEXT_COLUMNS,
-    ROOT,
+    END,
     ContextTree,
+    Frequencies,
+    Growth,
+    Level,
     Predictor,
-    Successors,
     frequent_contexts,
     tokens_of,
+    windows_of,
 )
 from pricewright.llm.documents import texts
 from pricewright.llm.words import map_chunks
-from pricewright.sources.scratch import shuffles_released, stage
+from pricewright.sources.scratch import scratch_path, scratch_scope, shuffles_released, stage, stage_outcome
 
 BLOCK_BYTES = 8 << 20
 PAIRS_PER_LANE = 2_000_000
 
-_PAIRS = "shard long, tokens array<long>, states array<int>"
-_BLOCKS = (
-    "doc_ids array<long>, uses binary, "
-    "requests array<struct<shard: long, tokens: array<long>, states: array<int>>>"
-)
+_BLOCKS = "doc_ids array<long>, sizes array<long>, tokens binary, words array<long>, counts array<long>"
+_LEVEL = "depth long, contexts binary, pairs binary"
+_BASES = "block long, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # Rows of long lists are written in small row groups, because a reader holds a whole group in memory.
 _BULKY_ROWS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
-@dataclass(frozen=True)
-class Growth:
-    """Which contexts a tree retains, and how their distributions are smoothed.
-
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of the training tokens and
-    ``min_count`` of them. It passes if it diverges from its parent by ``min_divergence`` nats, and by more in
-    total than the logarithm of the number of tokens. Those that pass are retained with all their suffixes.
-    """
-
-    max_depth: int = 4
-    min_share: float = 5e-5
-    min_count: int = 5
-    min_divergence: float = 0.05
-    discount: float = 0.9
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model. ``retained`` maps each candidate state to its longest retained suffix."""
+    """A fitted model. ``vocabulary`` numbers the words, and ``levels`` holds the retained contexts of each shard."""
 
     predictor: Predictor
-    retained: np.ndarray
-    counts: DataFrame
-    shards: int
+    tree: ContextTree
+    vocabulary: DataFrame
+    levels: DataFrame
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens that the model has learned from."""
-        return int(self.predictor.totals[ROOT])
+        return self.predictor.frequencies.total
 
     def score(self, docs: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens, ``base_score`` and ``score``.
 
         Both scores are the log10 probability of the text and its end, the first without any context. Words
         are separated by ASCII white space, and A to Z are lower-cased. A shard that is asked for more than
-        ``pairs_per_lane`` pairs is copied to several tasks.
+        ``pairs_per_lane`` pairs of token and context is copied to several tasks.
 
         A null or empty text is one end token. Long texts are scored whole. Every row is scored by itself,
         whether its id is null or repeats. A model without training text scores 0. No rows give no rows.
         """
-        predictor, retained, shards = self.predictor, self.retained, self.shards
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block(batch, predictor.tree, retained, shards) for batch in batches)
-
-        blocks = map_chunks(texts(docs).select("doc_id", "text"), ask, _BLOCKS, BLOCK_BYTES)
-        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", _BULKY_ROWS)
-        requests = blocks.selectExpr("block", "inline(requests)")
-        busiest = requests.groupBy("shard").agg(*named(pairs="sum(size(states))")).agg(F.max("pairs")).first()[0]
-        lanes = (busiest or 0) // pairs_per_lane + 1
-
-        asking = derive(requests, lane=f"int(pmod(xxhash64(block), {lanes}))").groupBy("shard", "lane")
-        knowing = derive(self.counts, lane=f"explode(sequence(0, {lanes - 1}))").groupBy("shard", "lane")
-        answers = asking.cogroup(knowing).applyInArrow(
-            lambda asked, known: _answer(asked, Successors.read(known), predictor),
-            "block long, shard long, counts array<long>, log_probabilities array<float>",
+        spark, predictor, tree = docs.sparkSession, self.predictor, self.tree
+        frequencies, max_depth = predictor.frequencies, predictor.growth.max_depth
+        with shuffles_released(spark):
+            blocks = stage_outcome(
+                spark, lambda: _numbered(_blocks(docs), self.vocabulary, frequencies), "numbered", _BULKY_ROWS
+            )
+        lanes = F.broadcast(_lanes(blocks, tree, max_depth, pairs_per_lane))
+
+        requests = _deal(blocks, tree, max_depth, with_owners=True).join(lanes, "shard")
+        asking = derive(requests, lane="pmod(xxhash64(block), lanes)").drop("lanes").groupBy("shard", "lane")
+        knowing = derive(self.levels.join(lanes, "shard"), lane="explode(sequence(0L, lanes - 1))").drop("lanes")
+        answers = asking.cogroup(knowing.groupBy("shard", "lane")).applyInArrow(
+            lambda asked, known: _answer(asked, known, predictor),
+            "block long, shard long, owners binary, scores array<float>",
         )
-        waiting = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
-        return waiting.applyInArrow(lambda block, answered: _add_up(block, answered, predictor), _SCORES)
+        bases = _map_blocks(blocks, lambda block: [_base_scores(block, frequencies)], _BASES)
+        return bases.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_add_up, _SCORES)
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth(), shard_tokens: int = 1_000_000) -> SuffixTreeModel:
-    """Learn from every token of ``docs``, in two scans. There is one shard for every ``shard_tokens`` tokens."""
-    rows = texts(docs).select("text")
-    with shuffles_released(docs.sparkSession):
-        tree, tokens = _candidates(rows, growth)
-        shards = tokens // shard_tokens + 1
-        counts = _count_successors(rows, tree, shards)
+    """Learn from every token of ``docs``. A shard takes about ``shard_tokens`` of them, which changes no result."""
+    spark = docs.sparkSession
+    vocabulary_path, levels_path = scratch_path(spark, "vocabulary"), scratch_path(spark, "levels")
+    with shuffles_released(spark), scratch_scope(spark):
+        blocks = _blocks(docs)
+        _vocabulary(blocks).write.parquet(vocabulary_path)
+        vocabulary = spark.read.parquet(vocabulary_path)
+        predictor = Predictor(_frequencies(vocabulary), growth)
+        blocks = stage(_numbered(blocks, vocabulary, predictor.frequencies), "numbered", _BULKY_ROWS)
+        tree = _common_contexts(blocks, predictor, shard_tokens)
+        _retained_levels(blocks, tree, predictor).write.options(**_BULKY_ROWS).parquet(levels_path)
+    return SuffixTreeModel(predictor, tree, vocabulary, spark.read.parquet(levels_path))
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """A stored row per chunk of texts: its distinct ``words``, their ``counts``, and its ``tokens`` as their places."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, sizes = tokens_of(batch["text"])
+            places, words = pd.factorize(tokens)
+            doc_ids, sizes, words, counts = map(as_lists, (batch["doc_id"], sizes, words, np.bincount(places)))
+            columns = [doc_ids, sizes, [pack([places])], words, counts]
+            yield pa.record_batch(columns, ["doc_ids", "sizes", "tokens", "words", "counts"])
+
+    blocks = map_chunks(texts(docs).select("doc_id", "text"), split, _BLOCKS, BLOCK_BYTES)
+    return stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", _BULKY_ROWS)
+
 
-    def sizes(shard: Successors) -> tuple[np.ndarray, list[np.ndarray]]:
-        is_spread = (shard.states == ROOT) & (tree.children(np.array([ROOT]), shard.tokens) > 0)
-        return shard.states, [shard.counts, ~is_spread]
+def _vocabulary(blocks: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``count`` and ``number``. ``END`` is 0, and the others follow from the commonest on."""
+    counts = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
+    counts = stage(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
+    ordered = counts.orderBy(F.col("word") != END, F.desc("count"), "word")
+    ordered = stage(derive(ordered, part="spark_partition_id()", place="monotonically_increasing_id()"), "ordered")
+    parts = sorted(ordered.groupBy("part").agg(*named(first="min(place)", size="count(*)")).collect())
+    starts = offsets_of([part.size for part in parts])[:-1].tolist()
+    shifts = [(part.part, start - part.first) for part, start in zip(parts, starts, strict=True)]
+    shifted = ordered.join(_small_table(blocks, shifts, "part", "shift"), "part")
+    return shifted.selectExpr("word", "count", "place + shift AS number")
 
-    totals, distinct = _sum_by_state(counts, tree, sizes, 2).astype(np.int64)
-    distinct[ROOT] += np.count_nonzero(tree.parents[1:] == ROOT)
-    predictor = Predictor(tree, totals, distinct, growth.discount)
-    return SuffixTreeModel(predictor, _retain(counts, predictor, growth), counts, shards)
 
+def _frequencies(vocabulary: DataFrame) -> Frequencies:
+    runs = vocabulary.groupBy("count", F.col("word") == END).agg(*named(first="min(number)", size="count(*)"))
+    runs = runs.toArrow().sort_by("first")
+    return Frequencies(offsets_of(np.asarray(runs["size"])), np.append(runs["count"], 0))
 
-def _candidates(rows: DataFrame, growth: Growth) -> tuple[ContextTree, int]:
-    """A tree that holds every context with the required share, and the number of tokens.
+
+def _numbered(blocks: DataFrame, vocabulary: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """The blocks with their ``tokens`` as numbers of the vocabulary."""
+
+    def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
+        (places,) = unpack(block["tokens"][0])
+        numbers = np.full(places.max() + 1, frequencies.distinct)
+        numbers[np.asarray(known["place"])] = np.asarray(known["number"])
+        return block.drop_columns("tokens").append_column("tokens", pa.array([pack([numbers[places]])]))
+
+    words = blocks.selectExpr("block AS asker", "posexplode(words) AS (place, word)")
+    known = words.join(vocabulary.hint("shuffle_hash"), "word").select("asker", "place", "number")
+    rest = blocks.drop("words", "counts")
+    return rest.groupBy("block").cogroup(known.groupBy("asker")).applyInArrow(renumber, rest.schema)
+
+
+def _common_contexts(blocks: DataFrame, predictor: Predictor, shard_tokens: int) -> ContextTree:
+    """A tree that holds every tested context with more occurrences than a shard should take.
 
     A block reports only the contexts that have half that share in it. The unreported counts of a context add
-    up to less than half its due, so none is missed, and at most ``2 / min_share`` per depth are collected.
+    up to less than half its due, so none is missed, and at most two per shard and depth are collected.
     """
-    half = growth.min_share / 2
+    growth, tokens, half = predictor.growth, predictor.frequencies.total, shard_tokens / 2
+    reports = _map_blocks(
+        blocks, lambda block: frequent_contexts(_tokens(block), growth.max_depth, half / tokens), CONTEXT_COLUMNS
+    )
+    contexts = reports.groupBy("depth", "key", "parent").agg(F.sum("count").alias("count"))
+    common = contexts.where(F.col("count") >= max(half, growth.least_count(tokens)))
+    return ContextTree.of(common.toArrow(), tokens, shard_tokens)
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from frequent_contexts(tokens_of(batch["text"])[0], growth.max_depth, half)
 
-    reports = map_chunks(rows, report, CONTEXT_COLUMNS, BLOCK_BYTES).groupBy("depth", "key", "parent")
-    contexts = stage(reports.agg(F.sum("count").alias("count")), "contexts")
-    tokens = contexts.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    needed = max(half * tokens, growth.min_count - half * tokens)
-    return ContextTree.of(contexts.where(F.col("count") >= needed).toArrow()), tokens
+def _retained_levels(blocks: DataFrame, tree: ContextTree, predictor: Predictor) -> DataFrame:
+    """A row per shard and depth with retained contexts. Those marked ``common`` are copies of the tree's states."""
 
+    def gather(pairs: pa.Table) -> pa.Table:
+        pairs, state = pairs.sort_by("token"), pairs["state"][0].as_py()
+        level = Level(np.zeros(1, np.int64), np.asarray(pairs["token"]), np.asarray(pairs["count"]))
+        return pa.Table.from_pylist([{"state": state, "depth": tree.depths[state], **level.stored()}])
 
-def _count_successors(rows: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
-    """A stored row per shard, which lists how often each of its tokens follows each context."""
+    counts = _map_blocks(blocks, lambda block: tree.successors(_tokens(block)), "state long, token long, count long")
+    counts = counts.groupBy("state", "token").agg(F.sum("count").alias("count"))
+    common = stage(counts.groupBy("state").applyInArrow(gather, f"state long, {_LEVEL}"), "common", _BULKY_ROWS)
+    needs = [(shard, state) for shard in range(tree.offsets[-1]) for state in tree.suffixes(shard)]
+    copies = common.join(_small_table(blocks, needs, "shard", "state"), "state")
+
+    windows = _deal(blocks, tree, predictor.growth.max_depth, with_owners=False).groupBy("shard")
+    grown = windows.cogroup(copies.groupBy("shard")).applyInArrow(
+        lambda key, dealt, copied: _grow(key[0].as_py(), dealt, copied, predictor), f"shard long, {_LEVEL}"
+    )
+    grown = stage(grown, "grown", _BULKY_ROWS)
+    retained = {state for row in grown.select("shard").distinct().collect() for state in tree.suffixes(row.shard)}
+    copies = common.join(_small_table(blocks, [n for n in needs if n[1] in retained], "shard", "state"), "state")
+    own = derive(grown.where("contexts IS NOT NULL"), common="false")
+    return own.unionByName(derive(copies.drop("state"), common="true"))
+
+
+def _grow(shard: int, dealt: pa.Table, copied: pa.Table, predictor: Predictor) -> pa.Table:
+    """A shard's retained levels. Any row retains its common suffixes too, and a row of nulls does only that."""
+    common = Level.read(copied)
+    longer = predictor.grow(common, _windows(dealt)) if dealt.num_rows else []
+    rows = [{"shard": shard, "depth": depth, **level.stored()} for depth, level in enumerate(longer, len(common) + 1)]
+    if not rows and common and predictor.diverges(common):
+        rows = [{"shard": shard}]
+    schema = pa.schema({"shard": pa.int64(), "depth": pa.int64(), "contexts": pa.binary(), "pairs": pa.binary()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def _deal(blocks: DataFrame, tree: ContextTree, max_depth: int, with_owners: bool) -> DataFrame:
+    """Each block's ``windows`` as one row per shard. ``with_owners`` ends each with the number of its text."""
+
+    def deal(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        windows = windows_of(_tokens(block), max_depth)
+        shards, members = places_by_group(tree.shards_of(windows))
+        columns = [*windows, owners_of(flat(block["sizes"]))] if with_owners else windows
+        # In the order of their newest context token, windows compress better.
+        members = [places[np.argsort(windows[min(max_depth, 1), places], kind="stable")] for places in members]
+        packed = [pack([column[places] for column in columns]) for places in members]
+        rows = [pa.repeat(block["block"][0], len(shards)), shards, list(map(len, members)), packed]
+        yield pa.record_batch(rows, ["block", "shard", "size", "windows"])
+
+    return _map_blocks(blocks, deal, "block long, shard long, size long, windows binary")
+
+
+def _lanes(blocks: DataFrame, tree: ContextTree, max_depth: int, pairs_per_lane: int) -> DataFrame:
+    """The number of tasks, ``lanes``, that share the requests to each ``shard``."""
+
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = np.bincount(tree.shards_of(windows_of(_tokens(block), max_depth)))
+        yield pa.record_batch([np.arange(len(sizes)), sizes], ["shard", "size"]).filter(sizes > 0)
+
+    loads = _map_blocks(blocks, count, "shard long, size long").groupBy("shard")
+    return stage(loads.agg(*named(lanes=f"sum(size) div {pairs_per_lane} + 1")), "lanes")
+
+
+def _answer(requests: pa.Table, levels: pa.Table, predictor: Predictor) -> pa.Table:
+    """The sum of the log10 probabilities of each text's windows in each request."""
+    if not requests.num_rows:
+        return pa.table({})
+    known, common, windows = Level.read(levels), sum(levels["common"].to_pylist()), _windows(requests)
+    logs = np.log10(predictor.probabilities(known[:common], known[common:], windows))
+    cuts, owners, scores = np.cumsum(np.asarray(requests["size"]))[:-1], [], []
+    for askers, values in zip(np.split(windows[-1], cuts), np.split(logs, cuts), strict=True):
+        distinct = np.flatnonzero(np.bincount(askers))
+        owners.append(pack([np.diff(distinct, prepend=0)]))
+        scores.append(np.bincount(askers, values)[distinct].astype(np.float32))
+    return pa.table({"block": requests["block"], "shard": requests["shard"], "owners": owners, "scores": scores})
+
+
+def _base_scores(block: pa.RecordBatch, frequencies: Frequencies) -> pa.RecordBatch:
+    tokens, owners = _tokens(block), owners_of(flat(block["sizes"]))
+    return pa.record_batch(
+        {
+            "block": block["block"],
+            "doc_id": block["doc_ids"],
+            "n_tokens": block["sizes"],
+            "n_known": as_lists(np.bincount(owners, tokens < frequencies.distinct).astype(np.int64)),
+            "base_score": as_lists(np.bincount(owners, np.log10(frequencies.probabilities(tokens)))),
+        }
+    )
+
+
+def _add_up(bases: pa.Table, answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("shard")
+    owners = np.concatenate([np.cumsum(unpack(steps)) for steps in answers["owners"]])
+    columns = {name: bases[name][0].values for name in bases.drop_columns("block").column_names}
+    return pa.table({**columns, "score": np.bincount(owners, flat(answers["scores"]))})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, _ = tokens_of(batch["text"])
-            numbers, vocabulary = pd.factorize(tokens)
-            pairs, counts = np.unique(numbers * len(tree.keys) + tree.longest_suffixes(tokens), return_counts=True)
-            order, lists = _deal(pairs, vocabulary, tree, shards)
-            yield lists.append_column("counts", as_lists(counts[order].astype(np.int32), lists["tokens"].offsets))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = []
-        for batch in batches:
-            so_far = [Successors.total([*so_far, Successors.read(batch)])]
-        merged = so_far[0].with_suffixes(tree)
-        merged = merged.where(np.argsort(merged.tokens))
-        lists = map(as_lists, (merged.tokens, merged.states, merged.counts))
-        yield pa.record_batch([batch["shard"][:1], *lists], batch.schema.names)
-
-    partial = map_chunks(rows, count, f"{_PAIRS}, counts array<int>", BLOCK_BYTES)
-    return stage(partial.groupBy("shard").applyInArrow(merge, f"{_PAIRS}, counts array<long>"), "counts", _BULKY_ROWS)
-
-
-def _retain(counts: DataFrame, predictor: Predictor, growth: Growth) -> np.ndarray:
-    """Test every candidate, and map each state to its longest retained suffix."""
-    tree, totals = predictor.tree, predictor.totals
-    is_tested = totals >= max(growth.min_share * totals[ROOT], growth.min_count, 2)
-    is_tested[ROOT] = False
-
-    def terms(shard: Successors) -> tuple[np.ndarray, list[np.ndarray]]:
-        pairs = shard.where(is_tested[shard.states])
-        return pairs.states, [predictor.divergence_terms(shard, pairs)]
-
-    (gains,) = _sum_by_state(counts, tree, terms, 1)
-    is_kept = gains > np.maximum(growth.min_divergence * totals, math.log1p(totals[ROOT]))
-    retained = np.arange(len(totals))
-    for _ in range(growth.max_depth):
-        is_kept[tree.parents[is_kept]] = True
-    for _ in range(growth.max_depth):
-        retained = np.where(is_kept[retained], retained, tree.parents[retained])
-    return retained
-
-
-def _sum_by_state(
-    counts: DataFrame, tree: ContextTree, terms: Callable[[Successors], tuple[np.ndarray, list[np.ndarray]]], sums: int
-) -> np.ndarray:
-    """Several sums per state over all shards, given the states and the terms that each shard contributes."""
-    names = [f"sum_{number}" for number in range(sums)]
 
+def _map_blocks(
+    blocks: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                states, values = terms(Successors.read(batch.slice(row, 1)))
-                seen = np.flatnonzero(np.bincount(states))
-                columns = [np.bincount(states, value)[seen].astype(np.float64) for value in values]
-                yield pa.record_batch([seen, *columns], ["state", *names])
-
-    schema = ", ".join(["state long", *(f"{name} double" for name in names)])
-    totals = counts.mapInArrow(task, schema).groupBy("state").sum(*names).toArrow()
-    result = np.zeros((sums, len(tree.keys)))
-    result[:, np.asarray(totals["state"])] = [np.asarray(column) for column in totals.columns[1:]]
-    return result
-
-
-def _deal(
-    pairs: np.ndarray, vocabulary: np.ndarray, tree: ContextTree, shards: int
-) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The order that sorts coded pairs by shard, and the pairs in that order as one row of lists per shard."""
-    numbers, states = np.divmod(pairs, len(tree.keys))
-    tokens = vocabulary[numbers]
-    homes = tree.shards_of(tokens, states, shards)
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    used, sizes = np.unique(homes, return_counts=True)
-    lists = [as_lists(values[order], offsets_of(sizes)) for values in (tokens, states.astype(np.int32))]
-    return order, pa.record_batch([used, *lists], ["shard", "tokens", "states"])
-
-
-def _block(batch: pa.RecordBatch, tree: ContextTree, retained: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for a chunk of texts: its distinct pairs by shard, and which texts use each of them.
-
-    ``uses`` has two bytes per token, in the order of the pairs. Twice the step from the text of the token
-    before, which is mostly small and so compresses well, is added to 1 where a new pair begins.
-    """
-    tokens, sizes = tokens_of(batch["text"])
-    numbers, vocabulary = pd.factorize(tokens)
-    pairs = numbers * len(tree.keys) + retained[tree.longest_suffixes(tokens)]
-    pairs, owners = np.divmod(np.sort(pairs * len(sizes) + owners_of(sizes)), len(sizes))
-    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    order, requests = _deal(pairs[firsts], vocabulary, tree, shards)
-
-    repeats = np.diff(firsts, append=len(pairs))[order]
-    uses = (np.diff(owners[ranges(firsts[order], repeats)], prepend=0) % len(sizes) * 2).astype("<u2")
-    uses[offsets_of(repeats)[:-1]] += 1
-    columns = [as_lists(batch["doc_id"]), [uses.tobytes()], as_lists(requests.to_struct_array())]
-    return pa.record_batch(columns, ["doc_ids", "uses", "requests"])
-
-
-def _answer(requests: pa.Table, shard: Successors, predictor: Predictor) -> pa.Table:
-    tokens, states = flat(requests["tokens"]), flat(requests["states"])
-    offsets = offsets_of(requests["tokens"].combine_chunks().value_lengths())
-    logs = np.log10(predictor.probabilities(shard, tokens, states)).astype(np.float32)
-    lists = {"counts": predictor.token_counts(shard, tokens), "log_probabilities": logs}
-    answers = {name: as_lists(values, offsets) for name, values in lists.items()}
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
-
-
-def _add_up(block: pa.Table, answers: pa.Table, predictor: Predictor) -> pa.Table:
-    doc_ids, uses = block["doc_ids"][0].values, np.frombuffer(block["uses"][0].as_buffer(), "<u2").astype(np.int64)
-    pair, owners = np.cumsum(uses & 1) - 1, np.cumsum(uses >> 1) % len(doc_ids)
-    answers = answers.sort_by("shard")
-    counts = flat(answers["counts"])
-    return pa.table(
-        {
-            "doc_id": doc_ids,
-            "n_tokens": np.bincount(owners),
-            "n_known": np.bincount(owners, (counts > 0)[pair]).astype(np.int64),
-            "base_score": np.bincount(owners, np.log10(predictor.without_context(counts))[pair]),
-            "score": np.bincount(owners, flat(answers["log_probabilities"])[pair]),
-        }
-    )
+                yield from compute(batch.slice(row, 1))
+
+    return blocks.mapInArrow(task, schema)
+
+
+def _small_table(beside: DataFrame, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(list(columns), names)))
+
+
+def _tokens(block: pa.RecordBatch) -> np.ndarray:
+    return unpack(block["tokens"][0])[0]
+
+
+def _windows(dealt: pa.Table) -> np.ndarray:
+    return np.concatenate([unpack(windows) for windows in dealt["windows"]], axis=1)

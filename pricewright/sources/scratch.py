@@ -38,12 +38,14 @@ def stage(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+def stage_outcome(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str, options: Mapping[str, str | int] | None = None
+) -> DataFrame:
     """Stage what ``build`` returns, and discard whatever it staged on the way."""
     path = scratch_path(spark, label)
     with scratch_scope(spark):
         rows = build()
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -85,6 +85,25 @@ def test_scores_equal_those_of_the_plain_version(spark):
         assert ours[:3] == theirs[:3] and ours[3:] == pytest.approx(theirs[3:], rel=1e-6)
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    training = ["amber gate opens", "violet gate closes"] * 8 + ["tick tock " * 2000] * 50
+    model = fit_suffix_tree(documents(spark, enumerate(training)))
+    plain, scored = PlainTree(training, Growth()), ["amber gate opens", "amber gate closes"]
+    assert ("amber",) in plain.retained and plain.totals[("amber",)] / model.train_tokens < 1 / 20_000
+    actual = sorted(rows_of(model.score(documents(spark, enumerate(scored))), "doc_id", "score"))
+    assert [score for _, score in actual] == pytest.approx([plain.scores(text)[-1] for text in scored], rel=1e-6)
+
+
+@pytest.mark.parametrize("shard_tokens", [100, 1_000_000])
+def test_scores_do_not_depend_on_the_shards(spark, shard_tokens):
+    training = [phrased(number) for number in range(300)] + [prose("copied", 12)] * 60 + [prose("rare", 12)] * 9
+    scored = training[::9] + [phrased(number) for number in range(300, 340)]
+    model = fit_suffix_tree(documents(spark, enumerate(training)), shard_tokens=shard_tokens)
+    plain = PlainTree(training, Growth())
+    actual = sorted(rows_of(model.score(documents(spark, enumerate(scored))), "doc_id", "score"))
+    assert [score for _, score in actual] == pytest.approx([plain.scores(text)[-1] for text in scored], rel=1e-6)
+
+
 def test_empty_tables(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()

@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates: "Ann walks two miles" and "Bob walks 12 km" both become "<name> walks
 <number> <unit>". Windows of the templates are joined by hash. Windows that line up form a passage, which
-counts only if it fills the item's slots consistently, so that one person does not turn into two.
+counts only if it fills the item's slots consistently, so that one person does not turn into two. A window
+that is nearly all slots would fit unrelated texts, so it is joined by its literal tokens instead.
 """
 
 from __future__ import annotations
@@ -18,8 +19,17 @@ from pricewright.llm.documents import ROW_KEY, for_every_row, texts
 from pricewright.llm.spans import covered_items, window_starts
 from pricewright.sources.scratch import stage
 
-# A word, a number with its separators, or a unit sign. Other punctuation is ignored.
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
+# The blocks of scripts that are written without spaces between words.
+_UNSPACED = (
+    r"฀-႟ក-៿"  # Thai, Lao, Tibetan, Myanmar, Khmer
+    r"ᥐ-᧟ᨠ-᪯ᬀ-᭿ꦀ-꧿ꩠ-꫟"  # Tai scripts, Balinese, Javanese
+    r"々-ㄯㆠ-꓏豈-﫿ｦ-ﾟ\x{1AFF0}-\x{1B16F}\x{20000}-\x{3FFFF}"  # Han, kana, Yi
+)
+
+# A word, a number with its separators, a unit sign, or one letter of such a script. Other punctuation is ignored.
+TOKEN = (
+    r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^" + _UNSPACED + r"]])++|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]|[\p{L}\p{M}]\p{M}*+"
+)
 
 # Numbers spelt as words. "One" is left out, because it is as often a pronoun.
 NUMBER_WORDS = """
@@ -55,7 +65,8 @@ class Matching:
     """What counts as a leak.
 
     A document leaks an item if windows of ``window`` tokens cover ``min_tokens`` of the item, or all of a
-    shorter one. A window with fewer than ``min_words`` plain words identifies nothing and is not used.
+    shorter one. A window with fewer than ``min_words`` plain words matches only its literal tokens, so a copy
+    with other values need cover no more than the item's remaining windows.
     ``min_consistency`` is the share of a passage's slot bindings that must be free of conflict. The
     benchmark's windows are broadcast up to ``broadcast_bytes``, and shuffled beyond that.
     """
@@ -95,13 +106,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     begin, from 0. ``reparameterised`` tells whether a slot holds another value than in the item. Items with
     null or empty texts match nothing; items that share an id, or have none, are reported as one.
     """
-    matches = _matching_windows(docs, _item_windows(benchmark, matching), matching.broadcast_bytes)
+    matches = _matching_windows(docs, _item_windows(benchmark, matching), matching)
     passages = _consistent_passages(matches, matching.min_consistency)
-    readings = passages.withColumn("item_at", F.explode("starts")).groupBy(*ROW_KEY, *_READING)
+    readings = passages.selectExpr("*", "inline(starts)").groupBy(*ROW_KEY, *_READING)
     found = readings.agg(
-        *named(starts="collect_set(item_at)", first_token="min(shift + item_at)", changed="bool_or(changed)")
+        *named(starts="collect_set(item_at)", template_starts="collect_set(item_at) FILTER (WHERE NOT is_literal)"),
+        *named(first_token="min(shift + item_at)", changed="bool_or(changed)"),
     )
-    leaks = derive(found, covered=covered_items("starts", "width")).where("covered >= needed")
+    found = derive(found, covered=covered_items("starts", "width"), templated=covered_items("template_starts", "width"))
+    leaks = found.where(f"covered >= least({matching.min_tokens}, item_tokens) OR templated >= greatest(needed, 1)")
     best = "max(struct(covered / item_tokens AS coverage, NOT changed AS verbatim, first_token))"
     return (
         leaks.groupBy(*ROW_KEY, "item_id")
@@ -123,38 +136,48 @@ def _placeholder(written: Column, token: Column) -> Column:
     return F.when(token.isin(UNITS), "<unit>").when(is_number, "<number>").when(is_name, "<name>").otherwise(token)
 
 
-def _windows(rows: DataFrame, widths: str) -> DataFrame:
-    """One row per window of each template and ``width``, with its place ``at``, ``window_hash`` and ``values``."""
-    rows = derive_once(rows, hashes="transform(template, token -> xxhash64(token))")
+def _windows(rows: DataFrame, widths: str, min_words: int) -> DataFrame:
+    """One row per window of each template and ``width``, with its place ``at``, ``window_hash`` and ``values``.
+
+    A window with fewer than ``min_words`` plain words ``is_literal``: its hash is that of its values.
+    """
+    rows = derive_once(
+        rows,
+        hashes="transform(template, token -> xxhash64(token))",
+        is_slot="transform(template, token -> startswith(token, '<'))",
+    )
     rows = derive(rows, width=f"explode({widths})")
     rows = derive(rows, at=f"explode({window_starts('size(hashes)', 'width')})")
-    return derive(rows, window_hash="xxhash64(slice(hashes, at + 1, width))", values="slice(tokens, at + 1, width)")
+    plain_words = "size(array_remove(slice(is_slot, at + 1, width), true))"
+    rows = derive(rows, is_literal=f"{plain_words} < {min_words}")
+    window_hash = "if(is_literal, xxhash64(slice(tokens, at + 1, width)), xxhash64(slice(hashes, at + 1, width)))"
+    return derive(rows, window_hash=window_hash, values="slice(tokens, at + 1, width)")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The usable windows of every item, read as written and without case, in which names are plain words."""
+    """The windows of every item, read as written and without case, in which names are plain words."""
     readings = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
     items = with_template(derive(readings.where("text IS NOT NULL"), reading="xxhash64(text)"))
-    windows = _windows(items, f"array(least(size(tokens), {matching.window}))")
+    windows = _windows(items, f"array(least(size(tokens), {matching.window}))", matching.min_words).where("width > 0")
     windows = derive_once(windows, kinds="slice(template, at + 1, width)", item_tokens="size(tokens)")
-    usable = windows.where(f"size(filter(kinds, kind -> NOT startswith(kind, '<'))) >= {matching.min_words}")
-    by_item = usable.groupBy("item_id", "reading", "width", "item_tokens").agg(
-        *named(windows="collect_list(struct(window_hash, at AS item_at, kinds, values AS item_values))")
+    by_item = windows.groupBy("item_id", "reading", "width", "item_tokens").agg(
+        *named(windows="collect_list(struct(window_hash, at AS item_at, is_literal, kinds, values AS item_values))"),
+        *named(template_starts="collect_list(at) FILTER (WHERE NOT is_literal)"),
     )
-    by_item = derive_once(by_item, needed=f"least({matching.min_tokens}, {covered_items('windows.item_at', 'width')})")
+    by_item = derive_once(by_item, needed=f"least({matching.min_tokens}, {covered_items('template_starts', 'width')})")
     return stage(by_item.selectExpr(*_READING, "inline(windows)"), "benchmark")
 
 
-def _matching_windows(docs: DataFrame, items: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Each window of each document, joined to the item windows with the same template."""
+def _matching_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of each document, joined to the item windows with the same template or literal tokens."""
     row_bytes = "128 + 48 * width + 2 * octet_length(concat_ws('', item_values, string(item_id)))"
     widths, size = items.selectExpr("collect_set(width)", f"coalesce(sum({row_bytes}), 0)").first()
     blocks = derive(with_template(texts(docs)), block=f"explode(sequence(0, size(tokens), {BLOCK_TOKENS}))")
     reach = BLOCK_TOKENS + max(widths, default=0)
     blocks = derive(blocks, **{column: f"slice({column}, block + 1, {reach})" for column in ("tokens", "template")})
-    windows = _windows(blocks, f"cast(array({', '.join(map(str, widths))}) AS array<int>)")
+    windows = _windows(blocks, f"cast(array({', '.join(map(str, widths))}) AS array<int>)", matching.min_words)
     windows = windows.where(f"at < {BLOCK_TOKENS}").selectExpr(*ROW_KEY, "block + at AS at", "window_hash", "values")
-    if size <= broadcast_bytes:
+    if size <= matching.broadcast_bytes:
         return windows.join(F.broadcast(items), "window_hash")
     return possible_matches(windows, items, ["window_hash"]).join(items, "window_hash")
 
@@ -163,11 +186,11 @@ def _consistent_passages(matches: DataFrame, min_consistency: float) -> DataFram
     """Gather the windows that lie at one ``shift`` against an item, and test how they fill its slots.
 
     Each value of the item must be replaced by one value throughout, and different names must stay
-    different. A passage holds no more windows than its item, so the groups are small.
+    different. Literal windows have no slots. A passage holds no more windows than its item, so the groups are small.
     """
-    slots = "filter(arrays_zip(kinds, item_values, values), slot -> startswith(slot.kinds, '<'))"
+    slots = "filter(arrays_zip(kinds, item_values, values), slot -> NOT is_literal AND startswith(slot.kinds, '<'))"
     aligned = derive(matches, shift="at - item_at", slots=slots).groupBy(*ROW_KEY, *_READING, "shift")
-    passages = aligned.agg(*named(starts="collect_set(item_at)", slots="collect_set(slots)"))
+    passages = aligned.agg(*named(starts="collect_set(struct(item_at, is_literal))", slots="collect_set(slots)"))
     passages = derive_once(passages, bindings="array_distinct(flatten(slots))")
     sources = "transform(bindings, slot -> slot.item_values)"
     targets = "transform(bindings, slot -> concat(slot.values, ' ', if(slot.kinds = '<name>', '', slot.item_values)))"

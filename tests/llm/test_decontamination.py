@@ -64,6 +64,27 @@ def test_numbers_are_slots_whether_in_digits_or_in_words(spark):
     assert sorted(rows_of(leaks, "doc_id", "coverage", "reparameterised")) == [(0, 1, False), (1, 1, True)]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_bytes=0)], ids=["broadcast", "shuffled"])
+def test_items_with_few_plain_words_or_no_spaces_are_found(spark, matching):
+    sums, series = "What is 48213 * 9917 + 305 - 12 / 4?", "give the median of {} 12 13 14 15 16 17 18 19 20 21 {}"
+    items = [sums, "地球上最高的山峰是哪一座？", "いちばん長い川はどれですか", "แม่น้ำสายใดยาวที่สุด", series.format(11, 22), "?!"]
+    cases = {
+        f"Try this. {sums} Good luck": [(0, 1, False)],
+        sums.upper(): [(0, 1, False)],
+        "What is 1 * 2 + 3 - 4 / 5?": [],
+        "老师问我们地球上最高的山峰是哪一座然后就下课了": [(1, 1, False)],
+        "地球上有很多山峰": [],
+        "ではいちばん長い川はどれですかと聞いた": [(2, 1, False)],
+        "ครูถามว่าแม่น้ำสายใดยาวที่สุดในโลก": [(3, 1, False)],
+        series.format(11, 22): [(4, 1, False)],
+        "give the median of " + " ".join(map(str, range(50, 62))): [(4, 9 / 16, True)],
+        "pages 12 13 14 15 16 17 18 19 20 21": [],
+    }
+    leaks = find_leaks(documents(spark, enumerate(cases)), frame(spark, BENCHMARK, list(enumerate(items))), matching)
+    expected = [(doc_id, *leak) for doc_id, found in enumerate(cases.values()) for leak in found]
+    assert sorted(rows_of(leaks, "doc_id", "item_id", "coverage", "reparameterised")) == expected
+
+
 def test_a_passage_is_found_whole_wherever_a_block_ends(spark):
     places = range(BLOCK_TOKENS - 45, BLOCK_TOKENS + 5)
     docs = documents(spark, [(place, f"{prose(place, place)} {PASSAGE}") for place in places])

@@ -47,29 +47,45 @@ def fit_on_sample[Features, Model](
     The sample is chosen and ordered by hash, so it is the same on every run. It is encoded and fitted in a
     task, and only the model comes back.
     """
-    present = labels.join(texts(docs).select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(bound.rows)
-    eligible = texts(docs).join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= bound.longest_text)
-    sample = eligible.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, targets, room, previous = [], [], bound.text_bytes, None
-        for batch in batches:
-            taken = []
-            for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
-                if text != previous and len(text) <= room:
-                    taken.append(row)
-                    room, previous = room - len(text), text
-            if taken:
-                features.extend(encode(batch["text"].take(taken)))
-                targets.extend(batch["label"].take(taken).to_pylist())
+        features, targets = [], []
+        for batch in _within_bytes(batches, bound.text_bytes):
+            features.extend(encode(batch["text"]))
+            targets.extend(batch["label"].to_pylist())
         yield pa.record_batch({"model": [cloudpickle.dumps(fit(features, np.array(targets, np.float32)))]})
 
-    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), F.desc("label"))
-    models = map_chunks(in_order, task, "model binary").toArrow()["model"]
+    models = map_chunks(_candidates(docs, labels, bound), task, "model binary").toArrow()["model"]
     return cloudpickle.loads(models[0].as_buffer()) if len(models) else fit([], np.empty(0, np.float32))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """The sample of ``fit_on_sample`` as a table of ``text``, ``label`` and ``place`` in its order."""
+    rows = _candidates(docs, labels, bound)
+    sample = map_chunks(rows, lambda batches: _within_bytes(batches, bound.text_bytes), rows.schema)
+    return sample.withColumn("place", F.monotonically_increasing_id())
+
+
+def _candidates(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    present = labels.join(texts(docs).select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(bound.rows)
+    eligible = texts(docs).join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= bound.longest_text)
+    sample = eligible.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
+    return sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), F.desc("label"))
+
+
+def _within_bytes(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
+    previous = None
+    for batch in batches:
+        taken = []
+        for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+            if text != previous and len(text) <= room:
+                taken.append(row)
+                room, previous = room - len(text), text
+        if taken:
+            yield batch.take(taken)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 * (1 + np.tanh(0.5 * logits))

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pricewright.llm.arrays import flat
 from pricewright.llm.documents import texts
-from pricewright.llm.learning import Adam, SampleBound, binary_labels, fit_on_sample, minibatches, sigmoid
+from pricewright.llm.learning import Adam, SampleBound, binary_labels, labelled_sample, minibatches, sigmoid
 from pricewright.llm.random_indexing import WordVectors, fit_word_vectors
-from pricewright.llm.words import map_texts
 
 HIDDEN_UNITS = 32
 TRAINING_STEPS = 1200
@@ -39,7 +37,7 @@ class Network:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted classifier. Its size is fixed by the table of word vectors, 6 MB by default."""
+    """A fitted classifier. Its word vectors are a Spark table, which grows with the vocabulary."""
 
     vectors: WordVectors
     network: Network
@@ -51,11 +49,12 @@ class QualityClassifier:
         Null and empty texts are scored as texts without words, and long ones are pooled whole. Every row is
         scored by itself, whether its id is null or repeats. No rows give no rows.
         """
-        return map_texts(texts(docs), lambda batch: [self.probabilities(batch)], "score double")
+        network, temperature = self.network, self.temperature
 
-    def probabilities(self, batch: pa.Array) -> np.ndarray:
-        """The calibrated probability of label 1 for each text."""
-        return sigmoid(self.network.logits(self.vectors.pool(batch).astype(np.float64)) / self.temperature)
+        def probabilities(pooled: np.ndarray) -> list[np.ndarray]:
+            return [sigmoid(network.logits(pooled.astype(np.float64)) / temperature)]
+
+        return self.vectors.map_pooled(texts(docs), probabilities, "score double")
 
 
 def fit_quality_classifier(
@@ -66,11 +65,12 @@ def fit_quality_classifier(
     Null labels are ignored, and without any label every score is 0.5.
     """
     vectors = fit_word_vectors(docs)
-    fit = partial(fit_calibrated_network, width=vectors.pooled_size)
-    return QualityClassifier(vectors, *fit_on_sample(docs, binary_labels(labels, label), bound, vectors.pool, fit))
+    sample = vectors.pool(labelled_sample(docs, binary_labels(labels, label), bound)).toArrow().sort_by("place")
+    targets = np.asarray(sample["label"]).astype(np.float32)
+    return QualityClassifier(vectors, *fit_calibrated_network(flat(sample["pooled"]), targets, vectors.pooled_size))
 
 
-def fit_calibrated_network(pooled: list[np.ndarray], targets: np.ndarray, width: int) -> tuple[Network, float]:
+def fit_calibrated_network(pooled: np.ndarray, targets: np.ndarray, width: int) -> tuple[Network, float]:
     """The network, and a temperature fitted on predictions for rows that the predicting network has not seen."""
     features = np.array(pooled, np.float32).reshape(-1, width)
     unseen_logits = np.zeros(len(targets))

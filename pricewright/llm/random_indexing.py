@@ -2,84 +2,184 @@
 
 Every word has a fixed sparse index vector, with one +1 and one -1 placed by its hash. A word's vector is
 the sum of the index vectors of its neighbours over the whole corpus, so words that keep similar company
-get similar vectors. Words share a fixed number of hashed rows, which bounds the table.
+get similar vectors. Each word has its own vector, kept by its 64-bit hash in a sharded Spark table. To pool a
+block of texts, its distinct words visit their shards and come back with their vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricewright.llm.arrays import buckets_of, offsets_of, owners_of
+from pricewright.llm.arrays import as_lists, flat, offsets_of, owners_of, pack, unpack
 from pricewright.llm.documents import texts
 from pricewright.llm.words import map_chunks, split_letters
+from pricewright.sources.scratch import shuffles_released, stage, stage_outcome
+
+BLOCK_BYTES = 8 << 20
+# Blocks fetch their vectors in up to this many turns, so that only a part of the vectors is on disk at a time.
+TURNS = 4
+_BLOCKS_PER_TURN = 12
 
 # A word's weight in each pool is its count in the document to one of these powers.
 _POOL_POWERS = np.array([[0], [1], [2]], np.float32)
+_SUMS = "shard long, words array<long>, sums binary"
+# Rows of long lists are written in small row groups, because a reader holds a whole group in memory.
+_BULKY_ROWS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One vector of length 1, or 0 if unseen, per hashed row. Case is kept, and runs of signs count as words."""
+    """One vector of length 1 per word, or 0 if unseen. Case is kept, and runs of signs count as words.
+
+    ``table`` has a row per shard, with its ``words`` and the ``sums`` that their vectors are made from.
+    """
 
-    table: np.ndarray
-    bits: int
+    table: DataFrame
+    shards: int
+    dimensions: int
 
     @property
     def pooled_size(self) -> int:
         """The length of a document's vector."""
-        return len(_POOL_POWERS) * (self.table.shape[1] + 1) + 2
+        return len(_POOL_POWERS) * (self.dimensions + 1) + 2
 
-    def pool(self, batch: pa.Array) -> np.ndarray:
-        """One vector per text, all zeros for a text without words.
+    def pool(self, rows: DataFrame) -> DataFrame:
+        """Replace a non-null ``text`` by its vector ``pooled``, all zeros for a text without words.
 
         It holds three means of the word vectors: over distinct words, over all words, and weighted towards
         repeated words. Their lengths follow, and the logarithms of the numbers of words and distinct words.
         """
-        words = split_letters(batch, with_signs=True)
-        keys = owners_of(words.counts) << self.bits | buckets_of(words.hashes(), self.bits)
-        keys, counts = np.unique(keys, return_counts=True)
-        rows, distinct = keys % len(self.table), np.bincount(keys >> self.bits, minlength=len(batch))
-        weights, offsets = counts.astype(np.float32) ** _POOL_POWERS, offsets_of(distinct)
+        return self.map_pooled(rows, lambda pooled: [pa.array(list(pooled))], "pooled array<float>")
+
+    def map_pooled(self, rows: DataFrame, compute: Callable[[np.ndarray], Sequence], added: str) -> DataFrame:
+        """Replace ``text``, which must not be the only column, by those that ``compute`` makes of pooled vectors."""
+        spark, shards, dimensions, kept = rows.sparkSession, self.shards, self.dimensions, rows.drop("text").schema
+        schema = StructType([*kept, *StructType.fromDDL(added)])
+        columns = f"kept array<{kept.simpleString()}>, bag binary, asks array<struct<shard: long, words: array<long>>>"
+
+        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+            own = pa.RecordBatch.from_struct_array(block["kept"][0].values)
+            vectors = [_vectors(unpack(sums)) for sums in answers.sort_by("shard")["sums"]]
+            table = np.concatenate([np.empty((0, dimensions), np.float32), *vectors])
+            return pa.table([*own.columns, *compute(_pool(unpack(block["bag"][0]), table, len(own)))], schema.names)
+
+        def fetch(blocks: DataFrame) -> DataFrame:
+            asking = blocks.selectExpr("block", "inline(asks)").groupBy("shard").cogroup(self.table.groupBy("shard"))
+            answers = asking.applyInArrow(
+                lambda asked, known: _answer(asked, known, dimensions), "block long, shard long, sums binary"
+            )
+            waiting = blocks.drop("asks").groupBy("block").cogroup(answers.groupBy("block"))
+            return stage(waiting.applyInArrow(finish, schema), "turn")
+
+        def build() -> DataFrame:
+            blocks = map_chunks(rows, lambda batches: (_block(each, shards) for each in batches), columns, BLOCK_BYTES)
+            blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", _BULKY_ROWS)
+            turns = min(blocks.count() // _BLOCKS_PER_TURN + 1, TURNS)
+            parts = [fetch(blocks.where(f"pmod(xxhash64(block), {turns}) = {turn}")) for turn in range(turns)]
+            return reduce(lambda first, second: first.union(second), parts)
+
+        with shuffles_released(spark):
+            return stage_outcome(spark, build, "pooled")
+
+
+def fit_word_vectors(
+    docs: DataFrame, dimensions: int = 48, window: int = 2, shard_bytes: int = BLOCK_BYTES
+) -> WordVectors:
+    """Learn a vector for every word of ``docs`` from its ``window`` neighbours on each side.
+
+    There is one shard for every ``shard_bytes`` of text, which changes no word's vector.
+    """
+    rows = texts(docs).select("text")
+    shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
 
-        means = np.zeros((len(batch), len(_POOL_POWERS), self.table.shape[1]), np.float32)
-        for text in np.flatnonzero(distinct):
-            own = slice(offsets[text], offsets[text + 1])
-            means[text] = weights[:, own] @ self.table[rows[own]] / weights[:, own].sum(axis=1, keepdims=True)
-        parts = [means.reshape(len(batch), -1), np.linalg.norm(means, axis=2), *np.log1p([words.counts, distinct])]
-        return np.column_stack(parts).astype(np.float32)
+    def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, places, lists = _split(batch["text"], shards)
+            words = flat(lists["words"])
+            sums = np.zeros((len(words), dimensions), np.int64)
+            _add_contexts(sums, words[places], places, owners, window)
+            parts = np.split(sums, np.asarray(lists["words"].offsets)[1:])[:-1]
+            yield lists.append_column("sums", pa.array([pack(_unsigned(part)) for part in parts], pa.binary()))
+
+    def merge(parts: pa.Table) -> pa.Table:
+        words = np.unique(flat(parts["words"]))
+        totals = np.zeros((len(words), dimensions), np.int64)
+        for some, sums in zip(parts["words"], parts["sums"], strict=True):
+            totals[np.searchsorted(words, np.asarray(some.values))] += _signed(unpack(sums))
+        return pa.table({"shard": parts["shard"][:1], "words": as_lists(words), "sums": [pack(_unsigned(totals))]})
+
+    with shuffles_released(docs.sparkSession):
+        table = map_chunks(rows, context_sums, _SUMS, BLOCK_BYTES).groupBy("shard").applyInArrow(merge, _SUMS)
+        return WordVectors(stage(table, "vectors", _BULKY_ROWS), shards, dimensions)
+
+
+def _split(batch: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Each word's text and its place among the distinct words, and those as one row of ``words`` per ``shard``."""
+    words = split_letters(batch, with_signs=True)
+    places, distinct = pd.factorize(words.hashes().view(np.int64))
+    order = np.lexsort((distinct, distinct % shards))
+    used, sizes = np.unique(distinct % shards, return_counts=True)
+    lists = pa.record_batch({"shard": used, "words": as_lists(distinct[order], offsets_of(sizes))})
+    return owners_of(words.counts), np.argsort(order)[places], lists
 
 
-def fit_word_vectors(docs: DataFrame, bits: int = 15, dimensions: int = 48, window: int = 2) -> WordVectors:
-    """Learn ``2 ** bits`` vectors from every word of ``docs`` and its ``window`` neighbours on each side."""
-    columns = [f"d{dimension}" for dimension in range(dimensions)]
+def _block(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """One row for a chunk of texts. Its ``bag`` has the steps between coded pairs of text and word, and the counts."""
+    owners, places, lists = _split(batch["text"], shards)
+    pairs, counts = np.unique(owners * len(lists["words"].values) + places, return_counts=True)
+    kept, asks = (as_lists(rows.to_struct_array()) for rows in (batch.drop_columns("text"), lists))
+    return pa.record_batch({"kept": kept, "bag": [pack([np.diff(pairs, prepend=0), counts])], "asks": asks})
+
+
+def _answer(asked: pa.Table, known: pa.Table, dimensions: int) -> pa.Table:
+    words = pd.Index(flat(known["words"]))
+    sums = np.concatenate([*map(unpack, known["sums"]), np.zeros((1, dimensions), np.int64)])
+    answers = [pack(sums[words.get_indexer(np.asarray(some.values))]) for some in asked["words"]]
+    return asked.select(["block", "shard"]).append_column("sums", pa.array(answers, pa.binary()))
 
-    def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1 << bits, dimensions), np.int64)
-        for batch in batches:
-            _add_contexts(sums, batch["text"], bits, window)
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([seen, *sums[seen].T], ["row", *columns])
 
-    schema = ", ".join(f"{column} long" for column in ("row", *columns))
-    totals = map_chunks(texts(docs).select("text"), context_sums, schema).groupBy("row").sum(*columns).toArrow()
-    sums = np.column_stack([np.asarray(column) for column in totals.columns[1:]])
+def _vectors(stored: np.ndarray) -> np.ndarray:
+    sums = _signed(stored).astype(np.float32)
     # The root keeps the few commonest neighbours, which all words share, from deciding the direction.
-    damped = np.sign(sums) * np.sqrt(np.abs(sums))
-    table = np.zeros((1 << bits, dimensions), np.float32)
-    table[np.asarray(totals["row"])] = damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1)
-    return WordVectors(table, bits)
+    damped = np.copysign(np.sqrt(np.abs(sums)), sums)
+    return damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1)
 
 
-def _add_contexts(sums: np.ndarray, batch: pa.Array, bits: int, window: int) -> None:
-    words = split_letters(batch, with_signs=True)
-    hashes, owners, dimensions = words.hashes(), owners_of(words.counts), sums.shape[1]
-    row_starts, cells = buckets_of(hashes, bits) * dimensions, sums.reshape(-1)
-    low_bits = hashes.view(np.int64) & 0xFFFFFFFF
+def _pool(bag: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
+    (owners, rows), counts = np.divmod(np.cumsum(bag[0]), len(table)), bag[1]
+    distinct, words = np.bincount(owners, minlength=size), np.bincount(owners, counts, minlength=size)
+    weights, offsets = counts.astype(np.float32) ** _POOL_POWERS, offsets_of(distinct)
+
+    means = np.zeros((size, len(_POOL_POWERS), table.shape[1]), np.float32)
+    for text in np.flatnonzero(distinct):
+        own = slice(offsets[text], offsets[text + 1])
+        means[text] = weights[:, own] @ table[rows[own]] / weights[:, own].sum(axis=1, keepdims=True)
+    parts = [means.reshape(size, -1), np.linalg.norm(means, axis=2), *np.log1p([words, distinct])]
+    return np.column_stack(parts).astype(np.float32)
+
+
+def _unsigned(values: np.ndarray) -> np.ndarray:
+    """The sign moved to the lowest bit, so that small negative numbers pack well."""
+    return (values << 1) ^ (values >> 63)
+
+
+def _signed(values: np.ndarray) -> np.ndarray:
+    return (values >> 1) ^ -(values & 1)
+
+
+def _add_contexts(sums: np.ndarray, hashes: np.ndarray, rows: np.ndarray, owners: np.ndarray, window: int) -> None:
+    dimensions = sums.shape[1]
+    row_starts, cells = rows * dimensions, sums.reshape(-1)
+    low_bits = hashes & 0xFFFFFFFF
     plus = low_bits % dimensions
     minus = (plus + 1 + low_bits // dimensions % (dimensions - 1)) % dimensions
     for distance in range(1, window + 1):

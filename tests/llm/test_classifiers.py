@@ -13,7 +13,7 @@ import pytest
 from pricewright.llm import queries
 from pricewright.llm.learning import SampleBound, binary_labels, fit_on_sample, sigmoid
 from pricewright.llm.quality_classifier import fit_quality_classifier, fit_temperature
-from pricewright.llm.random_indexing import fit_word_vectors
+from pricewright.llm.random_indexing import WordVectors, fit_word_vectors
 from pricewright.llm.text_cnn import Segments, _embedding_rows, fit_text_cnn
 from pricewright.llm.toxicity import calibrate_thresholds, judge_toxicity
 from tests.llm.corpora import LABELS, ODD_ROWS, documents, prose, with_insults
@@ -27,15 +27,29 @@ def junk(seed: int) -> str:
     return " | ".join(words) if seed % 2 else " ".join(words[:2] * 40)
 
 
+def vectors_of(spark, vectors: WordVectors, words: list[str]) -> np.ndarray:
+    pooled = vectors.pool(documents(spark, enumerate(words)).select("doc_id", "text"))
+    return np.array([vector[: vectors.dimensions] for _, vector in sorted(rows_of(pooled))])
+
+
 def test_words_in_like_company_get_like_vectors(spark):
     rng = random.Random(0)
     frames = {"we feed the {} every day": ("cat", "dog"), "prices rose by {} last year": ("half", "tenfold")}
     texts = [text.format(rng.choice(words)) for text, words in frames.items() for _ in range(50)]
     vectors = fit_word_vectors(documents(spark, enumerate(texts)))
-    cat, dog, half = vectors.pool(pa.array(["cat", "dog", "half"]))[:, : vectors.table.shape[1]]
+    cat, dog, half = vectors_of(spark, vectors, ["cat", "dog", "half"])
     assert cat @ dog > 0.99 and cat @ half < 0.5
 
 
+def test_every_word_of_a_large_vocabulary_has_its_own_vector(spark):
+    words = [f"w{number}" for number in range(40_000)]
+    texts = [f"{('feed', 'sell')[number % 2]} {word}" for number, word in enumerate(words)]
+    vectors = fit_word_vectors(documents(spark, enumerate(texts)), shard_bytes=100_000)
+    found = vectors_of(spark, vectors, words[:2000] + [f"unseen{number}" for number in range(100)])
+    assert np.allclose(found[0:2000:2], found[0]) and np.allclose(found[1:2000:2], found[1])
+    assert found[0] @ found[0] == pytest.approx(1) and found[0] @ found[1] < 0.6 and not found[2000:].any()
+
+
 def test_quality_is_learned_and_odd_rows_get_a_score(spark):
     rows = [(number, junk(number) if number % 5 == 0 else prose(number)) for number in range(400)]
     labels = frame(spark, LABELS, [(number, int(number % 5 > 0), 0) for number in range(300)] + ODD_LABELS)

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.distributed.joins import certain_misses, lookup_join, possible_matches
 from pricewright.distributed.ordered import OrderedGroups
 from pricewright.functions import exact
 from pricewright.functions.periods import period_start
 from pricewright.functions.sql import derive, literal, named
-from pricewright.operators.cleaning import PRECEDENCE, derive_revenue, filter_valid_sales, is_valid_sale, precedence
+from pricewright.operators.cleaning import (
+    PRECEDENCE,
+    dedup_orders,
+    derive_revenue,
+    filter_valid_sales,
+    is_valid_sale,
+    precedence,
+)
 from pricewright.operators.sales import ORDER
 from pricewright.settings import DEFAULTS, Settings
+from pricewright.sources.scratch import stage
 from pricewright.sources.store import KeyedTable, Table
 
 _BATCH_LOG = "batch_start date, inserted bigint, updated bigint, deleted bigint, added_cents decimal(38, 0)"
@@ -36,16 +45,21 @@ class OrderLedger:
         """
         if self.table.holds(version):
             return
-        rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
-        if self.table.latest_version() is not None:
-            held = self.table.read(near=batch.where(seen_before).select(*ORDER))
-            rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
-        firsts = named(
-            arrived="min(candidate) FILTER (WHERE is_new)",
-            displaced="min(candidate) FILTER (WHERE NOT is_new)",
-        )
-        winners = rows.groupBy("order_id").agg(*firsts).where("displaced IS NULL OR arrived < displaced")
-        changes = winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
+        changes = self._winners(batch, batch.where(seen_before).select(*ORDER))
+        self.table.merge(changes, version, new_where="displaced IS NULL")
+
+    def merge_mostly_new(self, batch: DataFrame, version: int) -> None:
+        """The same as ``merge``, but new orders are told by the stored ids alone, and only the others are compared."""
+        if self.table.holds(version):
+            return
+        firsts = stage(dedup_orders(batch.select(*ORDER, *PRECEDENCE)), "first-rows")
+        arrived = firsts.select(*ORDER)
+        if self.table.latest_version() is None:
+            seen = arrived.limit(0)
+        else:
+            seen = stage(lookup_join(arrived, self.table.written(arrived).select(*ORDER), ORDER, "left_semi"), "seen")
+        winners = self._winners(possible_matches(firsts, seen, ORDER), seen)
+        changes = winners.unionByName(certain_misses(firsts, seen, ORDER), allowMissingColumns=True)
         self.table.merge(changes, version, new_where="displaced IS NULL")
 
     def sales(self, near: DataFrame | None = None) -> DataFrame:
@@ -71,6 +85,19 @@ class OrderLedger:
         )
         return self.table.upserts(version).agg(*counts)
 
+    def _winners(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
+        """The rows to store, each with the one it ``displaced``. Only the orders in ``seen`` can have a stored row."""
+        rows = batch.selectExpr("order_id", f"{precedence()} AS candidate", "true AS is_new")
+        if self.table.latest_version() is not None:
+            held = self.table.read(near=seen)
+            rows = rows.union(held.selectExpr("order_id", precedence(), "false"))
+        firsts = named(
+            arrived="min(candidate) FILTER (WHERE is_new)",
+            displaced="min(candidate) FILTER (WHERE NOT is_new)",
+        )
+        winners = rows.groupBy("order_id").agg(*firsts).where("displaced IS NULL OR arrived < displaced")
+        return winners.selectExpr("order_id", *(f"arrived.{column}" for column in PRECEDENCE), "displaced")
+
 
 def merge_quarterly_batches(received: DataFrame, ledger: OrderLedger, batch_log: Table) -> DataFrame:
     """Merge sales into the ledger one quarter of ``received_on`` at a time, and report each batch.

@@ -179,6 +179,10 @@ class KeyedTable(Table):
         current = lookup_join(in_doubt, amended, self.keys, "left_anti", f"_amended_in > {_VERSION}")
         return _unflagged(current.union(certain_misses(rows, overriding, self.keys)) if near is None else current)
 
+    def written(self, near: DataFrame) -> DataFrame:
+        """As ``read``, but without any shuffle, and so perhaps with rows that were since replaced or deleted."""
+        return _unflagged(narrowed_scan(self._scan(self._live_commits()), near))
+
     def upserts(self, version: int) -> DataFrame:
         """The rows that one merge inserted or updated."""
         return _unflagged(self.added(version))

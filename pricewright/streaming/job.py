@@ -68,10 +68,8 @@ class StreamJob(ABC):
         return batch
 
 
-class StatefulStreamJob(StreamJob):
-    """A job whose source keeps state, and whose batches hold the rows that changed."""
-
-    output_mode = "update"
+class CumulativeStreamJob(StreamJob):
+    """A job whose tables are built by its own batches alone."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """As for any job, but tables without their checkpoint are refused: new batches would pass for repeats."""
@@ -81,6 +79,12 @@ class StatefulStreamJob(StreamJob):
                 raise MissingInputError(f"{self.folder} holds results but no checkpoint; start in a new folder")
         return super().start(every)
 
+
+class StatefulStreamJob(CumulativeStreamJob):
+    """A job whose source keeps state, and whose batches hold the rows that changed."""
+
+    output_mode = "update"
+
     def _received(self, batch: DataFrame) -> DataFrame:
         """Read the batch to its end exactly once, even on a repeat, because that is what commits the state.
 

@@ -17,7 +17,7 @@ from pricewright.plans.order_ledger import OrderLedger
 from pricewright.settings import DEFAULTS, Settings
 from pricewright.sources.scratch import stage
 from pricewright.sources.store import KeyedTable
-from pricewright.streaming.job import StatefulStreamJob
+from pricewright.streaming.job import CumulativeStreamJob, StatefulStreamJob
 
 # In a stream this is the time of the batch, which stays the same when the batch is repeated.
 _THIS_BATCH = "current_timestamp()"
@@ -110,11 +110,11 @@ class DemandCliffStream(CleanSalesStream):
         return self.cliffs.read()
 
 
-class MasterViewStream(StatefulStreamJob):
+class MasterViewStream(CumulativeStreamJob):
     """The master view, while sales and their locations arrive on separate streams in any order.
 
-    The state store holds each order's first row and two of its locations, which is enough to rebuild nearly
-    every order that a batch touches. All locations are stored too, for the rare order that has more.
+    First rows and locations are kept in stored tables, so the job's memory does not grow with the orders.
+    A batch rebuilds only the orders whose first row or locations it changes.
     """
 
     def __init__(
@@ -128,28 +128,27 @@ class MasterViewStream(StatefulStreamJob):
     ) -> None:
         places = clean_geography(geography).where("order_id IS NOT NULL")
         places = places.selectExpr("order_id", f"struct({', '.join(GEOGRAPHY_LABELS)}) AS place")
-        state = named(**_FIRST_ROW, places="count(place)", held_places="array(min(place), max(place))")
-        orders = _stamped(transactions).unionByName(places, allowMissingColumns=True).groupBy(*ORDER).agg(*state)
-        sold = orders.where("first IS NOT NULL").selectExpr(*_FIRST_ROW_COLUMNS, "places", "held_places")
-        super().__init__(sold.unionByName(places, allowMissingColumns=True), folder)
+        arrivals = transactions.select(*ORDER, *PRECEDENCE).unionByName(places, allowMissingColumns=True)
+        super().__init__(arrivals, folder)
         self.products = products
         self.consumers = consumers
         self.settings = settings
+        self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
         self.places = KeyedTable(self.spark, f"{folder}/geography", ORDER)
         self.master = KeyedTable(self.spark, f"{folder}/master_view", ORDER)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         self.places.append(batch.where("place IS NOT NULL").select("order_id", "place.*"), version)
-        orders = batch.where("place IS NULL")
-        crowded = orders.where("places > 2").select(*ORDER)
-        stored_places = self.places.read(near=crowded).join(crowded, "order_id", "left_semi")
-        held_places = orders.where("places <= 2").selectExpr("order_id", "inline(slice(held_places, 1, places))")
-
-        touched = derive_revenue(filter_valid_sales(orders, self.settings))
-        profiles = possible_matches(self.consumers, touched, ["user_id"])
-        places = stage(held_places.unionByName(stored_places), "places")
-        rebuilt = sales.enrich_sales(touched, self.products, profiles, places)
-        changes = rebuilt.unionByName(orders.where("seen_before").select(*ORDER), allowMissingColumns=True)
+        self.orders.merge_mostly_new(batch.where("place IS NULL"), version)
+        orders = self.orders.table.upserts(version)
+        located = stage(self.places.upserts(version).select(*ORDER).join(orders, "order_id", "left_anti"), "located")
+        relocated = stage(self.orders.sales(near=located).join(located, "order_id", "left_semi"), "relocated")
+
+        touched = derive_revenue(filter_valid_sales(orders, self.settings)).unionByName(relocated)
+        profiles = stage(possible_matches(self.consumers, touched, ["user_id"]), "profiles")
+        rebuilt = sales.enrich_sales(touched, self.products, profiles, self.places.written(touched.select(*ORDER)))
+        outdated = orders.where("displaced IS NOT NULL").select(*ORDER).union(relocated.select(*ORDER))
+        changes = rebuilt.unionByName(outdated, allowMissingColumns=True)
         self.master.merge(changes, version, delete_where="product_id IS NULL", new_where="product_id IS NOT NULL")
 
     def result(self) -> DataFrame:

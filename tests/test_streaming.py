@@ -212,3 +212,23 @@ def test_each_job_runs_from_the_command_line(spark, folder, tmp_path, capsys, mo
     main(["stream", job, str(tmp_path), f"{tmp_path}/store", "--tables", folder, "--since", "2025-07-01"])
     header_and_rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(header_and_rows) > 1
+
+
+def state_rows(job: StreamJob) -> int:
+    """Run a job over all its input, and count the rows that it then holds in Spark's state store."""
+    query = job.start()
+    query.awaitTermination()
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
+def landed(spark, folder: str, root: Path, table: str) -> DataFrame:
+    (root / table).mkdir()
+    shutil.copy(f"{folder}/{table}.parquet", root / table)
+    return read_stream(spark, str(root / table), table)
+
+
+def test_the_master_view_holds_no_order_in_memory(spark, folder, tables, tmp_path):
+    sales, geography = (landed(spark, folder, tmp_path, table) for table in ("raw_transactions", "geography_occasion"))
+    job = MasterViewStream(sales, geography, tables.products, tables.consumers, f"{tmp_path}/store")
+    assert state_rows(job) == 0
+    assert_matches_sql(job.result(), sql_tables(folder), "master_view")

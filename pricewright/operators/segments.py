@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.distributed.joins import lookup_join
 from pricewright.distributed.ordered import OrderedGroups
+from pricewright.distributed.task_size import SMALL_ROW_GROUPS, small_tasks
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, first_match, literal, named
 from pricewright.functions.text import tags
@@ -23,17 +24,17 @@ def segment_revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIME
     """Exact customers, units, revenue and mean price for every subset of the dimensions.
 
     ``grouped_by`` names the subset, which tells a subtotal from a null label. A plain cube would
-    shuffle every sale once per subset. Here the sums roll up from the finest segments, and customers
-    are made distinct within partitions that hold whole customers.
+    shuffle every sale once per subset. Here the sums roll up from the finest segments, and each customer
+    is counted once for every distinct number among the segments that they bought in.
     """
-    additive = ("sale_rows", "units", "revenue_cents", "price_total")
-    per_customer = named(
-        sale_rows="sum(weight)",
-        units="sum(quantity * weight)",
-        revenue_cents=f"sum({exact.cents('revenue')} * weight)",
-        price_total="sum(price * weight)",
-    )
-    cells = stage(as_weighted(sales).groupBy("user_id", *dimensions).agg(*per_customer), "customer-segments")
+    additive = {
+        "sale_rows": "sum(weight)",
+        "units": "sum(quantity * weight)",
+        "revenue_cents": f"sum({exact.cents('revenue')} * weight)",
+        "price_total": "sum(price * weight)",
+    }
+    columns = dict.fromkeys(["user_id", *dimensions, "price", "quantity", "revenue", "weight"])
+    rows = stage(as_weighted(sales).select(*columns), "sales", SMALL_ROW_GROUPS)
 
     subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     segment = ["grouped_by", *dimensions]
@@ -43,22 +44,31 @@ def segment_revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIME
     )
     in_every_subset = f"stack({len(subsets)}, {values}) AS ({', '.join(segment)})"
 
-    finest = cells.groupBy(*dimensions).agg(*named(**{name: f"sum({name})" for name in additive}))
-    customers = (
-        cells.where("user_id IS NOT NULL")
-        .repartition("user_id")
-        .selectExpr("user_id", in_every_subset)
-        .distinct()
-        .selectExpr(*segment, "1L AS customers")
-    )
     measures = named(
-        customers="count(customers)",
         units="sum(units)",
         revenue=exact.from_cents("sum(revenue_cents)"),
         avg_price="sum(price_total) / sum(sale_rows)",
     )
-    sums = finest.selectExpr(in_every_subset, *additive)
-    return sums.unionByName(customers, allowMissingColumns=True).groupBy(*segment).agg(*measures)
+    with small_tasks(rows):
+        finest = stage(rows.groupBy(*dimensions).agg(*named(**additive)), "finest-segments")
+        cell = f"struct({', '.join(dimensions) or 'true'}) AS _cell"
+        parts = finest.selectExpr(cell, in_every_subset, *additive)
+        totals = parts.groupBy(*segment).agg(*measures)
+        totals = stage(derive(totals, _number="monotonically_increasing_id()"), "segments")
+        numbered = lookup_join(parts.select("_cell", *segment), totals.select(*segment, "_number"), segment)
+        cells = stage(numbered.groupBy("_cell").agg(*named(_numbers="collect_list(_number)")), "cells")
+        customers = _count_customers(rows.where("user_id IS NOT NULL").selectExpr("user_id", cell), cells)
+    return totals.join(customers, "_number", "left").selectExpr(
+        *segment, "coalesce(customers, 0) AS customers", "units", "revenue", "avg_price"
+    )
+
+
+def _count_customers(purchases: DataFrame, cells: DataFrame) -> DataFrame:
+    """The distinct ``customers`` of each segment. However much one buys, their list holds each cell only once."""
+    reached = named(_numbers="array_distinct(flatten(collect_set(_numbers)))")
+    by_customer = lookup_join(purchases, cells, ["_cell"]).groupBy("user_id").agg(*reached)
+    members = by_customer.selectExpr("explode(_numbers) AS _number")
+    return stage(members.groupBy("_number").agg(*named(customers="count(*)")), "customers")
 
 
 def revenue_abc(metrics: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.task_size import SMALL_ROW_GROUPS, small_tasks
 from pricewright.functions import exact
 from pricewright.functions.sql import SO_FAR, derive, literal, named, over
 from pricewright.operators.price_levels import price_levels, price_quantile
@@ -24,9 +25,11 @@ def repurchase_curves(transactions: DataFrame, products: DataFrame, discount: fl
     the waits ``at_risk`` then, its ``repurchases``, and the ``returned_share`` up to that week.
     """
     known = join_products(transactions.where("user_id IS NOT NULL AND order_ts IS NOT NULL"), products)
-    purchases = stage(known.selectExpr("user_id", *PRODUCT, "category", "price", "date(order_ts) AS day"), "purchases")
+    purchases = known.selectExpr("user_id", *PRODUCT, "category", "price", "date(order_ts) AS day")
+    purchases = stage(purchases, "purchases", SMALL_ROW_GROUPS)
     tallies = named(waits="sum(waits)", repurchases="sum(if(next_day IS NULL, 0, waits))")
-    weeks = _waits(purchases, discount).groupBy(*_CURVE, "week_no").agg(*tallies)
+    with small_tasks(purchases):
+        weeks = stage(_waits(purchases, discount).groupBy(*_CURVE, "week_no").agg(*tallies), "weeks")
     events = derive(weeks, at_risk=f"sum(waits) {over(_CURVE, 'week_no DESC', frame=SO_FAR)}").where("repurchases > 0")
     still_away = F.product(F.expr("1 - repurchases / at_risk")).over(Window.partitionBy(*_CURVE).orderBy("week_no"))
     return events.select(*_CURVE, "week_no", "at_risk", "repurchases", (1 - still_away).alias("returned_share"))
@@ -37,7 +40,7 @@ def _waits(purchases: DataFrame, discount: float) -> DataFrame:
     medians = price_levels(purchases).groupBy(*PRODUCT).agg(*named(median_price=price_quantile(0.5)))
     is_discounted = f"{exact.decimal('price')} <= {exact.decimal('median_price')} * (1 - {literal(discount)})"
     kinds = named(discounted=f"count_if({is_discounted})", regular=f"count(*) - count_if({is_discounted})")
-    days = lookup_join(purchases, medians, PRODUCT).groupBy("user_id", "category", "day").agg(*kinds)
+    days = lookup_join(purchases, stage(medians, "medians"), PRODUCT).groupBy("user_id", "category", "day").agg(*kinds)
     days = derive(days, next_day=f"lead(day) {over(['user_id', 'category'], 'day')}")
     return days.withColumn("last_day", purchases.selectExpr("max(day)").scalar()).selectExpr(
         "category",

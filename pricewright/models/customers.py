@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.distributed.concurrent import run_together
 from pricewright.distributed.joins import lookup_join
+from pricewright.distributed.task_size import SMALL_ROW_GROUPS, small_tasks
 from pricewright.functions import exact
 from pricewright.functions.sql import derive, literal_double, named
 from pricewright.models.convergence import MAX_ITERATIONS, require_convergence
@@ -46,7 +47,12 @@ def predict_persona(transactions: DataFrame, products: DataFrame, consumers: Dat
         .agg(*named(known_persona="if(min(persona) = max(persona), min(persona), NULL)"))
     )
     purchases = transactions.where("user_id IS NOT NULL").select("user_id", *PRODUCT, "price", "quantity", "channel")
-    purchases = stage(purchases, "purchases")
+    purchases = stage(purchases, "purchases", SMALL_ROW_GROUPS)
+    with small_tasks(purchases):
+        return stage(_classify_buyers(purchases, known, products), "personas")
+
+
+def _classify_buyers(purchases: DataFrame, known: DataFrame, products: DataFrame) -> DataFrame:
     buyers = purchases.select("user_id").distinct().join(known, "user_id", "left")
     buyers = stage(derive(buyers, data_split=data_split("user_id", "known_persona", "unlabelled")), "buyers")
     training = buyers.where(IS_TRAINING).selectExpr("user_id", "known_persona AS persona")
@@ -97,7 +103,7 @@ def _trait_counts(purchases: DataFrame, training: DataFrame, products: DataFrame
     """How often each buyer shows each trait. A product's usual price is what the training buyers paid."""
     paid = purchases.join(training, "user_id", "left_semi").groupBy(*PRODUCT)
     usual = paid.agg(*named(usual_price="exp(avg(ln(price)))"))
-    described = usual.join(products.select("product_id", "category"), "product_id", "full")
+    described = stage(usual.join(products.select("product_id", "category"), "product_id", "full"), "products")
     traits = ", ".join(f"xxhash64('{name}', {value})" for name, value in _PURCHASE_TRAITS.items())
     return (
         lookup_join(purchases, described, PRODUCT, "left")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pricewright.distributed.tuning import session_settings
+from pricewright.models.customers import predict_persona
 from pricewright.operators.cleaning import CleanTables, clean_tables
 from pricewright.operators.repurchase import repurchase_curves
 from tests.plans import physical_plan, recorded
@@ -53,3 +54,7 @@ def test_overlapping_blocks_give_a_session_its_own_setting_back(spark):
 
 def test_waits_are_shuffled_in_proportion_to_the_purchases(customer_partitions):
     assert customer_partitions(lambda purchases, tables: repurchase_curves(purchases, tables.products)) == {31}
+
+
+def test_buyers_are_shuffled_in_proportion_to_the_purchases(customer_partitions):
+    assert customer_partitions(lambda sales, tables: predict_persona(sales, tables.products, tables.consumers)) == {31}

@@ -48,7 +48,18 @@ class CleanSalesStream(StatefulStreamJob):
         return self.orders.sales()
 
 
-class DailyRevenueStream(CleanSalesStream):
+class SalesTotalsStream(CumulativeStreamJob):
+    """A job that adjusts totals by the movements of its ledger. No order is held in memory between batches."""
+
+    def __init__(self, transactions: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(transactions, folder)
+        self.orders = OrderLedger(self.spark, f"{folder}/orders", settings)
+
+    def apply_batch(self, batch: DataFrame, version: int) -> None:
+        self.orders.merge_mostly_new(batch, version)
+
+
+class DailyRevenueStream(SalesTotalsStream):
     """Orders, units and revenue per day and category. Late and displaced rows restate their own day."""
 
     def __init__(
@@ -74,7 +85,7 @@ class DailyRevenueStream(CleanSalesStream):
         return derive(self.totals.read(), revenue=exact.from_cents("cents")).drop("cents")
 
 
-class DemandCliffStream(CleanSalesStream):
+class DemandCliffStream(SalesTotalsStream):
     """Each product's demand cliff. A batch adjusts the band totals and revisits only the products it touches."""
 
     def __init__(
@@ -100,8 +111,9 @@ class DemandCliffStream(CleanSalesStream):
         movements = self.orders.movements(version)
         located = movements.join(self.places, "order_id", "left")
         moved = derive(sales.weigh_sales(located, self.products, self.profiles), weight="sign * weight")
-        touched = movements.select(*PRODUCT).distinct()
-        _add_to_totals(self.bands, band_totals(moved, self.settings), ["band_orders", "band_qty"], version, touched)
+        changes = stage(band_totals(moved, self.settings), "band-changes")
+        touched = stage(changes.select(*PRODUCT).distinct(), "touched-products")
+        _add_to_totals(self.bands, changes, ["band_orders", "band_qty"], version, touched)
 
         cliffs = cliffs_from_totals(self.bands.read(near=touched), self.settings)
         self.cliffs.merge(touched.join(cliffs, "product_id", "left"), version, delete_where="cliff_price IS NULL")

@@ -232,3 +232,14 @@ def test_the_master_view_holds_no_order_in_memory(spark, folder, tables, tmp_pat
     job = MasterViewStream(sales, geography, tables.products, tables.consumers, f"{tmp_path}/store")
     assert state_rows(job) == 0
     assert_matches_sql(job.result(), sql_tables(folder), "master_view")
+
+
+@pytest.mark.parametrize("name", ["demand_cliffs", "daily_category_revenue"])
+def test_running_totals_hold_no_order_in_memory(spark, folder, tables, tmp_path, name):
+    sales, store = landed(spark, folder, tmp_path, "raw_transactions"), f"{tmp_path}/store"
+    if name == "demand_cliffs":
+        job = DemandCliffStream(sales, tables.products, tables.consumers, tables.geography, store)
+    else:
+        job = DailyRevenueStream(sales, tables.products, store)
+    assert state_rows(job) == 0
+    assert_matches_sql(job.result(), sql_tables(folder), name)

@@ -3,7 +3,8 @@
 A resample only changes how often each sale counts, never the order of the sales. So each product's sales
 are ranked once and cut into slices, and every slice is resampled by itself, whatever the product's size.
 A first pass over the slices finds the ranks that trimming keeps in each resample. A second draws the same
-resamples again and sums their bands, from which the ordinary estimator takes over.
+resamples again and sums their bands, from which the ordinary estimator takes over. Most products fit
+in one slice. Those are drawn once and estimated on the spot, so that their bands are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -36,9 +38,11 @@ from pricewright.sources.scratch import stage
 
 SLICE_SALES = 2048
 
+_SLICES_PER_BATCH = 64
 _RESAMPLE = (*PRODUCT, "resample")
 _KEPT_RANKS = "resample long, too_cheap long, last_kept long"
 _BAND_SUMS = "resample long, price_band long, sale_rows long, prices double, units double, low double, high double"
+_ESTIMATES = "resample long, elasticity double, estimation_confidence long, usable_steps long"
 
 
 class Draw(NamedTuple):
@@ -73,6 +77,12 @@ def elasticity_intervals(
 def resampled_estimates(sales: DataFrame, resamples: int, seed: int, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``elasticity`` of each product in each ``resample`` that has one."""
     slices = _slices(as_weighted(sales), seed, settings)
+    whole, parts = slices.where(f"size <= {SLICE_SALES}"), slices.where(f"size > {SLICE_SALES}")
+    at_once = _map_slices(whole, partial(_estimates, settings=settings), _ESTIMATES, resamples)
+    return at_once.unionByName(_estimates_across_slices(parts, resamples, settings))
+
+
+def _estimates_across_slices(slices: DataFrame, resamples: int, settings: Settings) -> DataFrame:
     trims = _map_slices(slices, partial(_kept_ranks, settings=settings), _KEPT_RANKS, resamples)
     limits = named(limits="struct(resample, max(too_cheap) AS too_cheap, min(last_kept) AS last_kept)")
     kept = trims.groupBy(*_RESAMPLE).agg(*limits).groupBy(*PRODUCT).agg(*named(kept="sort_array(collect_list(limits))"))
@@ -131,27 +141,74 @@ def _slices(sales: DataFrame, seed: int, settings: Settings) -> DataFrame:
     return stage(listed.selectExpr(*columns), "slices")
 
 
-def _map_slices(slices: DataFrame, measure: Callable[[dict, Draw], dict], schema: str, resamples: int) -> DataFrame:
-    """The columns that ``measure`` returns for each slice and its draw, after the product's id."""
+def _map_slices(slices: DataFrame, measure: Callable[[dict, int], dict], schema: str, resamples: int) -> DataFrame:
+    """The columns that ``measure`` returns for the resamples of each slice, after the product's id."""
     product_type = slices.schema["product_id"].dataType.simpleString()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            for place, product in enumerate(batch["product_id"]):
-                row = {name: values[place] for name, values in columns.items()}
-                measured = measure(row, draw_slice(row["seed"], row["size"], row["number"], resamples))
-                yield pa.record_batch({"product_id": pa.repeat(product, len(measured["resample"])), **measured})
+            for places in batched(range(batch.num_rows), _SLICES_PER_BATCH):
+                rows = ({name: values[place] for name, values in columns.items()} for place in places)
+                parts = [measure(row, resamples) for row in rows]
+                products = batch["product_id"].take(np.repeat(places, [len(part["resample"]) for part in parts]))
+                measured = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+                yield pa.record_batch({"product_id": products, **measured})
 
     # The work per row is heavy, so the partitions must not be merged for being small.
     spread = slices.repartition(shuffle_partitions(slices.sparkSession), *PRODUCT, "number")
     return spread.mapInArrow(task, f"product_id {product_type}, {schema}")
 
 
-def _kept_ranks(row: dict, draw: Draw, settings: Settings) -> dict[str, np.ndarray]:
+def _trimming_rank(size: int, level: float) -> int:
+    return max(1, math.ceil(Fraction(str(level)) * size))
+
+
+def _band_cuts(too_cheap: np.ndarray, last_kept: np.ndarray, bands: int) -> np.ndarray:
+    """For each resample, the rank before its first band and the last rank of every band."""
+    kept, band = (last_kept - too_cheap)[:, None], np.arange(bands + 1)
+    return too_cheap[:, None] + band * (kept // bands) + np.minimum(band, kept % bands)
+
+
+def _estimates(row: dict, resamples: int, settings: Settings) -> dict[str, np.ndarray]:
+    """What ``estimate_elasticity`` makes of each resample of a product in one slice, drawn as by ``draw_slice``."""
+    size = int(row["size"])
+    drawn = np.random.default_rng([row["seed"], 0, 1]).integers(size, size=(resamples, size))
+    drawn = np.sort(drawn.astype(np.int32)).astype(np.intp)
+    prices, levels = row["price"][drawn], (row["ends_level"].cumsum(dtype=np.int32) - row["ends_level"])[drawn]
+    low, high = (levels[:, [_trimming_rank(size, share) - 1]] for share in (settings.trim_low, settings.trim_high))
+    cuts = _band_cuts((levels < low).sum(axis=1), (levels <= high).sum(axis=1), settings.bands)
+    places, orders = cuts + size * np.arange(resamples)[:, None], np.diff(cuts)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.append(values, 0), places.ravel()).reshape(places.shape)[:, :-1]
+
+    smaller = np.minimum(orders[:, :-1], orders[:, 1:])
+    price_varies = prices.take(places[:, 2:] - 1, mode="clip") > prices.take(places[:, :-2], mode="clip")
+    is_usable = price_varies & (smaller >= max(settings.min_band_orders, 1))
+    means, units = sums(prices) / np.maximum(orders, 1), sums(row["quantity"][drawn])
+    rises = np.maximum(np.log1p(np.diff(means)[is_usable] / means[:, :-1][is_usable]), 1e-300)
+    slopes, weights = np.zeros(is_usable.shape), smaller * is_usable
+    slopes[is_usable] = np.log(units[:, 1:][is_usable] / units[:, :-1][is_usable]) / rises
+
+    resample = np.flatnonzero(is_usable.any(axis=1))
+    confidence = weights.sum(axis=1)[resample]
+    mean_steps = (slopes.clip(-settings.step_limit, settings.step_limit) * weights).sum(axis=1)[resample] / confidence
+    # Twelve places and then four, with halves away from zero.
+    magnitudes = (np.rint(np.minimum(abs(mean_steps), settings.elasticity_limit) * 1e12) + 5e7) // 1e8
+    return {
+        "resample": resample,
+        "elasticity": np.copysign(magnitudes, mean_steps).astype(np.int64) / 1e4,
+        "estimation_confidence": confidence,
+        "usable_steps": is_usable.sum(axis=1)[resample],
+    }
+
+
+def _kept_ranks(row: dict, resamples: int, settings: Settings) -> dict[str, np.ndarray]:
     """The ends of price levels in this slice that come closest to each resample's trimming ranks from outside."""
     size = int(row["size"])
-    low, high = (max(1, math.ceil(Fraction(str(level)) * size)) for level in (settings.trim_low, settings.trim_high))
+    draw = draw_slice(row["seed"], size, row["number"], resamples)
+    low, high = (_trimming_rank(size, level) for level in (settings.trim_low, settings.trim_high))
     level_ends = draw.before[:, None] + draw.counts.cumsum(axis=1)[:, row["ends_level"]]
     return {
         "resample": np.arange(len(level_ends)),
@@ -160,10 +217,10 @@ def _kept_ranks(row: dict, draw: Draw, settings: Settings) -> dict[str, np.ndarr
     }
 
 
-def _band_sums(row: dict, draw: Draw, bands: int) -> dict[str, np.ndarray]:
+def _band_sums(row: dict, resamples: int, bands: int) -> dict[str, np.ndarray]:
     """What this slice adds to each band of each resample."""
-    kept, band = (row["last_kept"] - row["too_cheap"])[:, None], np.arange(bands + 1)
-    cuts = row["too_cheap"][:, None] + band * (kept // bands) + np.minimum(band, kept % bands)
+    draw = draw_slice(row["seed"], row["size"], row["number"], resamples)
+    cuts = _band_cuts(row["too_cheap"], row["last_kept"], bands)
     # The drawn sales of all resamples are laid end to end, and the cuts become places in that list.
     drawn = np.repeat(np.tile(np.arange(draw.counts.shape[1]), len(cuts)), draw.counts.ravel())
     sizes = draw.counts.sum(axis=1, keepdims=True)

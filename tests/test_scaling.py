@@ -72,3 +72,13 @@ def test_signals_are_joined_without_further_shuffles(cluster, data_root):
     plan = physical_plan(pricing.pricing_signals(cluster, f"{data_root}/sf0.001"))
     joins = [place.start() for place in re.finditer("SortMergeJoin", plan)]
     assert len(joins) == 3 and "Exchange" not in plan[joins[0] : joins[-1]]
+
+
+def test_a_product_in_one_slice_is_resampled_without_shuffling_its_bands(spark, monkeypatch):
+    def refuse(*arguments, **options):
+        raise AssertionError("The bands were summed for a shuffle")
+
+    monkeypatch.setattr("pricewright.models.bootstrap._band_sums", refuse)
+    columns = ("string(id % 4) AS product_id", "string(id) AS order_id", "10 + id / 7 AS price", "id + 1 AS quantity")
+    estimates = resampled_estimates(spark.range(400).selectExpr(*columns), resamples=5, seed=0)
+    assert sorted(rows_of(estimates, "product_id", "resample")) == [(name, n) for name in "0123" for n in range(5)]

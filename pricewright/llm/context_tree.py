@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricewright.llm.arrays import mix, offsets_of, pack, unpack
+from pricewright.llm.arrays import mix, offsets_of, pack, places_by_group, unpack
 from pricewright.llm.words import split_at_whitespace
 
 CONTEXT_COLUMNS = "depth long, key long, parent long, count long"
@@ -163,13 +163,18 @@ class ContextTree:
         return states
 
     def successors(self, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """How often each ``token`` follows each ``state`` other than the root."""
+        """A row for each ``shard`` outside the root, with packed ``tallies`` of the tokens that follow its state.
+
+        A token is counted only for its longest context, and always in the same one of that state's shards.
+        """
         states = self.longest_suffixes(tokens)
-        while (is_deep := states != ROOT).any():
-            tokens, states = tokens[is_deep], states[is_deep]
-            pairs, counts = np.unique(_code(states, tokens), return_counts=True)
-            yield pa.record_batch([*_decode(pairs), counts], ["state", "token", "count"])
-            states = self.parents[states]
+        pairs, counts = np.unique(_code(states, tokens)[states != ROOT], return_counts=True)
+        states, tokens = _decode(pairs)
+        if pairs.size:
+            turns = mix(tokens).view(np.int64) % np.diff(self.offsets)[states]
+            shards, members = places_by_group(self.offsets[states] + turns)
+            tallies = [pack([tokens[places], counts[places]]) for places in members]
+            yield pa.record_batch([shards, tallies], ["shard", "tallies"])
 
 
 @dataclass(frozen=True)

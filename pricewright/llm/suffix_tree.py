@@ -171,13 +171,16 @@ def _common_contexts(blocks: DataFrame, predictor: Predictor, shard_tokens: int)
 def _retained_levels(blocks: DataFrame, tree: ContextTree, predictor: Predictor) -> DataFrame:
     """A row per shard and depth with retained contexts. Those marked ``common`` are copies of the tree's states."""
 
-    def gather(pairs: pa.Table) -> pa.Table:
-        pairs, state = pairs.sort_by("token"), pairs["state"][0].as_py()
-        level = Level(np.zeros(1, np.int64), np.asarray(pairs["token"]), np.asarray(pairs["count"]))
+    def credit(reports: pa.Table) -> pa.Table:
+        states = tree.suffixes(reports["shard"][0].as_py())
+        return pa.table({"state": states, "tallies": [pack(_merge_tallies(reports))] * len(states)})
+
+    def gather(credits: pa.Table) -> pa.Table:
+        state, level = credits["state"][0].as_py(), Level(np.zeros(1, np.int64), *_merge_tallies(credits))
         return pa.Table.from_pylist([{"state": state, "depth": tree.depths[state], **level.stored()}])
 
-    counts = _map_blocks(blocks, lambda block: tree.successors(_tokens(block)), "state long, token long, count long")
-    counts = counts.groupBy("state", "token").agg(F.sum("count").alias("count"))
+    counts = _map_blocks(blocks, lambda block: tree.successors(_tokens(block)), "shard long, tallies binary")
+    counts = counts.groupBy("shard").applyInArrow(credit, "state long, tallies binary")
     common = stage(counts.groupBy("state").applyInArrow(gather, f"state long, {_LEVEL}"), "common", _BULKY_ROWS)
     needs = [(shard, state) for shard in range(tree.offsets[-1]) for state in tree.suffixes(shard)]
     copies = common.join(_small_table(blocks, needs, "shard", "state"), "state")
@@ -193,6 +196,13 @@ def _retained_levels(blocks: DataFrame, tree: ContextTree, predictor: Predictor)
     return own.unionByName(derive(copies.drop("state"), common="true"))
 
 
+def _merge_tallies(rows: pa.Table) -> list[np.ndarray]:
+    """The distinct tokens of all ``tallies`` in ascending order, and the sums of their counts."""
+    tokens, counts = np.concatenate([unpack(tallies) for tallies in rows["tallies"]], axis=1)
+    distinct, places = np.unique(tokens, return_inverse=True)
+    return [distinct, np.bincount(places, counts).astype(np.int64)]
+
+
 def _grow(shard: int, dealt: pa.Table, copied: pa.Table, predictor: Predictor) -> pa.Table:
     """A shard's retained levels. Any row retains its common suffixes too, and a row of nulls does only that."""
     common = Level.read(copied)

@@ -7,10 +7,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pricewright.llm import queries
+from pricewright.llm.arrays import unpack
+from pricewright.llm.context_tree import ROOT, ContextTree, frequent_contexts, tokens_of
 from pricewright.llm.suffix_tree import Growth, fit_suffix_tree
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sql_corpus, words_of
 from tests.support import assert_matches_sql, rows_of
@@ -104,6 +108,16 @@ def test_scores_do_not_depend_on_the_shards(spark, shard_tokens):
     assert [score for _, score in actual] == pytest.approx([plain.scores(text)[-1] for text in scored], rel=1e-6)
 
 
+def test_a_block_reports_a_token_once_and_in_one_row_per_shard():
+    hashes, _ = tokens_of(pa.array([f"out of the blue word{number}" for number in range(2000)]))
+    tokens = pd.factorize(np.append(0, hashes))[0][1:]
+    tree = ContextTree.of(pa.Table.from_batches(frequent_contexts(tokens, 4, 0.1)), len(tokens), 1000)
+    reports = pa.Table.from_batches(tree.successors(tokens))
+    assert tree.depths.max() == 4 and reports.num_rows <= tree.offsets[-1]
+    counted = sum(unpack(tallies)[1].sum() for tallies in reports["tallies"])
+    assert counted == (tree.longest_suffixes(tokens) != ROOT).sum()
+
+
 def test_empty_tables(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
